@@ -98,10 +98,14 @@ def next_run_date(instant: Column | str) -> Column:
     return utc_date(F.timestamp_micros(micros + F.pmod(_RUN_START_MICROS - micros, _WEEK_MICROS)))
 
 
+def sunday_from(day: Column | str) -> Column:
+    """The first Sunday on or after the day."""
+    return F.next_day(F.date_sub(day, 1), "Sun")
+
+
 def covering_runs(day: Column | str, lookback_days: int = LOOKBACK_DAYS) -> Column:
     """The Sundays whose lookback holds the day. Bounds are inclusive, so a Sunday lies in two."""
-    first = F.next_day(F.date_sub(day, 1), "Sun")
-    runs = F.array(*(F.date_add(first, days) for days in range(0, lookback_days + 1, 7)))
+    runs = F.array(*(F.date_add(sunday_from(day), days) for days in range(0, lookback_days + 1, 7)))
     return F.filter(runs, lambda run: F.datediff(run, day) <= lookback_days)
 
 

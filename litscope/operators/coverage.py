@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litscope.functions.dates import (
@@ -12,6 +12,7 @@ from litscope.functions.dates import (
     free_text_month,
     lenient_month,
     next_run_date,
+    sunday_from,
     utc_date,
 )
 from litscope.functions.records import gaps, is_complete
@@ -54,6 +55,24 @@ def missed_by_weekly_runs(articles: DataFrame, lookback_days: int = LOOKBACK_DAY
     )
 
 
+def lookback_coverage(articles: DataFrame) -> DataFrame:
+    """For each lookback that some article needs, the share of all dated articles that it would catch.
+
+    An article's best chance is the first run at which it has both arrived and been published.
+    """
+    best_run = F.greatest(next_run_date("received_at"), sunday_from("search_date"))
+    needed = F.datediff(best_run, "search_date")
+    # One row per number of days, so the calendar bounds these windows.
+    caught = F.sum("n_articles").over(Window.orderBy("lookback_days"))
+    return (
+        earliest_copies(articles)
+        .where(F.col("search_date").isNotNull())
+        .groupBy(needed.alias("lookback_days"))
+        .agg(F.count("*").alias("n_articles"))
+        .withColumn("share_caught", caught / F.sum("n_articles").over(Window.partitionBy()))
+    )
+
+
 def arrival_delay_quantiles(articles: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per country, quantiles of the days from publication to first arrival; rank error is 1/accuracy."""
     delay = F.datediff(utc_date("received_at"), "search_date")

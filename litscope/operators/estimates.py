@@ -45,13 +45,13 @@ def frequent_keywords(pub_keywords: DataFrame, min_share: float = 0.002, max_err
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where a global aggregate would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("total").alias("total"),
     )
     return (
-        merged.where(F.col("total") > 0)
-        .select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))))
+        merged.select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))))
         .where(F.col("count") >= F.col("total") * (min_share - max_error / 2))
         .select(F.col("item").alias("keyword"), F.col("count").alias("n"))
     )

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litscope.functions.records import last_affiliation
 from litscope.functions.text import digest, lower_case
 from litscope.operators.copies import latest_copies
 from litscope.operators.normalize import author_entries
+from litscope.operators.reports import TOP_AUTHORS
 from litscope.scale.components import connected_components, with_component
 from litscope.scale.joins import lookup_join
+from litscope.scale.ranking import top_k
 from litscope.scale.scratch import materialize
 
 
@@ -48,3 +51,20 @@ def identity_clusters(articles: DataFrame) -> DataFrame:
         F.col("first.author_no").alias("first_author_no"),
         "n_entries",
     )
+
+
+def top_persons(articles: DataFrame, k: int = TOP_AUTHORS) -> DataFrame:
+    """The ``k`` persons with most articles, each under the name and affiliation of their first entry."""
+    counts = (
+        identity_clusters(articles)
+        .groupBy("first_article_id", "first_author_no")
+        .agg(F.count_distinct("article_id"))
+        .toDF("article_id", "author_no", "n_articles")
+    )
+    leaders = materialize(top_k(counts, [F.desc("n_articles"), "article_id", "author_no"], k))
+    their_articles = articles.join(F.broadcast(leaders), "article_id", "semi")  # At most k rows.
+    return (
+        personal_entries(their_articles)
+        .join(F.broadcast(leaders), ["article_id", "author_no"])
+        .select("position", "fore_name", "last_name", last_affiliation("affiliations").alias("affiliation"), "n_articles")
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litscope.scale.ranking import with_position
 from litscope.sources.fetch_xml import BOOK_TAG, RECORD_TAG, opening_tag
 
 
@@ -72,3 +73,19 @@ def fetch_counts(listings: DataFrame, records: DataFrame, runs: DataFrame) -> Da
         F.count_if(listed & ~fetched).alias("missing"),
         F.count_if(fetched & ~listed).alias("unrequested"),
     )
+
+
+def refetch_requests(listings: DataFrame, records: DataFrame, page_size: int = 200) -> DataFrame:
+    """The ids that were listed but have no good record in any run, cut into requests of ``page_size``.
+
+    Those that have waited longest come first. ``run_date`` is the first run that listed the id.
+    """
+    outstanding = (
+        sightings(listings, records)
+        .groupBy("article_id")
+        .agg(F.min("run_date").alias("run_date"), F.count("fetched_at").alias("records"))
+        .where(F.col("records") == 0)
+    )
+    return with_position(outstanding, ["run_date", "article_id"]).select(
+        F.ceil(F.col("position") / page_size).alias("request_id"), "article_id", "run_date"
+    )

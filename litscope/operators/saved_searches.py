@@ -51,7 +51,8 @@ class SearchSet:
             "search_id", "min_date", "max_date", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token")
         )
         known = [row.token for row in terms.select("token").distinct().take(max_inline_tokens + 1)]
-        return cls(terms, published_between(first, last), known if len(known) <= max_inline_tokens else None)
+        dates = published_between(first, last) if known else F.lit(False)
+        return cls(terms, dates, known if len(known) <= max_inline_tokens else None)
 
     def wanted(self, token_list: Column) -> Column:
         """The list without tokens that no term has."""

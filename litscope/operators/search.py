@@ -29,7 +29,8 @@ def term_tokens(spark: SparkSession, term: str) -> list[str]:
 
 def published_between(first: date, last: date) -> Column:
     """Whether an article's ``search_date`` lies in the inclusive range."""
-    return F.col("search_date").between(first, last)
+    # Passed as text because PySpark cannot convert a date before the year 1000, such as an open bound.
+    return F.col("search_date").between(*(F.lit(bound.isoformat()).cast("date") for bound in (first, last)))
 
 
 def matching_records(articles: DataFrame, term: str, published: Column) -> DataFrame:

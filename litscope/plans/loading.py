@@ -1,34 +1,38 @@
 """Jobs that add a batch of records to the store as a load."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from litscope.files import partition_values
-from litscope.functions.records import is_complete
 from litscope.operators.copies import CONTENT, latest_copies
 from litscope.operators.normalize import complete_records, flatten
 from litscope.scale.scratch import materialize
 from litscope.schemas import TABLE_NAMES
-from litscope.sources.fetch_xml import RECORD_TAG, bad_records, good_records, parse_records, read_landing
+from litscope.sources.fetch_xml import RECORD_TAG, bad_records, good_records, landed_runs, parse_records, read_landing
 from litscope.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
+def _rows_per_load(rows: DataFrame) -> Counter[date]:
+    return Counter(dict(rows.groupBy("run_date").count().collect()))
+
+
 def load_records(store: Store, records: DataFrame, run_dates: Collection[date]) -> None:
     """Replace these loads with the complete ones among the records, each under its ``run_date``.
 
     Each table reads its own columns of ``records``, so a costly input should be materialized first.
     """
     store.prepare()
-    tallies = records.groupBy("run_date").agg(F.count("*"), F.count_if(is_complete()))
-    for run_date, found, kept in sorted(tallies.collect()):
-        log.info("Load %s: %d records found, %d kept, %d dropped as incomplete", run_date, found, kept, found - kept)
     store.replace_loads(flatten(complete_records(records)), run_dates)
+    kept = _rows_per_load(store.table("pub_info").read(run_dates))
+    dropped = _rows_per_load(records) - kept
+    for load in sorted(run_dates):
+        log.info("Load %s: %d records kept, %d dropped as incomplete", load, kept[load], dropped[load])
 
 
 def ingest_articles(store: Store, articles: DataFrame, run_date: date) -> None:
@@ -47,11 +51,8 @@ def load_fetched_xml(
 ) -> None:
     """Load the XML files under ``<landing>/run_date=<date>/``, one load per run; by default all runs."""
     if run_dates is None:
-        run_dates = [date.fromisoformat(value) for value in partition_values(store.spark, landing, "run_date")]
-    if not run_dates:
-        store.prepare()
-        return
-    records = read_landing(store.spark, landing, record_tag).where(F.col("run_date").isin(list(run_dates)))
+        run_dates = landed_runs(store.spark, landing)
+    records = read_landing(store.spark, landing, run_dates, record_tag)
     load_parsed(store, materialize(parse_records(records)), run_dates)
 
 
@@ -75,7 +76,7 @@ def resume_load(
     for name in tables:
         table, rows = store.table(name), getattr(batch, name)
         begun = run_date in table.run_dates()
-        if not begun or _fingerprint(table.read().where(F.col("run_date") == run_date)) != _fingerprint(rows):
+        if not begun or _fingerprint(table.read([run_date])) != _fingerprint(rows):
             table.replace_loads(rows, [run_date])
             written.append(name)
     log.info("Load %s: wrote %s", run_date, ", ".join(written) or "nothing, it was finished")

@@ -44,7 +44,7 @@ def upsert_revised_articles(store: Store, articles: DataFrame) -> DataFrame:
 
     stored_keys = reduce(DataFrame.unionByName, history.map(lambda rows: rows.select("article_id", "run_date")))
     outdated = lookup_join(stored_keys, changed_ids, ["article_id"], "semi")
-    touched = run_dates_of(outdated.select("run_date").unionByName(changes.select("run_date")))
+    touched = run_dates_of(outdated, changes)
     log.info("Merging %d articles into %d loads", changes.count(), len(touched))
     if touched:
         kept = history.where(F.col("run_date").isin(touched)).map(
@@ -54,34 +54,44 @@ def upsert_revised_articles(store: Store, articles: DataFrame) -> DataFrame:
     return changes.select("article_id", "action")
 
 
+def _quarantine_articles(history: Tables, rejected: DataFrame, target: Store) -> None:
+    """Save all rows of these articles in a folder named after them, which only a retry overwrites."""
+    batch = rejected.agg(F.hex(F.bit_xor(F.xxhash64(*rejected.columns)))).first()[0]
+
+    def save(name: str) -> None:
+        rows = lookup_join(getattr(history, name), rejected.select("article_id"), ["article_id"], "semi")
+        write_table(rows, f"{target.path}/quarantine/{name}", f"part=compaction-{batch}")
+
+    if batch is not None:
+        side_by_side(target.spark, save, TABLE_NAMES)
+
+
 def compact_history(history: Tables, target: Store) -> DataFrame:
-    """Fill another store with each article once, from its last load that reached all three tables.
+    """Make the target hold each article once, from its last load that reached all three tables.
 
-    Rows of articles without such a load go to the target's quarantine. The result has, per kept
-    article, its rows as read back and the number of rows removed.
+    The history may be the target's own. Articles without such a load go to the target's quarantine, and
+    migrated rows without an id stay as they are. The result has, per kept article, its rows as read back
+    and the number of rows removed.
     """
     target.prepare()
+    keys, n_rows = ["article_id", "run_date"], sum(map(F.col, ROW_COUNTS))
+    whole_load = F.when(in_all_tables(), F.col("run_date"))
+    has_id = F.col("article_id").isNotNull()
     choices = materialize(
-        row_counts(history)
+        row_counts(history.where(has_id))
         .groupBy("article_id")
-        .agg(
-            F.max(F.when(in_all_tables(), F.col("run_date"))).alias("run_date"),
-            F.sum(sum(map(F.col, ROW_COUNTS))).alias("rows_before"),
-        )
-        .dropna()
+        .agg(F.max(whole_load).alias("run_date"), F.sum(n_rows).alias("rows_before"))
     )
+    _quarantine_articles(history, materialize(choices.where(F.col("run_date").isNull())), target)
 
-    def quarantine(name: str) -> None:
-        strays = lookup_join(getattr(history, name), choices.select("article_id"), ["article_id"], "anti")
-        write_table(strays, f"{target.path}/quarantine", name)
-
-    side_by_side(target.spark, quarantine, TABLE_NAMES)
-    keys = ["article_id", "run_date"]
-    kept = history.map(lambda rows: lookup_join(rows, choices.select(*keys), keys, "semi").distinct())
-    target.replace_loads(kept, run_dates_of(choices) | target.run_dates())
+    chosen = choices.select(*keys).dropna()
+    kept = history.map(lambda rows: lookup_join(rows, chosen, keys, "semi").distinct().unionByName(rows.where(~has_id)))
+    occupied = target.run_dates()
+    replace = target.rewrite_loads if occupied else target.replace_loads
+    replace(kept, run_dates_of(*history) | occupied)
 
-    removed = F.col("rows_before") - sum(map(F.col, ROW_COUNTS))
-    return row_counts(target.read()).join(choices, keys).select(*keys, *ROW_COUNTS, removed.alias("removed_rows"))
+    removed = (F.col("rows_before") - n_rows).alias("removed_rows")
+    return row_counts(target.read()).join(choices, keys).select(*keys, *ROW_COUNTS, removed)
 
 
 def migrate_old_store(old: Tables, articles: DataFrame, target: Store, run_date: date) -> Tables:
@@ -89,7 +99,7 @@ def migrate_old_store(old: Tables, articles: DataFrame, target: Store, run_date:
     target.prepare()
     migrated = migrated_rows(old, articles).map(lambda rows: rows.withColumn("run_date", F.lit(run_date)))
     target.replace_loads(migrated, [run_date])
-    stored = target.read().where(F.col("run_date") == run_date)
+    stored = target.read([run_date])
 
     def verify(name: str) -> None:
         expected = getattr(old, name).count()

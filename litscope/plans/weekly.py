@@ -88,8 +88,8 @@ def catch_up_missed_runs(
 ) -> list[date]:
     """Load every Sunday in the range that stored no publication, with one search; return those Sundays."""
     store.prepare()
-    stored = run_dates_of(store.table("pub_info").read().where(F.col("run_date").between(first, last)))
-    missed = [sunday for sunday in sundays(first, last) if sunday not in stored]
+    due = sundays(first, last)
+    missed = sorted(set(due) - run_dates_of(store.table("pub_info").read(due)))
     log.info("Missed Sundays: %s", ", ".join(map(str, missed)) or "none")
     days = {sunday - timedelta(days=back) for sunday in missed for back in range(lookback_days + 1)}
     hits = matching_records(articles, term, F.col("search_date").isin(sorted(days)))

@@ -128,6 +128,11 @@ def author_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(read_table(spark, data_dir, "articles"))
 
 
+def top_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most published persons; unlike in the ranking of names, namesakes don't add up."""
+    return identity.top_persons(read_table(spark, data_dir, "articles"))
+
+
 def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byline entries grouped into persons by a model learned from registry identifiers."""
     return enrichment.disambiguate_authors(read_table(spark, data_dir, "articles"), scratch_path(spark, "persons"))

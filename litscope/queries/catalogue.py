@@ -10,6 +10,19 @@ from litscope.scale.scratch import scratch_path
 from litscope.sources.publish import write_table
 from litscope.sources.tables import read_table
 
+_FIRST_RUNS = f"""(
+    SELECT *, {RECEIVED_UTC} AS arrival, arrival::DATE + (7 - isodow(arrival))::INT AS sunday,
+           if(arrival <= sunday + INTERVAL 7 HOUR, sunday, sunday + 7) AS first_run
+    FROM {EARLIEST})"""
+
+
+def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered copies that a load would keep, whole and nested."""
+    return normalize.complete_records(read_table(spark, data_dir, "articles"))
+
+
+COMPLETE_RECORDS_SQL = f"SELECT * FROM articles WHERE {COMPLETE}"
+
 
 def pub_info_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One publication row per complete record."""
@@ -125,10 +138,18 @@ def missed_by_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSED_BY_WEEKLY_RUNS_SQL = f"""
     SELECT article_id, if(search_date IS NULL, 'undated', 'late') AS reason, first_run,
            (first_run - search_date)::INT AS lookback_days
-    FROM (SELECT *, {RECEIVED_UTC} AS arrival, arrival::DATE + (7 - isodow(arrival))::INT AS sunday,
-                 if(arrival <= sunday + INTERVAL 7 HOUR, sunday, sunday + 7) AS first_run
-          FROM {EARLIEST})
-    WHERE search_date IS NULL OR first_run - search_date > 7"""
+    FROM {_FIRST_RUNS} WHERE search_date IS NULL OR first_run - search_date > 7"""
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the catalogue the weekly runs would catch with each length of lookback."""
+    return coverage.lookback_coverage(read_table(spark, data_dir, "articles"))
+
+
+LOOKBACK_COVERAGE_SQL = f"""
+    SELECT greatest(first_run - search_date, 7 - isodow(search_date))::INT AS lookback_days, count(*) AS n_articles,
+           sum(n_articles) OVER (ORDER BY lookback_days) / sum(n_articles) OVER () AS share_caught
+    FROM {_FIRST_RUNS} WHERE search_date IS NOT NULL GROUP BY lookback_days"""
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that load records. Each returns what it reads back from the store or the published dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from litscope.operators.audits import load_sizes, publications_with_counts, row_counts
 from litscope.operators.copies import latest_copies
@@ -67,7 +66,7 @@ def catch_up_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all scheduled Sundays that the history lacks."""
     store = copy_of_history(spark, data_dir)
     missed = weekly.catch_up_missed_runs(store, read_table(spark, data_dir, "articles"), TERM, *SCHEDULE)
-    return row_counts(store.read().where(F.col("run_date").isin(missed))).drop("info_rows")
+    return row_counts(store.read(missed)).drop("info_rows")
 
 
 CATCH_UP_MISSED_RUNS_SQL = f"""
@@ -125,7 +124,7 @@ def append_new_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the history only the articles that it doesn't hold yet, once each."""
     store = copy_of_history(spark, data_dir)
     loading.append_new_only(store, read_table(spark, data_dir, "articles"), BULK_LOAD)
-    return publications_with_counts(store.read().where(F.col("run_date") == BULK_LOAD), "title", "country")
+    return publications_with_counts(store.read([BULK_LOAD]), "title", "country")
 
 
 APPEND_NEW_ONLY_SQL = f"""

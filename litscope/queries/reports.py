@@ -6,6 +6,7 @@ from litscope.operators import reports
 from litscope.plans import weekly
 from litscope.queries.sql_fragments import PANEL_SIZE, dashboard_of
 from litscope.scale.scratch import scratch_path
+from litscope.sources import publish
 from litscope.sources.tables import read_table
 
 
@@ -30,6 +31,14 @@ PUBS_BY_MONTH_SQL = """
     FROM pub_info GROUP BY pub_period"""
 
 
+def named_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored authorships that the author reports count: those with a full name."""
+    return reports.named_authors(read_table(spark, data_dir, "pub_authors"))
+
+
+NAMED_AUTHORS_SQL = "SELECT * FROM pub_authors WHERE author IS NOT NULL"
+
+
 def author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author name's authorships and place in the ranking."""
     return reports.author_counts(read_table(spark, data_dir, "pub_authors"))
@@ -89,6 +98,15 @@ COUNTRY_WINDOW_COUNT_SQL = """
     SELECT article_id, run_date, title, country, count(*) OVER (PARTITION BY country) AS n FROM pub_info"""
 
 
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole author ranking as CSV for tools without Parquet, and read it back."""
+    ranking = reports.author_counts(read_table(spark, data_dir, "pub_authors"))
+    return publish.publish_report(ranking, scratch_path(spark, "site"), "author_counts", "csv")
+
+
+PUBLISH_REPORT_SQL = AUTHOR_COUNTS_SQL
+
+
 def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the month, country and author panels, and read them back."""
     pub_info, pub_authors = (read_table(spark, data_dir, name) for name in ("pub_info", "pub_authors"))

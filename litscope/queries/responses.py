@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from litscope.operators import responses
 from litscope.plans import intake
+from litscope.queries.workspace import landed_responses
 from litscope.scale.scratch import scratch_path
-from litscope.sources.fetch_xml import good_records, parse_ids, split_responses
+from litscope.sources.fetch_xml import good_records, parse_ids, parse_records, read_landing, split_responses
 from litscope.sources.search_xml import listings, parse_pages
 from litscope.sources.tables import read_table
 
 
+def scan_articles_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good record in a landing folder of XML files, with its run and all of the catalogue's fields."""
+    return good_records(parse_records(read_landing(spark, landed_responses(spark, data_dir)))).drop("source")
+
+
 def xml_to_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good records of all fetch responses as a nested table, and read back their main fields."""
     stored = intake.xml_to_articles(read_table(spark, data_dir, "fetch_responses"), scratch_path(spark, "catalogue"))
@@ -45,3 +51,10 @@ def fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     searched, fetched = (read_table(spark, data_dir, name) for name in ("search_responses", "fetch_responses"))
     records = good_records(parse_ids(split_responses(fetched)))
     return responses.fetch_counts(listings(parse_pages(searched)), records, searched.unionByName(fetched))
+
+
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of ids to ask the service for again, because no run got their records."""
+    listed = listings(parse_pages(read_table(spark, data_dir, "search_responses")))
+    records = good_records(parse_ids(split_responses(read_table(spark, data_dir, "fetch_responses"))))
+    return responses.refetch_requests(listed, records)

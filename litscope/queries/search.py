@@ -1,14 +1,17 @@
 """Searches of the catalogue: one term, saved searches and the stored index."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litscope.functions.dates import lookback_bounds
 from litscope.operators import saved_searches, search
+from litscope.operators.copies import latest_where
 from litscope.plans.search_index import SearchIndex
 from litscope.queries.settings import BACKFILL_RANGE, NEXT_RUN, TERM
 from litscope.queries.sql_fragments import (
     COMPLETE,
     LATEST,
+    ON_TERM,
     PANEL_SIZE,
     PUB_PERIOD,
     TOKENS,
@@ -52,6 +55,26 @@ def _ranked_for_term(first: str, last: str) -> str:
     return f"SELECT article_id, position, score FROM ({_ranked_hits(one)})"
 
 
+def published_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles on any subject that lie in the next weekly run's date range."""
+    in_range = search.published_between(*lookback_bounds(NEXT_RUN))
+    return latest_where(read_table(spark, data_dir, "articles"), in_range, "search_date", "title")
+
+
+PUBLISHED_BETWEEN_SQL = f"""
+    SELECT article_id, search_date, title FROM {LATEST}
+    WHERE search_date BETWEEN DATE '2021-12-26' AND DATE '2022-01-02'"""
+
+
+def match_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles of any date that hold every token of the term, unranked and without a limit."""
+    hits = search.matching_records(read_table(spark, data_dir, "articles"), TERM, published=F.lit(True))
+    return hits.select("article_id", "search_date", "title")
+
+
+MATCH_TERMS_SQL = f"SELECT article_id, search_date, title FROM {LATEST} WHERE {ON_TERM}"
+
+
 def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the next weekly run would find, in order of relevance."""
     return search.search(read_table(spark, data_dir, "articles"), TERM, *lookback_bounds(NEXT_RUN))

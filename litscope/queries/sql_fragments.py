@@ -11,7 +11,7 @@ _MONTH = f"coalesce(lpad(list_position({MONTHS}, issue_date.month)::VARCHAR, 2,
 _READABLE = f"""(regexp_full_match(issue_date.year, '[0-9]{{4}}') AND issue_date.year <> '0000'
     AND regexp_full_match({_MONTH}, '[0-9]{{1,2}}') AND try_cast({_MONTH} AS INT) BETWEEN 1 AND 12)"""
 PUB_PERIOD = f"coalesce(issue_date.year, 'None') || '-' || if({_READABLE}, lpad({_MONTH}, 2, '0'), {_MONTH})"
-PUB_MONTH = f"CASE WHEN {_READABLE} THEN make_date(issue_date.year::INT, {_MONTH}::INT, 1) END"
+PUB_MONTH = f"make_date(try_cast(if({_READABLE}, issue_date.year, NULL) AS INT), try_cast({_MONTH} AS INT), 1)"
 
 # How many rows a complete record gives in the author and keyword tables.
 AUTHOR_ROWS = "greatest(len(authors), 1)::BIGINT"

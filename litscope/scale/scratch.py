@@ -1,13 +1,15 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from litscope.files import locate
 
-_OWN_FOLDER = f"litscope-{uuid4().hex}"
+_temporary_folders: list[str] = []
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,8 +24,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this process's own folder under ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid4().hex}"
+    """An unused path under ``spark.checkpoint.dir``."""
+    parent = _temporary_folders[-1] if _temporary_folders else _shared_folder(spark)
+    return f"{parent}/litscope-{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,7 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def remove_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this process made for itself. Results not yet saved become unreadable."""
-    file_system, folder = locate(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
-    file_system.delete(folder, True)
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate tables in a new folder, and remove that folder at its end.
+
+    Results must be saved inside the block. Outside of one, intermediate tables stay where they are.
+    """
+    path = scratch_path(spark, "job")
+    file_system, folder = locate(spark, path)
+    file_system.mkdirs(folder)
+    _temporary_folders.append(path)
+    try:
+        yield
+    finally:
+        _temporary_folders.remove(path)
+        file_system.delete(folder, True)

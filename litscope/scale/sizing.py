@@ -28,14 +28,29 @@ def is_small(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def _fits_one_split(rows: DataFrame) -> bool:
+    return not rows.isStreaming and _size_in_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input of at most one file split out to all cores, ahead of costly work per row.
 
     Larger inputs are split by their scan already and are not shuffled.
     """
-    if rows.isStreaming or _size_in_bytes(rows) > _settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(_cores(rows)) if _fits_one_split(rows) else rows
+
+
+def clustered(rows: DataFrame, column: str) -> DataFrame:
+    """Gather the rows of each value of a partition column, so that a write makes few files of even size.
+
+    Rebalancing splits a large value among tasks. It would also merge a small input into one task, which
+    then creates all files in turn; such an input is shared out by value instead.
+    """
+    return rows.repartition(_cores(rows), column) if _fits_one_split(rows) else rows.hint("rebalance", column)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Recording the Python call site of every column expression slows down iterative jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Running counts per author and keyword outgrow the heap; RocksDB keeps them on disk.

@@ -6,13 +6,17 @@ itself, and a file of any size is read by many tasks.
 """
 
 import re
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from litscope.files import partition_values
 from litscope.functions.dates import issue_day
 from litscope.scale.sizing import spread
-from litscope.sources.tables import MAX_BYTES_PER_BATCH
+from litscope.sources.tables import MAX_BYTES_PER_BATCH, new_files, no_rows
 
 RECORD_TAG = "IndexedArticle"
 BOOK_TAG = "IndexedBookArticle"
@@ -34,7 +38,7 @@ _ALL_ELEMENTS = f"""
     MedlineJournalInfo: struct<Country: string>,
     KeywordList: array<struct<Keyword: array<string>>>
 """
-_LANDING_SCHEMA = "value string, run_date date"
+_PIECE_SCHEMA = "run_date date, source string, text string"
 
 
 def parse_xml(text: Column | str, fields: str) -> Column:
@@ -79,26 +83,31 @@ def land_responses(responses: DataFrame, landing: str) -> None:
     bodies.write.mode("append").partitionBy("run_date").text(landing)
 
 
-def _landed_records(reader, landing: str, record_tag: str) -> DataFrame:
-    start = f"<{record_tag}"
-    pieces = (
-        reader.schema(_LANDING_SCHEMA)
-        .text(landing, lineSep=start)
-        .select(
-            "run_date",
-            F.col("_metadata.file_path").alias("source"),
-            F.concat(F.lit(start), "value").alias("text"),
-        )
+def landed_runs(spark: SparkSession, landing: str) -> set[date]:
+    """The runs that have a folder ``<landing>/run_date=<date>``."""
+    return {date.fromisoformat(value) for value in partition_values(spark, landing, "run_date")}
+
+
+def _pieces(reader: DataFrameReader | DataStreamReader, folders: list[str] | str, record_tag: str) -> DataFrame:
+    start, path = f"<{record_tag}", F.col("_metadata.file_path")
+    return reader.text(folders, lineSep=start, recursiveFileLookup=True).select(
+        F.regexp_extract(path, r"\A.*/run_date=([^/]+)/", 1).cast("date").alias("run_date"),
+        path.alias("source"),
+        F.concat(F.lit(start), "value").alias("text"),
     )
-    return _records_among(pieces, record_tag)
 
 
-def read_landing(spark: SparkSession, landing: str, record_tag: str = RECORD_TAG) -> DataFrame:
-    """One row per record in the files under ``<landing>/run_date=<date>/``, with ``text`` and ``source``.
+def read_landing(
+    spark: SparkSession, landing: str, run_dates: Collection[date] | None = None, record_tag: str = RECORD_TAG
+) -> DataFrame:
+    """One row per record in the files of some or all landed runs, with its ``text`` and ``source``.
 
     A file may hold one response or many. No tag inside a record may begin with ``record_tag``.
     """
-    return _landed_records(spark.read, landing, record_tag)
+    runs = landed_runs(spark, landing) if run_dates is None else run_dates
+    folders = [f"{landing}/run_date={run_date}" for run_date in runs]
+    pieces = _pieces(spark.read, folders, record_tag) if folders else no_rows(spark, _PIECE_SCHEMA)
+    return _records_among(pieces, record_tag)
 
 
 def stream_landing(
@@ -108,7 +117,8 @@ def stream_landing(
     max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """:func:`read_landing` as a stream of newly landed files."""
-    return _landed_records(spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch), landing, record_tag)
+    reader = new_files(spark, max_bytes_per_batch)
+    return _records_among(_pieces(reader, f"{landing}/run_date=*", record_tag), record_tag)
 
 
 def _parse(records: DataFrame, elements: str) -> DataFrame:

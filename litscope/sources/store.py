@@ -8,13 +8,14 @@ overwrites its own partitions, so any job can be retried. One job writes to a st
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from litscope.files import exists, partition_values
-from litscope.scale.sizing import side_by_side
+from litscope.scale.sizing import clustered, side_by_side
 from litscope.schemas import SCHEMAS, TABLE_NAMES, Tables
 from litscope.sources.publish import write_table
 from litscope.sources.tables import no_rows
@@ -24,9 +25,10 @@ QUARANTINE_SCHEMA = "source string, problem string, text string, run_date date"
 _WHOLE_LOAD = "whole"
 
 
-def run_dates_of(rows: DataFrame) -> set[date]:
-    """The distinct run dates among the rows; the calendar bounds their number."""
-    return {row.run_date for row in rows.select("run_date").distinct().collect()}
+def run_dates_of(*tables: DataFrame) -> set[date]:
+    """The distinct run dates in the tables; the calendar bounds their number."""
+    run_dates = reduce(DataFrame.union, (rows.select("run_date") for rows in tables))
+    return {row.run_date for row in run_dates.distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -42,8 +44,14 @@ class LoadTable:
         if not exists(self.spark, self.path):
             no_rows(self.spark, self.schema).write.partitionBy("run_date").parquet(self.path)
 
-    def read(self, without_part: str | None = None) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, part string").parquet(self.path)
+    def read(self, run_dates: Collection[date] | None = None, without_part: str | None = None) -> DataFrame:
+        """All rows, or those of some loads, in which case no other load's files are even listed."""
+        folders = [self.path]
+        if run_dates is not None:
+            folders = [f"{self.path}/run_date={run_date}" for run_date in self.run_dates().intersection(run_dates)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(f"{self.schema}, part string").option("basePath", self.path).parquet(*folders)
         if without_part:
             rows = rows.where(F.col("part") != without_part)
         return rows.drop("part")
@@ -55,11 +63,11 @@ class LoadTable:
     def write_part(self, rows: DataFrame, part: str = _WHOLE_LOAD, cluster: bool = True) -> None:
         """Write the rows as the named part of their loads, in place of an earlier part of that name.
 
-        ``cluster`` gathers each load's rows in files of even size, splitting a large load among tasks.
+        ``cluster`` shuffles the rows together by load, which rows of a single load don't need.
         """
         rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(part).alias("part"))
         if cluster:
-            rows = rows.hint("rebalance", "run_date")
+            rows = clustered(rows, "run_date")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("run_date", "part").parquet(self.path)
 
@@ -101,9 +109,9 @@ class Store:
         side_by_side(self.spark, lambda name: self.table(name).create(), TABLE_NAMES)
         self._apply_pending()
 
-    def read(self) -> Tables:
-        """The whole history."""
-        return Tables(*side_by_side(self.spark, lambda name: self.table(name).read(), TABLE_NAMES))
+    def read(self, run_dates: Collection[date] | None = None) -> Tables:
+        """The whole history, or some of its loads."""
+        return Tables(*side_by_side(self.spark, lambda name: self.table(name).read(run_dates), TABLE_NAMES))
 
     def run_dates(self) -> set[date]:
         """The run dates that have a partition in any of the tables."""
@@ -153,8 +161,13 @@ class Store:
         entry = note.where(F.col("run_dates") != "").first()
         if entry is None:
             return
-        saved = (self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._pending}/{name}") for name in TABLE_NAMES)
-        self.replace_loads(Tables(*saved), {date.fromisoformat(day) for day in entry.run_dates.split(",")})
+        run_dates = {date.fromisoformat(day) for day in entry.run_dates.split(",")}
+
+        def apply(name: str) -> None:
+            saved = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._pending}/{name}")
+            self.table(name).replace_loads(saved, run_dates)
+
+        side_by_side(self.spark, apply, TABLE_NAMES)
         write_table(no_rows(self.spark, "run_dates string"), self._pending, "note")
         for name in TABLE_NAMES:
             write_table(no_rows(self.spark, SCHEMAS[name]), self._pending, name)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from litscope.files import is_folder
 from litscope.schemas import SCHEMAS, TABLE_NAMES, Tables
 
 # How much input one micro-batch takes, so that a backlog is worked off in steps that can be resumed.
@@ -16,8 +18,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
 
+def _columns(name: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The table with exactly its declared columns, however its folder is partitioned."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet").select(*_columns(name))
 
 
 def read_history(spark: SparkSession, folder: str) -> Tables:
@@ -30,10 +37,17 @@ def read_old_store(spark: SparkSession, folder: str) -> Tables:
     return Tables(*(read_table(spark, folder, name) for name in ("old_pub_info", "old_authors", "old_keywords")))
 
 
+def new_files(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
+    """A reader of files not seen before. By default Spark would skip those a week older than the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The table as a stream of its files, those that arrive later included."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = new_files(spark, max_bytes_per_batch).schema(SCHEMAS[name])
+    path = f"{folder}/{name}.parquet"
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    pattern = path if is_folder(spark, path) else f"{folder}/{{{name}.parquet}}"
+    return reader.parquet(pattern).select(*_columns(name))

@@ -52,7 +52,9 @@ def weekly_arrivals(articles: DataFrame, output: str) -> DataFrame:
     A copy counts in the week of its ``received_at``, whenever it turns up. The table is returned.
     """
     spark, name, keys = articles.sparkSession, "weekly_arrivals", ["article_id", "micros"]
-    counted = AppendTable(spark, f"{output}/counted_copies", "article_id string, micros bigint")
+    counted = AppendTable(
+        spark, f"{output}/counted_copies", "article_id string, micros bigint, country string, complete boolean"
+    )
     weeks = UpsertTable(
         spark,
         f"{output}/{name}",
