@@ -26,3 +26,10 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
         return []
     names = (status.getPath().getName().partition("=") for status in file_system.listStatus(location))
     return [value for name, _, value in names if name == column]
+
+
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """The path of one file in the folder that Spark would read, if there is one."""
+    file_system, location = locate(spark, path)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return next((f"{path}/{name}" for name in names if not name.startswith(("_", "."))), None)

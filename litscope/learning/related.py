@@ -1,6 +1,6 @@
 """Nearest neighbours by the cosine of TF-IDF vectors, with work in proportion to the number of articles.
 
-Candidates are found approximately, in two ways; the similarity of each is then computed exactly, over
+Candidates are found approximately, in two ways. The similarity of each is then computed exactly, over
 the whole of both texts.
 """
 
@@ -11,77 +11,95 @@ from litscope.learning.documents import documents, token_counts
 from litscope.scale.joins import lookup_join, with_group_size
 from litscope.scale.ranking import top_k, with_position
 from litscope.scale.scratch import materialize
+from litscope.scale.sizing import shuffle_partitions
 
 
 def _unit_vectors(articles: DataFrame, n_leading: int) -> DataFrame:
-    """Each article's non-zero ``vector`` of length 1, and its ``leading`` entries by weight."""
+    """Each non-zero vector as hashed ``tokens`` and ``weights`` of length 1, the heaviest first.
+
+    ``no`` numbers the articles in the order of their leading tokens.
+    """
     n_articles = articles.select("article_id").distinct().count()
-    counts = materialize(token_counts(documents(articles), "article_id").withColumn("token", F.xxhash64("token")))
+    counts = token_counts(documents(articles), "article_id").withColumn("token", F.xxhash64("token"))
     weight = F.col("tf") * F.log(n_articles / F.col("df"))
-    weighted = (
-        with_group_size(counts, "token", "df")
+    entries = F.sort_array(F.collect_list(F.struct(weight.alias("weight"), "token")), asc=False)
+    vectors = materialize(
+        with_group_size(materialize(counts), "token", "df")
         .where(F.col("df") < n_articles)
         .groupBy("article_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(weight.alias("weight"), "token")), asc=False).alias("entries"),
-            F.sqrt(F.sum(weight * weight)).alias("norm"),
+        .agg(entries.alias("entries"), F.sqrt(F.sum(weight * weight)).alias("norm"))
+        .select(
+            "article_id",
+            F.col("entries.token").alias("tokens"),
+            F.transform("entries.weight", lambda value: value / F.col("norm")).alias("weights"),
         )
     )
-    scaled = F.transform(
-        "entries", lambda entry: F.struct(entry["token"].alias("token"), (entry["weight"] / F.col("norm")).alias("weight"))
-    )
-    return weighted.select("article_id", scaled.alias("entries")).select(
-        "article_id", F.map_from_entries("entries").alias("vector"), F.slice("entries", 1, n_leading).alias("leading")
-    )
+    ordered = with_position(vectors, [F.get("tokens", 0), F.slice("tokens", 2, n_leading), "article_id"])
+    return ordered.withColumnRenamed("position", "no")
 
 
-def _by_champions(vectors: DataFrame, n_champions: int, n_candidates: int) -> DataFrame:
-    """Offer each article those in which its leading tokens weigh most, the likeliest of them only."""
-    leading = vectors.select("article_id", F.inline("leading"))
-    champions = top_k(leading, [F.desc("weight"), "article_id"], n_champions, within=["token"]).select(
-        "token", F.col("article_id").alias("related_id"), F.col("weight").alias("related_weight")
+def _by_champions(vectors: DataFrame, n_leading: int, n_champions: int, n_candidates: int) -> DataFrame:
+    """Offer each article the likeliest of those in which its own leading tokens weigh most."""
+    heads = F.arrays_zip(
+        F.slice("tokens", 1, n_leading).alias("token"), F.slice("weights", 1, n_leading).alias("weight")
+    )
+    leading = materialize(vectors.select("no", F.inline(heads)))
+    champion = F.struct(F.col("no").alias("other_no"), F.col("weight").alias("other_weight"))
+    champions = materialize(
+        top_k(leading, [F.desc("weight"), "no"], n_champions, within=["token"])
+        .groupBy("token")
+        .agg(F.collect_list(champion).alias("champions"))
     )
+    # An article's lists meet before they are unnested, so the many rows that follow are never shuffled.
     overlaps = (
         lookup_join(leading, champions, ["token"])
-        .where(F.col("article_id") != F.col("related_id"))
-        .groupBy("article_id", "related_id")
-        .agg(F.sum(F.col("weight") * F.col("related_weight")).alias("overlap"))
+        .repartition(shuffle_partitions(leading), "no")
+        .select("no", "weight", F.inline("champions"))
+        .where(F.col("no") != F.col("other_no"))
+        .groupBy("no", "other_no")
+        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("overlap"))
     )
-    likeliest = top_k(overlaps, [F.desc("overlap"), "related_id"], n_candidates, within=["article_id"])
-    return likeliest.select("article_id", "related_id")
+    return top_k(overlaps, [F.desc("overlap"), "other_no"], n_candidates, ["no"]).select("no", "other_no")
 
 
-def _by_sorting(vectors: DataFrame, reach: int) -> DataFrame:
-    """Offer each article those next to it when all are sorted by their leading tokens.
+def _by_order(vectors: DataFrame, k: int) -> DataFrame:
+    """Offer each article ``k`` nearby ones that have the same three leading tokens.
 
     This finds equal and nearly equal texts, which may be many without any being a champion.
     """
-    heads = vectors.select("article_id", F.col("leading.token").alias("tokens"))
-    ordered = with_position(heads, ["tokens", "article_id"]).withColumn("tokens", F.slice("tokens", 1, 2))
-    nearby = F.explode(F.sequence(F.col("position") - reach, F.col("position") + reach))
+    heads = vectors.select("no", F.xxhash64(F.slice("tokens", 1, 3)).alias("head"))
+    runs = heads.groupBy("head").agg(F.min("no").alias("first"), F.max("no").alias("last"))
+    end = F.least(F.col("no") + k, F.col("last"))
     return (
-        ordered.withColumn("position", nearby)
-        .join(ordered.withColumnRenamed("article_id", "related_id"), ["position", "tokens"])
-        .where(F.col("article_id") != F.col("related_id"))
-        .select("article_id", "related_id")
+        lookup_join(heads, materialize(runs.where(F.col("first") < F.col("last"))), ["head"])
+        .select("no", F.explode(F.sequence(F.greatest(end - k, F.col("first")), end)).alias("other_no"))
+        .where(F.col("no") != F.col("other_no"))
     )
 
 
 def related_articles(
-    articles: DataFrame, k: int = 5, n_leading: int = 16, n_champions: int = 12, n_candidates: int = 12
+    articles: DataFrame, k: int = 5, n_leading: int = 12, n_champions: int = 10, n_candidates: int = 10
 ) -> DataFrame:
-    """Up to ``k`` similar articles for each one. The last three arguments trade time for better neighbours."""
-    vectors = materialize(_unit_vectors(articles, n_leading))
-    candidates = materialize(
-        _by_champions(vectors, n_champions, max(k, n_candidates)).unionByName(_by_sorting(vectors, k)).distinct()
+    """Up to ``k`` similar articles for each one. The last three arguments trade time for better choices."""
+    vectors = _unit_vectors(articles, n_leading)
+    likely = _by_champions(vectors, n_leading, n_champions, max(k, n_candidates))
+    candidates = materialize(likely.unionByName(_by_order(vectors, k)).distinct())
+    others = vectors.select(
+        F.col("no").alias("other_no"),
+        F.col("article_id").alias("related_id"),
+        F.col("tokens").alias("other_tokens"),
+        F.col("weights").alias("other_weights"),
+    )
+    own, other = (
+        F.get(f"{side}weights", F.array_position(f"{side}tokens", F.col("token")).cast("int") - 1)
+        for side in ("", "other_")
     )
-    others = vectors.select(F.col("article_id").alias("related_id"), F.col("vector").alias("other"))
-    shared = F.array_intersect(F.map_keys("vector"), F.map_keys("other"))
-    cosine = F.aggregate(shared, F.lit(0.0), lambda total, token: total + F.col("vector")[token] * F.col("other")[token])
     scored = (
-        lookup_join(candidates, others, ["related_id"])
-        .join(vectors, "article_id")
-        .select("article_id", "related_id", F.least(cosine, F.lit(1.0)).alias("similarity"))
+        lookup_join(candidates, others, ["other_no"])
+        .join(vectors, "no")
+        .withColumn("token", F.explode(F.array_intersect("tokens", "other_tokens")))
+        .groupBy("no", "article_id", "related_id")
+        .agg(F.least(F.sum(own * other), F.lit(1.0)).alias("similarity"))
     )
-    best = top_k(scored, [F.desc("similarity"), "related_id"], k, within=["article_id"])
+    best = top_k(scored, [F.desc("similarity"), "related_id"], k, within=["no"])
     return best.select("article_id", "related_id", "position", "similarity")

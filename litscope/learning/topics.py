@@ -18,18 +18,29 @@ def assign_topics(
     Tokens are hashed into ``n_features`` dimensions, which bounds the model whatever the vocabulary.
     An article with no token that tells articles apart goes to topic 0.
     """
-    docs = materialize(documents(articles)).where(F.size("tokens") > 0)
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features)
+    docs = materialize(hashing.transform(documents(articles))).where(F.size("tokens") > 0)
+
+    def in_topic_zero(rows: DataFrame) -> DataFrame:
+        return rows.select("article_id", "tokens", F.lit(0).alias("topic"))
+
     if docs.isEmpty():
-        return docs.withColumn("topic", F.lit(0))
-    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features).transform(docs)
-    weighted = IDF(inputCol="counts", outputCol="features", minDocFreq=2).fit(counted).transform(counted)
+        return in_topic_zero(docs)
+    weighted = IDF(inputCol="counts", outputCol="features", minDocFreq=2).fit(docs).transform(docs)
     has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
-    if weighted.where(has_direction).isEmpty():
-        return docs.withColumn("topic", F.lit(0))
-    k_means = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=max_passes, seed=seed, initMode="random")
-    model = k_means.fit(weighted.where(has_direction))
-    clustered = model.transform(weighted.where(has_direction)).select(*docs.columns, F.col("prediction").alias("topic"))
-    return clustered.unionByName(weighted.where(~has_direction).select(*docs.columns, F.lit(0).alias("topic")))
+    usable = weighted.where(has_direction)
+    if usable.isEmpty():
+        return in_topic_zero(docs)
+    model = KMeans(
+        k=n_topics,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=max_passes,
+        seed=seed,
+        predictionCol="topic",
+    ).fit(usable)
+    clustered = model.transform(usable).select("article_id", "tokens", "topic")
+    return clustered.unionByName(in_topic_zero(weighted.where(~has_direction)))
 
 
 def describe_topics(assigned: DataFrame, n_tokens: int = 10) -> DataFrame:

@@ -5,21 +5,26 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litscope.operators.trends import with_publication
+from litscope.operators.reports import named_authors
 from litscope.scale.sizing import shuffle_partitions
 
 
 def distinct_authors(pub_info: DataFrame, pub_authors: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Distinct names per country and period, with subtotals (null key) and a grand total.
 
-    One HyperLogLog sketch is built per country and period, and the totals merge those sketches. The
-    default precision gives a standard error of about 1.2%.
+    Each byline becomes a HyperLogLog sketch before the join, so even a huge one is a single row there,
+    and all totals merge those sketches. The default precision gives a standard error of about 1.2%.
     """
+    keys = ["article_id", "run_date"]
     # Names go in as hashes because the sketch would skip an empty string.
+    names = F.hll_sketch_agg(F.xxhash64("author"), precision_bits).alias("names")
     sketches = (
-        with_publication(pub_authors, "author", pub_info, "country", "pub_period")
+        named_authors(pub_authors)
+        .groupBy(*keys)
+        .agg(names)
+        .join(pub_info.select(*keys, "country", "pub_period").distinct(), keys)
         .groupBy("country", "pub_period")
-        .agg(F.hll_sketch_agg(F.xxhash64("author"), precision_bits).alias("names"))
+        .agg(F.hll_union_agg("names").alias("names"))
     )
     return sketches.cube("country", "pub_period").agg(
         F.hll_sketch_estimate(F.hll_union_agg("names")).alias("n_authors")

@@ -4,6 +4,7 @@ All of them walk from names to articles and back. A byline of k names then costs
 """
 
 import logging
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from litscope.operators.cooccurrence import memberships
 from litscope.operators.reports import count_by, named_authors
 from litscope.scale.components import connected_components, with_component
-from litscope.scale.joins import lookup_join, repeated_join, with_group_size
+from litscope.scale.joins import lookup_join, repeated_join
 from litscope.scale.ranking import by_count, top_k
 from litscope.scale.scratch import materialize, scratch_path
 
@@ -33,49 +34,66 @@ def coauthor_components(pub_authors: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_network(pub_authors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The names that have a co-author, numbered as ``node``, and which numbered ``byline`` each is on."""
+    entries = memberships(pub_authors, "author")
+    sizes = count_by(entries, "article_id").where(F.col("n") > 1)
+    bylines = materialize(sizes.withColumn("byline", F.monotonically_increasing_id()))
+    shared = materialize(lookup_join(entries, bylines, ["article_id"]).drop("article_id"))
+    names = materialize(
+        shared.groupBy("author")
+        .agg(F.count("*").alias("n_articles"), F.sum(F.col("n") - 1).alias("n_links"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    seats = lookup_join(shared, names.select("author", "node"), ["author"]).select("node", "byline")
+    return names, materialize(seats)
+
+
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """How far each step overshoots (Golub and Varga, 1961). This needs links that run both ways."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight
+
+
 def author_pagerank(pub_authors: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """PageRank of the names that have a co-author, links weighted by shared articles.
 
-    In each step a name pays its score per link into each of its articles, and takes out what the
-    others paid in. Steps are combined with Chebyshev weights (Golub and Varga, 1961), which links
-    that run both ways permit, and which needs about a third of the steps of plain iteration.
+    In each step a name pays its score per link into the pot of each of its articles, and takes out
+    what the others paid in. Chebyshev weights halve the number of steps.
 
-    It ends when no score would move by more than ``tolerance`` times the teleport share. That
-    proves every score to be within ``tolerance`` of the exact one, relatively.
+    It ends when no score would move by more than ``tolerance`` times the teleport share, which proves
+    that no score's relative error exceeds ``tolerance``.
     """
-    sized = with_group_size(memberships(pub_authors, "author"), "article_id", "size")
-    shared = materialize(sized.where(F.col("size") > 1))
-    # Scores are kept at a mean of 1 and divided by the number of names at the end.
-    names = materialize(
-        shared.groupBy("author")
-        .agg(F.count("*").alias("n_articles"), F.sum(F.col("size") - 1).alias("n_links"))
-        .withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
-    )
-    bylines = shared.drop("size")
+    names, seats = _numbered_network(pub_authors)
+    n_names, mean_articles = (F.lit(value) for value in names.agg(F.count("*"), F.avg("n_articles")).first())
+    # Scores are kept at a mean of 1. They start in proportion to output, which is close to the answer.
+    start = 1 - damping + damping * F.col("n_articles") / mean_articles
+    state = names.withColumns({"score": start, "previous": start})
     payment = F.col("score") / F.col("n_links")
     stepped = 1 - damping + damping * (F.col("pots") - F.col("n_articles") * payment)
-    weight = 1.0
-    with repeated_join(bylines, ["author"]) as articles_of, repeated_join(bylines, ["article_id"]) as authors_of:
-        for step in count(1):
-            paid = articles_of(names.select("author", payment.alias("payment")))
-            pots = paid.groupBy("article_id").agg(F.sum("payment").alias("pot"))
-            received = authors_of(pots).groupBy("author").agg(F.sum("pot").alias("pots"))
-            names = materialize(
-                names.join(received, "author").select(
-                    "author",
+    with repeated_join(seats, ["node"]) as bylines_of, repeated_join(seats, ["byline"]) as nodes_of:
+        for weight in _chebyshev_weights(damping):
+            paid = bylines_of(state.select("node", payment.alias("payment")))
+            pots = paid.groupBy("byline").agg(F.sum("payment").alias("pot"))
+            received = nodes_of(pots).groupBy("node").agg(F.sum("pot").alias("pots"))
+            state = materialize(
+                state.join(received, "node").select(
+                    "node",
                     "n_articles",
                     "n_links",
                     (weight * stepped + (1 - weight) * F.col("previous")).alias("score"),
                     F.col("score").alias("previous"),
-                    (stepped - F.col("score")).alias("move"),
+                    stepped.alias("stepped"),
                 )
             )
-            largest_move = names.agg(F.max(F.abs("move"))).first()[0] or 0.0
-            if largest_move <= tolerance * (1 - damping):
+            move = state.agg(F.max(F.abs(F.col("stepped") - F.col("previous")))).first()[0] or 0.0
+            log.info("PageRank: largest move %.2g", move)
+            if move <= tolerance * (1 - damping):
                 break
-            weight = 1 / (1 - damping**2 * (weight / 4 if step > 1 else 1 / 2))
-    log.info("PageRank converged in %d steps", step)
-    return names.select("author", F.try_divide(F.col("previous") + F.col("move"), F.lit(names.count())).alias("score"))
+    return names.join(state, "node").select("author", F.try_divide("stepped", n_names).alias("score"))
 
 
 def collaboration_distance(pub_authors: DataFrame, origin: str | None = None) -> DataFrame:

@@ -86,9 +86,10 @@ def compact_history(history: Tables, target: Store) -> DataFrame:
 
     chosen = choices.select(*keys).dropna()
     kept = history.map(lambda rows: lookup_join(rows, chosen, keys, "semi").distinct().unionByName(rows.where(~has_id)))
-    occupied = target.run_dates()
-    replace = target.rewrite_loads if occupied else target.replace_loads
-    replace(kept, run_dates_of(*history) | occupied)
+    if occupied := target.run_dates():
+        target.rewrite_loads(kept, run_dates_of(*history) | occupied)
+    else:
+        target.write_part(kept.map(lambda rows: rows.hint("rebalance", "run_date")))
 
     removed = (F.col("rows_before") - n_rows).alias("removed_rows")
     return row_counts(target.read()).join(choices, keys).select(*keys, *ROW_COUNTS, removed)

@@ -15,7 +15,6 @@ from litscope.functions.text import article_text, bm25, tokens
 from litscope.operators.copies import latest_copies
 from litscope.operators.search import MAX_HITS, best_hits, published_between, term_tokens
 from litscope.scale.joins import lookup_join
-from litscope.scale.sizing import clustered
 from litscope.sources.publish import write_table
 
 N_SHARDS = 32
@@ -53,7 +52,7 @@ class SearchIndex:
             .where(F.col("token").isNotNull())
             .withColumn("shard", _shard(F.col("token")))
         )
-        ordered = clustered(counted, "shard").sortWithinPartitions("shard", "token", "search_date")
+        ordered = counted.hint("rebalance", "shard").sortWithinPartitions("shard", "token", "search_date")
         postings = write_table(ordered, self.path, "postings", partition_by=["shard"])
         write_table(postings.groupBy("token").agg(F.count("*").alias("df")), self.path, "vocabulary")
         days = (

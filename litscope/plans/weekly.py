@@ -94,5 +94,5 @@ def catch_up_missed_runs(
     days = {sunday - timedelta(days=back) for sunday in missed for back in range(lookback_days + 1)}
     hits = matching_records(articles, term, F.col("search_date").isin(sorted(days)))
     loads = with_covering_runs(hits, lookback_days).where(F.col("run_date").isin(missed))
-    load_records(store, materialize(loads), missed)
+    load_records(store, materialize(loads.hint("rebalance", "run_date")), missed)
     return missed

@@ -6,10 +6,13 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_LEAST_TASK_BYTES = 4096
+
 
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -28,29 +31,32 @@ def is_small(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def _fits_one_split(rows: DataFrame) -> bool:
-    return not rows.isStreaming and _size_in_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def _tasks_for_one_split(rows: DataFrame) -> int | None:
+    """How many tasks an input of at most one file split is worth; ``None`` for a larger input."""
+    if rows.isStreaming or (size := _size_in_bytes(rows)) > _settings(rows).filesMaxPartitionBytes():
+        return None
+    return min(rows.sparkSession.sparkContext.defaultParallelism, 1 + size // _LEAST_TASK_BYTES)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input of at most one file split out to all cores, ahead of costly work per row.
+    """Deal a small input out to the idle cores, ahead of costly work per row.
 
-    Larger inputs are split by their scan already and are not shuffled.
+    A larger input is split by its scan already and is not shuffled.
     """
-    return rows.repartition(_cores(rows)) if _fits_one_split(rows) else rows
+    tasks = _tasks_for_one_split(rows)
+    return rows.repartition(tasks) if tasks else rows
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Gather the rows of each value of a partition column, so that a write makes few files of even size.
 
-    Rebalancing splits a large value among tasks. It would also merge a small input into one task, which
-    then creates all files in turn; such an input is shared out by value instead.
+    A value with many rows is split among tasks. Rebalancing would merge a small input into one task
+    that creates all files in turn, so such an input is cut into even ranges instead.
     """
-    return rows.repartition(_cores(rows), column) if _fits_one_split(rows) else rows.hint("rebalance", column)
+    tasks = _tasks_for_one_split(rows)
+    if tasks:
+        return rows.repartitionByRange(tasks, column, F.hash(F.spark_partition_id(), *rows.columns))
+    return rows.hint("rebalance", column)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from litscope.files import exists, partition_values
+from litscope.files import any_data_file, exists, partition_values
 from litscope.scale.sizing import clustered, side_by_side
 from litscope.schemas import SCHEMAS, TABLE_NAMES, Tables
 from litscope.sources.publish import write_table
@@ -46,9 +46,7 @@ class LoadTable:
 
     def read(self, run_dates: Collection[date] | None = None, without_part: str | None = None) -> DataFrame:
         """All rows, or those of some loads, in which case no other load's files are even listed."""
-        folders = [self.path]
-        if run_dates is not None:
-            folders = [f"{self.path}/run_date={run_date}" for run_date in self.run_dates().intersection(run_dates)]
+        folders = [self.path] if run_dates is None else self._folders(run_dates)
         if not folders:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(f"{self.schema}, part string").option("basePath", self.path).parquet(*folders)
@@ -60,14 +58,13 @@ class LoadTable:
         """The run dates that have a partition, even an emptied one."""
         return {date.fromisoformat(value) for value in partition_values(self.spark, self.path, "run_date")}
 
-    def write_part(self, rows: DataFrame, part: str = _WHOLE_LOAD, cluster: bool = True) -> None:
+    def write_part(self, rows: DataFrame, part: str = _WHOLE_LOAD) -> None:
         """Write the rows as the named part of their loads, in place of an earlier part of that name.
 
-        ``cluster`` shuffles the rows together by load, which rows of a single load don't need.
+        Nothing is shuffled, so each task makes a file for every load it has rows of. Rows of many loads
+        that a shuffle has mixed should be clustered first.
         """
         rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(part).alias("part"))
-        if cluster:
-            rows = clustered(rows, "run_date")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("run_date", "part").parquet(self.path)
 
@@ -76,14 +73,19 @@ class LoadTable:
 
         The rows must all belong to these loads, and must not be read from them.
         """
-        earlier = self.run_dates().intersection(run_dates)
-        self.write_part(rows, cluster=len(run_dates) > 1)
-        overwritten = {(run_date, _WHOLE_LOAD) for run_date in run_dates_of(rows)} if earlier else set()
-        for run_date in earlier:
-            load = f"{self.path}/run_date={run_date}"
-            for part in partition_values(self.spark, load, "part"):
-                if (run_date, part) not in overwritten:
-                    write_table(no_rows(self.spark, self.schema).drop("run_date"), load, f"part={part}")
+        earlier = {
+            (load, part): any_data_file(self.spark, f"{load}/part={part}")
+            for load in self._folders(run_dates)
+            for part in partition_values(self.spark, load, "part")
+        }
+        self.write_part(rows)
+        # Spark overwrites only partitions that get rows. One that still has its old file got none.
+        for (load, part), old_file in earlier.items():
+            if old_file and exists(self.spark, old_file):
+                write_table(no_rows(self.spark, self.schema).drop("run_date"), load, f"part={part}")
+
+    def _folders(self, run_dates: Collection[date]) -> list[str]:
+        return [f"{self.path}/run_date={run_date}" for run_date in self.run_dates().intersection(run_dates)]
 
 
 def quarantine_table(spark: SparkSession, folder: str, name: str) -> LoadTable:
@@ -117,11 +119,11 @@ class Store:
         """The run dates that have a partition in any of the tables."""
         return set().union(*(self.table(name).run_dates() for name in TABLE_NAMES))
 
-    def write_part(self, tables: Tables, part: str = _WHOLE_LOAD, cluster: bool = True) -> None:
+    def write_part(self, tables: Tables, part: str = _WHOLE_LOAD) -> None:
         """Write the rows as the named part of their loads in all three tables."""
 
         def write(name: str) -> None:
-            self.table(name).write_part(getattr(tables, name), part, cluster)
+            self.table(name).write_part(getattr(tables, name), part)
 
         side_by_side(self.spark, write, TABLE_NAMES)
 
@@ -165,7 +167,7 @@ class Store:
 
         def apply(name: str) -> None:
             saved = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._pending}/{name}")
-            self.table(name).replace_loads(saved, run_dates)
+            self.table(name).replace_loads(clustered(saved, "run_date"), run_dates)
 
         side_by_side(self.spark, apply, TABLE_NAMES)
         write_table(no_rows(self.spark, "run_dates string"), self._pending, "note")

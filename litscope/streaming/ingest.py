@@ -46,7 +46,7 @@ def append_new_only(store: Store, articles: DataFrame, known: DataFrame | None =
         unseen = materialize(unseen_records(batch, seen))
         run_date = unseen.agg(utc_date(F.max("received_at"))).first()[0]
         if run_date is not None:
-            store.write_part(flatten(unseen.withColumn("run_date", F.lit(run_date))), part, cluster=False)
+            store.write_part(flatten(unseen.withColumn("run_date", F.lit(run_date))), part)
 
     process_available(complete_records(articles), load, store.path, name)
 
