@@ -13,6 +13,7 @@ def documents(articles: DataFrame, *columns: Column) -> DataFrame:
     return latest.withColumn("tokens", tokens("text")).drop("text")
 
 
-def token_counts(docs: DataFrame, *keys: str) -> DataFrame:
-    """How often (``tf``) each ``token`` occurs per key."""
-    return docs.select(*keys, F.explode("tokens").alias("token")).groupBy(*keys, "token").agg(F.count("*").alias("tf"))
+def token_counts(docs: DataFrame) -> DataFrame:
+    """How often (``tf``) each ``token`` occurs in each article."""
+    occurrences = docs.select("article_id", F.explode("tokens").alias("token"))
+    return occurrences.groupBy("article_id", "token").agg(F.count("*").alias("tf"))

@@ -20,7 +20,7 @@ def _unit_vectors(articles: DataFrame, n_leading: int) -> DataFrame:
     ``no`` numbers the articles in the order of their leading tokens.
     """
     n_articles = articles.select("article_id").distinct().count()
-    counts = token_counts(documents(articles), "article_id").withColumn("token", F.xxhash64("token"))
+    counts = token_counts(documents(articles)).withColumn("token", F.xxhash64("token"))
     weight = F.col("tf") * F.log(n_articles / F.col("df"))
     entries = F.sort_array(F.collect_list(F.struct(weight.alias("weight"), "token")), asc=False)
     vectors = materialize(

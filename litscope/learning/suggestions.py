@@ -36,53 +36,68 @@ def _labels() -> Column:
     return F.coalesce(labels, F.array()).alias("labels")
 
 
+def _keyword_rates(training: DataFrame) -> DataFrame:
+    """The share of training articles that have each keyword."""
+    rate = F.try_divide(F.count("*"), F.lit(training.count()))
+    return training.select(F.explode("labels").alias("keyword")).groupBy("keyword").agg(rate.alias("rate"))
+
+
 def _learn_rules(training: DataFrame, rates: DataFrame) -> DataFrame:
     """For each token, the keywords whose chance it raises most, and by how much."""
     held = training.select("labels", F.explode(F.array_distinct("tokens")).alias("token"))
-    together = materialize(
-        count_by(held.select("token", F.explode("labels").alias("keyword")), "token", "keyword").where(
-            F.col("n") >= MIN_SUPPORT
-        )
-    )
     holders = materialize(held.groupBy("token").agg(F.count("*").alias("df")))
-    gains = lookup_join(lookup_join(together, holders, ["token"]), rates, ["keyword"]).select(
-        "token", "keyword", "rate", (F.col("n") / (F.col("df") + SMOOTHING) - F.col("rate")).alias("gain")
+    together = count_by(held.withColumn("keyword", F.explode("labels")), "token", "keyword")
+    supported = lookup_join(materialize(together.where(F.col("n") >= MIN_SUPPORT)), holders, ["token"])
+    gains = (
+        lookup_join(supported, rates, ["keyword"])
+        .withColumn("gain", F.col("n") / (F.col("df") + SMOOTHING) - F.col("rate"))
+        .where(F.col("gain") > 0)
     )
-    return top_k(gains.where(F.col("gain") > 0), by_count("keyword", "gain"), RULES_PER_TOKEN, ["token"]).drop("position")
-
+    best = top_k(gains, by_count("keyword", "gain"), RULES_PER_TOKEN, within=["token"])
+    return best.select("token", "keyword", "rate", "gain")
 
-def suggest_keywords(articles: DataFrame, held_out: Column, k: int = 5) -> Suggestions:
-    """Suggest ``k`` keywords for every article that has none or meets ``held_out``; learn from the rest."""
-    docs = materialize(documents(articles, _labels()))
-    labelled = F.size("labels") > 0
-    training, targets = docs.where(labelled & ~held_out), docs.where(~labelled | held_out)
-    rate = F.try_divide(F.count("*"), F.lit(training.count()))
-    rates = materialize(training.select(F.explode("labels").alias("keyword")).groupBy("keyword").agg(rate.alias("rate")))
-    commonest = rates.orderBy(*by_count("keyword", "rate")).limit(k)
-    baseline = commonest.agg(F.collect_list(F.struct("keyword", "rate"))).scalar()
 
-    rules = materialize(_learn_rules(training, rates))
+def _apply_rules(targets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """Rank the keywords that each target's tokens point to, along with its ``commonest`` ones."""
     # Decimals add up the same in any order, so equal input gives equal suggestions.
-    evidence = (F.col("tf") * F.col("gain") ** 2).cast("decimal(24, 12)").alias("evidence")
-    fired = lookup_join(token_counts(targets, "article_id"), rules, ["token"]).select("article_id", "keyword", "rate", evidence)
-    fallback = targets.withColumn("baseline", baseline).select("article_id", F.inline("baseline"), F.lit(0).alias("evidence"))
+    evidence = (F.col("tf") * F.col("gain") ** 2).cast("decimal(24, 12)")
+    fallback = targets.select("article_id", F.inline("commonest"), F.lit(0).alias("evidence"))
     scored = (
-        fired.unionByName(fallback)
+        lookup_join(token_counts(targets), rules, ["token"])
+        .select("article_id", "keyword", "rate", evidence.alias("evidence"))
+        .unionByName(fallback)
         .groupBy("article_id", "keyword", "rate")
         .agg((F.col("rate") + EVIDENCE_WEIGHT * F.sqrt(F.sum("evidence"))).alias("score"))
     )
-    keywords = materialize(
-        top_k(scored, by_count("keyword", "score"), k, ["article_id"]).select("article_id", "position", "keyword")
-    )
+    best = top_k(scored, by_count("keyword", "score"), k, within=["article_id"])
+    return best.select("article_id", "position", "keyword")
+
 
+def _evaluate(keywords: DataFrame, held_out: DataFrame) -> DataFrame:
     def hits(suggested: str) -> Column:
         return F.coalesce(F.sum(F.size(F.array_intersect("labels", suggested))), F.lit(0))
 
-    evaluation = (
+    return (
         keywords.groupBy("article_id")
         .agg(F.collect_list("keyword").alias("suggested"))
-        .join(targets.where(labelled), "article_id")
-        .withColumn("baseline", baseline)
-        .agg(F.count("*").alias("n_held_out"), hits("suggested").alias("hits"), hits("baseline.keyword").alias("baseline_hits"))
+        .join(held_out, "article_id")
+        .agg(
+            F.count("*").alias("n_held_out"),
+            hits("suggested").alias("hits"),
+            hits("commonest.keyword").alias("baseline_hits"),
+        )
     )
-    return Suggestions(keywords, evaluation)
+
+
+def suggest_keywords(articles: DataFrame, held_out: Column, k: int = 5) -> Suggestions:
+    """Suggest ``k`` keywords for every article that has none or meets ``held_out``; learn from the rest."""
+    docs = materialize(documents(articles, _labels()))
+    labelled = F.size("labels") > 0
+    training = docs.where(labelled & ~held_out)
+    rates = materialize(_keyword_rates(training))
+    rules = materialize(_learn_rules(training, rates))
+
+    commonest = rates.orderBy(*by_count("keyword", "rate")).limit(k).agg(F.collect_list(F.struct("keyword", "rate")))
+    targets = docs.where(~labelled | held_out).withColumn("commonest", commonest.scalar())
+    keywords = materialize(_apply_rules(targets, rules, k))
+    return Suggestions(keywords, _evaluate(keywords, targets.where(labelled)))

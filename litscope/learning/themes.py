@@ -34,30 +34,40 @@ def _choose(offers: DataFrame, node: str, n_links: int) -> DataFrame:
     return best.select(node, "degree", "best.*")
 
 
-def _mergers(offers: DataFrame, articles: DataFrame, n_links: int) -> DataFrame:
-    """For each theme, the larger one ``into`` which it best fits, unless that one is moving itself."""
+def _theme_graph(offers: DataFrame, articles: DataFrame, n_links: int) -> DataFrame:
+    """The share of all links that joins each ``theme`` to each ``other``, itself included.
+
+    ``out`` is the share from the theme's articles to the other's keywords, and ``back`` the reverse.
+    """
+    homes = articles.select("article_id", F.col("theme").alias("home"))
     crossing = materialize(
-        lookup_join(offers, articles.select("article_id", F.col("theme").alias("home")), ["article_id"])
-        .groupBy("home", "theme")
-        .agg(F.sum("n").alias("n"))
-    )
-    zero = F.lit(0).cast("long")
-    ends = crossing.select("theme", F.col("home").alias("into"), zero.alias("of_articles"), F.col("n").alias("of_keywords")).union(
-        crossing.select("home", "theme", "n", zero)
+        lookup_join(offers, homes, ["article_id"]).groupBy("home", "theme").agg((F.sum("n") / n_links).alias("share"))
     )
-    shares = F.struct((F.sum("of_articles") / n_links).alias("articles"), (F.sum("of_keywords") / n_links).alias("keywords"))
-    sizes = ends.groupBy("theme").agg(shares.alias("own"))
-    between = ends.groupBy("theme", "into").agg((F.sum(F.col("of_articles") + F.col("of_keywords")) / n_links).alias("shared"))
-    sized = lookup_join(lookup_join(between, sizes, ["theme"]), sizes.toDF("into", "other"), ["into"])
-
-    own, other = F.col("own"), F.col("other")
-    gain = F.col("shared") - own["articles"] * other["keywords"] - other["articles"] * own["keywords"]
-    lead = other["articles"] + other["keywords"] - (own["articles"] + own["keywords"])
-    upwards = (lead > 0) | ((lead == 0) & (F.col("into") > F.col("theme")))
-    moves = materialize(
-        sized.where(upwards & (gain > 0)).groupBy("theme").agg(F.max(F.struct(gain, "into"))["into"].alias("into"))
-    )
-    return lookup_join(moves, moves.select(F.col("theme").alias("into")), ["into"], "anti")
+    outward = crossing.select("home", "theme", "share", F.lit(0.0))
+    inward = crossing.select("theme", "home", F.lit(0.0), "share")
+    return outward.union(inward).toDF("theme", "other", "out", "back")
+
+
+def _mergers(graph: DataFrame) -> DataFrame:
+    """For each theme, the larger ``other`` with which it gains most, unless that one is moving itself."""
+    sizes = graph.groupBy("theme").agg(F.sum("out").alias("out"), F.sum("back").alias("back"))
+    pairs = graph.groupBy("theme", "other").agg(F.sum(F.col("out") + F.col("back")).alias("shared"))
+    pairs = lookup_join(pairs, sizes, ["theme"])
+    pairs = lookup_join(pairs, sizes.toDF("other", "other_out", "other_back"), ["other"])
+
+    gain = F.col("shared") - F.col("out") * F.col("other_back") - F.col("other_out") * F.col("back")
+    own_size, other_size = F.col("out") + F.col("back"), F.col("other_out") + F.col("other_back")
+    upwards = (other_size > own_size) | ((other_size == own_size) & (F.col("other") > F.col("theme")))
+    best = F.max(F.struct(gain, "other"))["other"].alias("other")
+    moves = materialize(pairs.where(upwards & (gain > 0)).groupBy("theme").agg(best))
+    return lookup_join(moves, moves.select(F.col("theme").alias("other")), ["other"], "anti")
+
+
+def _place_articles(offers: DataFrame, n_links: int) -> DataFrame:
+    """Let every article choose its theme, and then merge themes."""
+    articles = materialize(_choose(offers, "article_id", n_links))
+    merged = lookup_join(articles, _mergers(_theme_graph(offers, articles, n_links)), ["theme"], "left")
+    return merged.select("article_id", "degree", F.coalesce("other", "theme").alias("theme"))
 
 
 def _find_themes(links: DataFrame, min_gain: float) -> DataFrame:
@@ -79,10 +89,8 @@ def _find_themes(links: DataFrame, min_gain: float) -> DataFrame:
             best, best_modularity = keywords, modularity
 
             reached = articles_of(_with_volume(keywords, "keyword"))
-            offers = materialize(count_by(reached, "article_id", F.col("n_keywords").alias("degree"), "theme", "volume"))
-            articles = materialize(_choose(offers, "article_id", n_links))
-            merged = lookup_join(articles, _mergers(offers, articles, n_links), ["theme"], "left")
-            articles = materialize(merged.select("article_id", "degree", F.coalesce("into", "theme").alias("theme")))
+            offers = count_by(reached, "article_id", F.col("n_keywords").alias("degree"), "theme", "volume")
+            articles = materialize(_place_articles(materialize(offers), n_links))
 
 
 def keyword_communities(pub_keywords: DataFrame, min_gain: float = 0.005) -> DataFrame:

@@ -46,11 +46,16 @@ def assign_topics(
 def describe_topics(assigned: DataFrame, n_tokens: int = 10) -> DataFrame:
     """Each topic's size, and the tokens whose share of its articles most exceeds their overall share."""
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("n_articles"))
-    holders = assigned.select("topic", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("topic", "token").count()
     share_here = F.col("count") / F.col("n_articles")
     # A token has at most one row per topic in this window.
     share_overall = F.sum("count").over(Window.partitionBy("token")) / assigned.agg(F.count("*")).scalar()
-    telling = holders.join(F.broadcast(sizes), "topic").withColumn("score", share_here * F.log(share_here / share_overall))
+    telling = (
+        assigned.select("topic", F.explode(F.array_distinct("tokens")).alias("token"))
+        .groupBy("topic", "token")
+        .count()
+        .join(F.broadcast(sizes), "topic")  # One row per topic.
+        .withColumn("score", share_here * F.log(share_here / share_overall))
+    )
     return (
         top_k(telling, [F.desc("score"), "token"], n_tokens, within=["topic"])
         .groupBy("topic", "n_articles")

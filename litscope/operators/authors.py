@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litscope.functions.text import tokens
-from litscope.operators.cooccurrence import memberships
 from litscope.operators.trends import with_publication
-from litscope.scale.joins import join_in_strips, lookup_join, with_group_size
 from litscope.scale.ranking import by_count, top_k
 from litscope.scale.scratch import materialize
-from litscope.schemas import Tables
 
 
 def top_authors_by_country(pub_info: DataFrame, pub_authors: DataFrame, k: int = 10) -> DataFrame:
@@ -68,79 +65,3 @@ def affiliation_ranking(pub_authors: DataFrame) -> DataFrame:
         .select("n_articles", (as_good_or_better - F.col("count") + 1).alias("standing"))
     )
     return totals.join(F.broadcast(standings), "n_articles").select(*totals.columns, "standing")
-
-
-def _beyond_anchor(entries: DataFrame, lists: DataFrame, size: str) -> DataFrame:
-    """Count the items on each author's articles without reading the longest of these lists.
-
-    ``entries`` has the columns author, article_id, ``size`` and anchor, the author's article with most
-    items; ``lists`` has article_id, item and ``size``. The result has the number ``n`` of the author's
-    other articles with each item, and whether the anchor has it too. A huge article is the anchor of
-    all its authors, so it is only probed and never multiplied out.
-    """
-    others = entries.where(F.col("article_id") != F.col("anchor")).select("author", "anchor", "article_id", size)
-    counts = materialize(
-        join_in_strips(others, lists, "article_id", size)
-        .groupBy("author", "anchor", "item")
-        .agg(F.count("*").alias("n"))
-    )
-    anchored = lists.select(F.col("article_id").alias("anchor"), "item", F.lit(1).alias("on_anchor"))
-    return lookup_join(counts, anchored, ["anchor", "item"], "left").fillna(0, ["on_anchor"])
-
-
-def author_profiles(history: Tables) -> DataFrame:
-    """Per name: articles, fractional credit, co-authors, first and last month, and main keyword."""
-    bylines = materialize(with_group_size(memberships(history.pub_authors, "author"), "article_id", "n_names"))
-    keywords = materialize(with_group_size(memberships(history.pub_keywords, "keyword"), "article_id", "n_keywords"))
-    facts = (
-        history.pub_info.select("article_id", "pub_month")
-        .unionByName(keywords, allowMissingColumns=True)
-        .groupBy("article_id")
-        .agg(
-            F.min("pub_month").alias("first_month"),
-            F.max("pub_month").alias("last_month"),
-            F.count("keyword").alias("n_keywords"),
-            F.min("keyword").alias("first_keyword"),
-        )
-    )
-    entries = materialize(lookup_join(bylines, facts, ["article_id"], "left"))
-    totals = materialize(
-        entries.groupBy("author").agg(
-            F.count("*").alias("n_articles"),
-            F.sum(1 / F.col("n_names")).alias("credit"),
-            F.min("first_month").alias("first_month"),
-            F.max("last_month").alias("last_month"),
-            F.min("first_keyword").alias("first_keyword"),
-            F.max("n_names").alias("longest_byline"),
-            F.max_by("article_id", "n_names").alias("most_names"),
-            F.max_by("article_id", "n_keywords").alias("most_keywords"),
-        )
-    )
-    entries = lookup_join(entries, totals.select("author", "most_names", "most_keywords"), ["author"])
-
-    names_met = _beyond_anchor(
-        entries.withColumnRenamed("most_names", "anchor"), bylines.withColumnRenamed("author", "item"), "n_names"
-    )
-    further_names = names_met.groupBy("author").agg(F.count_if(F.col("on_anchor") == 0).alias("further_names"))
-
-    keywords_met = _beyond_anchor(
-        entries.withColumnRenamed("most_keywords", "anchor"), keywords.withColumnRenamed("keyword", "item"), "n_keywords"
-    )
-    uses = F.col("n") + F.col("on_anchor")
-    # If no keyword is used twice, all tie and the first in code point order wins.
-    recurring = (
-        keywords_met.where(uses > 1).groupBy("author").agg(F.min(F.struct(-uses, "item"))["item"].alias("recurring"))
-    )
-    return (
-        totals.join(further_names, "author", "left")
-        .join(recurring, "author", "left")
-        .select(
-            "author",
-            "n_articles",
-            "credit",
-            (F.col("longest_byline") - 1 + F.coalesce("further_names", F.lit(0))).alias("n_coauthors"),
-            "first_month",
-            "last_month",
-            F.coalesce("recurring", "first_keyword").alias("top_keyword"),
-        )
-    )

@@ -66,5 +66,6 @@ def top_persons(articles: DataFrame, k: int = TOP_AUTHORS) -> DataFrame:
     return (
         personal_entries(their_articles)
         .join(F.broadcast(leaders), ["article_id", "author_no"])
-        .select("position", "fore_name", "last_name", last_affiliation("affiliations").alias("affiliation"), "n_articles")
+        .withColumn("affiliation", last_affiliation("affiliations"))
+        .select("position", "fore_name", "last_name", "affiliation", "n_articles")
     )

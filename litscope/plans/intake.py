@@ -25,6 +25,8 @@ from litscope.sources.store import LoadTable, quarantine_table, run_dates_of
 
 log = logging.getLogger(__name__)
 
+_CATALOGUE_SCHEMA = f"response_id bigint, {SCHEMAS['articles']}, run_date date"
+
 
 def xml_to_articles(responses: DataFrame, output: str, record_tag: str = RECORD_TAG) -> DataFrame:
     """Parse fetch responses into the catalogue ``<output>/articles.parquet``, and return it.
@@ -34,7 +36,7 @@ def xml_to_articles(responses: DataFrame, output: str, record_tag: str = RECORD_
     spark, run_dates = responses.sparkSession, run_dates_of(responses)
     parsed = materialize(parse_records(split_responses(responses, record_tag)))
     quarantine_table(spark, output, "records").replace_loads(bad_records(parsed), run_dates)
-    catalogue = LoadTable(spark, f"{output}/articles.parquet", f"response_id bigint, {SCHEMAS['articles']}, run_date date")
+    catalogue = LoadTable(spark, f"{output}/articles.parquet", _CATALOGUE_SCHEMA)
     catalogue.replace_loads(good_records(parsed), run_dates)
     return catalogue.read()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from litscope.operators.copies import CONTENT, latest_copies
 from litscope.operators.normalize import complete_records, flatten
+from litscope.scale.joins import narrowed
 from litscope.scale.scratch import materialize
 from litscope.schemas import TABLE_NAMES
 from litscope.sources.fetch_xml import RECORD_TAG, bad_records, good_records, landed_runs, parse_records, read_landing
@@ -87,7 +88,7 @@ def unseen_records(articles: DataFrame, seen: DataFrame) -> DataFrame:
     """The latest complete copy of each article whose id is not among the ``article_id`` values of ``seen``."""
     candidates = latest_copies(complete_records(articles).select("article_id", "received_at", *CONTENT))
     # An outer join, as the optimizer may move an anti join below the step that thins out hot copies.
-    known = seen.select("article_id", F.lit(True).alias("known")).distinct()
+    known = narrowed(seen, articles, ["article_id"]).select("article_id", F.lit(True).alias("known")).distinct()
     return candidates.join(known, "article_id", "left").where(F.col("known").isNull()).drop("known")
 
 

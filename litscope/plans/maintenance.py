@@ -12,9 +12,9 @@ from litscope.operators.audits import ROW_COUNTS, in_all_tables, row_counts
 from litscope.operators.copies import CONTENT, latest_copies
 from litscope.operators.migration import migrated_rows
 from litscope.operators.normalize import complete_records, flatten
-from litscope.scale.joins import lookup_join
+from litscope.scale.joins import lookup_join, narrowed
 from litscope.scale.scratch import materialize
-from litscope.scale.sizing import side_by_side
+from litscope.scale.sizing import clustered, is_small, side_by_side
 from litscope.schemas import TABLE_NAMES, Tables
 from litscope.sources.publish import write_table
 from litscope.sources.store import Store, run_dates_of
@@ -22,8 +22,28 @@ from litscope.sources.store import Store, run_dates_of
 log = logging.getLogger(__name__)
 
 
+def _changes(articles: DataFrame, pub_info: DataFrame) -> DataFrame:
+    """The records to merge, each with its ``action`` and its arrival date as ``run_date``."""
+    stored = narrowed(pub_info, articles, ["article_id"])
+    last_loads = stored.groupBy("article_id").agg(F.max("run_date").alias("last_load"))
+    arrival = utc_date("received_at")
+    action = F.when(F.col("last_load").isNull(), "inserted").when(arrival > F.col("last_load"), "updated")
+    return (
+        complete_records(latest_copies(articles))
+        .join(last_loads, "article_id", "left")
+        .select("article_id", action.alias("action"), arrival.alias("run_date"), *CONTENT)
+        .where(F.col("action").isNotNull())
+    )
+
+
+def _without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows of all other articles, still or again clustered by load."""
+    others = lookup_join(rows, ids, ["article_id"], "anti")
+    return others if is_small(ids) else others.hint("rebalance", "run_date")
+
+
 def upsert_revised_articles(store: Store, articles: DataFrame) -> DataFrame:
-    """Merge the latest complete copies into the store, and return ``action`` for each id it changed.
+    """Merge each article's latest copy, if complete, into the store; return the ``action`` per changed id.
 
     A copy is inserted if the store lacks its id, and updates the id if it arrived on a later day than
     the id's last load. Its rows are stored under its arrival date, in place of all rows the id had.
@@ -31,26 +51,16 @@ def upsert_revised_articles(store: Store, articles: DataFrame) -> DataFrame:
     """
     store.prepare()
     history = store.read()
-    last_loads = history.pub_info.groupBy("article_id").agg(F.max("run_date").alias("last_load"))
-    arrival = utc_date("received_at")
-    action = F.when(F.col("last_load").isNull(), "inserted").when(arrival > F.col("last_load"), "updated")
-    changes = materialize(
-        complete_records(latest_copies(articles))
-        .join(last_loads, "article_id", "left")
-        .select("article_id", action.alias("action"), arrival.alias("run_date"), *CONTENT)
-        .where(F.col("action").isNotNull())
-    )
+    changes = materialize(_changes(articles, history.pub_info))
     changed_ids = changes.select("article_id")
 
-    stored_keys = reduce(DataFrame.unionByName, history.map(lambda rows: rows.select("article_id", "run_date")))
-    outdated = lookup_join(stored_keys, changed_ids, ["article_id"], "semi")
-    touched = run_dates_of(outdated, changes)
+    stored_keys = reduce(DataFrame.union, history.map(lambda rows: rows.select("article_id", "run_date")))
+    touched = run_dates_of(changes, lookup_join(stored_keys, changed_ids, ["article_id"], "semi"))
     log.info("Merging %d articles into %d loads", changes.count(), len(touched))
     if touched:
-        kept = history.where(F.col("run_date").isin(touched)).map(
-            lambda rows: lookup_join(rows, changed_ids, ["article_id"], "anti")
-        )
-        store.rewrite_loads(Tables(*map(DataFrame.unionByName, kept, flatten(changes))), touched)
+        kept = store.read(touched).map(lambda rows: _without_ids(rows, changed_ids))
+        added = flatten(clustered(changes, "run_date"))
+        store.rewrite_loads(Tables(*map(DataFrame.unionByName, kept, added)), touched)
     return changes.select("article_id", "action")
 
 

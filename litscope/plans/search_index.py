@@ -30,6 +30,32 @@ def _shard(token: Column) -> Column:
     return F.pmod(F.hash(token), N_SHARDS)
 
 
+def _postings(articles: DataFrame) -> DataFrame:
+    """Choosing the latest copies brings each text to one task, where its tokens are then counted."""
+    return (
+        latest_copies(articles.withColumn("text", article_text()))
+        .withColumn("tokens", tokens("text"))
+        .withColumn("article_length", F.size("tokens").cast("long"))
+        # An inner explode would make the optimizer add a filter that cuts every text a second time.
+        .withColumn("token", F.explode_outer("tokens"))
+        .where(F.col("token").isNotNull())
+        .groupBy("token", "article_id", "search_date", "article_length")
+        .agg(F.count("*").alias("tf"))
+        .withColumn("shard", _shard(F.col("token")))
+    )
+
+
+def _days(articles: DataFrame, postings: DataFrame) -> DataFrame:
+    """Articles are counted in the catalogue, as those without tokens have no postings."""
+    return (
+        latest_copies(articles)
+        .select("search_date", "article_id")
+        .unionByName(postings.select("search_date", "tf"), allowMissingColumns=True)
+        .groupBy("search_date")
+        .agg(F.count("article_id").alias("n_articles"), F.sum("tf").alias("n_tokens"))
+    )
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """The index's three tables under one path."""
@@ -42,26 +68,10 @@ class SearchIndex:
 
     def build(self, articles: DataFrame) -> None:
         """Index the latest copy of every article, replacing an earlier index."""
-        latest = latest_copies(articles.select("article_id", "received_at", "search_date", article_text().alias("text")))
-        counted = (
-            latest.withColumn("tokens", tokens("text"))
-            .withColumn("article_length", F.size("tokens").cast("long"))
-            .withColumn("token", F.explode_outer("tokens"))
-            .groupBy("token", "article_id", "search_date", "article_length")
-            .agg(F.count("*").alias("tf"))
-            .where(F.col("token").isNotNull())
-            .withColumn("shard", _shard(F.col("token")))
-        )
-        ordered = counted.hint("rebalance", "shard").sortWithinPartitions("shard", "token", "search_date")
+        ordered = _postings(articles).hint("rebalance", "shard").sortWithinPartitions("shard", "token", "search_date")
         postings = write_table(ordered, self.path, "postings", partition_by=["shard"])
         write_table(postings.groupBy("token").agg(F.count("*").alias("df")), self.path, "vocabulary")
-        days = (
-            latest.select("search_date", "article_id")
-            .unionByName(postings.select("search_date", "tf"), allowMissingColumns=True)
-            .groupBy("search_date")
-            .agg(F.count("article_id").alias("n_articles"), F.sum("tf").alias("n_tokens"))
-        )
-        write_table(days, self.path, "days")
+        write_table(_days(articles, postings), self.path, "days")
 
     def entries(self) -> DataFrame:
         """All postings, each with the number ``df`` of articles that hold its token."""

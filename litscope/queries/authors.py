@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litscope.operators import authors, cooccurrence, estimates, identity, network
+from litscope.operators import authors, cooccurrence, estimates, identity, network, profiles
 from litscope.plans import enrichment
 from litscope.queries.sql_fragments import tokens_of
 from litscope.scale.scratch import scratch_path
@@ -37,7 +37,7 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's articles, share of credit, co-authors, active months and main keyword."""
-    return authors.author_profiles(read_history(spark, data_dir))
+    return profiles.author_profiles(read_history(spark, data_dir))
 
 
 AUTHOR_PROFILES_SQL = f"""

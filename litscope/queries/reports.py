@@ -118,7 +118,8 @@ PUBLISH_DASHBOARD_SQL = dashboard_of("pub_info", "pub_authors")
 
 def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard after each load, and where each entry stood one load earlier."""
-    return reports.dashboard_history(read_table(spark, data_dir, "pub_info"), read_table(spark, data_dir, "pub_authors"))
+    pub_info, pub_authors = (read_table(spark, data_dir, name) for name in ("pub_info", "pub_authors"))
+    return reports.dashboard_history(pub_info, pub_authors)
 
 
 DASHBOARD_HISTORY_SQL = f"""

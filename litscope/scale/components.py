@@ -5,7 +5,7 @@ renamed to match. The graph shrinks by a constant factor whatever its shape, so
 needs only a logarithmic number of passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litscope.scale.joins import HotKeys, lookup_join
@@ -13,7 +13,7 @@ from litscope.scale.scratch import materialize
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(column: str):
+    def ranked(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("name"))
 
     return edges.groupBy("node").agg(F.least(F.min(ranked("other")), ranked("node"))["name"].alias("component"))
@@ -46,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        labels = materialize(with_component(leaders.withColumnRenamed("component", "leader"), "leader", labels).drop("leader"))
+        followers = leaders.withColumnRenamed("component", "leader")
+        labels = materialize(with_component(followers, "leader", labels).drop("leader"))
     return labels
 
 

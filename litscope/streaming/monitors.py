@@ -12,6 +12,7 @@ from litscope.functions.records import is_complete
 from litscope.functions.text import article_text, tokens
 from litscope.operators.responses import first_sightings, sightings
 from litscope.operators.saved_searches import SearchSet
+from litscope.scale.joins import narrowed
 from litscope.scale.scratch import materialize
 from litscope.sources.fetch_xml import RECORD_TAG, good_records, parse_ids, split_responses
 from litscope.sources.search_xml import listings, parse_pages
@@ -32,7 +33,8 @@ def search_alerts(articles: DataFrame, searches: DataFrame, output: str) -> Data
     def raise_alerts(copies: DataFrame, batch_id: int) -> None:
         hits = prepared.hits(materialize(copies.where(F.size("tokens") > 0)))
         matches = materialize(hits.groupBy(*keys).agg(F.min("received_at").alias("received_at")))
-        alerts.append(matches.join(alerts.read(before=batch_id), keys, "anti"), batch_id)
+        raised = narrowed(alerts.read(before=batch_id), matches, keys)
+        alerts.append(matches.join(raised, keys, "anti"), batch_id)
 
     wanted = prepared.wanted(tokens(article_text())).alias("tokens")
     thinned = articles.where(prepared.dates).select("article_id", "received_at", "search_date", wanted)
@@ -66,7 +68,8 @@ def weekly_arrivals(articles: DataFrame, output: str) -> DataFrame:
         copies = materialize(batch.distinct())
         # A repeat has the arrival time of its original, so files from other times are skipped.
         same_time = F.col("micros").between(*copies.agg(F.min("micros"), F.max("micros")).first())
-        fresh = counted.append(copies.join(counted.read(before=batch_id).where(same_time), keys, "anti"), batch_id)
+        earlier = narrowed(counted.read(before=batch_id).where(same_time), copies, keys)
+        fresh = counted.append(copies.join(earlier, keys, "anti"), batch_id)
         added = fresh.select(
             run_week_start(F.timestamp_micros("micros")).alias("week_start"),
             "country",

@@ -13,7 +13,8 @@ from tests.support.rows import add_file, at, fetch_body, record_xml, response, s
 LABELS = ["", " ", "Ab", "ab", "ab ", "é", "é", 'say "x", y', "two\nlines", "～", "\U0001d4d0"]
 WORDS = ["COVID-19", "vaccine", "covid 19 Vaccine", "vaccines", "dose", "<i>trial</i>", "疫苗", "ДОЗА", "x²", "a_b", "--"]
 YEARS = ["2021", "2021", "2020", None, "", "21", "0000", "0001", "2021\n", "２０２１", "20211"]
-MONTHS = ["Mar", "03", "3", "12", "Dec", None, "", "mar", "MARCH", "Sept", "Spring", "13", "00", "0", "003", "3 ", "3\n"]
+MONTHS = ["Mar", "03", "3", "12", "Dec", None, "", "mar", "MARCH", "Sept", "Spring"]
+MONTHS += ["13", "00", "0", "003", "3 ", "3\n"]
 FREE_TEXTS = [None, None, "2020 Dec-2021 Jan", "2021 nov", "2021  Nov", "2021 Winter", "0000 Jan", "2021 11"]
 RUN_DATES = [date(2021, 3, 1), *(date(2021, 3, 7) + timedelta(weeks=n) for n in (0, 1, 3, 43)), date(2022, 4, 3)]
 STRAY_DATES = [date(2021, 2, 1), date(2021, 3, 21), date(2021, 8, 1), date(2022, 5, 1)]
@@ -126,7 +127,7 @@ class _Maker(Random):
             abstract=element("Abstract", sections * 4 + ["", None]),
             authors=element("AuthorList", [author, author * 2, "<Author/>", "", "\n", None]),
             country=element("Country", ["Northland"] * 4 + ["Northland ", "", None]),
-            rest=element("KeywordList", keywords) + "<Other><PMID>999</PMID></Other>" + element("KeywordList", keywords),
+            rest="<Other><PMID>999</PMID></Other>".join(element("KeywordList", keywords) for _ in range(2)),
         )
         damaged = [
             good[: len(good) // 2],
@@ -152,10 +153,12 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     articles = make.articles()
     titles = [row["title"] for row in articles[:150] if row["title"] is not None] + ["", "Unknown"]
     terms = ["COVID-19 vaccine", "Vaccine vaccine 19", "доза", "疫苗 i", "x²", "b", " -- ", "", "absent dose"]
-    ranges = [(date(1, 1, 1), date(9999, 12, 31)), (date(2021, 12, 26), date(2022, 1, 2)), (date(2022, 1, 2), date(2020, 1, 1))]
+    ranges = [(date(1, 1, 1), date(9999, 12, 31)), (date(2021, 12, 26), date(2022, 1, 2))]
+    ranges.append((date(2022, 1, 2), date(2020, 1, 1)))
     searches = [{"term": term, "min_date": first, "max_date": last} for term in terms for first, last in ranges]
     odd_pages = [search_body(), search_body("", " 7"), search_body("1") + "junk", search_body("2") * 2]
-    odd_pages += [search_body("3").replace("eSearchResult", "Other"), "<eSearchResult><ERROR>Busy</ERROR></eSearchResult>"]
+    odd_pages += [search_body("3").replace("eSearchResult", "Other")]
+    odd_pages += ["<eSearchResult><ERROR>Busy</ERROR></eSearchResult>"]
     odd_pages += [search_body("71").replace("\n<e", '\n<!DOCTYPE eSearchResult PUBLIC "a" "b">\n<e') + "<!-- end -->"]
     tables = {
         "articles": articles,

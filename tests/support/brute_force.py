@@ -1,6 +1,6 @@
 """Results worked out the slow and obvious way, for the queries that SQL cannot state.
 
-Each public function is named after its query and takes the folder of input tables.
+A function named after a query takes the folder of input tables and gives that query's rows.
 """
 
 import calendar
@@ -42,7 +42,8 @@ def _search_date(year, month, day):
 
 
 def _author(element):
-    tags = {"last_name": "LastName", "fore_name": "ForeName", "collective_name": "CollectiveName", "identifier": "Identifier"}
+    tags = {"last_name": "LastName", "fore_name": "ForeName"}
+    tags |= {"collective_name": "CollectiveName", "identifier": "Identifier"}
     places = [_text(place) for place in element.findall("AffiliationInfo/Affiliation")]
     return {name: _text(element.find(tag)) for name, tag in tags.items()} | {"affiliations": places}
 
@@ -224,8 +225,11 @@ def _period(issue):
 
 def weekly_refresh(folder):
     runs = {row["run_date"] for row in read_rows(folder, "fetch_responses")}
-    info = [(row["pub_period"], row["country"]) for row in read_rows(folder, "pub_info") if row["run_date"] not in runs]
-    names = [(row["author"], row["affiliation"]) for row in read_rows(folder, "pub_authors") if row["run_date"] not in runs]
+
+    def kept(table, *columns):
+        return [tuple(map(row.get, columns)) for row in read_rows(folder, table) if row["run_date"] not in runs]
+
+    info, names = kept("pub_info", "pub_period", "country"), kept("pub_authors", "author", "affiliation")
     for record in filter(is_complete, (record for _, record in _fetched(folder))):
         info.append((_period(record["issue_date"]), record["country"]))
         for entry in record["authors"]:
@@ -239,7 +243,8 @@ def weekly_refresh(folder):
     for (panel, size), counts in panels.items():
         for position, label in enumerate(sorted(counts, key=lambda label: (-counts[label], label))[:size], 1):
             places = [place for name, place in names if panel == "author" and name == label and place is not None]
-            yield {"panel": panel, "position": position, "label": label, "n": counts[label], "detail": min(places, default=None)}
+            detail = min(places, default=None)
+            yield {"panel": panel, "position": position, "label": label, "n": counts[label], "detail": detail}
 
 
 def shared_articles(rows, member):
@@ -287,7 +292,8 @@ def collaboration_distance(folder):
 
 
 def author_pagerank(folder):
-    links = {name: others for name, others in shared_articles(read_rows(folder, "pub_authors"), "author").items() if others}
+    everyone = shared_articles(read_rows(folder, "pub_authors"), "author")
+    links = {name: others for name, others in everyone.items() if others}
     place = {name: no for no, name in enumerate(links)}
     system = np.eye(len(links))
     for name, others in links.items():
@@ -309,7 +315,8 @@ def byline_entries(folder):
 def author_identity_clusters(folder):
     def marks(entry):
         name = entry["fore_name"] and (entry["last_name"].lower(), entry["fore_name"][0].lower())
-        return {(name, place) for place in entry["affiliations"] or [] if name and place} | ({entry["identifier"]} - {None, ""})
+        at_places = {(name, place) for place in entry["affiliations"] or [] if name and place}
+        return at_places | ({entry["identifier"]} - {None, ""})
 
     marked = {key: marks(entry) for key, entry in byline_entries(folder).items()}
     links = {key: [] for key in marked}

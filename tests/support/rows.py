@@ -23,7 +23,7 @@ def at(text: str) -> datetime:
 
 
 def person(fore_name, last_name, *affiliations, identifier=None) -> dict:
-    return {"fore_name": fore_name, "last_name": last_name, "identifier": identifier, "affiliations": list(affiliations)}
+    return {"fore_name": fore_name, "last_name": last_name, "identifier": identifier, "affiliations": affiliations}
 
 
 def article(article_id: str, received: str = "2021-03-10", **fields) -> dict:

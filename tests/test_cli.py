@@ -57,7 +57,9 @@ def test_every_command_runs_on_one_store(spark, tmp_path):
     assert [row.article_id for row in spark.read.parquet(f"{tmp_path}/out/hits").collect()] == ["2"]
 
 
-@pytest.mark.parametrize("line", ["backfill --data x", "query --data x --name unknown", "ingest --data x --store y --run-date May"])
+@pytest.mark.parametrize(
+    "line", ["backfill --data x", "query --data x --name unknown", "ingest --data x --store y --run-date May"]
+)
 def test_bad_options_are_refused(line):
     with pytest.raises(SystemExit):
         run(line)

@@ -68,7 +68,9 @@ def test_runs_start_on_sundays_at_seven_utc_in_any_session_zone(configure, insta
     assert value_of(dates.next_run_date(F.lit(at(instant)))) == next_run
 
 
-@pytest.mark.parametrize(("day", "lookback", "runs"), [(13, 7, [14]), (14, 7, [14, 21]), (8, 5, []), (13, 15, [14, 21, 28])])
+@pytest.mark.parametrize(
+    ("day", "lookback", "runs"), [(13, 7, [14]), (14, 7, [14, 21]), (8, 5, []), (13, 15, [14, 21, 28])]
+)
 def test_covering_runs(day, lookback, runs):
     assert value_of(dates.covering_runs(F.lit(date(2021, 3, day)), lookback)) == [date(2021, 3, run) for run in runs]
 
@@ -105,7 +107,7 @@ def test_empty_values_are_present_but_null_ones_are_missing():
         article("4", keyword_lists=None),
     ]
     checked = with_completeness(frame("articles", records))
-    assert tuples(checked, "article_id", "missing") == [("1", ""), ("2", "title,abstract"), ("3", "abstract"), ("4", "")]
+    assert dict(tuples(checked, "article_id", "missing")) == {"1": "", "2": "title,abstract", "3": "abstract", "4": ""}
     assert tuples(complete_records(checked, require_keywords=True), "article_id") == [("1",)]
 
 

@@ -57,7 +57,8 @@ def test_many_equal_texts_find_each_other_though_none_leads_any_token():
 def test_topics_gather_similar_articles_and_are_described(spark, medium_dir, output):
     records = [record for record in brute_force.latest(medium_dir) if brute_force.article_tokens(record)]
     assigned = dict(tuples(enrichment.abstract_topics(read_table(spark, medium_dir, "articles"), output)))
-    assert len(assigned) == len(records) and 8 <= len(set(assigned.values())) and set(assigned.values()) <= set(range(16))
+    assert len(assigned) == len(records)
+    assert 8 <= len(set(assigned.values())) and set(assigned.values()) <= set(range(16))
     topics = np.array([assigned[record["article_id"]] for record in records])
     truth, different = cosines(records), ~np.eye(len(records), dtype=bool)
     assert truth[(topics[:, None] == topics) & different].mean() >= 2 * truth[different].mean()

@@ -23,7 +23,8 @@ COPIES = [
 
 @pytest.fixture
 def filled(store) -> Store:
-    store.write_part(history(stored("1"), stored("1", author="Dropped", keyword="dropped"), stored("2"), stored("3", EARLIER)))
+    dropped_later = stored("1", author="Dropped", keyword="dropped")
+    store.write_part(history(stored("1"), dropped_later, stored("2"), stored("3", EARLIER)))
     return store
 
 
@@ -80,12 +81,14 @@ def test_compacting_in_place_quarantines_strays_and_then_has_nothing_to_remove(s
     assert tuples(removed, "article_id", "run_date", "removed_rows") == [("1", SUNDAY, 6), ("2", EARLIER, 1)]
     assert tuples(maintenance.compact_history(store.read(), store), "removed_rows") == [(0,), (0,)]
     assert ids_per_table(store.read()) == [Counter("12")] * 3
-    assert tuples(spark.read.parquet(f"{store.path}/quarantine/pub_info"), "article_id", "abstract") == [("3", "Stored text.")]
+    quarantined = spark.read.parquet(f"{store.path}/quarantine/pub_info")
+    assert tuples(quarantined, "article_id", "abstract") == [("3", "Stored text.")]
 
 
 def old_store() -> Tables:
     row = {"title": "Unique", "abstract": "Text.", "country": "X", "pub_date": "2021-3", "affiliation_info": "'Lab'"}
-    return Tables(*(frame(name, [row, row | {"title": "Shared"}]) for name in ("old_pub_info", "old_authors", "old_keywords")))
+    rows = [row, row | {"title": "Shared"}]
+    return Tables(*(frame(name, rows) for name in ("old_pub_info", "old_authors", "old_keywords")))
 
 
 def test_migration_keeps_abstracts_and_gives_ids_only_to_unambiguous_titles(store):
@@ -99,7 +102,7 @@ def test_migration_keeps_abstracts_and_gives_ids_only_to_unambiguous_titles(stor
 
 def test_migration_fails_if_a_table_loses_rows(store, monkeypatch):
     migrated_rows = maintenance.migrated_rows
-    monkeypatch.setattr(maintenance, "migrated_rows", lambda *inputs: migrated_rows(*inputs).map(lambda rows: rows.limit(1)))
+    monkeypatch.setattr(maintenance, "migrated_rows", lambda *inputs: migrated_rows(*inputs).where("title = 'Unique'"))
     with pytest.raises(RuntimeError, match="had 2 before"):
         maintenance.migrate_old_store(old_store(), frame("articles", []), store, SUNDAY)
 

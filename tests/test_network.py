@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litscope.operators import network
-from litscope.operators.authors import author_profiles
+from litscope.operators.profiles import author_profiles
 from litscope.schemas import Tables
 from tests.support.rows import frame, stored, tuples
 
@@ -16,7 +16,7 @@ SIZE = 50_000
 def consortium(spark) -> DataFrame:
     """One article with 50,000 names and as many keywords; its first name also wrote with an outsider."""
     number = F.col("id").cast("string")
-    large = spark.range(SIZE).select(F.lit("large").alias("article_id"), number.alias("author"), number.alias("keyword"))
+    large = spark.range(SIZE).select(F.lit("large"), number, number).toDF("article_id", "author", "keyword")
     small = [{"article_id": "small", "author": name, "keyword": "7"} for name in ("0", "outsider")]
     return large.unionByName(frame("article_id string, author string, keyword string", small))
 

@@ -48,7 +48,9 @@ def test_the_country_count_per_row_neither_sorts_nor_shuffles_the_rows(spark, sm
     assert "Window" not in plan and "Exchange hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["weekly_windows", "missed_by_weekly_runs", "approx_arrival_delay", "recover_issue_months"])
+@pytest.mark.parametrize(
+    "name", ["weekly_windows", "missed_by_weekly_runs", "approx_arrival_delay", "recover_issue_months"]
+)
 def test_choosing_a_copy_reads_no_unused_text(spark, small_dir, name):
     assert "abstract_sections" not in plan_of(QUERIES[name](spark, small_dir))
 

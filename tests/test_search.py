@@ -20,8 +20,8 @@ def articles():
 
 
 def searches(*terms: str):
-    rows = [{"search_id": no, "term": term, "min_date": MARCH[0], "max_date": MARCH[1]} for no, term in enumerate(terms)]
-    return frame("saved_searches", rows)
+    bounds = {"min_date": MARCH[0], "max_date": MARCH[1]}
+    return frame("saved_searches", [{"search_id": no, "term": term} | bounds for no, term in enumerate(terms)])
 
 
 def test_scores_follow_bm25_over_the_date_range_and_ties_go_by_id_as_text(articles):
