@@ -27,10 +27,13 @@ def assign_topics(
     if docs.isEmpty():
         return in_topic_zero(docs)
     weighted = IDF(inputCol="counts", outputCol="features", minDocFreq=2).fit(docs).transform(docs)
-    has_direction = F.array_max(F.unwrap_udt("features")["values"]) > 0
+    features = F.unwrap_udt("features")
+    has_direction = F.array_max(features["values"]) > 0
     usable = weighted.where(has_direction)
     if usable.isEmpty():
         return in_topic_zero(docs)
+    # Each text is learned from once, or a flood of copies would take up many of the starting centres.
+    wording = F.xxhash64(F.filter(features["indices"], lambda _, place: features["values"][place] > 0))
     model = KMeans(
         k=n_topics,
         distanceMeasure="cosine",
@@ -38,7 +41,7 @@ def assign_topics(
         maxIter=max_passes,
         seed=seed,
         predictionCol="topic",
-    ).fit(usable)
+    ).fit(usable.withColumn("wording", wording).dropDuplicates(["wording"]))
     clustered = model.transform(usable).select("article_id", "tokens", "topic")
     return clustered.unionByName(in_topic_zero(weighted.where(~has_direction)))
 

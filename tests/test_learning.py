@@ -67,6 +67,12 @@ def test_topics_gather_similar_articles_and_are_described(spark, medium_dir, out
     assert all(len(row["leading_tokens"]) == 10 and "the" not in row["leading_tokens"] for row in described)
 
 
+def test_a_flood_of_equal_texts_takes_up_one_topic_only(output):
+    distinct = [f"subject{no % 40} detail{no // 2}" for no in range(200)]
+    assigned = enrichment.abstract_topics(texts(*["always the same"] * 800, *distinct), output)
+    assert assigned.select("topic").distinct().count() == 16
+
+
 @pytest.mark.parametrize("titles", [["same text"] * 3, ["alone"], ["a b", "b a", "c", "c", "d", "--"] * 4])
 def test_equal_texts_share_a_topic_even_in_a_degenerate_catalogue(output, titles):
     assigned = tuples(enrichment.abstract_topics(texts(*titles), output))
