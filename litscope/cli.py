@@ -70,7 +70,7 @@ def _deliver(result: DataFrame, output: str | None, name: str, file_format: str)
     if output:
         write_table(result, output, name, file_format)
     else:
-        result.show(30, truncate=60)
+        (result.orderBy("position") if "position" in result.columns else result).show(30, truncate=60)
 
 
 @command
@@ -176,7 +176,7 @@ def migrate(spark, data, store, run_date):
 def search(spark, data, term, first, last, limit=searching.MAX_HITS, output=None, file_format="parquet"):
     """Rank the catalogue's hits for a term."""
     hits = searching.search(read_table(spark, data, "articles"), term, first, last, limit)
-    _deliver(hits.orderBy("position"), output, "hits", file_format)
+    _deliver(hits, output, "hits", file_format)
 
 
 @command
@@ -189,7 +189,7 @@ def build_index(spark, data, index):
 def search_index(spark, index, term, first, last, limit=searching.MAX_HITS, output=None, file_format="parquet"):
     """Rank the hits for a term from the index."""
     hits = SearchIndex(spark, index).search(term, first, last, limit)
-    _deliver(hits.orderBy("position"), output, "hits", file_format)
+    _deliver(hits, output, "hits", file_format)
 
 
 @command

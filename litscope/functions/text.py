@@ -39,9 +39,10 @@ def article_text() -> Column:
     return F.concat_ws(" ", "title", "abstract_sections")
 
 
-def holds_all(token_list: Column, wanted: Sequence[str]) -> Column:
-    """Whether every wanted token is in the list."""
-    return F.size(F.array_except(F.lit(list(wanted)), token_list)) == 0
+def holds_all(text: Column, wanted: Sequence[str]) -> Column:
+    """Whether every wanted token is among the text's. A substring test spares most texts the cutting."""
+    promising = lower_case(text).contains(max(wanted, key=len))
+    return promising & (F.size(F.array_except(F.lit(list(wanted)), tokens(text))) == 0)
 
 
 def occurrences(token_list: Column, token: str) -> Column:

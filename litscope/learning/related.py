@@ -84,22 +84,13 @@ def related_articles(
     vectors = _unit_vectors(articles, n_leading)
     likely = _by_champions(vectors, n_leading, n_champions, max(k, n_candidates))
     candidates = materialize(likely.unionByName(_by_order(vectors, k)).distinct())
-    others = vectors.select(
-        F.col("no").alias("other_no"),
-        F.col("article_id").alias("related_id"),
-        F.col("tokens").alias("other_tokens"),
-        F.col("weights").alias("other_weights"),
-    )
-    own, other = (
-        F.get(f"{side}weights", F.array_position(f"{side}tokens", F.col("token")).cast("int") - 1)
-        for side in ("", "other_")
-    )
+    entries = vectors.select("no", "article_id", F.map_from_arrays("tokens", "weights").alias("vector"))
+    products = F.map_zip_with("vector", "other_vector", lambda token, own, other: own * other)
+    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
     scored = (
-        lookup_join(candidates, others, ["other_no"])
-        .join(vectors, "no")
-        .withColumn("token", F.explode(F.array_intersect("tokens", "other_tokens")))
-        .groupBy("no", "article_id", "related_id")
-        .agg(F.least(F.sum(own * other), F.lit(1.0)).alias("similarity"))
+        lookup_join(candidates, entries.toDF("other_no", "related_id", "other_vector"), ["other_no"])
+        .join(entries, "no")
+        .select("no", "article_id", "related_id", F.least(cosine, F.lit(1.0)).alias("similarity"))
     )
     best = top_k(scored, [F.desc("similarity"), "related_id"], k, within=["no"])
     return best.select("article_id", "related_id", "position", "similarity")

@@ -34,28 +34,28 @@ def _choose(offers: DataFrame, node: str, n_links: int) -> DataFrame:
     return best.select(node, "degree", "best.*")
 
 
-def _theme_graph(offers: DataFrame, articles: DataFrame, n_links: int) -> DataFrame:
-    """The share of all links that joins each ``theme`` to each ``other``, itself included.
+def _theme_graph(offers: DataFrame, articles: DataFrame) -> DataFrame:
+    """The links that join each ``theme`` to each ``other``, itself included.
 
-    ``out`` is the share from the theme's articles to the other's keywords, and ``back`` the reverse.
+    ``out`` counts those from the theme's articles to the other's keywords, and ``back`` the reverse.
     """
     homes = articles.select("article_id", F.col("theme").alias("home"))
-    crossing = materialize(
-        lookup_join(offers, homes, ["article_id"]).groupBy("home", "theme").agg((F.sum("n") / n_links).alias("share"))
-    )
-    outward = crossing.select("home", "theme", "share", F.lit(0.0))
-    inward = crossing.select("theme", "home", F.lit(0.0), "share")
+    crossing = lookup_join(offers, homes, ["article_id"]).groupBy("home", "theme").agg(F.sum("n").alias("n"))
+    crossing = materialize(crossing)
+    outward = crossing.select("home", "theme", "n", F.lit(0))
+    inward = crossing.select("theme", "home", F.lit(0), "n")
     return outward.union(inward).toDF("theme", "other", "out", "back")
 
 
-def _mergers(graph: DataFrame) -> DataFrame:
+def _mergers(graph: DataFrame, n_links: int) -> DataFrame:
     """For each theme, the larger ``other`` with which it gains most, unless that one is moving itself."""
     sizes = graph.groupBy("theme").agg(F.sum("out").alias("out"), F.sum("back").alias("back"))
     pairs = graph.groupBy("theme", "other").agg(F.sum(F.col("out") + F.col("back")).alias("shared"))
     pairs = lookup_join(pairs, sizes, ["theme"])
     pairs = lookup_join(pairs, sizes.toDF("other", "other_out", "other_back"), ["other"])
 
-    gain = F.col("shared") - F.col("out") * F.col("other_back") - F.col("other_out") * F.col("back")
+    by_chance = F.col("out") / n_links * F.col("other_back") + F.col("other_out") / n_links * F.col("back")
+    gain = F.col("shared") - by_chance
     own_size, other_size = F.col("out") + F.col("back"), F.col("other_out") + F.col("other_back")
     upwards = (other_size > own_size) | ((other_size == own_size) & (F.col("other") > F.col("theme")))
     best = F.max(F.struct(gain, "other"))["other"].alias("other")
@@ -66,7 +66,7 @@ def _mergers(graph: DataFrame) -> DataFrame:
 def _place_articles(offers: DataFrame, n_links: int) -> DataFrame:
     """Let every article choose its theme, and then merge themes."""
     articles = materialize(_choose(offers, "article_id", n_links))
-    merged = lookup_join(articles, _mergers(_theme_graph(offers, articles, n_links)), ["theme"], "left")
+    merged = lookup_join(articles, _mergers(_theme_graph(offers, articles), n_links), ["theme"], "left")
     return merged.select("article_id", "degree", F.coalesce("other", "theme").alias("theme"))
 
 

@@ -9,6 +9,7 @@ from litscope.functions.text import digest
 from litscope.scale.joins import lookup_join
 from litscope.scale.ranking import with_neighbour
 from litscope.scale.scratch import materialize
+from litscope.scale.sieve import narrowed
 
 # The columns that make up a record's content.
 CONTENT = ["title", "abstract_sections", "country", "issue_date", "authors", "keyword_lists"]
@@ -43,14 +44,12 @@ def latest_where(articles: DataFrame, condition: Column, *columns: Column | str)
 
 
 def fetch_by_ids(articles: DataFrame, requests: DataFrame) -> DataFrame:
-    """The latest record for each distinct ``request_id`` and known ``article_id``."""
+    """The latest record for each distinct ``request_id`` and known ``article_id``.
+
+    The catalogue is thinned out where it is read, so little more than the wanted records is shuffled.
+    """
     wanted = materialize(requests.select("request_id", "article_id").dropna().distinct())
-    copies = lookup_join(
-        articles.select("article_id", "received_at", *CONTENT),
-        wanted.select("article_id").distinct(),
-        ["article_id"],
-        "semi",
-    )
+    copies = narrowed(articles.select("article_id", "received_at", *CONTENT), wanted, ["article_id"])
     return lookup_join(wanted, latest_copies(copies), ["article_id"]).select("request_id", "article_id", *CONTENT)
 
 

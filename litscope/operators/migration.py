@@ -1,11 +1,14 @@
 """Rows of the old, title-linked database in the form of the store's tables."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litscope.functions.dates import parse_month
 from litscope.scale.joins import lookup_join
 from litscope.scale.scratch import materialize
+from litscope.scale.sieve import narrowed
 from litscope.schemas import Tables
 
 
@@ -33,7 +36,8 @@ def unambiguous_titles(articles: DataFrame) -> DataFrame:
 
 def migrated_rows(old: Tables, articles: DataFrame) -> Tables:
     """One row per old row. ``article_id`` is null where the title fits no article or several."""
-    ids = materialize(unambiguous_titles(articles))
+    old_titles = reduce(DataFrame.union, old.map(lambda rows: rows.select("title")))
+    ids = materialize(unambiguous_titles(narrowed(articles, old_titles, ["title"])))
     period = uniform_period(F.col("pub_date"))
     cleaned = Tables(
         old.pub_info.select(

@@ -41,17 +41,13 @@ class SearchSet:
     def of(cls, searches: DataFrame, max_inline_tokens: int = MAX_INLINE_TOKENS) -> "SearchSet":
         """Cut the terms into tokens. A term without any is reported and matches nothing."""
         searches = searches.withColumn("tokens", F.array_distinct(tokens("term")))
-        blank = F.when(F.size("tokens") == 0, F.col("search_id"))
-        n_blank, first_blank, first, last = searches.agg(
-            F.count(blank), F.min(blank), F.min("min_date"), F.max("max_date")
-        ).first()
-        if n_blank:
-            log.warning("Skipping %d saved searches without tokens; the first is %d", n_blank, first_blank)
+        _report_blank_terms(searches)
         terms = searches.select(
             "search_id", "min_date", "max_date", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token")
         )
         known = [row.token for row in terms.select("token").distinct().take(max_inline_tokens + 1)]
-        dates = published_between(first, last) if known else F.lit(False)
+        bounds = terms.agg(F.min("min_date"), F.max("max_date")).first()
+        dates = published_between(*bounds) if known else F.lit(False)
         return cls(terms, dates, known if len(known) <= max_inline_tokens else None)
 
     def wanted(self, token_list: Column) -> Column:
@@ -78,6 +74,12 @@ class SearchSet:
         )
 
 
+def _report_blank_terms(searches: DataFrame, most_shown: int = 20) -> None:
+    blank = searches.where(F.size("tokens") == 0).select("search_id", "term")
+    if shown := dict(blank.take(most_shown)):
+        log.warning("Skipping %d saved searches without tokens, among them %s", blank.count(), shown)
+
+
 def _in_range() -> Column:
     return F.col("search_date").between(F.col("min_date"), F.col("max_date"))
 

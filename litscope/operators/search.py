@@ -35,7 +35,7 @@ def published_between(first: date, last: date) -> Column:
 
 def matching_records(articles: DataFrame, term: str, published: Column) -> DataFrame:
     """The full records of all hits whose date meets the condition ``published``."""
-    is_hit = holds_all(tokens(article_text()), term_tokens(articles.sparkSession, term))
+    is_hit = holds_all(article_text(), term_tokens(articles.sparkSession, term))
     return latest_where(articles, published & is_hit, "search_date", *CONTENT)
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from litscope.operators.copies import CONTENT, latest_copies
 from litscope.operators.normalize import complete_records, flatten
-from litscope.scale.joins import narrowed
 from litscope.scale.scratch import materialize
+from litscope.scale.sieve import narrowed
 from litscope.schemas import TABLE_NAMES
 from litscope.sources.fetch_xml import RECORD_TAG, bad_records, good_records, landed_runs, parse_records, read_landing
 from litscope.sources.store import Store
@@ -59,7 +59,8 @@ def load_fetched_xml(
 
 def _fingerprint(rows: DataFrame) -> Row:
     """A summary of the rows' content that doesn't depend on their order or files."""
-    row_hash = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns))))
+    columns = sorted(rows.columns)
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
     return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
 
 

@@ -12,8 +12,9 @@ from litscope.operators.audits import ROW_COUNTS, in_all_tables, row_counts
 from litscope.operators.copies import CONTENT, latest_copies
 from litscope.operators.migration import migrated_rows
 from litscope.operators.normalize import complete_records, flatten
-from litscope.scale.joins import lookup_join, narrowed
+from litscope.scale.joins import lookup_join
 from litscope.scale.scratch import materialize
+from litscope.scale.sieve import Sieve, narrowed
 from litscope.scale.sizing import clustered, is_small, side_by_side
 from litscope.schemas import TABLE_NAMES, Tables
 from litscope.sources.publish import write_table
@@ -36,10 +37,22 @@ def _changes(articles: DataFrame, pub_info: DataFrame) -> DataFrame:
     )
 
 
-def _without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The stored rows of all other articles, still or again clustered by load."""
-    others = lookup_join(rows, ids, ["article_id"], "anti")
-    return others if is_small(ids) else others.hint("rebalance", "run_date")
+def _loads_holding(history: Tables, ids: DataFrame) -> set[date]:
+    keys = reduce(DataFrame.union, history.map(lambda rows: rows.select("article_id", "run_date")))
+    return run_dates_of(lookup_join(narrowed(keys, ids, ["article_id"]), ids, ["article_id"], "semi"))
+
+
+def _without(history: Tables, ids: DataFrame) -> Tables:
+    """The rows of all other articles. Only those that might be among the ids are shuffled to find out."""
+    if is_small(ids):
+        return history.map(lambda rows: rows.join(ids, "article_id", "anti"))
+    sieve = Sieve.of(ids, ["article_id"])
+
+    def others(rows: DataFrame) -> DataFrame:
+        doubtful, clear = sieve.split(rows)
+        return clear.unionByName(lookup_join(doubtful, ids, ["article_id"], "anti").hint("rebalance", "run_date"))
+
+    return history.map(others)
 
 
 def upsert_revised_articles(store: Store, articles: DataFrame) -> DataFrame:
@@ -53,12 +66,10 @@ def upsert_revised_articles(store: Store, articles: DataFrame) -> DataFrame:
     history = store.read()
     changes = materialize(_changes(articles, history.pub_info))
     changed_ids = changes.select("article_id")
-
-    stored_keys = reduce(DataFrame.union, history.map(lambda rows: rows.select("article_id", "run_date")))
-    touched = run_dates_of(changes, lookup_join(stored_keys, changed_ids, ["article_id"], "semi"))
+    touched = run_dates_of(changes) | _loads_holding(history, changed_ids)
     log.info("Merging %d articles into %d loads", changes.count(), len(touched))
     if touched:
-        kept = store.read(touched).map(lambda rows: _without_ids(rows, changed_ids))
+        kept = _without(store.read(touched), changed_ids)
         added = flatten(clustered(changes, "run_date"))
         store.rewrite_loads(Tables(*map(DataFrame.unionByName, kept, added)), touched)
     return changes.select("article_id", "action")

@@ -32,12 +32,13 @@ def forecast_country_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FORECAST_COUNTRY_VOLUME_SQL = """
     WITH months AS (
-        SELECT month::DATE AS month, row_number() OVER (ORDER BY month) AS x
-        FROM (SELECT unnest(generate_series(min(pub_month), max(run_date), INTERVAL 1 MONTH)) AS month
-              FROM pub_info)
+        SELECT country, unnest(generate_series((SELECT min(pub_month) FROM pub_info),
+                                               (SELECT max(run_date) FROM pub_info), INTERVAL 1 MONTH)) AS pub_month
+        FROM pub_info GROUP BY country
     ), counts AS (
-        SELECT country, month, x, count(DISTINCT article_id) FILTER (pub_month = month) AS y
-        FROM pub_info JOIN months ON x > 0 GROUP BY ALL
+        SELECT country, pub_month AS month, row_number() OVER (PARTITION BY country ORDER BY pub_month) AS x,
+               count(DISTINCT article_id) AS y
+        FROM months LEFT JOIN pub_info USING (country, pub_month) GROUP BY country, pub_month
     )
     SELECT country, (last_month + to_months(ahead))::DATE AS pub_month,
            greatest(round(intercept + slope * (last_x + ahead), 6), 0) AS forecast

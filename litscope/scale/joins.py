@@ -82,15 +82,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return hot.join(hot.scatter(rows), lookup, how)
 
 
-def narrowed(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop the history's rows that cannot match the batch, if its keys are few enough to broadcast.
-
-    Comparing a small batch with a long history then scans the history but doesn't shuffle it.
-    """
-    keys = batch.select(*on)
-    return history.join(keys, list(on), "semi") if is_small(keys) else history
-
-
 @contextmanager
 def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Salt, shuffle and sort the rows once, and yield a function that joins them to a lookup.

@@ -102,7 +102,7 @@ def read_landing(
 ) -> DataFrame:
     """One row per record in the files of some or all landed runs, with its ``text`` and ``source``.
 
-    A file may hold one response or many. No tag inside a record may begin with ``record_tag``.
+    A file holds one response or many, in UTF-8. No tag inside a record may begin with ``record_tag``.
     """
     runs = landed_runs(spark, landing) if run_dates is None else run_dates
     folders = [f"{landing}/run_date={run_date}" for run_date in runs]

@@ -12,8 +12,8 @@ from litscope.functions.records import is_complete
 from litscope.functions.text import article_text, tokens
 from litscope.operators.responses import first_sightings, sightings
 from litscope.operators.saved_searches import SearchSet
-from litscope.scale.joins import narrowed
 from litscope.scale.scratch import materialize
+from litscope.scale.sieve import narrowed
 from litscope.sources.fetch_xml import RECORD_TAG, good_records, parse_ids, split_responses
 from litscope.sources.search_xml import listings, parse_pages
 from litscope.streaming.increments import AppendTable, UpsertTable, process_available

@@ -4,21 +4,17 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 
 from litscope.cli import ready_made_queries
 from litscope.operators.copies import latest_where
 from litscope.operators.search import published_between
 from litscope.sources.fetch_xml import good_records, parse_records, split_responses
 from litscope.sources.tables import read_table
+from tests.support.rows import plan_of
 
 QUERIES = ready_made_queries()
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(autouse=True)
 def whole_plan_text(configure):
     configure("spark.sql.maxMetadataStringLength", "2000")

@@ -10,7 +10,8 @@ from litscope.scale import components
 from litscope.scale.joins import HotKeys, join_in_strips, lookup_join, repeated_join, with_group_size
 from litscope.scale.ranking import top_k, with_neighbour, with_position
 from litscope.scale.scratch import materialize, scratch_path, temporary_scratch
-from tests.support.rows import tuples
+from litscope.scale.sieve import Sieve
+from tests.support.rows import plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -54,11 +55,21 @@ def test_even_identical_rows_of_a_hot_key_are_shared_among_tasks(skewed):
     assert largest_task_share(with_group_size(copies, "key", "n")) < 1 / 6
 
 
+@pytest.mark.parametrize(("max_bytes", "most_passed"), [(2**20, 25_000), (1, 200_000)])
+def test_a_sieve_passes_every_key_of_its_batch_even_when_full(spark, max_bytes, most_passed):
+    rows = spark.range(200_000)
+    possible, others = Sieve.of(rows.where("id % 10 = 0"), ["id"], max_bytes).split(rows)
+    assert others.where("id % 10 = 0").isEmpty()
+    assert 200_000 - others.count() == possible.count() <= most_passed
+    assert "Exchange hashpartitioning" not in plan_of(possible)
+
+
 def test_repeated_join_shuffles_only_the_lookup_and_frees_its_cache(spark, skewed):
     lookup = spark.range(300).withColumnRenamed("id", "key")
     with repeated_join(skewed, ["key"]) as join:
         assert tuples(join(lookup)) == tuples(skewed.join(lookup, "key"))
-        assert join(lookup)._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+        plan = plan_of(join(lookup))
+        assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
