@@ -5,7 +5,9 @@ step relies on its partitioning. Joining rows to their own aggregate, the usual
 neither condition, so hot keys are salted explicitly.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,6 +19,8 @@ from litscope.scale.sizing import is_small, shuffle_partitions
 
 # Rows of one group that a many-to-many join hands to a single task, until every task has its share.
 STRIP_ROWS = 64
+# Pieces are hashed to partitions, which evens out only if there are several for each.
+PIECES_PER_PARTITION = 4
 
 _SALT = "_salt"
 
@@ -30,42 +34,46 @@ class HotKeys:
     """
 
     columns: Sequence[str]
-    hashes: Sequence[int]
+    tiers: Mapping[int, Sequence[int]]
+    """The keys' hashes by their number of salts, a power of two in proportion to their rows."""
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
         """Find the hot keys with one pass over the key columns."""
         if is_small(rows):
-            return cls(columns, [])
-        partitions = shuffle_partitions(rows)
+            return cls(columns, {})
         sizes = rows.groupBy(F.xxhash64(*columns).alias("key")).count()
-        hot = sizes.where(F.col("count") > sizes.agg(F.sum("count")).scalar() / partitions)
-        return cls(columns, [row.key for row in hot.collect()])
+        average_partition = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows)
+        hot = sizes.select("key", (F.col("count") / average_partition).alias("partitions")).where("partitions > 1")
+        tiers = defaultdict(list)
+        for key, partitions in hot.collect():
+            tiers[2 ** math.ceil(math.log2(partitions * PIECES_PER_PARTITION))].append(key)
+        return cls(columns, dict(tiers))
 
     @property
-    def condition(self) -> Column:
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
+    def n_salts(self) -> Column:
+        """Into how many pieces a row's key is split; 1 unless it is hot."""
+        key = F.xxhash64(*self.columns)
+        return F.coalesce(*(F.when(key.isin(hashes), salts) for salts, hashes in self.tiers.items()), F.lit(1))
 
     @property
     def salted_columns(self) -> list[str]:
-        return [*self.columns, _SALT] if self.hashes else list(self.columns)
+        return [*self.columns, _SALT] if self.tiers else list(self.columns)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row of a hot key one of many salts.
+        """Give each row one of its key's salts.
 
         The partition number separates identical rows. Unlike a random salt it doesn't depend on
         row order, so a retried task sends every row where the first attempt did.
         """
-        if not self.hashes:
+        if not self.tiers:
             return rows
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shuffle_partitions(rows))
-        return rows.withColumn(_SALT, F.when(self.condition, salt).otherwise(0))
+        return rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.n_salts))
 
     def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join scattered rows to a lookup, whose hot rows are repeated under every salt."""
-        if self.hashes:
-            last_salt = F.when(self.condition, shuffle_partitions(scattered) - 1).otherwise(0)
-            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Join scattered rows to a lookup, whose rows are repeated under every salt of their key."""
+        if self.tiers:
+            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.n_salts - 1)))
         return scattered.join(lookup, self.salted_columns, how).drop(_SALT)
 
 
@@ -117,7 +125,7 @@ def join_in_strips(left: DataFrame, right: DataFrame, key: str, size: str) -> Da
     strips, and each left row visits every strip of its key.
     """
     partitions = shuffle_partitions(left)
-    strips = F.least(F.ceil(F.col(size) / STRIP_ROWS), F.lit(4 * partitions)).cast("int")
+    strips = F.least(F.ceil(F.col(size) / STRIP_ROWS), F.lit(PIECES_PER_PARTITION * partitions)).cast("int")
     visitors = left.where(F.col(size) > 0).withColumn(_SALT, F.explode(F.sequence(F.lit(0), strips - 1)))
     hosts = right.withColumn(_SALT, F.pmod(F.hash(*right.columns), strips)).drop(size)
     # A fixed partition count: adaptive execution sizes tasks by their input, not by what they emit.

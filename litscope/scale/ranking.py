@@ -62,14 +62,14 @@ def with_neighbour(rows: DataFrame, key: str, order: str, column: str, offset: i
     """
     hot = HotKeys.of(rows, [key])
     sequence = Window.partitionBy(key).orderBy(order)
-    ordinary = rows.where(~hot.condition).withColumns(
+    ordinary = rows.where(hot.n_salts == 1).withColumns(
         {
             "position": F.row_number().over(sequence).cast("long"),
             "neighbour": F.lead(column, offset).over(sequence),
         }
     )
-    if not hot.hashes:
+    if not hot.tiers:
         return ordinary
-    numbered = with_position(rows.where(hot.condition), [order], within=[key])
+    numbered = with_position(rows.where(hot.n_salts > 1), [order], within=[key])
     shifted = numbered.select(key, (F.col("position") - offset).alias("position"), F.col(column).alias("neighbour"))
     return ordinary.unionByName(numbered.join(shifted, [key, "position"], "left"))

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litscope.scale.scratch import materialize
-from litscope.scale.sizing import is_small, size_in_bytes
+from litscope.scale.sizing import is_small
 
 # The bitmap is broadcast, so it never exceeds this, however many keys there are.
 MAX_SIEVE_BYTES = 64 * 2**20
+# Until then, about one in this many other keys passes.
+BITS_PER_KEY = 64
 
 
 def _slot(on: Sequence[str], n_bits: int) -> dict[str, Column]:
@@ -29,7 +31,7 @@ class Sieve:
     @classmethod
     def of(cls, batch: DataFrame, on: Sequence[str], max_bytes: int = MAX_SIEVE_BYTES) -> "Sieve":
         keys = batch.select(*on)
-        n_bits = 8 * min(max_bytes, size_in_bytes(keys) + 1)
+        n_bits = min(8 * max_bytes, BITS_PER_KEY * keys.count() + 1)
         # Shuffling the bit numbers is cheaper than having every task build and send a whole bitmap.
         slots = keys.withColumns(_slot(on, n_bits)).select("_bucket", "_bit").distinct().repartition("_bucket")
         return cls(on, n_bits, materialize(slots.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_map"))))

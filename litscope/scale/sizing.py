@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Keeps a tiny input from being dealt out to every core of a large cluster.
 _LEAST_TASK_BYTES = 4096
 
 
@@ -18,7 +19,7 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def size_in_bytes(rows: DataFrame) -> int:
+def _size_in_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, from the sizes of the files read. It assumes that no filter drops a row."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -29,12 +30,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return size_in_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    return _size_in_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def _tasks_for_one_split(rows: DataFrame) -> int | None:
     """How many tasks an input of at most one file split is worth; ``None`` for a larger input."""
-    if rows.isStreaming or (size := size_in_bytes(rows)) > _settings(rows).filesMaxPartitionBytes():
+    if rows.isStreaming or (size := _size_in_bytes(rows)) > _settings(rows).filesMaxPartitionBytes():
         return None
     return min(rows.sparkSession.sparkContext.defaultParallelism, 1 + size // _LEAST_TASK_BYTES)
 

@@ -38,7 +38,7 @@ def largest_task_share(rows: DataFrame) -> float:
 @pytest.mark.parametrize("first_key", [0, 1])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how, first_key):
     lookup = spark.range(first_key, 300).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("name"))
-    assert len(HotKeys.of(skewed, ["key"]).hashes) == 1
+    assert [len(hashes) for hashes in HotKeys.of(skewed, ["key"]).tiers.values()] == [1]
     assert tuples(lookup_join(skewed, lookup, ["key"], how)) == tuples(skewed.join(lookup, "key", how))
 
 
