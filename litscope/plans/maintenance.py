@@ -12,10 +12,11 @@ from litscope.operators.audits import ROW_COUNTS, in_all_tables, row_counts
 from litscope.operators.copies import CONTENT, latest_copies
 from litscope.operators.migration import migrated_rows
 from litscope.operators.normalize import complete_records, flatten
+from litscope.scale.hot_keys import HotKeys
 from litscope.scale.joins import lookup_join
 from litscope.scale.scratch import materialize
 from litscope.scale.sieve import Sieve, narrowed
-from litscope.scale.sizing import clustered, is_small, side_by_side
+from litscope.scale.sizing import is_small, side_by_side
 from litscope.schemas import TABLE_NAMES, Tables
 from litscope.sources.publish import write_table
 from litscope.sources.store import Store, run_dates_of
@@ -47,10 +48,11 @@ def _without(history: Tables, ids: DataFrame) -> Tables:
     if is_small(ids):
         return history.map(lambda rows: rows.join(ids, "article_id", "anti"))
     sieve = Sieve.of(ids, ["article_id"])
+    by_load = HotKeys.measure(history.pub_info, ["run_date"])
 
     def others(rows: DataFrame) -> DataFrame:
         doubtful, clear = sieve.split(rows)
-        return clear.unionByName(lookup_join(doubtful, ids, ["article_id"], "anti").hint("rebalance", "run_date"))
+        return clear.unionByName(by_load.cluster(lookup_join(doubtful, ids, ["article_id"], "anti")))
 
     return history.map(others)
 
@@ -70,7 +72,7 @@ def upsert_revised_articles(store: Store, articles: DataFrame) -> DataFrame:
     log.info("Merging %d articles into %d loads", changes.count(), len(touched))
     if touched:
         kept = _without(store.read(touched), changed_ids)
-        added = flatten(clustered(changes, "run_date"))
+        added = flatten(HotKeys.measure(changes, ["run_date"]).cluster(changes))
         store.rewrite_loads(Tables(*map(DataFrame.unionByName, kept, added)), touched)
     return changes.select("article_id", "action")
 
@@ -106,11 +108,16 @@ def compact_history(history: Tables, target: Store) -> DataFrame:
     _quarantine_articles(history, materialize(choices.where(F.col("run_date").isNull())), target)
 
     chosen = choices.select(*keys).dropna()
-    kept = history.map(lambda rows: lookup_join(rows, chosen, keys, "semi").distinct().unionByName(rows.where(~has_id)))
+    by_load = HotKeys.measure(chosen, ["run_date"])
+
+    def compacted(rows: DataFrame) -> DataFrame:
+        once = lookup_join(rows, chosen, keys, "semi").distinct()
+        return by_load.cluster(once).unionByName(rows.where(~has_id))
+
     if occupied := target.run_dates():
-        target.rewrite_loads(kept, run_dates_of(*history) | occupied)
+        target.rewrite_loads(history.map(compacted), run_dates_of(*history) | occupied)
     else:
-        target.write_part(kept.map(lambda rows: rows.hint("rebalance", "run_date")))
+        target.write_part(history.map(compacted))
 
     removed = (F.col("rows_before") - n_rows).alias("removed_rows")
     return row_counts(target.read()).join(choices, keys).select(*keys, *ROW_COUNTS, removed)

@@ -5,76 +5,20 @@ step relies on its partitioning. Joining rows to their own aggregate, the usual
 neither condition, so hot keys are salted explicitly.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litscope.scale.hot_keys import PIECES_PER_PARTITION, HotKeys
 from litscope.scale.scratch import materialize
 from litscope.scale.sizing import is_small, shuffle_partitions
 
 # Rows of one group that a many-to-many join hands to a single task, until every task has its share.
 STRIP_ROWS = 64
-# Pieces are hashed to partitions, which evens out only if there are several for each.
-PIECES_PER_PARTITION = 4
 
-_SALT = "_salt"
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that each hold more rows than an average shuffle partition.
-
-    There are fewer such keys than partitions and only their hashes are kept, so the list is
-    small whatever the data. A hash collision merely salts one more key.
-    """
-
-    columns: Sequence[str]
-    tiers: Mapping[int, Sequence[int]]
-    """The keys' hashes by their number of salts, a power of two in proportion to their rows."""
-
-    @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Find the hot keys with one pass over the key columns."""
-        if is_small(rows):
-            return cls(columns, {})
-        sizes = rows.groupBy(F.xxhash64(*columns).alias("key")).count()
-        average_partition = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows)
-        hot = sizes.select("key", (F.col("count") / average_partition).alias("partitions")).where("partitions > 1")
-        tiers = defaultdict(list)
-        for key, partitions in hot.collect():
-            tiers[2 ** math.ceil(math.log2(partitions * PIECES_PER_PARTITION))].append(key)
-        return cls(columns, dict(tiers))
-
-    @property
-    def n_salts(self) -> Column:
-        """Into how many pieces a row's key is split; 1 unless it is hot."""
-        key = F.xxhash64(*self.columns)
-        return F.coalesce(*(F.when(key.isin(hashes), salts) for salts, hashes in self.tiers.items()), F.lit(1))
-
-    @property
-    def salted_columns(self) -> list[str]:
-        return [*self.columns, _SALT] if self.tiers else list(self.columns)
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts.
-
-        The partition number separates identical rows. Unlike a random salt it doesn't depend on
-        row order, so a retried task sends every row where the first attempt did.
-        """
-        if not self.tiers:
-            return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.n_salts))
-
-    def join(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join scattered rows to a lookup, whose rows are repeated under every salt of their key."""
-        if self.tiers:
-            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.n_salts - 1)))
-        return scattered.join(lookup, self.salted_columns, how).drop(_SALT)
+_STRIP = "_strip"
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -100,9 +44,7 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
         yield lambda lookup: rows.join(lookup, list(on))
         return
     hot = HotKeys.of(rows, on)
-    keys = hot.salted_columns
-    laid_out = hot.scatter(rows).repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
-    laid_out.persist()
+    laid_out = hot.partition(rows).sortWithinPartitions(*hot.salted_columns).persist()
     try:
         yield lambda lookup: hot.join(laid_out, lookup)
     finally:
@@ -126,7 +68,7 @@ def join_in_strips(left: DataFrame, right: DataFrame, key: str, size: str) -> Da
     """
     partitions = shuffle_partitions(left)
     strips = F.least(F.ceil(F.col(size) / STRIP_ROWS), F.lit(PIECES_PER_PARTITION * partitions)).cast("int")
-    visitors = left.where(F.col(size) > 0).withColumn(_SALT, F.explode(F.sequence(F.lit(0), strips - 1)))
-    hosts = right.withColumn(_SALT, F.pmod(F.hash(*right.columns), strips)).drop(size)
+    visitors = left.where(F.col(size) > 0).withColumn(_STRIP, F.explode(F.sequence(F.lit(0), strips - 1)))
+    hosts = right.withColumn(_STRIP, F.pmod(F.hash(*right.columns), strips)).drop(size)
     # A fixed partition count: adaptive execution sizes tasks by their input, not by what they emit.
-    return visitors.repartition(partitions, key, _SALT).hint("merge").join(hosts, [key, _SALT]).drop(_SALT)
+    return visitors.repartition(partitions, key, _STRIP).hint("merge").join(hosts, [key, _STRIP]).drop(_STRIP)

@@ -6,7 +6,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,32 +32,14 @@ def is_small(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def _tasks_for_one_split(rows: DataFrame) -> int | None:
-    """How many tasks an input of at most one file split is worth; ``None`` for a larger input."""
-    if rows.isStreaming or (size := _size_in_bytes(rows)) > _settings(rows).filesMaxPartitionBytes():
-        return None
-    return min(rows.sparkSession.sparkContext.defaultParallelism, 1 + size // _LEAST_TASK_BYTES)
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to the idle cores, ahead of costly work per row.
+    """Deal an input of at most one file split out to the idle cores, ahead of costly work per row.
 
     A larger input is split by its scan already and is not shuffled.
     """
-    tasks = _tasks_for_one_split(rows)
-    return rows.repartition(tasks) if tasks else rows
-
-
-def clustered(rows: DataFrame, column: str) -> DataFrame:
-    """Gather the rows of each value of a partition column, so that a write makes few files of even size.
-
-    A value with many rows is split among tasks. Rebalancing would merge a small input into one task
-    that creates all files in turn, so such an input is cut into even ranges instead.
-    """
-    tasks = _tasks_for_one_split(rows)
-    if tasks:
-        return rows.repartitionByRange(tasks, column, F.hash(F.spark_partition_id(), *rows.columns))
-    return rows.hint("rebalance", column)
+    if rows.isStreaming or (size := _size_in_bytes(rows)) > _settings(rows).filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 1 + size // _LEAST_TASK_BYTES))
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
