@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from litscope.scale.joins import HotKeys, lookup_join
 from litscope.scale.scratch import materialize
 
+# Under an unchanged hash a large cluster keeps the lowest name and absorbs all its neighbours at once.
+# A new hash now and then keeps chains shrinking.
+_PASSES_PER_SEED = 3
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(column: str) -> Column:
@@ -41,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     passes = []
     while not passes or not edges.isEmpty():
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
+        passes.append(materialize(_leaders(edges, seed=len(passes) // _PASSES_PER_SEED)))
         edges = materialize(_contract(edges, passes[-1]))
 
     labels = passes.pop()
