@@ -27,7 +27,7 @@ FULL_WORDS = {
     "st": "saint",
     "univ": "university",
 }
-FILLER_WORDS = ["and", "the"]
+FILLER_WORDS = ["and", "of", "the"]
 
 # Words that mark a part as a subunit, as a body that may stand alone or not, and as an institution.
 _SUBUNIT = r"(?iU)\b(dep[at]\w*|dep|div|division|fac|faculty|group|program(me)?|section|service|unit)\b"
@@ -58,7 +58,8 @@ def institution_place(parts: Column) -> Column:
 
 
 def name_key(name: Column | str) -> Column:
-    """A name without case, accents, punctuation, abbreviations and filler words, for comparing."""
+    """A name without case, accents, punctuation, abbreviations, filler words and word order, for comparing."""
     full_words = F.map_from_arrays(F.lit(list(FULL_WORDS)), F.lit(list(FULL_WORDS.values())))
     words = F.filter(F.split(folded(F.regexp_replace(name, "['’]", "")), " "), lambda word: ~word.isin(FILLER_WORDS))
-    return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(full_words, word), word)), " ")
+    written_out = F.transform(words, lambda word: F.coalesce(F.try_element_at(full_words, word), word))
+    return F.array_join(F.sort_array(written_out), " ")

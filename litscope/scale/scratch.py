@@ -24,9 +24,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    parent = _temporary_folders[-1] if _temporary_folders else _shared_folder(spark)
-    return f"{parent}/litscope-{label}-{uuid4().hex}"
+    """An unused path in this application's folder under ``spark.checkpoint.dir``."""
+    name = f"{label}-{uuid4().hex}"
+    if _temporary_folders:
+        return f"{_temporary_folders[-1]}/{name}"
+    return f"{_shared_folder(spark)}/litscope-{spark.sparkContext.applicationId}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -37,9 +37,12 @@ def publish_report(report: DataFrame, folder: str, name: str, file_format: str =
     """Like :func:`write_table`, for results that others are reading.
 
     The report is computed in full first, so the earlier publication stays up while that runs and
-    if it fails. A small report comes out as one file.
+    if it fails. A small report comes out as one file, a ranking in the order of its positions.
     """
-    return write_table(materialize(report.hint("rebalance")), folder, name, file_format)
+    report = report.hint("rebalance")
+    if "position" in report.columns:
+        report = report.sortWithinPartitions("position")
+    return write_table(materialize(report), folder, name, file_format)
 
 
 def read_published(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from litscope.scale.scratch import temporary_scratch
 from litscope.schemas import SCHEMAS
 from litscope.session import build_session
 from litscope.sources.store import Store
@@ -12,7 +13,7 @@ from tests.support.rows import add_file
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark(tmp_path_factory) -> SparkSession:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -24,7 +25,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture

@@ -180,6 +180,7 @@ def test_spellings_of_an_institution_meet_and_different_ones_stay_apart():
             "AFFILIATION UNIT OF X,  OST UNIV., LUND, NORTHLAND",
             "Institute of Virology; The Öst University; 22100 Lund",
             "Öst University. b@mail.example",
+            "School of Nursing, University of Öst, Lund",
         ],
         ("North Research & Care Centre", "Bath"): [
             "North Research & Care Centre, Bath",
