@@ -12,7 +12,8 @@ from litscope.files import locate
 _temporary_folders: list[str] = []
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -28,7 +29,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     name = f"{label}-{uuid4().hex}"
     if _temporary_folders:
         return f"{_temporary_folders[-1]}/{name}"
-    return f"{_shared_folder(spark)}/litscope-{spark.sparkContext.applicationId}/{name}"
+    return f"{shared_folder(spark)}/litscope-{spark.sparkContext.applicationId}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ class UpsertTable(AppendTable):
         return [batch_id for batch_id in stored if batch_id >= last_fold]
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.merge(super().read(before))
+        rows = super().read(before)
+        return self.merge(rows) if len(self._batch_ids(before)) > 1 else rows
 
     def upsert(self, increment: DataFrame, batch_id: int) -> None:
         """Merge the rows into the table. Doing so again under the same batch id changes nothing."""

@@ -28,8 +28,12 @@ def running_report(articles: DataFrame, output: str) -> DataFrame:
 
 
 def _boards(totals: DataFrame) -> DataFrame:
-    newest = totals.groupBy("board", "label").agg(F.max("n").alias("n"))
-    return leading_labels(newest, "board", BOARD_SIZES).select("board", "position", "label", "n")
+    return leading_labels(totals, "board", BOARD_SIZES).select("board", "position", "label", "n")
+
+
+def _current_leaders(totals: DataFrame) -> DataFrame:
+    """The leaders among totals of different ages, of which a label's greatest is its newest."""
+    return _boards(totals.groupBy("board", "label").agg(F.max("n").alias("n"))).drop("position")
 
 
 def leaderboards(pub_authors: DataFrame, pub_keywords: DataFrame, output: str) -> DataFrame:
@@ -42,11 +46,11 @@ def leaderboards(pub_authors: DataFrame, pub_keywords: DataFrame, output: str) -
     labels = labels_of(pub_authors, "board", {"author": "author"}).unionByName(
         labels_of(pub_keywords, "board", {"keyword": "keyword"})
     )
-    leaders = UpsertTable(spark, f"{output}/leaders", "board string, label string, n bigint", merge=_boards)
+    leaders = UpsertTable(spark, f"{output}/leaders", "board string, label string, n bigint", merge=_current_leaders)
 
     def republish(changed: DataFrame, batch_id: int) -> None:
         leaders.upsert(changed, batch_id)
-        publish_report(leaders.read(), output, name)
+        publish_report(_boards(leaders.read()), output, name)
 
     process_available(count_by(labels, "board", "label"), republish, output, name, "update")
     return read_published(spark, output, name, "board string, position int, label string, n bigint")

@@ -1,6 +1,7 @@
 """The building blocks for large and skewed input: right results, and work that is shared out."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from litscope.scale import components
 from litscope.scale.joins import HotKeys, join_in_strips, lookup_join, repeated_join, with_group_size
 from litscope.scale.ranking import top_k, with_neighbour, with_position
-from litscope.scale.scratch import materialize, scratch_path, temporary_scratch
+from litscope.scale.scratch import materialize, scratch_path, shared_folder, temporary_scratch
 from litscope.scale.sieve import Sieve
 from tests.support.rows import plan_of, tuples
 
@@ -121,3 +122,9 @@ def test_temporary_scratch_removes_its_own_tables_and_no_others(spark):
         assert file.exists()
     assert not file.exists()
     assert kept.count() == 5
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
