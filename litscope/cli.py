@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from litscope import queries
 from litscope.functions.dates import LOOKBACK_DAYS
 from litscope.operators import search as searching
-from litscope.plans import intake, loading, maintenance, weekly
+from litscope.operators.saved_searches import saved_search_dashboards
+from litscope.plans import enrichment, intake, loading, maintenance, weekly
 from litscope.plans.search_index import SearchIndex
 from litscope.scale.scratch import temporary_scratch
 from litscope.session import build_session
-from litscope.sources.fetch_xml import RECORD_TAG, stream_landing
-from litscope.sources.publish import FORMATS, write_table
+from litscope.sources.fetch_xml import BOOK_TAG, RECORD_TAG, stream_landing
+from litscope.sources.publish import FORMATS, publish_report, write_table
 from litscope.sources.store import Store, run_dates_of
 from litscope.sources.tables import read_history, read_old_store, read_table, stream_table
 from litscope.streaming import ingest as stream_ingest
@@ -27,7 +28,7 @@ from litscope.streaming import monitors
 from litscope.streaming import reports as stream_reports
 
 OPTIONS = {
-    "data": {"help": "folder of input tables"},
+    "data": {"help": "folder of input tables; a store will do for the history"},
     "landing": {"help": "folder of XML files, in subfolders run_date=<date>"},
     "store": {"help": "folder of the three stored tables"},
     "target": {"help": "folder of a store whose content the result replaces"},
@@ -40,6 +41,8 @@ OPTIONS = {
     "lookback_days": {"type": int, "help": "days before the run date that a run searches"},
     "limit": {"type": int, "help": "most hits to return"},
     "record_tag": {"help": "XML element of one article"},
+    "book_tag": {"help": "XML element of one book"},
+    "n_topics": {"type": int, "help": "number of topics"},
     "file_format": {"choices": list(FORMATS), "help": "format of the written results"},
     "name": {"help": "name of the query"},
     "statement": {"help": "Spark SQL over pub_info, pub_authors and pub_keywords"},
@@ -125,6 +128,20 @@ def xml_to_articles(spark, data, output, record_tag=RECORD_TAG):
     intake.xml_to_articles(read_table(spark, data, "fetch_responses"), output, record_tag)
 
 
+@command
+def check_responses(spark, data, output, record_tag=RECORD_TAG, book_tag=BOOK_TAG):
+    """Write each fetch response's status and each run's ids, and quarantine what cannot be read."""
+    fetched, searched = (read_table(spark, data, name) for name in ("fetch_responses", "search_responses"))
+    write_table(intake.validate_fetch_responses(fetched, output, record_tag, book_tag), output, "response_status")
+    write_table(intake.parse_search_responses(searched, output), output, "listed_ids")
+
+
+@command
+def check_articles(spark, data, output):
+    """Write complete and rejected records apart."""
+    intake.validate_articles(read_table(spark, data, "articles"), output)
+
+
 @command
 def ingest(spark, data, store, run_date):
     """Load all complete records of the articles table, repeats included."""
@@ -192,6 +209,39 @@ def search_index(spark, index, term, first, last, limit=searching.MAX_HITS, outp
     _deliver(hits, output, "hits", file_format)
 
 
+@command
+def publish_searches(spark, data, output, file_format="parquet"):
+    """Republish the dashboards of all saved searches."""
+    panels = saved_search_dashboards(read_table(spark, data, "articles"), read_table(spark, data, "saved_searches"))
+    publish_report(panels, output, "search_dashboards", file_format)
+
+
+@command
+def learn_topics(spark, data, output, n_topics=16):
+    """Write each article's topic, and a description of the topics."""
+    topics = enrichment.abstract_topics(read_table(spark, data, "articles"), output, n_topics)
+    write_table(topics, output, "article_topics")
+
+
+@command
+def suggest_keywords(spark, data, output):
+    """Write keywords for articles without any, and how good they are on held-out articles."""
+    write_table(enrichment.suggest_keywords(read_table(spark, data, "articles"), output), output, "suggestions")
+
+
+@command
+def find_persons(spark, data, output):
+    """Write the person behind each byline entry, and how often that is right on held-out identifiers."""
+    write_table(enrichment.disambiguate_authors(read_table(spark, data, "articles"), output), output, "persons")
+
+
+@command
+def find_institutions(spark, data, output):
+    """Write the institution of each affiliation, and the publications of each institution."""
+    counts = enrichment.resolve_institutions(read_table(spark, data, "pub_authors"), output)
+    write_table(counts, output, "institutions")
+
+
 @command
 def stream_xml(spark, landing, store, record_tag=RECORD_TAG):
     """Load the XML files that have landed since the last start."""

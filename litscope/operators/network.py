@@ -58,6 +58,12 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
+def _largest_move(state: DataFrame) -> float:
+    """Float noise is left out, as in a huge score it could exceed any tolerance for ever."""
+    noise = 1e-10 * F.col("stepped")
+    return state.agg(F.max(F.abs(F.col("stepped") - F.col("previous")) - noise)).first()[0] or 0.0
+
+
 def author_pagerank(pub_authors: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """PageRank of the names that have a co-author, links weighted by shared articles.
 
@@ -89,7 +95,7 @@ def author_pagerank(pub_authors: DataFrame, damping: float = 0.85, tolerance: fl
                     stepped.alias("stepped"),
                 )
             )
-            move = state.agg(F.max(F.abs(F.col("stepped") - F.col("previous")))).first()[0] or 0.0
+            move = _largest_move(state)
             log.info("PageRank: largest move %.2g", move)
             if move <= tolerance * (1 - damping):
                 break

@@ -1,8 +1,9 @@
 """The store: the publication, author and keyword history as partitioned Parquet tables.
 
-Rows lie in ``<store>/<table>/run_date=<date>/part=<name>/``. A load is all rows of one run date. A
-batch job writes a load as a single part, and a stream adds one part per micro-batch. Every write
-overwrites its own partitions, so any job can be retried. One job writes to a store at a time.
+Rows lie in ``<store>/<table>.parquet/run_date=<date>/part=<name>/``, so a store also serves as a folder
+of input tables. A load is all rows of one run date. A batch job writes a load as a single part, and a
+stream adds one part per micro-batch. Every write overwrites its own partitions, so any job can be
+retried. One job writes to a store at a time.
 """
 
 from collections.abc import Collection
@@ -101,7 +102,7 @@ class Store:
     path: str
 
     def table(self, name: str) -> LoadTable:
-        return LoadTable(self.spark, f"{self.path}/{name}", SCHEMAS[name])
+        return LoadTable(self.spark, f"{self.path}/{name}.parquet", SCHEMAS[name])
 
     def quarantine(self, name: str) -> LoadTable:
         return quarantine_table(self.spark, self.path, name)

@@ -40,7 +40,8 @@ def leaderboards(pub_authors: DataFrame, pub_keywords: DataFrame, output: str) -
     """Keep the top authors and top keywords in ``<output>/leaderboards``, and return the last publication.
 
     The state store holds every label's total, and an increment emits only the totals that it changed.
-    Totals never fall, so the new leaders are among those and the previous leaders.
+    Totals never fall, so the new leaders are among those and the previous leaders. The tables must only
+    gain files: the rows of a load that is written again would count again.
     """
     spark, name = pub_authors.sparkSession, "leaderboards"
     labels = labels_of(pub_authors, "board", {"author": "author"}).unionByName(

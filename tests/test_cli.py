@@ -41,13 +41,15 @@ def test_every_command_runs_on_one_store(spark, tmp_path):
         *(f"{name} {data} {store}" for name in ("upsert", "stream-new")),
         f"compact {store}",
         f"publish {store} {output} --file-format json",
-        f"xml-to-articles {data} {output}",
+        *(f"{name} {data} {output}" for name in ("xml-to-articles", "check-responses", "check-articles")),
+        *(f"{name} {data} {output}" for name in ("publish-searches", "learn-topics", "suggest-keywords")),
+        *(f"{name} {data} {output}" for name in ("find-persons", "find-institutions")),
         f"search {data} {RANGE}",
         f"build-index {data} --index {tmp_path}/index",
         f"search-index --index {tmp_path}/index {RANGE} {output}",
         *(f"stream-{name} {data} {output}" for name in ("revisions", "counts", "leaderboards")),
         *(f"stream-{name} {data} {output}" for name in ("alerts", "arrivals", "reconcile")),
-        f"query {data} --name top_keywords",
+        f"query --data {tmp_path}/store --name double_count_report",
         f"sql {store} {output} --statement 'SELECT article_id FROM pub_info NATURAL JOIN pub_authors'",
     ]
     assert {line.split()[0] for line in lines} == cli.COMMANDS.keys()

@@ -167,7 +167,7 @@ def test_a_catch_up_that_fails_part_way_is_made_up_by_the_next(store, monkeypatc
     replace_loads = LoadTable.replace_loads
 
     def fail_on_keywords(table, rows, run_dates):
-        if table.path.endswith("pub_keywords"):
+        if table.path.endswith("pub_keywords.parquet"):
             raise OSError("stopped")
         replace_loads(table, rows, run_dates)
 
