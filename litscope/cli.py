@@ -52,6 +52,7 @@ COMMANDS: dict[str, Callable[..., None]] = {}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
+    """Offer the function as a command; its docstring is the help text."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -307,6 +308,7 @@ def sql(spark, store, statement, output=None, file_format="parquet"):
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per function. A parameter without a default is a required option."""
     parser = argparse.ArgumentParser(prog="litscope", description="Search, load and report on bibliographic records.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     options = OPTIONS | {"name": OPTIONS["name"] | {"choices": sorted(ready_made_queries()), "metavar": "NAME"}}
@@ -320,6 +322,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its intermediate tables afterwards."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("litscope").setLevel(logging.INFO)

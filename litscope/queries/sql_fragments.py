@@ -30,6 +30,7 @@ PANEL_SIZE = "CASE panel WHEN 'month' THEN 13 WHEN 'country' THEN 11 ELSE 3 END"
 
 
 def tokens_of(text: str) -> str:
+    """The list of tokens in a text expression."""
     return rf"regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}]+')"
 
 

@@ -9,6 +9,7 @@ from litscope.sources.tables import read_history, read_table
 
 
 def empty_store(spark: SparkSession) -> Store:
+    """A new store without any load."""
     return Store(spark, scratch_path(spark, "store"))
 
 

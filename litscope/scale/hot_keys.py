@@ -52,6 +52,7 @@ class HotKeys:
 
     @property
     def salted_columns(self) -> list[str]:
+        """The columns by which scattered rows are partitioned and joined."""
         return [*self.columns, _SALT] if self.tiers else list(self.columns)
 
     def scatter(self, rows: DataFrame) -> DataFrame:

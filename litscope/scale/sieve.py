@@ -30,6 +30,7 @@ class Sieve:
 
     @classmethod
     def of(cls, batch: DataFrame, on: Sequence[str], max_bytes: int = MAX_SIEVE_BYTES) -> "Sieve":
+        """Build the bitmap of the batch's keys."""
         keys = batch.select(*on)
         n_bits = min(8 * max_bytes, BITS_PER_KEY * keys.count() + 1)
         # Shuffling the bit numbers is cheaper than having every task build and send a whole bitmap.

@@ -24,6 +24,7 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts with."""
     return _settings(rows).numShufflePartitions()
 
 

@@ -44,9 +44,11 @@ class Tables(NamedTuple):
     pub_keywords: DataFrame
 
     def map(self, transform: Callable[[DataFrame], DataFrame]) -> "Tables":
+        """Apply the same transformation to all three tables."""
         return Tables(*(transform(rows) for rows in self))
 
     def where(self, condition: Column) -> "Tables":
+        """Filter all three tables by a condition on their shared columns."""
         return self.map(lambda rows: rows.where(condition))
 
 

@@ -185,8 +185,10 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
+    """The parsed records without a problem, complete or not."""
     return parsed.where(F.col("problem").isNull()).drop("problem", "text")
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that have a problem, in the quarantine's columns."""
     return parsed.where(F.col("problem").isNotNull()).select("source", "problem", "text", "run_date")

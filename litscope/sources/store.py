@@ -102,9 +102,11 @@ class Store:
     path: str
 
     def table(self, name: str) -> LoadTable:
+        """``pub_info``, ``pub_authors`` or ``pub_keywords``."""
         return LoadTable(self.spark, f"{self.path}/{name}.parquet", SCHEMAS[name])
 
     def quarantine(self, name: str) -> LoadTable:
+        """One of the store's tables of unreadable input."""
         return quarantine_table(self.spark, self.path, name)
 
     def prepare(self) -> None:

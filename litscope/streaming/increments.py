@@ -66,6 +66,7 @@ class UpsertTable(AppendTable):
         return [batch_id for batch_id in stored if batch_id >= last_fold]
 
     def read(self, before: int | None = None) -> DataFrame:
+        """One row per key, now or as before a batch id."""
         rows = super().read(before)
         return self.merge(rows) if len(self._batch_ids(before)) > 1 else rows
 

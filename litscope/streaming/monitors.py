@@ -42,7 +42,23 @@ def search_alerts(articles: DataFrame, searches: DataFrame, output: str) -> Data
     return alerts.read()
 
 
+def _raised_counts(totals: DataFrame, copies: DataFrame) -> DataFrame:
+    """The weekly totals with these copies added."""
+    added = copies.select(
+        run_week_start(F.timestamp_micros("micros")).alias("week_start"),
+        "country",
+        F.lit(1).alias("n_copies"),
+        F.col("complete").cast("int").alias("n_complete"),
+    )
+    return (
+        totals.unionByName(added)
+        .groupBy("week_start", "country")
+        .agg(F.sum("n_copies").alias("n_copies"), F.sum("n_complete").alias("n_complete"))
+    )
+
+
 def _highest_counts(totals: DataFrame) -> DataFrame:
+    """Totals only grow, so of a week's stored totals the highest are the newest."""
     return totals.groupBy("week_start", "country").agg(
         F.max("n_copies").alias("n_copies"), F.max("n_complete").alias("n_complete")
     )
@@ -70,18 +86,7 @@ def weekly_arrivals(articles: DataFrame, output: str) -> DataFrame:
         same_time = F.col("micros").between(*copies.agg(F.min("micros"), F.max("micros")).first())
         earlier = narrowed(counted.read(before=batch_id).where(same_time), copies, keys)
         fresh = counted.append(copies.join(earlier, keys, "anti"), batch_id)
-        added = fresh.select(
-            run_week_start(F.timestamp_micros("micros")).alias("week_start"),
-            "country",
-            F.lit(1).alias("n_copies"),
-            F.col("complete").cast("int").alias("n_complete"),
-        )
-        totals = (
-            added.unionByName(weeks.read(before=batch_id))
-            .groupBy("week_start", "country")
-            .agg(F.sum("n_copies").alias("n_copies"), F.sum("n_complete").alias("n_complete"))
-        )
-        weeks.upsert(totals, batch_id)
+        weeks.upsert(_raised_counts(weeks.read(before=batch_id), fresh), batch_id)
 
     arrivals = articles.select(
         "article_id", F.unix_micros("received_at").alias("micros"), "country", is_complete().alias("complete")

@@ -1,6 +1,8 @@
 """Every ready-made query with an exact result, against its SQL or a brute-force version."""
 
+import json
 import sys
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,7 @@ STATEMENTS = {
 }
 WORKED_OUT = [name for name in QUERIES if hasattr(brute_force, name)]
 TOLERANCES = {"author_pagerank": 1e-3}
+RESULT_COLUMNS = json.loads(Path(__file__).with_name("result_columns.json").read_text())
 
 
 @pytest.mark.parametrize("data_dir", ["small", "awkward"], indirect=True)
@@ -35,5 +38,7 @@ def test_query_equals_brute_force(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, name, empty_dir):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows_but_the_usual_columns(spark, name, empty_dir):
+    result = QUERIES[name](spark, empty_dir)
+    assert result.collect() == []
+    assert ", ".join(f"{column} {kind}" for column, kind in result.dtypes) == RESULT_COLUMNS[name]
