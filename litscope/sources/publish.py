@@ -28,7 +28,7 @@ def write_table(
 ) -> DataFrame:
     """Replace the table ``<folder>/<name>`` and return it as read back. Nothing else there changes."""
     path, options = f"{folder}/{name}", FORMATS[file_format]
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.format(file_format).options(**options).partitionBy(*partition_by).save(path)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).options(**options).load(path)
 

@@ -66,7 +66,7 @@ class LoadTable:
         that a shuffle has mixed should be clustered first.
         """
         rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(part).alias("part"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
         writer.partitionBy("run_date", "part").parquet(self.path)
 
     def replace_loads(self, rows: DataFrame, run_dates: Collection[date]) -> None:

@@ -1,6 +1,6 @@
 """Streams that store records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litscope.functions.dates import utc_date
@@ -51,9 +51,13 @@ def append_new_only(store: Store, articles: DataFrame, known: DataFrame | None =
     process_available(complete_records(articles), load, store.path, name)
 
 
+def current_articles(spark: SparkSession, output: str) -> UpsertTable:
+    """The table that :func:`keep_latest_revision` maintains."""
+    return UpsertTable(spark, f"{output}/current_articles", SCHEMAS["articles"], merge=latest_copies)
+
+
 def keep_latest_revision(articles: DataFrame, output: str) -> DataFrame:
-    """Keep each article's newest whole record in ``<output>/current_articles``, and return that table."""
-    name = "current_articles"
-    table = UpsertTable(articles.sparkSession, f"{output}/{name}", SCHEMAS["articles"], merge=latest_copies)
-    process_available(articles, table.upsert, output, name)
+    """Keep each article's whole record with the greatest ``received_at``, and return those records."""
+    table = current_articles(articles.sparkSession, output)
+    process_available(articles, table.upsert, output, "current_articles")
     return table.read()

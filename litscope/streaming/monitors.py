@@ -4,7 +4,7 @@ What they must remember is kept in tables, not in streaming state, and each incr
 task before it is shuffled. So neither the length of the history nor a flood of copies fills one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litscope.functions.dates import run_week_start
@@ -64,21 +64,22 @@ def _highest_counts(totals: DataFrame) -> DataFrame:
     )
 
 
+def weekly_counts(spark: SparkSession, output: str) -> UpsertTable:
+    """The table that :func:`weekly_arrivals` maintains."""
+    schema = "week_start timestamp, country string, n_copies bigint, n_complete bigint"
+    return UpsertTable(spark, f"{output}/weekly_arrivals", schema, merge=_highest_counts)
+
+
 def weekly_arrivals(articles: DataFrame, output: str) -> DataFrame:
-    """Keep in ``<output>/weekly_arrivals`` the distinct copies per country and week between two runs.
+    """Keep count of the distinct copies per country and week between two runs, and of the complete ones.
 
     A copy counts in the week of its ``received_at``, whenever it turns up. The table is returned.
     """
-    spark, name, keys = articles.sparkSession, "weekly_arrivals", ["article_id", "micros"]
+    spark, keys = articles.sparkSession, ["article_id", "micros"]
     counted = AppendTable(
         spark, f"{output}/counted_copies", "article_id string, micros bigint, country string, complete boolean"
     )
-    weeks = UpsertTable(
-        spark,
-        f"{output}/{name}",
-        "week_start timestamp, country string, n_copies bigint, n_complete bigint",
-        merge=_highest_counts,
-    )
+    weeks = weekly_counts(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         copies = materialize(batch.distinct())
@@ -91,24 +92,24 @@ def weekly_arrivals(articles: DataFrame, output: str) -> DataFrame:
     arrivals = articles.select(
         "article_id", F.unix_micros("received_at").alias("micros"), "country", is_complete().alias("complete")
     )
-    process_available(arrivals, update, output, name)
+    process_available(arrivals, update, output, "weekly_arrivals")
     return weeks.read()
 
 
+def known_sightings(spark: SparkSession, output: str) -> UpsertTable:
+    """The table that :func:`reconcile_fetches` maintains."""
+    schema = "run_date date, article_id string, listed_at timestamp, fetched_at timestamp"
+    return UpsertTable(spark, f"{output}/sightings", schema, merge=first_sightings)
+
+
 def reconcile_fetches(
     search_responses: DataFrame, fetch_responses: DataFrame, output: str, record_tag: str = RECORD_TAG
 ) -> DataFrame:
-    """Keep in ``<output>/sightings`` when each run listed and fetched each id; return the listed ids.
+    """Keep track of when each run first listed and first fetched each id, and return the listed ids.
 
     A record that comes before its listing is kept too, so it doesn't matter which stream is ahead.
     """
-    name = "sightings"
-    table = UpsertTable(
-        search_responses.sparkSession,
-        f"{output}/{name}",
-        "run_date date, article_id string, listed_at timestamp, fetched_at timestamp",
-        merge=first_sightings,
-    )
+    table = known_sightings(search_responses.sparkSession, output)
     records = good_records(parse_ids(split_responses(fetch_responses, record_tag)))
-    process_available(sightings(listings(parse_pages(search_responses)), records), table.upsert, output, name)
+    process_available(sightings(listings(parse_pages(search_responses)), records), table.upsert, output, "sightings")
     return table.read().where(F.col("listed_at").isNotNull())
