@@ -46,7 +46,7 @@ def _loads_holding(history: Tables, ids: DataFrame) -> set[date]:
 def _without(history: Tables, ids: DataFrame) -> Tables:
     """The rows of all other articles. Only those that might be among the ids are shuffled to find out."""
     if is_small(ids):
-        return history.map(lambda rows: rows.join(ids, "article_id", "anti"))
+        return history.map(lambda rows: rows.join(F.broadcast(ids), "article_id", "anti"))
     sieve = Sieve.of(ids, ["article_id"])
     by_load = HotKeys.measure(history.pub_info, ["run_date"])
 

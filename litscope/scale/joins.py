@@ -24,12 +24,12 @@ _STRIP = "_strip"
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a lookup that has one or a few rows per key.
 
-    A lookup that passes the size check is left for Spark to broadcast. A larger one is shuffled with
-    the hot keys salted, which reads the keys of ``rows`` once more. ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``.
+    A lookup that passes the size check is broadcast. A larger one is shuffled with the hot keys salted,
+    which reads the keys of ``rows`` once more. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     if is_small(lookup):
-        return rows.join(lookup, list(on), how)
+        # Without the hint, adaptive execution could still turn a borderline case into an unsalted shuffle.
+        return rows.join(F.broadcast(lookup), list(on), how)
     hot = HotKeys.of(rows, on)
     return hot.join(hot.scatter(rows), lookup, how)
 

@@ -49,6 +49,6 @@ def narrowed(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key is in the batch, and possibly some others; found without shuffling the rows."""
     keys = batch.select(*on).distinct()
     if is_small(keys):
-        return rows.join(keys, list(on), "semi")
+        return rows.join(F.broadcast(keys), list(on), "semi")
     possible, _ = Sieve.of(batch, on).split(rows)
     return possible

@@ -12,6 +12,7 @@ from litscope.scale.joins import HotKeys, join_in_strips, lookup_join, repeated_
 from litscope.scale.ranking import top_k, with_neighbour, with_position
 from litscope.scale.scratch import materialize, scratch_path, shared_folder, temporary_scratch
 from litscope.scale.sieve import Sieve
+from litscope.scale.sizing import is_small
 from tests.support.rows import plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -56,6 +57,16 @@ def test_even_identical_rows_of_a_hot_key_are_shared_among_tasks(skewed):
     assert largest_task_share(with_group_size(copies, "key", "n")) < 1 / 6
 
 
+def test_a_lookup_that_passes_the_size_check_is_not_shuffled_after_all(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    rows = materialize(spark.range(50_000).select(F.lpad(F.col("id").cast("string"), 50, "x").alias("key")))
+    lookup = rows.distinct()
+    assert is_small(lookup)
+    joined = lookup_join(rows, lookup, ["key"], "semi").groupBy("key").count().agg(F.sum("count"))
+    assert joined.collect()[0][0] == 50_000
+    assert "SortMergeJoin" not in plan_of(joined)
+
+
 @pytest.mark.parametrize(("max_bytes", "most_passed"), [(2**20, 25_000), (1, 200_000)])
 def test_a_sieve_passes_every_key_of_its_batch_even_when_full(spark, max_bytes, most_passed):
     rows = spark.range(200_000)
