@@ -55,8 +55,8 @@ def _record(piece):
         return None
     find = root.find("MedlineCitation").find
 
-    def children(path, convert):
-        return None if find(path) is None else [convert(child) for child in find(path)]
+    def children(path, tag, convert):
+        return None if find(path) is None else [convert(child) for child in find(path).findall(tag)]
 
     printed = find("Article/Journal/JournalIssue/PubDate")
     tags = {"year": "Year", "month": "Month", "day": "Day", "free_text": "MedlineDate"}
@@ -65,12 +65,14 @@ def _record(piece):
         "article_id": _text(find("PMID")),
         "search_date": issue and _search_date(issue["year"], issue["month"], issue["day"]),
         "title": _text(find("Article/ArticleTitle")),
-        "abstract_sections": children("Article/Abstract", _text),
+        "abstract_sections": children("Article/Abstract", "AbstractText", _text),
         "journal": _text(find("Article/Journal/Title")),
         "country": _text(find("MedlineJournalInfo/Country")),
         "issue_date": issue,
-        "authors": children("Article/AuthorList", _author),
-        "keyword_lists": [[_text(word) for word in words] for words in root.findall("MedlineCitation/KeywordList")],
+        "authors": children("Article/AuthorList", "Author", _author),
+        "keyword_lists": [
+            [_text(word) for word in words.findall("Keyword")] for words in root.findall("MedlineCitation/KeywordList")
+        ],
     }
 
 
