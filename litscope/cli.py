@@ -43,6 +43,7 @@ OPTIONS = {
     "record_tag": {"help": "XML element of one article"},
     "book_tag": {"help": "XML element of one book"},
     "n_topics": {"type": int, "help": "number of topics"},
+    "held_out": {"help": "last digits of the ids kept out of training to measure it; empty to learn from all"},
     "file_format": {"choices": list(FORMATS), "help": "format of the written results"},
     "name": {"help": "name of the query"},
     "statement": {"help": "Spark SQL over pub_info, pub_authors and pub_keywords"},
@@ -225,15 +226,17 @@ def learn_topics(spark, data, output, n_topics=16):
 
 
 @command
-def suggest_keywords(spark, data, output):
+def suggest_keywords(spark, data, output, held_out="0"):
     """Write keywords for articles without any, and how good they are on held-out articles."""
-    write_table(enrichment.suggest_keywords(read_table(spark, data, "articles"), output), output, "suggestions")
+    suggestions = enrichment.suggest_keywords(read_table(spark, data, "articles"), output, held_out)
+    write_table(suggestions, output, "suggestions")
 
 
 @command
-def find_persons(spark, data, output):
+def find_persons(spark, data, output, held_out="012"):
     """Write the person behind each byline entry, and how often that is right on held-out identifiers."""
-    write_table(enrichment.disambiguate_authors(read_table(spark, data, "articles"), output), output, "persons")
+    persons = enrichment.disambiguate_authors(read_table(spark, data, "articles"), output, held_out)
+    write_table(persons, output, "persons")
 
 
 @command

@@ -11,7 +11,7 @@ from litscope.learning.documents import documents, token_counts
 from litscope.scale.joins import lookup_join, with_group_size
 from litscope.scale.ranking import top_k, with_position
 from litscope.scale.scratch import materialize
-from litscope.scale.sizing import shuffle_partitions
+from litscope.scale.sizing import shuffle_partitions, spread
 
 
 def _unit_vectors(articles: DataFrame, n_leading: int) -> DataFrame:
@@ -88,7 +88,7 @@ def related_articles(
     products = F.map_zip_with("vector", "other_vector", lambda token, own, other: own * other)
     cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
     scored = (
-        lookup_join(candidates, entries.toDF("other_no", "related_id", "other_vector"), ["other_no"])
+        lookup_join(spread(candidates), entries.toDF("other_no", "related_id", "other_vector"), ["other_no"])
         .join(entries, "no")
         .select("no", "article_id", "related_id", F.least(cosine, F.lit(1.0)).alias("similarity"))
     )

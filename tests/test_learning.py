@@ -145,6 +145,8 @@ def test_namesakes_are_told_apart_by_institution_and_hidden_identifiers_are_not_
     persons = dict(tuples(enrichment.disambiguate_authors(articles, output), "article_id", "person"))
     assert persons["13"] == persons["20"] != persons["14"] == persons["25"]
     assert len(set(persons.values())) == 3
+    with_none_hidden = dict(tuples(enrichment.disambiguate_authors(articles, output, ""), "article_id", "person"))
+    assert with_none_hidden["20"] == with_none_hidden["14"]
 
 
 def test_planted_themes_are_recovered_despite_a_keyword_on_most_articles():

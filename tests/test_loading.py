@@ -1,4 +1,4 @@
-"""Loads, retries and restarts."""
+"""Loads, retries and restarts. The records are made up, and some of their XML is cut off on purpose."""
 
 import logging
 from collections import Counter
