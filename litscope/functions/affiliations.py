@@ -30,7 +30,7 @@ FULL_WORDS = {
 FILLER_WORDS = ["and", "of", "the"]
 
 # Words that mark a part as a subunit, as a body that may stand alone or not, and as an institution.
-_SUBUNIT = r"(?iU)\b(dep[at]\w*|dep|div|division|fac|faculty|group|program(me)?|section|service|unit)\b"
+_SUBUNIT = r"(?iU)\b(dep|depart\w+|dept|div|division|fac|faculty|group|program(me)?|section|service|unit)\b"
 _BODY = r"(?iU)\b(acad|academy|cent(er|re|ro)|clin|clinic|ctr|foundation|inst|institut\w*|lab|laboratory|sch|school)\b"
 _INSTITUTION = r"(?iU)\b(coll|college|hosp|hospitals?|univ|universi\w+)\b"
 _CONTACT_NOTE = r"(?is)\b(contact|correspondence|e-?mail|electronic address|fax|phone|tel)\.?\s*:.*|(?<!\S)[^\s@]++@\S+"

@@ -192,6 +192,7 @@ def test_spellings_of_an_institution_meet_and_different_ones_stay_apart():
         ("General Hospital", "Bath"): ["Dept. of X, General Hospital, Bath"],
         ("General Hospital", "Leeds"): ["Dept. of X, General Hospital, Leeds"],
         ("General Hospital", None): ["General Hospital."],
+        ("Deptford University", "Bath"): ["Centre for Trials, Deptford University, Bath"],
         ("Acme Ltd", "Bath"): ["Department of Trials, Acme Ltd, Bath"],
     }
     pairs = {text: key for key, spellings in expected.items() for text in spellings}
