@@ -1,4 +1,4 @@
-"""A byline far too long to be turned into pairs must still be handled, and exactly."""
+"""Extreme networks: a byline far too long to be turned into pairs, and a long chain."""
 
 import pytest
 from pyspark.sql import DataFrame
@@ -44,3 +44,10 @@ def test_profiles(consortium):
         (1, SIZE - 1, "0", SIZE - 1),
         (2, SIZE, "7", 1),
     ]
+
+
+def test_a_chain_is_followed_to_its_end_and_a_null_name_links_nothing():
+    rows = [stored(str(no), author=f"n{no + step:02}") for no in range(25) for step in (0, 1)]
+    rows += [stored("0", author=None), stored("apart", author=None), stored("apart", author="loner")]
+    hops = dict(tuples(network.collaboration_distance(frame("pub_authors", rows))))
+    assert hops == {f"n{no:02}": abs(no - 1) for no in range(26)} | {"loner": None}

@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from litscope.operators.audits import publications_with_counts, row_counts
+from litscope.plans.loading import ingest_articles
 from litscope.queries import streams
 from litscope.queries.sql_fragments import saved_search_hits
 from litscope.sources.fetch_xml import stream_landing
@@ -16,7 +18,7 @@ from litscope.sources.tables import read_table, stream_table
 from litscope.streaming import increments, ingest, monitors, reports
 from litscope.streaming.increments import UpsertTable
 from tests.support import brute_force
-from tests.support.rows import add_file, article, assert_same_rows, dicts, frame, read_rows, run_sql, tuples
+from tests.support.rows import add_file, article, assert_same_rows, dicts, frame, read_rows, run_sql, stored, tuples
 
 ONE_FILE = 1
 
@@ -157,3 +159,22 @@ def test_folding_keeps_the_content_and_bounds_the_folders_read(spark, output):
         table.upsert(frame(schema, [{"key": batch_id, "value": 0}, {"key": -1, "value": batch_id}]), batch_id)
         assert tuples(table.read()) == [(-1, batch_id), *((key, 0) for key in range(batch_id + 1))]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=6", "batch=7"}
+
+
+def test_leaderboards_follow_the_loads_of_a_store(spark, store, output):
+    for day in (7, 14):
+        ingest_articles(store, frame("articles", [article("1")]), date(2021, 3, day))
+        tables = (stream_table(spark, store.path, name) for name in ("pub_authors", "pub_keywords"))
+        boards = reports.leaderboards(*tables, output)
+        assert tuples(boards) == [("author", 1, "Ana Reyes", day // 7), ("keyword", 1, "vaccine", day // 7)]
+
+
+def test_a_label_that_was_off_the_board_returns_with_its_whole_count(spark, tmp_path, output):
+    def deliver_names(*names: str):
+        add_file(tmp_path, "pub_authors", [stored("1", author=name) for name in names])
+        add_file(tmp_path, "pub_keywords", [])
+        tables = (stream_table(spark, str(tmp_path), name) for name in ("pub_authors", "pub_keywords"))
+        return dict(tuples(reports.leaderboards(*tables, output), "label", "n"))
+
+    assert "z" not in deliver_names(*"abcdefghij" * 3, "z", "z")
+    assert deliver_names("z", "z") == dict.fromkeys("abcdefghi", 3) | {"z": 4}
