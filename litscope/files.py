@@ -1,4 +1,4 @@
-"""Folder listings through Hadoop, so that a path may be on any file system that Spark can reach."""
+"""Folders and small files through Hadoop, so that a path may be on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +33,13 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     file_system, location = locate(spark, path)
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return next((f"{path}/{name}" for name in names if not name.startswith(("_", "."))), None)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -24,15 +24,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder under ``spark.checkpoint.dir``."""
+    return f"{shared_folder(spark)}/litscope-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's folder under ``spark.checkpoint.dir``."""
-    name = f"{label}-{uuid4().hex}"
-    if _temporary_folders:
-        return f"{_temporary_folders[-1]}/{name}"
-    return f"{shared_folder(spark)}/litscope-{spark.sparkContext.applicationId}/{name}"
+    """An unused path in this application's folder."""
+    parent = _temporary_folders[-1] if _temporary_folders else application_folder(spark)
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written table.
 
     This cuts the lineage, lets each later use read only its own columns, and gives the optimizer
@@ -40,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
