@@ -14,6 +14,29 @@ from litscope.scale.sizing import is_small, shuffle_partitions
 PIECES_PER_PARTITION = 4
 
 _SALT = "_salt"
+# The most entries that Spark allows a frequent-items sketch.
+_MAX_TRACKED = 1_000_000
+
+
+def _frequent(keys: DataFrame, k: int) -> dict[int | None, int]:
+    """The rows of the ``k`` commonest values of ``key`` to within 1/k of all rows, and all rows under ``None``.
+
+    A sketch of m entries errs by at most 3.5/m of its rows, and lists every key with twice as many.
+    """
+    tracked = min(7 * k, _MAX_TRACKED)
+    sketches = (
+        keys.withColumn("task", F.spark_partition_id())
+        .groupBy("task")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(tracked)).alias("sketch"),
+            F.count("*").alias("total"),
+        )
+    )
+    listed = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(min(k, tracked)))
+    common = F.filter(listed, lambda entry: entry["count"] * k >= F.col("total"))
+    everything = F.struct(F.lit(None).cast("long").alias("item"), F.col("total").alias("count"))
+    sizes = sketches.select(F.inline(F.concat(common, F.array(everything)))).groupBy("item").sum("count")
+    return dict(sizes.orderBy(F.desc("sum(count)"), F.asc_nulls_first("item")).take(k + 1))
 
 
 @dataclass(frozen=True)
@@ -35,13 +58,14 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Find the hot keys with one pass over the key columns."""
-        sizes = rows.groupBy(F.xxhash64(*columns).alias("key")).count()
-        average_partition = sizes.agg(F.sum("count")).scalar() / shuffle_partitions(rows)
-        hot = sizes.select("key", (F.col("count") / average_partition).alias("partitions")).where("partitions > 1")
+        """Find the hot keys with one pass over the key columns, shuffling a sketch per task instead of its keys."""
+        n_partitions = shuffle_partitions(rows)
+        sizes = _frequent(rows.select(F.xxhash64(*columns).alias("key")), 2 * n_partitions)
+        average_partition = sizes.pop(None, 0) / n_partitions
         tiers = defaultdict(list)
-        for key, partitions in hot.collect():
-            tiers[2 ** math.ceil(math.log2(partitions * PIECES_PER_PARTITION))].append(key)
+        for key, size in sizes.items():
+            if size > average_partition:
+                tiers[2 ** math.ceil(math.log2(size / average_partition * PIECES_PER_PARTITION))].append(key)
         return cls(columns, dict(tiers))
 
     @property
