@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, starmap
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,18 +44,23 @@ def _arrays(values: Iterator, kind: pa.DataType) -> Iterator[pa.Array]:
         yield pa.array(some, kind)
 
 
-def apply_to_rows(function: Callable, result_type: str, *arguments: Column | str) -> Column:
-    """The column of ``function(*arguments)``. The function returns a struct as a tuple."""
+def apply_to_batches(function: Callable[..., Iterable[pa.Array]], result_type: str, *arguments: Column | str) -> Column:
+    """The column that a function of Arrow arrays computes, in as many consecutive parts as it likes."""
     _ship_library(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply_to_batch(*columns: pa.Array) -> pa.Array:
-        results = (function(*row) for row in _rows(columns))
-        return pa.chunked_array(_arrays(results, kind), kind).combine_chunks()
+        return pa.chunked_array(function(*columns), kind).combine_chunks()
 
     return F.arrow_udf(apply_to_batch, result_type)(*arguments)
 
 
+def apply_to_rows(function: Callable, result_type: str, *arguments: Column | str) -> Column:
+    """The column of ``function(*arguments)``. The function returns a struct as a tuple."""
+    kind = to_arrow_type(DataType.fromDDL(result_type))
+    return apply_to_batches(lambda *columns: _arrays(starmap(function, _rows(columns)), kind), result_type, *arguments)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -64,20 +69,25 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Turn each partition's stream of tuples into another."""
+def map_to_rows(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Turn each partition's stream of batches into a stream of tuples."""
     kind = to_arrow_type(DataType.fromDDL(schema))
 
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = function(row for batch in batches for row in _rows(batch.columns))
-        return map(pa.RecordBatch.from_struct_array, _arrays(results, kind))
+        return map(pa.RecordBatch.from_struct_array, _arrays(function(batches), kind))
 
     return map_batches(rows, map_partition, schema)
 
 
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """All tuples that ``function(*row)`` yields for any row."""
-    return map_rows(rows, lambda partition: (result for row in partition for result in function(*row)), schema)
+
+    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return (result for batch in batches for row in _rows(batch.columns) for result in function(*row))
+
+    return map_to_rows(rows, map_partition, schema)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

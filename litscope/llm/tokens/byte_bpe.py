@@ -1,47 +1,39 @@
 """Byte-level BPE encoding and decoding by a sentencepiece model made from a file of ranks."""
 
-from array import array
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from litscope.llm.support.workers import apply_to_rows
+from litscope.llm.support.workers import apply_to_batches
+from litscope.llm.tokens.distinct_words import IDS, encode_by_words, slices
 from litscope.llm.tokens.piece_model import read_ranks, serialise, to_bytes, to_letters
-from litscope.llm.tokens.vocabularies import CACHED_WORDS, broadcast_model
+from litscope.llm.tokens.vocabularies import broadcast_model
 
 # The usual pre-tokens of byte-level BPE: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_IDS_AT_A_TIME = 2**20
 
-@lru_cache(maxsize=1)
-def _pre_token_encoder(model: bytes) -> Callable[[str], bytes]:
-    """A function from a pre-token to its ids as 32-bit integers, made once in each worker."""
-    processor = SentencePieceProcessor(model_proto=model)
-    unknown = processor.unk_id()
-
-    @lru_cache(maxsize=CACHED_WORDS)
-    def encode(pre_token: str) -> bytes:
-        letters = to_letters(pre_token.encode())
-        # A rank file may list a token that no merges lead to; a pre-token equal to it still gets its id.
-        whole = processor.piece_to_id(letters)
-        return array("i", processor.encode(letters) if whole == unknown else [whole]).tobytes()
 
-    return encode
+@lru_cache(maxsize=1)
+def _processor(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
 
 
 @lru_cache(maxsize=1)
-def _token_bytes(model: bytes) -> dict[int, bytes]:
-    processor = SentencePieceProcessor(model_proto=model)
-    used = (rank for rank in range(processor.unk_id()) if not processor.is_unused(rank))
-    return {rank: to_bytes(processor.id_to_piece(rank)) for rank in used}
+def _token_bytes(model: bytes) -> pa.Array:
+    processor = _processor(model)
+    ranks = range(processor.unk_id())
+    return pa.array([None if processor.is_unused(rank) else to_bytes(processor.id_to_piece(rank)) for rank in ranks])
 
 
 @dataclass(frozen=True)
@@ -61,19 +53,32 @@ class ByteBpe:
 
         Bytes that aren't valid UTF-8 are encoded as U+FFFD.
         """
-        split = regex.compile(self.pattern)
-
-        def ids_of(text: str) -> np.ndarray:
-            pre_tokens = split.findall(text, concurrent=False)
-            return np.frombuffer(b"".join(map(_pre_token_encoder(self.model.value), pre_tokens)), np.int32)
-
-        return apply_to_rows(ids_of, "array<int>", F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return apply_to_batches(self._encode, "array<int>", F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of an array of ids; null if the array is null or holds anything but ids of the vocabulary."""
-
-        def bytes_of(ids: list[int] | None) -> bytes | None:
-            tokens = _token_bytes(self.model.value)
-            return b"".join(map(tokens.get, ids)) if ids is not None and tokens.keys() >= set(ids) else None
-
-        return apply_to_rows(bytes_of, "binary", ids)
+        return apply_to_batches(self._decode, "binary", ids)
+
+    def _encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        processor, pattern = _processor(self.model.value), regex.compile(self.pattern)
+        unknown = processor.unk_id()
+
+        def split(some: pa.Array) -> pa.ListArray:
+            pre_tokens = [pattern.findall(text, concurrent=False) for text in some.to_pylist()]
+            return pa.array(pre_tokens, pa.list_(pa.string()))
+
+        def encode(pre_tokens: list[str]) -> pa.ListArray:
+            letters = [to_letters(pre_token.encode()) for pre_token in pre_tokens]
+            # A rank file may list a token that no merges lead to; a pre-token equal to it still gets its id.
+            merged, whole = processor.encode(letters, num_threads=1), processor.piece_to_id(letters)
+            return pa.array([ids if own == unknown else [own] for ids, own in zip(merged, whole)], IDS)
+
+        return encode_by_words(texts, split, encode)
+
+    def _decode(self, arrays: pa.ListArray) -> Iterator[pa.Array]:
+        tokens = _token_bytes(self.model.value)
+        for rows in slices(arrays.value_lengths().fill_null(0).to_numpy(), _IDS_AT_A_TIME):
+            some, ids = arrays[rows], arrays[rows].flatten()
+            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+            starts = pc.subtract(some.offsets, some.offsets[0])
+            yield pc.binary_join(pa.ListArray.from_arrays(starts, tokens.take(known), mask=some.is_null()), b"")

@@ -4,7 +4,6 @@ Each task tokenises its examples and packs them from a pool of bounded size, so
 the emptiest sequences go back into the pool, where later examples can fill them up.
 """
 
-import struct
 from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 from functools import lru_cache, partial
@@ -13,15 +12,18 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from litscope.llm.support.documents import text_of
-from litscope.llm.support.workers import map_rows
+from litscope.llm.support.workers import map_to_rows
 from litscope.llm.tokens.bin_packing import pack_vectors
-from litscope.llm.tokens.vocabularies import CACHED_WORDS, broadcast_model
+from litscope.llm.tokens.distinct_words import IDS, encode_by_words, lists
+from litscope.llm.tokens.vocabularies import broadcast_model
 
 ID_BYTES = 4
 # The pieces among which the heuristic chooses. More give a closer fit and take longer for each.
@@ -58,25 +60,38 @@ class _Piece(NamedTuple):
 
 
 @lru_cache(maxsize=1)
-def _text_encoder(model: bytes) -> Callable[[bytes], bytes]:
-    """A function from a text to its little-endian ids, made once in each worker.
+def _text_encoder(model: bytes) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+    """A function from texts to their ids, made once in each worker.
 
-    A tokenizer that drops white space gives the same ids word by word, and those can be remembered.
+    A tokenizer that drops white space gives the same ids word by word, and so sees each distinct word once.
     """
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def encode_words(words: list[str]) -> pa.ListArray:
+        encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        word_of_token = np.searchsorted(ends, [start for start, _ in encoding.offsets], side="right")
+        return lists(encoding.ids, np.bincount(word_of_token, minlength=len(words)))
 
-    encode_word = lru_cache(maxsize=CACHED_WORDS)(encode)
+    def by_words(texts: pa.Array) -> Iterator[pa.ListArray]:
+        return encode_by_words(texts, pc.ascii_split_whitespace, encode_words)
 
-    def encode_by_words(text: bytes) -> bytes:
-        return b"".join(map(encode_word, text.split()))
+    def whole(texts: pa.Array) -> Iterator[pa.ListArray]:
+        return (pa.array([tokenizer.encode(text.as_py(), add_special_tokens=False).ids], IDS) for text in texts)
 
-    return encode_by_words if encode_by_words(_PROBE.encode()) == encode(_PROBE.encode()) else encode
+    probe = pa.array([_PROBE])
+    return by_words if list(by_words(probe)) == list(whole(probe)) else whole
+
+
+def _examples(model: bytes, batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes, bytes]]:
+    """Each row's id, and its prompt and response as little-endian ids."""
+
+    def encoded(texts: pa.Array) -> Iterator[bytes]:
+        return (ids.values.to_numpy().astype("<u4").tobytes() for some in _text_encoder(model)(texts) for ids in some)
+
+    return zip(batch["doc_id"].to_pylist(), encoded(batch["prompt"]), encoded(batch["response"]))
 
 
 def _cut(doc_id: int | None, prompt: bytes, response: bytes, limits: Limits) -> Iterator[_Piece]:
@@ -105,12 +120,13 @@ def _fill(pieces: Iterator[_Piece], limits: Limits) -> Iterator[list[_Piece]]:
     yield from carried
 
 
-def _sequences(model: Broadcast, end_id: int, limits: Limits, examples: Iterator[tuple]) -> Iterator[tuple]:
-    encode, end = _text_encoder(model.value), struct.pack("<I", end_id)
+def _sequences(model: Broadcast, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    end = end_id.to_bytes(ID_BYTES, "little")
     pieces = (
         piece
-        for doc_id, prompt, response in examples
-        for piece in _cut(doc_id, encode(prompt), encode(response) + end, limits)
+        for batch in batches
+        for doc_id, prompt, response in _examples(model.value, batch)
+        for piece in _cut(doc_id, prompt, response + end, limits)
     )
     for sequence in _fill(pieces, limits):
         placed, offset = [], 0
@@ -136,10 +152,10 @@ def pack_sequences(
     model = broadcast_model(examples.sparkSession, Path(tokenizer).read_bytes())
     texts = examples.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        (text_of(prompt) if prompt else F.lit("")).cast("binary").alias("prompt"),
-        text_of("text").cast("binary").alias("response"),
+        F.make_valid_utf8(text_of(prompt) if prompt else F.lit("")).alias("prompt"),
+        F.make_valid_utf8(text_of("text")).alias("response"),
     )
     # In a fixed order, a task that is run again makes the same sequences under the same ids.
     ordered = texts.sortWithinPartitions(*texts.columns)
-    sequences = map_rows(ordered, partial(_sequences, model, end_id, limits), _SEQUENCE)
+    sequences = map_to_rows(ordered, partial(_sequences, model, end_id, limits), _SEQUENCE)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")

@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 
 # The largest published vocabularies take a few tens of megabytes.
 MAX_MODEL_BYTES = 128 * 2**20
-# Words follow a power law, so remembering the ids of this many spares the tokenizer most of its calls.
-CACHED_WORDS = 2**19
 
 
 def tokenizer_file(name: str) -> Path:
