@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from litscope.operators.cooccurrence import memberships
 from litscope.operators.reports import count_by
 from litscope.scale.joins import lookup_join, repeated_join, with_group_size
-from litscope.scale.scratch import materialize
+from litscope.scale.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +65,12 @@ def _mergers(graph: DataFrame, n_links: int) -> DataFrame:
 
 def _place_articles(offers: DataFrame, n_links: int) -> DataFrame:
     """Let every article choose its theme, and then merge themes."""
+    offers = materialize(offers)
     articles = materialize(_choose(offers, "article_id", n_links))
     merged = lookup_join(articles, _mergers(_theme_graph(offers, articles), n_links), ["theme"], "left")
-    return merged.select("article_id", "degree", F.coalesce("other", "theme").alias("theme"))
+    placed = materialize(merged.select("article_id", "degree", F.coalesce("other", "theme").alias("theme")))
+    discard(offers, articles)
+    return placed
 
 
 def _find_themes(links: DataFrame, min_gain: float) -> DataFrame:
@@ -86,11 +89,12 @@ def _find_themes(links: DataFrame, min_gain: float) -> DataFrame:
             log.info("Keyword themes: modularity %.4f", modularity)
             if modularity < best_modularity + min_gain:
                 return keywords if modularity > best_modularity else best
+            discard(best, articles)
             best, best_modularity = keywords, modularity
 
             reached = articles_of(_with_volume(keywords, "keyword"))
             offers = count_by(reached, "article_id", F.col("n_keywords").alias("degree"), "theme", "volume")
-            articles = materialize(_place_articles(materialize(offers), n_links))
+            articles = _place_articles(offers, n_links)
 
 
 def keyword_communities(pub_keywords: DataFrame, min_gain: float = 0.005) -> DataFrame:

@@ -15,7 +15,7 @@ from litscope.operators.reports import count_by, named_authors
 from litscope.scale.components import connected_components, with_component
 from litscope.scale.joins import lookup_join, repeated_join
 from litscope.scale.ranking import by_count, top_k
-from litscope.scale.scratch import materialize, scratch_path
+from litscope.scale.scratch import discard, materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +85,7 @@ def author_pagerank(pub_authors: DataFrame, damping: float = 0.85, tolerance: fl
             paid = bylines_of(state.select("node", payment.alias("payment")))
             pots = paid.groupBy("byline").agg(F.sum("payment").alias("pot"))
             received = nodes_of(pots).groupBy("node").agg(F.sum("pot").alias("pots"))
+            earlier = state
             state = materialize(
                 state.join(received, "node").select(
                     "node",
@@ -95,6 +96,7 @@ def author_pagerank(pub_authors: DataFrame, damping: float = 0.85, tolerance: fl
                     stepped.alias("stepped"),
                 )
             )
+            discard(earlier)
             move = _largest_move(state)
             log.info("PageRank: largest move %.2g", move)
             if move <= tolerance * (1 - damping):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litscope.scale.joins import HotKeys, lookup_join
-from litscope.scale.scratch import materialize
+from litscope.scale.scratch import discard, materialize
 
 # Under an unchanged hash a large cluster keeps the lowest name and absorbs all its neighbours at once.
 # A new hash now and then keeps chains shrinking.
@@ -46,12 +46,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes = []
     while not passes or not edges.isEmpty():
         passes.append(materialize(_leaders(edges, seed=len(passes) // _PASSES_PER_SEED)))
-        edges = materialize(_contract(edges, passes[-1]))
+        earlier, edges = edges, materialize(_contract(edges, passes[-1]))
+        discard(earlier)
 
     labels = passes.pop()
     for leaders in reversed(passes):
         followers = leaders.withColumnRenamed("component", "leader")
-        labels = materialize(with_component(followers, "leader", labels).drop("leader"))
+        earlier, labels = labels, materialize(with_component(followers, "leader", labels).drop("leader"))
+        discard(earlier, leaders)
     return labels
 
 

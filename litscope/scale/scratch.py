@@ -4,12 +4,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from litscope.files import locate
 
 _temporary_folders: list[str] = []
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,17 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Remove the folders that :func:`materialize` made for these tables. Anything else is left alone."""
+    for table in tables:
+        if table in _own_tables:
+            file_system, folder = locate(table.sparkSession, _own_tables.pop(table))
+            file_system.delete(folder, True)
 
 
 @contextmanager
