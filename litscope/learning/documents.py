@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from litscope.functions.text import article_text, tokens
 from litscope.operators.copies import latest_copies
+from litscope.scale.joins import with_group_size
+from litscope.scale.scratch import materialize
 
 
 def documents(articles: DataFrame, *columns: Column) -> DataFrame:
@@ -17,3 +19,10 @@ def token_counts(docs: DataFrame) -> DataFrame:
     """How often (``tf``) each ``token`` occurs in each article."""
     occurrences = docs.select("article_id", F.explode("tokens").alias("token"))
     return occurrences.groupBy("article_id", "token").agg(F.count("*").alias("tf"))
+
+
+def token_weights(docs: DataFrame, n_documents: int) -> DataFrame:
+    """The TF-IDF ``weight`` of each hashed ``token`` in each article, unless it is zero."""
+    counts = materialize(token_counts(docs).withColumn("token", F.xxhash64("token")))
+    telling = with_group_size(counts, "token", "df").where(F.col("df") < n_documents)
+    return telling.select("article_id", "token", (F.col("tf") * F.log(n_documents / F.col("df"))).alias("weight"))

@@ -1,96 +1,113 @@
 """Nearest neighbours by the cosine of TF-IDF vectors, with work in proportion to the number of articles.
 
-Candidates are found approximately, in two ways. The similarity of each is then computed exactly, over
-the whole of both texts.
+In each round every article draws a few of its tokens by weighted min-hashing. Any token can be drawn, with a chance
+equal to its share of the vector's squared length, and similar articles tend to draw the same. Articles are sorted by
+their draws and the order is cut into blocks, so a common draw is split and nobody is left out. Cosines within a block
+are exact. Rounds go on with new draws until they no longer improve the neighbours.
 """
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litscope.learning.documents import documents, token_counts
-from litscope.scale.joins import lookup_join, with_group_size
-from litscope.scale.ranking import top_k, with_position
-from litscope.scale.scratch import materialize
-from litscope.scale.sizing import shuffle_partitions, spread
+from litscope.learning.documents import documents, token_weights
+from litscope.scale.hot_keys import HotKeys
+from litscope.scale.ranking import top_k
+from litscope.scale.scratch import discard, materialize
+from litscope.scale.shipping import ship_library
 
+log = logging.getLogger(__name__)
 
-def _unit_vectors(articles: DataFrame, n_leading: int) -> DataFrame:
-    """Each non-zero vector as hashed ``tokens`` and ``weights`` of length 1, the heaviest first.
+_N_DRAWS = 3
+_TOKENS_AT_A_TIME = 2048
+_NEIGHBOURS = "article_id string, related_id string, similarity double"
 
-    ``no`` numbers the articles in the order of their leading tokens.
-    """
-    n_articles = articles.select("article_id").distinct().count()
-    counts = token_counts(documents(articles)).withColumn("token", F.xxhash64("token"))
-    weight = F.col("tf") * F.log(n_articles / F.col("df"))
-    entries = F.sort_array(F.collect_list(F.struct(weight.alias("weight"), "token")), asc=False)
-    vectors = materialize(
-        with_group_size(materialize(counts), "token", "df")
-        .where(F.col("df") < n_articles)
-        .groupBy("article_id")
-        .agg(entries.alias("entries"), F.sqrt(F.sum(weight * weight)).alias("norm"))
+
+def _unit_vectors(articles: DataFrame) -> DataFrame:
+    """Each non-zero vector as hashed ``tokens``, in order, and ``weights`` of length 1."""
+    weights = token_weights(documents(articles), n_documents=articles.select("article_id").distinct().count())
+    entries = F.sort_array(F.collect_list(F.struct("token", "weight")))
+    return (
+        weights.groupBy("article_id")
+        .agg(entries.alias("entries"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
         .select(
             "article_id",
             F.col("entries.token").alias("tokens"),
-            F.transform("entries.weight", lambda value: value / F.col("norm")).alias("weights"),
+            F.transform("entries.weight", lambda weight: weight / F.col("norm")).alias("weights"),
         )
     )
-    ordered = with_position(vectors, [F.get("tokens", 0), F.slice("tokens", 2, n_leading), "article_id"])
-    return ordered.withColumnRenamed("position", "no")
 
 
-def _by_champions(vectors: DataFrame, n_leading: int, n_champions: int, n_candidates: int) -> DataFrame:
-    """Offer each article the likeliest of those in which its own leading tokens weigh most."""
-    heads = F.arrays_zip(
-        F.slice("tokens", 1, n_leading).alias("token"), F.slice("weights", 1, n_leading).alias("weight")
-    )
-    leading = materialize(vectors.select("no", F.inline(heads)))
-    champion = F.struct(F.col("no").alias("other_no"), F.col("weight").alias("other_weight"))
-    champions = materialize(
-        top_k(leading, [F.desc("weight"), "no"], n_champions, within=["token"])
-        .groupBy("token")
-        .agg(F.collect_list(champion).alias("champions"))
-    )
-    # An article's lists meet before they are unnested, so the many rows that follow are never shuffled.
-    overlaps = (
-        lookup_join(leading, champions, ["token"])
-        .repartition(shuffle_partitions(leading), "no")
-        .select("no", "weight", F.inline("champions"))
-        .where(F.col("no") != F.col("other_no"))
-        .groupBy("no", "other_no")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("overlap"))
-    )
-    return top_k(overlaps, [F.desc("overlap"), "other_no"], n_candidates, ["no"]).select("no", "other_no")
+def _draw(seed: int) -> Column:
+    """The token that wins a race in which each has a hashed exponential time, divided by its squared weight."""
 
+    def entry(token: Column, weight: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), token), 11) + 1) / 2.0**53
+        return F.struct((-F.log(uniform) / (weight * weight)).alias("time"), token.alias("token"))
 
-def _by_order(vectors: DataFrame, k: int) -> DataFrame:
-    """Offer each article ``k`` nearby ones that have the same three leading tokens.
+    return F.array_min(F.zip_with("tokens", "weights", entry))["token"]
 
-    This finds equal and nearly equal texts, which may be many without any being a champion.
-    """
-    heads = vectors.select("no", F.xxhash64(F.slice("tokens", 1, 3)).alias("head"))
-    runs = heads.groupBy("head").agg(F.min("no").alias("first"), F.max("no").alias("last"))
-    end = F.least(F.col("no") + k, F.col("last"))
-    return (
-        lookup_join(heads, materialize(runs.where(F.col("first") < F.col("last"))), ["head"])
-        .select("no", F.explode(F.sequence(F.greatest(end - k, F.col("first")), end)).alias("other_no"))
-        .where(F.col("no") != F.col("other_no"))
-    )
 
+def _cosines(block: pa.RecordBatch) -> np.ndarray:
+    """The cosines between different articles of a block, from the tokens that two or more of them have."""
+    rows, weights = block["tokens"].value_parent_indices().to_numpy(), block["weights"].flatten().to_numpy()
+    _, token, holders = np.unique(block["tokens"].flatten().to_numpy(), return_inverse=True, return_counts=True)
+    column = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[token]
+    cosines = np.zeros((len(block), len(block)))
+    for first in range(0, column.max() + 1, _TOKENS_AT_A_TIME):
+        inside = (column >= first) & (column < first + _TOKENS_AT_A_TIME)
+        dense = np.zeros((len(block), _TOKENS_AT_A_TIME))
+        dense[rows[inside], column[inside] - first] = weights[inside]
+        cosines += dense @ dense.T
+    np.fill_diagonal(cosines, 0)
+    return np.minimum(cosines, 1)
 
-def related_articles(
-    articles: DataFrame, k: int = 5, n_leading: int = 12, n_champions: int = 10, n_candidates: int = 10
-) -> DataFrame:
-    """Up to ``k`` similar articles for each one. The last three arguments trade time for better choices."""
-    vectors = _unit_vectors(articles, n_leading)
-    likely = _by_champions(vectors, n_leading, n_champions, max(k, n_candidates))
-    candidates = materialize(likely.unionByName(_by_order(vectors, k)).distinct())
-    entries = vectors.select("no", "article_id", F.map_from_arrays("tokens", "weights").alias("vector"))
-    products = F.map_zip_with("vector", "other_vector", lambda token, own, other: own * other)
-    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
-    scored = (
-        lookup_join(spread(candidates), entries.toDF("other_no", "related_id", "other_vector"), ["other_no"])
-        .join(entries, "no")
-        .select("no", "article_id", "related_id", F.least(cosine, F.lit(1.0)).alias("similarity"))
-    )
-    best = top_k(scored, [F.desc("similarity"), "related_id"], k, within=["no"])
-    return best.select("article_id", "related_id", "position", "similarity")
+
+def _best_in_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    cosines, ids = _cosines(block), block["article_id"]
+    best = np.argpartition(-cosines, min(k, len(block) - 1), axis=1)[:, :k]
+    rows, others = np.repeat(np.arange(len(block)), best.shape[1]), best.ravel()
+    found = {"article_id": ids.take(rows), "related_id": ids.take(others), "similarity": cosines[rows, others]}
+    return pa.record_batch(found).filter(cosines[rows, others] > 0)
+
+
+def _search_blocks(k: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in np.array_split(np.arange(len(batch)), -(-len(batch) // block_rows)):
+            yield _best_in_block(batch.take(rows), k)
+
+
+def _round(vectors: DataFrame, n_vectors: int, number: int, k: int, block_rows: int) -> DataFrame:
+    draws = [_draw(number * _N_DRAWS + step) for step in range(_N_DRAWS)]
+    drawn = vectors.withColumns({"draws": F.array(*draws), "lot": F.pmod(draws[0], F.lit(n_vectors // block_rows + 1))})
+    ordered = HotKeys.of(drawn, ["lot"]).cluster(drawn).sortWithinPartitions("lot", "draws", "article_id")
+    return ordered.select(*vectors.columns).mapInArrow(partial(_search_blocks, k, block_rows), _NEIGHBOURS)
+
+
+def related_articles(articles: DataFrame, k: int = 5, tolerance: float = 0.01, block_rows: int = 1024) -> DataFrame:
+    """Up to ``k`` similar articles for each one, with their exact similarity.
+
+    The search ends when a round raises the sum of all similarities by no more than the share ``tolerance``.
+    ``block_rows`` bounds the memory of a task; smaller blocks need more rounds.
+    """
+    ship_library(articles.sparkSession)
+    vectors = materialize(_unit_vectors(articles))
+    n_vectors, best, total = vectors.count(), None, 0.0
+    for number in count():
+        found = _round(vectors, n_vectors, number, k, block_rows)
+        if best is not None:
+            found = found.unionByName(best.drop("position"))
+        # A pair that is found again may differ in the last digits.
+        once = found.groupBy("article_id", "related_id").agg(F.max("similarity").alias("similarity"))
+        earlier, best = best, materialize(top_k(once, [F.desc("similarity"), "related_id"], k, within=["article_id"]))
+        discard(earlier)
+        before, total = total, best.agg(F.sum("similarity")).first()[0] or 0.0
+        log.info("Related articles: similarities sum to %.1f after round %d", total, number + 1)
+        if total - before <= tolerance * total:
+            return best.select("article_id", "related_id", "position", "similarity")

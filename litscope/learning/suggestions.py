@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from litscope.functions.text import lower_case
 from litscope.learning.documents import documents, token_counts
 from litscope.operators.reports import count_by
-from litscope.scale.joins import lookup_join
+from litscope.scale.joins import STRIP_ROWS, lookup_join
 from litscope.scale.ranking import by_count, top_k
 from litscope.scale.scratch import materialize
+from litscope.scale.sizing import shuffle_partitions
 
 # Imagined further articles that hold a token but not the keyword, so that rare tokens claim little.
 SMOOTHING = 3
-MIN_SUPPORT = 2
-RULES_PER_TOKEN = 3
+# How many standard errors are taken off each joint count, so that a coincidence claims nothing.
+CAUTION = 1.5
 # The weight of the text's evidence beside a keyword's plain frequency.
 EVIDENCE_WEIGHT = 0.6
 
@@ -43,18 +44,20 @@ def _keyword_rates(training: DataFrame) -> DataFrame:
 
 
 def _learn_rules(training: DataFrame, rates: DataFrame) -> DataFrame:
-    """For each token, the keywords whose chance it raises most, and by how much."""
+    """For each token, all keywords whose chance it raises, and by how much."""
     held = training.select("labels", F.explode(F.array_distinct("tokens")).alias("token"))
     holders = materialize(held.groupBy("token").agg(F.count("*").alias("df")))
-    together = count_by(held.withColumn("keyword", F.explode("labels")), "token", "keyword")
-    supported = lookup_join(materialize(together.where(F.col("n") >= MIN_SUPPORT)), holders, ["token"])
-    gains = (
-        lookup_join(supported, rates, ["keyword"])
+    # The tokens of an article with many keywords are dealt out to all tasks before they are paired with those.
+    few = F.size("labels") <= STRIP_ROWS
+    dealt = held.where(few).union(held.where(~few).repartition(shuffle_partitions(held), "token"))
+    together = count_by(dealt.withColumn("keyword", F.explode("labels")), "token", "keyword")
+    cautious = materialize(together.withColumn("n", F.col("n") - CAUTION * F.sqrt("n")).where(F.col("n") > 0))
+    return (
+        lookup_join(lookup_join(cautious, holders, ["token"]), rates, ["keyword"])
         .withColumn("gain", F.col("n") / (F.col("df") + SMOOTHING) - F.col("rate"))
         .where(F.col("gain") > 0)
+        .select("token", "keyword", "rate", "gain")
     )
-    best = top_k(gains, by_count("keyword", "gain"), RULES_PER_TOKEN, within=["token"])
-    return best.select("token", "keyword", "rate", "gain")
 
 
 def _apply_rules(targets: DataFrame, rules: DataFrame, k: int) -> DataFrame:

@@ -1,49 +1,70 @@
-"""Topics learned from titles and abstracts by spherical k-means (Dhillon and Modha, 2001)."""
+"""Topics learned from titles and abstracts by spherical k-means (Dhillon and Modha, 2001).
+
+The centres are a table with one row per token that is joined to the texts, so the vocabulary can be of any size.
+"""
+
+import logging
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litscope.learning.documents import documents
+from litscope.learning.documents import documents, token_weights
+from litscope.scale.joins import lookup_join, repeated_join
 from litscope.scale.ranking import top_k
-from litscope.scale.scratch import materialize
+from litscope.scale.scratch import discard, materialize
+
+log = logging.getLogger(__name__)
+
+
+def _unit_weights(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``token`` in each distinct ``text``, scaled to length 1, with the text's ``copies``."""
+    weights = materialize(token_weights(docs, docs.count()).join(texts, "article_id").drop("article_id"))
+    norms = weights.groupBy("text").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    return weights.join(norms, "text").withColumn("weight", F.col("weight") / F.col("norm")).drop("norm")
 
 
-def assign_topics(
-    articles: DataFrame, n_topics: int = 16, n_features: int = 2**16, max_passes: int = 15, seed: int = 1
-) -> DataFrame:
+def _centres(members: DataFrame, n_topics: int) -> DataFrame:
+    """For each token, its total weight in each topic, in columns named by the topics' numbers."""
+    weight = F.col("weight") * F.col("copies")
+    sums = (F.sum(F.when(F.col("topic") == topic, weight).otherwise(0.0)).alias(str(topic)) for topic in range(n_topics))
+    return members.groupBy("token").agg(*sums)
+
+
+def _nearest(matched: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each text's most similar ``topic``, the lowest on a tie, and as ``fit`` that cosine times its copies."""
+    topics = centres.drop("token").columns
+    lengths = centres.agg(*(F.sqrt(F.sum(F.col(topic) ** 2)) for topic in topics)).first()
+    cosines = F.array(*(F.sum(F.col("weight") * F.col(topic)) / (length or 1) for topic, length in zip(topics, lengths)))
+    best = F.array_max("cosines")
+    topic = (F.array_position("cosines", best) - 1).cast("int")
+    scored = matched.groupBy("text", "copies").agg(cosines.alias("cosines"))
+    return scored.select("text", topic.alias("topic"), (best * F.col("copies")).alias("fit"))
+
+
+def assign_topics(articles: DataFrame, n_topics: int = 16, tolerance: float = 0.005, seed: int = 1) -> DataFrame:
     """The ``tokens`` and ``topic`` of every article that has a token.
 
-    Tokens are hashed into ``n_features`` dimensions, which bounds the model whatever the vocabulary.
-    An article with no token that tells articles apart goes to topic 0.
+    Articles with the same tokens and counts are one text that weighs as much as all of them. Passes go on until one
+    raises the mean cosine to the centres by no more than the share ``tolerance``. An article with no token that
+    tells articles apart goes to topic 0.
     """
-    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features)
-    docs = materialize(hashing.transform(documents(articles))).where(F.size("tokens") > 0)
-
-    def in_topic_zero(rows: DataFrame) -> DataFrame:
-        return rows.select("article_id", "tokens", F.lit(0).alias("topic"))
-
-    if docs.isEmpty():
-        return in_topic_zero(docs)
-    weighted = IDF(inputCol="counts", outputCol="features", minDocFreq=2).fit(docs).transform(docs)
-    features = F.unwrap_udt("features")
-    has_direction = F.array_max(features["values"]) > 0
-    usable = weighted.where(has_direction)
-    if usable.isEmpty():
-        return in_topic_zero(docs)
-    # Each text is learned from once, or a flood of copies would take up many of the starting centres.
-    wording = F.xxhash64(F.filter(features["indices"], lambda _, place: features["values"][place] > 0))
-    model = KMeans(
-        k=n_topics,
-        distanceMeasure="cosine",
-        initMode="random",
-        maxIter=max_passes,
-        seed=seed,
-        predictionCol="topic",
-    ).fit(usable.withColumn("wording", wording).dropDuplicates(["wording"]))
-    clustered = model.transform(usable).select("article_id", "tokens", "topic")
-    return clustered.unionByName(in_topic_zero(weighted.where(~has_direction)))
+    docs = materialize(documents(articles).withColumn("text", F.xxhash64(F.sort_array("tokens"))))
+    docs = docs.where(F.size("tokens") > 0)
+    texts = docs.groupBy("text").agg(F.min("article_id").alias("article_id"), F.count("*").alias("copies"))
+    weights = materialize(_unit_weights(docs, texts))
+
+    founders = top_k(weights.select("text").distinct(), [F.xxhash64(F.lit(seed), "text")], n_topics)
+    assigned, fit = materialize(founders.select("text", (F.col("position") - 1).alias("topic"))), 0.0
+    with repeated_join(weights, ["text"]) as tokens_of, repeated_join(weights, ["token"]) as texts_of:
+        while True:
+            centres = materialize(_centres(tokens_of(assigned), n_topics))
+            earlier, assigned = assigned, materialize(_nearest(texts_of(centres), centres))
+            discard(earlier, centres)
+            before, fit = fit, assigned.agg(F.sum("fit")).first()[0] or 0.0
+            log.info("Topics: cosines to the centres sum to %.1f", fit)
+            if fit - before <= tolerance * fit:
+                break
+    return lookup_join(docs, assigned, ["text"], "left").select("article_id", "tokens", "topic").fillna(0, ["topic"])
 
 
 def describe_topics(assigned: DataFrame, n_tokens: int = 10) -> DataFrame:

@@ -48,6 +48,24 @@ def test_related_articles_have_true_similarities_and_are_nearly_the_best(spark,
     assert sum(map(sum, found.values())) >= 0.9 * np.sort(truth)[:, -5:].sum()
 
 
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_related_articles_stay_nearly_the_best_as_distinct_texts_multiply(size):
+    random = np.random.default_rng(size)
+    shares = 1 / np.arange(1, 201)
+    words = 200 * random.integers(40, size=(size, 1)) + random.choice(200, (size, 30), p=shares / shares.sum())
+    sampled = related_articles(texts(*(" ".join(f"w{word}" for word in text) for text in words)))
+    found = sampled.where(F.col("article_id").cast("int") < 200).agg(F.sum("similarity")).first()[0]
+
+    best = 0
+    for subject in range(40):
+        members = np.flatnonzero(words[:, 0] // 200 == subject)
+        counts = np.array([np.bincount(text % 200, minlength=200) for text in words[members]])
+        vectors = counts * np.log(size / np.maximum(1, (counts > 0).sum(axis=0)))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        best += np.sort(vectors[members < 200] @ vectors.T)[:, -6:-1].sum()
+    assert 0.95 * best <= found <= best + 1e-6
+
+
 def test_many_equal_texts_find_each_other_though_none_leads_any_token():
     articles = texts(*["alpha beta gamma"] * 60, *["alpha", "beta", "gamma", "delta"] * 20)
     copies = related_articles(articles).where(F.col("article_id").cast("int") < 60)
@@ -100,6 +118,18 @@ def test_suggestions_are_training_labels_and_beat_the_commonest_where_text_tells
     assert hits >= least_gain * baseline_hits
 
 
+def test_a_token_suggests_all_its_keywords_and_a_long_list_of_them_is_learned_from(output):
+    def labelled(first: int, title: str, keywords: list[str], n: int) -> list[dict]:
+        fields = {"title": title, "abstract_sections": None, "keyword_lists": [keywords]}
+        return [article(f"{first + no}1", **fields) for no in range(n)]
+
+    many = [f"k{no:03}" for no in range(100)]
+    rows = [*labelled(0, "usual", list("abcde"), 30), *labelled(100, "other", list("vwxyz"), 20)]
+    rows += [*labelled(200, "broad", many, 20), *labelled(300, "other other", [], 1), *labelled(400, "broad " * 2, [], 1)]
+    suggested = tuples(enrichment.suggest_keywords(frame("articles", rows), output), "article_id", "keyword")
+    assert suggested == [*(("3001", keyword) for keyword in "vwxyz"), *(("4001", keyword) for keyword in many[:5])]
+
+
 def test_held_out_keywords_do_not_reach_the_suggestions(spark, small_dir, output):
     articles = read_table(spark, small_dir, "articles")
     swapped = F.when(F.col("article_id").endswith("0"), F.lit([["other"]])).otherwise(F.col("keyword_lists"))
