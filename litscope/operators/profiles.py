@@ -1,10 +1,12 @@
 """A summary of every author name, drawn from all three tables with all loads pooled.
 
-Co-authors and keywords are items listed on an author's articles, and multiplying every list out by its
-authors would be quadratic for a huge article. So each author's longest list, the anchor, is only probed
-for the items of the other lists. A huge article is the anchor of all its authors.
+Co-authors and keywords are items listed on an author's articles. Multiplying a list out by its authors is quadratic
+on a *large* article, one that has many of both. But names that are on the same large articles, as the members of a
+consortium are, meet the same items there. Such names form a *circle*, items likewise, and only circles are paired.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,36 +15,73 @@ from litscope.scale.joins import join_in_strips, lookup_join, with_group_size
 from litscope.scale.scratch import materialize
 from litscope.schemas import Tables
 
+# An article is large if it has more names than this, and more items.
+SHORT_LIST = 32
+
+
+class _Circles(NamedTuple):
+    members: DataFrame
+    """Each ``item`` with its ``circle``."""
+    seats: DataFrame
+    """Each ``circle`` on each of its articles, with its ``n_members`` and the ``first`` of them."""
+
 
-def _lists(rows: DataFrame, item: str, size: str) -> DataFrame:
+def _lists(rows: DataFrame, item: str) -> DataFrame:
     """Each article's distinct values as ``item``, with their number as ``size``."""
-    return materialize(with_group_size(memberships(rows, item), "article_id", size).withColumnRenamed(item, "item"))
+    return materialize(with_group_size(memberships(rows, item), "article_id", "size").withColumnRenamed(item, "item"))
 
 
-def _beyond_anchor(entries: DataFrame, lists: DataFrame, size: str) -> DataFrame:
-    """Per author and item: on how many (``n``) other lists it is, and whether (1 or 0) ``on_anchor`` too."""
-    anchors = materialize(entries.groupBy("author").agg(F.max_by("article_id", size).alias("anchor")))
-    others = lookup_join(entries.select("author", "article_id", size), anchors, ["author"])
-    counts = materialize(
-        join_in_strips(others.where(F.col("article_id") != F.col("anchor")), lists, "article_id", size)
-        .groupBy("author", "anchor", "item")
-        .agg(F.count("*").alias("n"))
-    )
-    anchored = lists.select(F.col("article_id").alias("anchor"), "item", F.lit(1).alias("on_anchor"))
-    return lookup_join(counts, anchored, ["anchor", "item"], "left").fillna(0, ["on_anchor"])
+def _circles(lists: DataFrame, large: DataFrame) -> _Circles:
+    """Group items by their set of large articles, which a sum of 128-bit hashes stands for."""
+    seated = lookup_join(lists.where(F.col("size") > SHORT_LIST).drop("size"), large, ["article_id"], "semi")
+    halves = (F.sum(F.xxhash64(F.lit(half), "article_id").cast("decimal(20, 0)")) for half in range(2))
+    members = materialize(seated.groupBy("item").agg(F.concat_ws(" ", *halves).alias("circle")))
+    firsts = materialize(members.groupBy("circle").agg(F.count("*").alias("n_members"), F.min("item").alias("item")))
+    return _Circles(members, materialize(lookup_join(seated, firsts, ["item"]).withColumnRenamed("item", "first")))
 
 
-def _further_names(entries: DataFrame, bylines: DataFrame) -> DataFrame:
-    """How many of each author's co-authors are not on the author's longest byline."""
-    met = _beyond_anchor(entries, bylines, "n_names")
-    return met.groupBy("author").agg(F.count_if(F.col("on_anchor") == 0).alias("further_names"))
+def _encounters(entries: DataFrame, bylines: DataFrame, lists: DataFrame, size: str) -> DataFrame:
+    """Rows of ``author``, an ``item`` that is on ``n`` of the author's articles, and ``n_new`` items to count.
 
+    Among them is each author's commonest item, and their ``n_new`` add up to the author's distinct items.
+    """
+    is_large = F.least("n_names", size) > SHORT_LIST
+    on_small = (
+        join_in_strips(
+            entries.where(~is_large).select("author", "article_id", F.col(size).alias("size")),
+            lists,
+            "article_id",
+            "size",
+        )
+        .groupBy("author", "item")
+        .agg(F.count("*").alias("n"))
+    )
+    large = materialize(entries.where(is_large).select("article_id").distinct())
+    if large.isEmpty():
+        return on_small.withColumn("n_new", F.lit(1))
+
+    authors = _circles(bylines, large)
+    items = authors if lists is bylines else _circles(lists, large)
+    hosts = materialize(with_group_size(items.seats, "article_id", "size").withColumnRenamed("circle", "met"))
+    sizes = materialize(hosts.select("article_id", "size").distinct())
+    visitors = lookup_join(authors.seats.select("article_id", "circle"), sizes, ["article_id"])
+    meetings = materialize(
+        join_in_strips(visitors, hosts, "article_id", "size")
+        .groupBy("circle", "met", "n_members", "first")
+        .agg(F.count("*").alias("n_large"))
+    )
+    best = F.min(F.struct(-F.col("n_large"), "first"))["first"]
+    per_circle = meetings.groupBy("circle").agg(
+        best.alias("item"), F.max("n_large").alias("n"), F.sum("n_members").alias("n_new")
+    )
+    own_circles = authors.members.toDF("author", "circle")
+    on_large = lookup_join(own_circles, materialize(per_circle), ["circle"]).drop("circle")
 
-def _recurring_keywords(entries: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Each author's commonest keyword among those on two or more of the author's articles."""
-    uses = F.col("n") + F.col("on_anchor")
-    met = _beyond_anchor(entries, keywords, "n_keywords").where(uses > 1)
-    return met.groupBy("author").agg(F.min(F.struct(-uses, "item"))["item"].alias("recurring"))
+    both = lookup_join(on_small, own_circles, ["author"], "left")
+    both = lookup_join(both, items.members.toDF("item", "met"), ["item"], "left")
+    both = lookup_join(both, meetings.select("circle", "met", "n_large"), ["circle", "met"], "left")
+    n_large = F.coalesce("n_large", F.lit(0))
+    return on_large.union(both.select("author", "item", F.col("n") + n_large, (n_large == 0).cast("long")))
 
 
 def _article_facts(pub_info: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -54,37 +93,27 @@ def _article_facts(pub_info: DataFrame, keywords: DataFrame) -> DataFrame:
             F.min("pub_month").alias("first_month"),
             F.max("pub_month").alias("last_month"),
             F.count("item").alias("n_keywords"),
-            F.min("item").alias("first_keyword"),
         )
     )
 
 
 def author_profiles(history: Tables) -> DataFrame:
     """Per name: articles, fractional credit, co-authors, first and last month, and main keyword."""
-    bylines = _lists(history.pub_authors, "author", "n_names")
-    keywords = _lists(history.pub_keywords, "keyword", "n_keywords")
+    bylines, keywords = _lists(history.pub_authors, "author"), _lists(history.pub_keywords, "keyword")
+    named = bylines.withColumnsRenamed({"item": "author", "size": "n_names"})
     facts = _article_facts(history.pub_info, keywords)
-    entries = materialize(lookup_join(bylines.withColumnRenamed("item", "author"), facts, ["article_id"], "left"))
+    entries = materialize(lookup_join(named, facts, ["article_id"], "left").fillna(0, ["n_keywords"]))
+    names_met = _encounters(entries, bylines, bylines, "n_names").groupBy("author")
+    keywords_met = _encounters(entries, bylines, keywords, "n_keywords").groupBy("author")
     return (
         entries.groupBy("author")
         .agg(
             F.count("*").alias("n_articles"),
             F.sum(1 / F.col("n_names")).alias("credit"),
-            F.max("n_names").alias("longest_byline"),
             F.min("first_month").alias("first_month"),
             F.max("last_month").alias("last_month"),
-            F.min("first_keyword").alias("first_keyword"),
-        )
-        .join(_further_names(entries, bylines), "author", "left")
-        .join(_recurring_keywords(entries, keywords), "author", "left")
-        .select(
-            "author",
-            "n_articles",
-            "credit",
-            (F.col("longest_byline") - 1 + F.coalesce("further_names", F.lit(0))).alias("n_coauthors"),
-            "first_month",
-            "last_month",
-            # If no keyword recurs, all tie and the first in code point order wins.
-            F.coalesce("recurring", "first_keyword").alias("top_keyword"),
         )
+        .join(names_met.agg((F.sum("n_new") - 1).alias("n_coauthors")), "author")
+        .join(keywords_met.agg(F.min(F.struct(-F.col("n"), "item"))["item"].alias("top_keyword")), "author", "left")
+        .select("author", "n_articles", "credit", "n_coauthors", "first_month", "last_month", "top_keyword")
     )

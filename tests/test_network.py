@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litscope.operators import network
+from litscope.operators import network, profiles
 from litscope.operators.profiles import author_profiles
+from litscope.queries import authors
 from litscope.schemas import Tables
-from tests.support.rows import frame, stored, tuples
+from tests.support.rows import assert_same_rows, dicts, frame, run_sql, stored, tuples
 
 SIZE = 50_000
 
@@ -38,14 +39,39 @@ def test_pagerank(consortium):
 
 
 def test_profiles(consortium):
-    profiles = author_profiles(Tables(frame("pub_info", [stored("small")]), consortium, consortium))
-    assert tuples(profiles.groupBy("n_articles", "n_coauthors", "top_keyword").count()) == [
+    result = author_profiles(Tables(frame("pub_info", [stored("small")]), consortium, consortium))
+    assert tuples(result.groupBy("n_articles", "n_coauthors", "top_keyword").count()) == [
         (1, 1, "7", 1),
         (1, SIZE - 1, "0", SIZE - 1),
         (2, SIZE, "7", 1),
     ]
 
 
+def test_profiles_of_a_consortium_that_publishes_again_and_again_need_no_pairs_of_names(spark, monkeypatch):
+    """Twenty articles share 20,000 names and have three of their own; each member also wrote one article alone."""
+    sizes, materialize = [], profiles.materialize
+    monkeypatch.setattr(profiles, "materialize", lambda rows: sizes.append((done := materialize(rows)).count()) or done)
+    rows = spark.sql(
+        """SELECT concat('joint', id % 20) AS article_id, concat('member', id DIV 20) AS author,
+                  if(id % 20 < 5, 'rare', 'usual') AS keyword FROM range(400000)
+           UNION ALL SELECT concat('joint', id % 20), concat('guest', id), NULL FROM range(60)
+           UNION ALL SELECT concat('alone', id), concat('member', id), 'rare' FROM range(20000)"""
+    )
+    result = author_profiles(Tables(frame("pub_info", []), rows, rows))
+    assert tuples(result.groupBy("n_articles", "n_coauthors", "top_keyword").count()) == [
+        (1, 20_002, "rare", 15),
+        (1, 20_002, "usual", 45),
+        (21, 20_059, "usual", 20_000),
+    ]
+    assert max(sizes) <= rows.count()
+
+
+@pytest.mark.parametrize("short_list", [0, 2])
+def test_profiles_are_the_same_whichever_articles_count_as_large(spark, small_dir, monkeypatch, short_list):
+    monkeypatch.setattr(profiles, "SHORT_LIST", short_list)
+    assert_same_rows(dicts(authors.author_profiles(spark, small_dir)), run_sql(authors.AUTHOR_PROFILES_SQL, small_dir))
+
+
 def test_a_chain_is_followed_to_its_end_and_a_null_name_links_nothing():
     rows = [stored(str(no), author=f"n{no + step:02}") for no in range(25) for step in (0, 1)]
     rows += [stored("0", author=None), stored("apart", author=None), stored("apart", author="loner")]
