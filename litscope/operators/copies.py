@@ -34,10 +34,12 @@ def latest_where(articles: DataFrame, condition: Column, *columns: Column | str)
     """``article_id`` and the given columns of the latest copies that meet the condition.
 
     The condition goes to the scan and the columns are computed before any shuffle. Of all other
-    copies only id and arrival time are read, to drop the matches that a later copy supersedes.
+    copies only id and arrival time are read, to drop the matches that a later copy supersedes, and
+    they are sifted by the matches' ids where they are read.
     """
-    matches = latest_copies(articles.where(condition).select("article_id", "received_at", *columns))
-    newest = articles.groupBy("article_id").agg(F.max("received_at").alias("newest"))
+    matches = materialize(latest_copies(articles.where(condition).select("article_id", "received_at", *columns)))
+    rivals = narrowed(articles.select("article_id", "received_at"), matches, ["article_id"])
+    newest = rivals.groupBy("article_id").agg(F.max("received_at").alias("newest"))
     # An equality here would become a second join key and cost both sides another shuffle.
     current = F.col("received_at") >= F.col("newest")
     return matches.join(newest, "article_id").where(current).drop("received_at", "newest")

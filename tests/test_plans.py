@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from litscope.cli import ready_made_queries
-from litscope.operators.copies import latest_where
+from litscope.operators import copies
 from litscope.operators.search import published_between
 from litscope.sources.fetch_xml import good_records, parse_records, split_responses
 from litscope.sources.tables import read_table
@@ -52,13 +52,16 @@ def test_choosing_a_copy_reads_no_unused_text(spark, small_dir, name):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_search_reads_text_only_in_its_date_range_and_shuffles_each_side_once(spark, small_dir):
+def test_a_search_reads_text_only_in_its_range_and_sifts_other_ids_before_the_shuffle(spark, small_dir, monkeypatch):
+    saved, materialize = [], copies.materialize
+    monkeypatch.setattr(copies, "materialize", lambda rows: saved.append(plan_of(rows)) or materialize(rows))
     week = published_between(date(2021, 12, 26), date(2022, 1, 2))
-    plan = plan_of(latest_where(read_table(spark, small_dir, "articles"), week, "title"))
-    wide, narrow = re.findall("FileScan.*", plan)
-    assert "GreaterThanOrEqual(search_date,2021-12-26)" in wide
-    assert narrow.endswith("struct<article_id:string,received_at:timestamp>")
-    assert plan.count("Exchange") == 2
+    plan = plan_of(copies.latest_where(read_table(spark, small_dir, "articles"), week, "title"))
+    assert "GreaterThanOrEqual(search_date,2021-12-26)" in saved[0]
+    (narrow,) = re.finditer(r"FileScan.*articles\.parquet.*", plan)
+    assert narrow[0].endswith("struct<article_id:string,received_at:timestamp>")
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("getbit") < narrow.start()
 
 
 def test_each_record_is_parsed_once(spark, small_dir):
