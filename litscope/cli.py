@@ -19,7 +19,9 @@ from litscope.plans import enrichment, intake, loading, maintenance, weekly
 from litscope.plans.search_index import SearchIndex
 from litscope.scale.scratch import temporary_scratch
 from litscope.session import build_session
-from litscope.sources.fetch_xml import BOOK_TAG, RECORD_TAG, stream_landing
+from litscope.sources.fetch_xml import BOOK_TAG, RECORD_TAG
+from litscope.sources.landing import stream_landing
+from litscope.sources.manifests import Manifests
 from litscope.sources.publish import FORMATS, publish_report, write_table
 from litscope.sources.store import Store, run_dates_of
 from litscope.sources.tables import read_history, read_old_store, read_table, stream_table
@@ -29,7 +31,10 @@ from litscope.streaming import reports as stream_reports
 
 OPTIONS = {
     "data": {"help": "folder of input tables; a store will do for the history"},
-    "landing": {"help": "folder of XML files, in subfolders run_date=<date>"},
+    "landing": {"help": "folder of fetched XML files, in subfolders run_date=<date>"},
+    "search_landing": {"help": "folder of XML search pages, in subfolders run_date=<date>"},
+    "ids": {"help": "Parquet table with a column article_id"},
+    "path": {"help": "a store, an index or one published report"},
     "store": {"help": "folder of the three stored tables"},
     "target": {"help": "folder of a store whose content the result replaces"},
     "output": {"help": "folder under which results are written"},
@@ -87,6 +92,15 @@ def weekly_refresh(spark, data, store, output, run_date=None, file_format="parqu
     weekly.weekly_refresh(Store(spark, store), searched, fetched, output, file_format, record_tag)
 
 
+@command
+def refresh_from_files(
+    spark, search_landing, landing, store, output, run_date=None, file_format="parquet", record_tag=RECORD_TAG
+):
+    """Load the landed search and fetch XML of one run, or of all, and republish reports and dashboard."""
+    runs = [run_date] if run_date else None
+    weekly.weekly_refresh_from_files(Store(spark, store), search_landing, landing, output, runs, file_format, record_tag)
+
+
 @command
 def refresh_from_catalogue(
     spark, data, store, output, term, run_date=None, lookback_days=LOOKBACK_DAYS, file_format="parquet"
@@ -168,20 +182,29 @@ def upsert(spark, data, store):
     maintenance.upsert_revised_articles(Store(spark, store), read_table(spark, data, "articles"))
 
 
+@command
+def withdraw(spark, ids, store, output, file_format="parquet"):
+    """Remove articles from every load, and republish reports and dashboard."""
+    maintenance.withdraw_articles(Store(spark, store), spark.read.parquet(ids), output, file_format)
+
+
+@command
+def list_unused(spark, path):
+    """Print the folders that hold only replaced data or failed attempts, for your retention policy to expire."""
+    print(*Manifests(spark, path).unused_folders(), sep="\n")
+
+
 @command
 def compact(spark, store, target=None):
     """Keep each stored article once, in place or in another store."""
-    source = Store(spark, store)
-    source.prepare()
-    maintenance.compact_history(source.read(), Store(spark, target or store))
+    maintenance.compact_history(Store(spark, store).read(with_parts=True), Store(spark, target or store))
 
 
 @command
 def import_history(spark, data, store):
     """Copy exported pub_info, pub_authors and pub_keywords tables into the store, load by load."""
-    history, target = read_history(spark, data), Store(spark, store)
-    target.prepare()
-    target.replace_loads(history, run_dates_of(*history))
+    history = read_history(spark, data)
+    Store(spark, store).replace_loads(history, run_dates_of(*history))
 
 
 @command
@@ -214,7 +237,8 @@ def search_index(spark, index, term, first, last, limit=searching.MAX_HITS, outp
 @command
 def publish_searches(spark, data, output, file_format="parquet"):
     """Republish the dashboards of all saved searches."""
-    panels = saved_search_dashboards(read_table(spark, data, "articles"), read_table(spark, data, "saved_searches"))
+    searches = intake.checked_searches(read_table(spark, data, "saved_searches"), output)
+    panels = saved_search_dashboards(read_table(spark, data, "articles"), searches)
     publish_report(panels, output, "search_dashboards", file_format)
 
 
@@ -272,9 +296,12 @@ def stream_counts(spark, data, output):
 
 @command
 def stream_leaderboards(spark, data, output):
-    """Update the published top authors and top keywords."""
-    authors, keywords = (stream_table(spark, data, name) for name in ("pub_authors", "pub_keywords"))
-    stream_reports.leaderboards(authors, keywords, output)
+    """Update the published top authors and top keywords, from a store or from tables that only gain files."""
+    if (store := Store(spark, data)).exists():
+        stream_reports.update_leaderboards(store, output)
+    else:
+        authors, keywords = (stream_table(spark, data, name) for name in ("pub_authors", "pub_keywords"))
+        stream_reports.leaderboards(authors, keywords, output)
 
 
 @command

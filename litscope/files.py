@@ -1,5 +1,7 @@
 """Folders and small files through Hadoop, so that a path may be on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,27 +21,46 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly under the path, found without a scan."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under the path, in order; none if it doesn't exist."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName().partition("=") for status in file_system.listStatus(location))
-    return [value for name, _, value in names if name == column]
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last name in order that matches a glob pattern, without fetching all the others from the JVM."""
+    file_system, location = locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders directly under the path, found without a scan."""
+    return [name.removeprefix(f"{column}=") for name in names_in(spark, path) if name.startswith(f"{column}=")]
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:
     """The path of one file in the folder that Spark would read, if there is one."""
+    return next((f"{path}/{name}" for name in names_in(spark, path) if not name.startswith(("_", "."))), None)
+
+
+def rename_to_new(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a file a name that isn't taken, and tell whether that worked."""
+    file_system, target = locate(spark, new_path)
+    return not file_system.exists(target) and file_system.rename(locate(spark, path)[1], target)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = locate(spark, path)
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return next((f"{path}/{name}" for name in names if not name.startswith(("_", "."))), None)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()

@@ -75,6 +75,18 @@ def fetch_counts(listings: DataFrame, records: DataFrame, runs: DataFrame) -> Da
     )
 
 
+def run_counts(pages: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Only ``requested`` and ``fetched`` of :func:`fetch_counts`, for which no id need be shuffled."""
+    return (
+        pages.select("run_date", F.array_size("ids").alias("requested"))
+        .unionByName(records.select("run_date", F.lit(1).alias("fetched")), allowMissingColumns=True)
+        .unionByName(runs.select("run_date"), allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("run_date")
+        .agg(F.sum("requested").alias("requested"), F.sum("fetched").alias("fetched"))
+    )
+
+
 def refetch_requests(listings: DataFrame, records: DataFrame, page_size: int = 200) -> DataFrame:
     """The ids that were listed but have no good record in any run, cut into requests of ``page_size``.
 

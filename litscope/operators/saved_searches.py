@@ -39,9 +39,10 @@ class SearchSet:
 
     @classmethod
     def of(cls, searches: DataFrame, max_inline_tokens: int = MAX_INLINE_TOKENS) -> "SearchSet":
-        """Cut the terms into tokens. A term without any is reported and matches nothing."""
+        """Cut the terms into tokens. Those without any, the :func:`blank_terms`, match nothing."""
+        if n_blank := blank_terms(searches).count():
+            log.warning("Skipping %d saved searches without tokens", n_blank)
         searches = searches.withColumn("tokens", F.array_distinct(tokens("term")))
-        _report_blank_terms(searches)
         terms = searches.select(
             "search_id", "min_date", "max_date", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token")
         )
@@ -74,10 +75,9 @@ class SearchSet:
         )
 
 
-def _report_blank_terms(searches: DataFrame, most_shown: int = 20) -> None:
-    blank = searches.where(F.size("tokens") == 0).select("search_id", "term")
-    if shown := dict(blank.take(most_shown)):
-        log.warning("Skipping %d saved searches without tokens, among them %s", blank.count(), shown)
+def blank_terms(searches: DataFrame) -> DataFrame:
+    """``search_id`` and ``term`` of every search whose term has no letters or digits."""
+    return searches.where(F.size(tokens("term")) == 0).select("search_id", "term")
 
 
 def _in_range() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from litscope.operators.copies import fetch_by_ids
 from litscope.operators.normalize import with_completeness
 from litscope.operators.responses import listed_ids, response_status
+from litscope.operators.saved_searches import blank_terms
 from litscope.scale.scratch import materialize
 from litscope.schemas import SCHEMAS
 from litscope.sources.fetch_xml import (
@@ -18,10 +19,12 @@ from litscope.sources.fetch_xml import (
     parse_ids,
     parse_records,
     split_responses,
+    with_source,
 )
 from litscope.sources.publish import write_table
+from litscope.sources.run_tables import RunTable, quarantine_table
 from litscope.sources.search_xml import listings, parse_pages
-from litscope.sources.store import LoadTable, quarantine_table, run_dates_of
+from litscope.sources.store import run_dates_of
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +38,9 @@ def xml_to_articles(responses: DataFrame, output: str, record_tag: str = RECORD_
     """
     spark, run_dates = responses.sparkSession, run_dates_of(responses)
     parsed = materialize(parse_records(split_responses(responses, record_tag)))
-    quarantine_table(spark, output, "records").replace_loads(bad_records(parsed), run_dates)
-    catalogue = LoadTable(spark, f"{output}/articles.parquet", _CATALOGUE_SCHEMA)
-    catalogue.replace_loads(good_records(parsed), run_dates)
+    quarantine_table(spark, output, "records").replace_runs(bad_records(parsed), run_dates)
+    catalogue = RunTable(spark, f"{output}/articles.parquet", _CATALOGUE_SCHEMA)
+    catalogue.replace_runs(good_records(parsed), run_dates)
     return catalogue.read()
 
 
@@ -47,15 +50,15 @@ def validate_fetch_responses(
     """Return each response's status, and keep its bad records in ``<output>/quarantine/records``."""
     parsed = materialize(parse_ids(split_responses(responses, record_tag)))
     quarantine = quarantine_table(responses.sparkSession, output, "records")
-    quarantine.replace_loads(bad_records(parsed), run_dates_of(responses))
+    quarantine.replace_runs(bad_records(parsed), run_dates_of(responses))
     return response_status(responses, parsed, record_tag, book_tag)
 
 
 def parse_search_responses(responses: DataFrame, output: str) -> DataFrame:
     """Return each run's listed ids, and keep unreadable pages in ``<output>/quarantine/pages``."""
-    pages = materialize(parse_pages(responses))
+    pages = materialize(parse_pages(with_source(responses)))
     quarantine = quarantine_table(responses.sparkSession, output, "pages")
-    quarantine.replace_loads(bad_records(pages), run_dates_of(responses))
+    quarantine.replace_runs(bad_records(pages), run_dates_of(responses))
     return listed_ids(listings(pages))
 
 
@@ -69,6 +72,12 @@ def validate_articles(articles: DataFrame, output: str) -> DataFrame:
     return write_table(checked, output, "checked", partition_by=["status"])
 
 
+def checked_searches(searches: DataFrame, output: str) -> DataFrame:
+    """Return the saved searches, having listed all that can't match anything in ``<output>/blank_terms``."""
+    write_table(blank_terms(searches), output, "blank_terms")
+    return searches
+
+
 def fetch_requested(articles: DataFrame, requests: DataFrame) -> DataFrame:
     """Return the records that lists of ids ask for, and log how many were found."""
     found = materialize(fetch_by_ids(articles, requests))

@@ -1,11 +1,10 @@
 """Jobs that add a batch of records to the store as a load."""
 
 import logging
-from collections import Counter
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from litscope.operators.copies import CONTENT, latest_copies
@@ -13,27 +12,29 @@ from litscope.operators.normalize import complete_records, flatten
 from litscope.scale.scratch import materialize
 from litscope.scale.sieve import narrowed
 from litscope.schemas import TABLE_NAMES
-from litscope.sources.fetch_xml import RECORD_TAG, bad_records, good_records, landed_runs, parse_records, read_landing
-from litscope.sources.store import Store
+from litscope.sources.fetch_xml import RECORD_TAG, bad_records, good_records, parse_records
+from litscope.sources.landing import landed_runs, read_landing
+from litscope.sources.store import Store, of_run
 
 log = logging.getLogger(__name__)
 
 
-def _rows_per_load(rows: DataFrame) -> Counter[date]:
-    return Counter(dict(rows.groupBy("run_date").count().collect()))
-
-
-def load_records(store: Store, records: DataFrame, run_dates: Collection[date]) -> None:
+def load_records(store: Store, records: DataFrame, run_dates: Collection[date], **side_tables: DataFrame) -> None:
     """Replace these loads with the complete ones among the records, each under its ``run_date``.
 
-    Each table reads its own columns of ``records``, so a costly input should be materialized first.
+    All three tables and any ``side_tables`` change at once. Each table reads its own columns of ``records``, so a
+    costly input should be materialized first.
     """
-    store.prepare()
-    store.replace_loads(flatten(complete_records(records)), run_dates)
-    kept = _rows_per_load(store.table("pub_info").read(run_dates))
-    dropped = _rows_per_load(records) - kept
-    for load in sorted(run_dates):
-        log.info("Load %s: %d records kept, %d dropped as incomplete", load, kept[load], dropped[load])
+    store.create()
+    if not run_dates:
+        return
+    offered = Observation()
+    counted = records.observe(offered, *(F.count_if(F.col("run_date") == run).alias(str(run)) for run in run_dates))
+    tables = flatten(complete_records(records))._replace(pub_info=flatten(complete_records(counted)).pub_info)
+    store.replace_loads(tables._asdict() | side_tables, run_dates)
+    kept, n_offered = store.publications_per_run(), offered.get
+    for run in sorted(run_dates):
+        log.info("Load %s: %d records kept, %d dropped as incomplete", run, kept[run], n_offered[str(run)] - kept[run])
 
 
 def ingest_articles(store: Store, articles: DataFrame, run_date: date) -> None:
@@ -42,17 +43,16 @@ def ingest_articles(store: Store, articles: DataFrame, run_date: date) -> None:
 
 
 def load_parsed(store: Store, parsed: DataFrame, run_dates: Collection[date]) -> None:
-    """Replace these loads with the good parsed records, and their quarantine with the bad ones."""
-    store.quarantine("records").replace_loads(bad_records(parsed), run_dates)
-    load_records(store, good_records(parsed), run_dates)
+    """Replace these loads with the good parsed records, quarantine the bad ones, and note the responses loaded."""
+    responses = parsed.select("source", "run_date").distinct()
+    load_records(store, good_records(parsed), run_dates, bad_records=bad_records(parsed), loaded_responses=responses)
 
 
 def load_fetched_xml(
     store: Store, landing: str, run_dates: Collection[date] | None = None, record_tag: str = RECORD_TAG
 ) -> None:
     """Load the XML files under ``<landing>/run_date=<date>/``, one load per run; by default all runs."""
-    if run_dates is None:
-        run_dates = landed_runs(store.spark, landing)
+    run_dates = landed_runs(store.spark, landing, run_dates)
     records = read_landing(store.spark, landing, run_dates, record_tag)
     load_parsed(store, materialize(parse_records(records)), run_dates)
 
@@ -72,15 +72,12 @@ def resume_load(
     No record of the earlier attempt is needed. A table is left alone only if what it holds for this
     run date has the batch's fingerprint, so stale and half-written loads are replaced too.
     """
-    store.prepare()
-    batch = flatten(complete_records(articles).withColumn("run_date", F.lit(run_date)))
-    written = []
-    for name in tables:
-        table, rows = store.table(name), getattr(batch, name)
-        begun = run_date in table.run_dates()
-        if not begun or _fingerprint(table.read([run_date])) != _fingerprint(rows):
-            table.replace_loads(rows, [run_date])
-            written.append(name)
+    store.create()
+    batch = flatten(complete_records(articles).withColumn("run_date", F.lit(run_date)))._asdict()
+    stored = store.read([run_date], with_parts=True).where(of_run(run_date))._asdict()
+    written = [name for name in tables if _fingerprint(stored[name].drop("part")) != _fingerprint(batch[name])]
+    if written:
+        store.replace_loads({name: batch[name] for name in written}, [run_date])
     log.info("Load %s: wrote %s", run_date, ", ".join(written) or "nothing, it was finished")
     return written
 
@@ -95,6 +92,6 @@ def unseen_records(articles: DataFrame, seen: DataFrame) -> DataFrame:
 
 def append_new_only(store: Store, articles: DataFrame, run_date: date) -> None:
     """Store as one load the articles that no other load holds. A retry keeps the load's own articles."""
-    store.prepare()
-    other_loads = store.table("pub_info").read().where(F.col("run_date") != run_date)
+    store.create()
+    other_loads = store.snapshot().rows("pub_info").where(~of_run(run_date))
     ingest_articles(store, materialize(unseen_records(articles, other_loads)), run_date)

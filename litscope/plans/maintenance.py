@@ -1,4 +1,4 @@
-"""Jobs that change what is already stored: merging revisions, compacting and migrating."""
+"""Jobs that change what is already stored: merging revisions, withdrawing, compacting and migrating."""
 
 import logging
 from datetime import date
@@ -12,14 +12,14 @@ from litscope.operators.audits import ROW_COUNTS, in_all_tables, row_counts
 from litscope.operators.copies import CONTENT, latest_copies
 from litscope.operators.migration import migrated_rows
 from litscope.operators.normalize import complete_records, flatten
-from litscope.scale.hot_keys import HotKeys
+from litscope.plans.weekly import publish_reports
 from litscope.scale.joins import lookup_join
 from litscope.scale.scratch import materialize
 from litscope.scale.sieve import Sieve, narrowed
 from litscope.scale.sizing import is_small, side_by_side
 from litscope.schemas import TABLE_NAMES, Tables
-from litscope.sources.publish import write_table
-from litscope.sources.store import Store, run_dates_of
+from litscope.sources.snapshots import Snapshot
+from litscope.sources.store import EXTRA, WHOLE_RUN, Store, of_run
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,10 @@ def _changes(articles: DataFrame, pub_info: DataFrame) -> DataFrame:
     )
 
 
-def _loads_holding(history: Tables, ids: DataFrame) -> set[date]:
-    keys = reduce(DataFrame.union, history.map(lambda rows: rows.select("article_id", "run_date")))
-    return run_dates_of(lookup_join(narrowed(keys, ids, ["article_id"]), ids, ["article_id"], "semi"))
+def _files_holding(snapshot: Snapshot, ids: DataFrame) -> set[str]:
+    keys = reduce(DataFrame.union, (snapshot.rows(name).select("article_id", "file") for name in TABLE_NAMES))
+    held = lookup_join(narrowed(keys, ids, ["article_id"]), ids, ["article_id"], "semi")
+    return {row.file for row in held.select("file").distinct().collect()}
 
 
 def _without(history: Tables, ids: DataFrame) -> Tables:
@@ -48,11 +49,10 @@ def _without(history: Tables, ids: DataFrame) -> Tables:
     if is_small(ids):
         return history.map(lambda rows: rows.join(F.broadcast(ids), "article_id", "anti"))
     sieve = Sieve.of(ids, ["article_id"])
-    by_load = HotKeys.measure(history.pub_info, ["run_date"])
 
     def others(rows: DataFrame) -> DataFrame:
         doubtful, clear = sieve.split(rows)
-        return clear.unionByName(by_load.cluster(lookup_join(doubtful, ids, ["article_id"], "anti")))
+        return clear.unionByName(lookup_join(doubtful, ids, ["article_id"], "anti"))
 
     return history.map(others)
 
@@ -61,42 +61,48 @@ def upsert_revised_articles(store: Store, articles: DataFrame) -> DataFrame:
     """Merge each article's latest copy, if complete, into the store; return the ``action`` per changed id.
 
     A copy is inserted if the store lacks its id, and updates the id if it arrived on a later day than
-    the id's last load. Its rows are stored under its arrival date, in place of all rows the id had.
-    Only the loads that gain or lose rows are rewritten.
+    the id's last load. Its rows are stored under its arrival date, in place of all rows the id had, as an
+    extra part that a run of that date won't replace. Only the files that lose rows are rewritten.
     """
-    store.prepare()
-    history = store.read()
-    changes = materialize(_changes(articles, history.pub_info))
-    changed_ids = changes.select("article_id")
-    touched = run_dates_of(changes) | _loads_holding(history, changed_ids)
-    log.info("Merging %d articles into %d loads", changes.count(), len(touched))
-    if touched:
-        kept = _without(store.read(touched), changed_ids)
-        added = flatten(HotKeys.measure(changes, ["run_date"]).cluster(changes))
-        store.rewrite_loads(Tables(*map(DataFrame.unionByName, kept, added)), touched)
+    store.create()
+    snapshot = store.snapshot()
+    changes = materialize(_changes(articles, snapshot.rows("pub_info")))
+    if n_changes := changes.count():
+        ids = changes.select("article_id")
+        added = flatten(changes).map(lambda rows: rows.withColumn("part", F.lit(f"{EXTRA}merged")))
+        files = _files_holding(snapshot, ids)
+        log.info("Merging %d articles, rewriting %d files", n_changes, len(files))
+        store.rewrite_files(snapshot, files, lambda old: Tables(*map(DataFrame.unionByName, _without(old, ids), added)))
     return changes.select("article_id", "action")
 
 
-def _quarantine_articles(history: Tables, rejected: DataFrame, target: Store) -> None:
-    """Save all rows of these articles in a folder named after them, which only a retry overwrites."""
-    batch = rejected.agg(F.hex(F.bit_xor(F.xxhash64(*rejected.columns)))).first()[0]
+def withdraw_articles(store: Store, withdrawn: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
+    """Remove every row with an ``article_id`` of ``withdrawn``, republish all reports and return the dashboard.
+
+    Ids match as exact text; null, repeated and unknown ones do no harm. Only the files that lose rows are rewritten.
+    """
+    snapshot, ids = store.snapshot(), materialize(withdrawn.select("article_id").dropna().distinct())
+    if files := _files_holding(snapshot, ids):
+        log.info("Withdrawing articles from %d files", len(files))
+        store.rewrite_files(snapshot, files, lambda old: _without(old, ids))
+    return publish_reports(store.read(), output, file_format)
 
-    def save(name: str) -> None:
-        rows = lookup_join(getattr(history, name), rejected.select("article_id"), ["article_id"], "semi")
-        write_table(rows, f"{target.path}/quarantine/{name}", f"part=compaction-{batch}")
 
+def _quarantine_articles(history: Tables, rejected: DataFrame, target: Store) -> None:
+    """Save all rows of these articles as a part named after them, which only a retry replaces."""
+    batch = rejected.agg(F.hex(F.bit_xor(F.xxhash64(*rejected.columns)))).first()[0]
     if batch is not None:
-        side_by_side(target.spark, save, TABLE_NAMES)
+        strays = history.map(lambda rows: lookup_join(rows, rejected.select("article_id"), ["article_id"], "semi"))
+        target.write_part({f"stray_{name}": rows for name, rows in strays._asdict().items()}, f"compaction-{batch}")
 
 
 def compact_history(history: Tables, target: Store) -> DataFrame:
     """Make the target hold each article once, from its last load that reached all three tables.
 
-    The history may be the target's own. Articles without such a load go to the target's quarantine, and
-    migrated rows without an id stay as they are. The result has, per kept article, its rows as read back
-    and the number of rows removed.
+    The history may be the target's own, and rows that name their ``part`` keep it. Articles without such a load go
+    to the target's ``stray_`` tables, and migrated rows without an id stay as they are. The result has, per kept
+    article, its rows as read back and the number of rows removed.
     """
-    target.prepare()
     keys, n_rows = ["article_id", "run_date"], sum(map(F.col, ROW_COUNTS))
     whole_load = F.when(in_all_tables(), F.col("run_date"))
     has_id = F.col("article_id").isNotNull()
@@ -107,28 +113,23 @@ def compact_history(history: Tables, target: Store) -> DataFrame:
     )
     _quarantine_articles(history, materialize(choices.where(F.col("run_date").isNull())), target)
 
-    chosen = choices.select(*keys).dropna()
-    by_load = HotKeys.measure(chosen, ["run_date"])
-
     def compacted(rows: DataFrame) -> DataFrame:
-        once = lookup_join(rows, chosen, keys, "semi").distinct()
-        return by_load.cluster(once).unionByName(rows.where(~has_id))
-
-    if occupied := target.run_dates():
-        target.rewrite_loads(history.map(compacted), run_dates_of(*history) | occupied)
-    else:
-        target.write_part(history.map(compacted))
+        if "part" not in rows.columns:
+            rows = rows.withColumn("part", F.lit(WHOLE_RUN))
+        chosen = lookup_join(rows, choices.select(*keys).dropna(), keys, "semi")
+        once = chosen.groupBy(*rows.drop("part").columns).agg(F.min("part").alias("part"))
+        return once.unionByName(rows.where(~has_id))
 
+    target.replace_all(history.map(compacted))
     removed = (F.col("rows_before") - n_rows).alias("removed_rows")
     return row_counts(target.read()).join(choices, keys).select(*keys, *ROW_COUNTS, removed)
 
 
 def migrate_old_store(old: Tables, articles: DataFrame, target: Store, run_date: date) -> Tables:
     """Store the old database as one load, check that no table gained or lost a row, and return the load."""
-    target.prepare()
     migrated = migrated_rows(old, articles).map(lambda rows: rows.withColumn("run_date", F.lit(run_date)))
     target.replace_loads(migrated, [run_date])
-    stored = target.read([run_date])
+    stored = target.read([run_date], with_parts=True).where(of_run(run_date)).map(lambda rows: rows.drop("part"))
 
     def verify(name: str) -> None:
         expected = getattr(old, name).count()

@@ -1,8 +1,9 @@
 """A stored index from tokens to articles, so that repeated searches needn't read the text.
 
-``postings`` has one row per token and article. It is partitioned by a hash of the token and sorted by
-token within each file, so a lookup opens one partition and skips most of it. ``vocabulary`` counts the
-articles per token, and ``days`` the articles and their tokens per publication date.
+``postings`` has one row per token and article. It is partitioned by a hash of the token into as many shards
+as the data calls for, and a shard's files hold consecutive ranges of tokens. So a lookup opens one shard of
+bounded size and skips most of it. ``vocabulary`` counts the articles per token, and ``days`` the articles and
+their tokens per publication date. A manifest names the current build and its number of shards.
 """
 
 from dataclasses import dataclass
@@ -11,13 +12,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litscope.files import exists
 from litscope.functions.text import article_text, bm25, tokens
 from litscope.operators.copies import latest_copies
 from litscope.operators.search import MAX_HITS, best_hits, published_between, term_tokens
 from litscope.scale.joins import lookup_join
+from litscope.scale.scratch import discard, materialize
+from litscope.schemas import no_rows
+from litscope.sources.manifests import Manifests
 from litscope.sources.publish import write_table
 
-N_SHARDS = 32
+# About a gigabyte of Parquet.
+POSTINGS_PER_SHARD = 100_000_000
 
 _SCHEMAS = {
     "postings": "token string, article_id string, search_date date, tf bigint, article_length bigint, shard int",
@@ -26,8 +32,8 @@ _SCHEMAS = {
 }
 
 
-def _shard(token: Column) -> Column:
-    return F.pmod(F.hash(token), N_SHARDS)
+def _shard(token: Column, n_shards: int) -> Column:
+    return F.pmod(F.hash(token), n_shards)
 
 
 def _postings(articles: DataFrame) -> DataFrame:
@@ -41,7 +47,6 @@ def _postings(articles: DataFrame) -> DataFrame:
         .where(F.col("token").isNotNull())
         .groupBy("token", "article_id", "search_date", "article_length")
         .agg(F.count("*").alias("tf"))
-        .withColumn("shard", _shard(F.col("token")))
     )
 
 
@@ -63,15 +68,30 @@ class SearchIndex:
     spark: SparkSession
     path: str
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.path}/{name}")
+    @property
+    def manifests(self) -> Manifests:
+        """The record of all builds."""
+        return Manifests(self.spark, self.path)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{self.manifests.read()['folders'][0]}/{name}"
 
-    def build(self, articles: DataFrame) -> None:
-        """Index the latest copy of every article, replacing an earlier index."""
-        ordered = _postings(articles).hint("rebalance", "shard").sortWithinPartitions("shard", "token", "search_date")
-        postings = write_table(ordered, self.path, "postings", partition_by=["shard"])
-        write_table(postings.groupBy("token").agg(F.count("*").alias("df")), self.path, "vocabulary")
-        write_table(_days(articles, postings), self.path, "days")
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(self._folder(name))
+
+    def build(self, articles: DataFrame, postings_per_shard: int = POSTINGS_PER_SHARD) -> None:
+        """Index the latest copy of every article. An earlier index stays in use until this one is whole."""
+        version, build = self.manifests.latest_version() + 1, self.manifests.new_folder("build")
+        folder, counted = f"{self.path}/{build}", materialize(_postings(articles))
+        n_shards = counted.count() // postings_per_shard + 1
+        # With the article among the keys of a range sort, even one token's postings are spread over tasks.
+        sharded = counted.withColumn("shard", _shard(F.col("token"), n_shards))
+        ordered = sharded.orderBy("shard", "token", "search_date", "article_id")
+        postings = write_table(ordered, folder, "postings", partition_by=["shard"])
+        discard(counted)
+        write_table(postings.groupBy("token").agg(F.count("*").alias("df")), folder, "vocabulary")
+        write_table(_days(articles, postings), folder, "days")
+        self.manifests.commit(version, {"folders": [build], "n_shards": n_shards})
 
     def entries(self) -> DataFrame:
         """All postings, each with the number ``df`` of articles that hold its token."""
@@ -79,9 +99,13 @@ class SearchIndex:
         return lookup_join(postings, self._read("vocabulary"), ["token"])
 
     def lookup(self, wanted: list[str]) -> DataFrame:
-        """The postings of the given tokens, read from their shards alone."""
-        shards = [_shard(F.lit(token)) for token in wanted]
-        return self._read("postings").where(F.col("shard").isin(shards) & F.col("token").isin(wanted))
+        """The postings of the given tokens. No other shard than theirs is even listed."""
+        n_shards, folder = self.manifests.read()["n_shards"], self._folder("postings")
+        shards = self.spark.range(1).select(*(_shard(F.lit(token), n_shards) for token in wanted)).first()
+        paths = [path for shard in set(shards) if exists(self.spark, path := f"{folder}/shard={shard}")]
+        reader = self.spark.read.schema(_SCHEMAS["postings"]).option("basePath", folder)
+        postings = reader.parquet(*paths) if paths else no_rows(self.spark, _SCHEMAS["postings"])
+        return postings.where(F.col("token").isin(wanted))
 
     def search(self, term: str, first: date, last: date, limit: int = MAX_HITS) -> DataFrame:
         """The same hits and scores as a search of the indexed catalogue itself."""

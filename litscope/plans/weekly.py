@@ -1,6 +1,7 @@
 """The Sunday job, the backfill before its first run, and making up for runs that didn't happen."""
 
 import logging
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,15 +10,16 @@ from pyspark.sql import functions as F
 from litscope.functions.dates import LOOKBACK_DAYS, lookback_bounds, sundays
 from litscope.operators import reports
 from litscope.operators.coverage import with_covering_runs
-from litscope.operators.responses import fetch_counts
+from litscope.operators.responses import run_counts
 from litscope.operators.search import matching_records, published_between
 from litscope.plans.loading import ingest_articles, load_parsed, load_records
 from litscope.scale.scratch import materialize
 from litscope.scale.sizing import side_by_side
 from litscope.schemas import Tables
-from litscope.sources.fetch_xml import RECORD_TAG, good_records, parse_records, split_responses
+from litscope.sources.fetch_xml import RECORD_TAG, bad_records, good_records, parse_records, split_responses, with_source
+from litscope.sources.landing import landed_runs, read_landed_responses, read_landing
 from litscope.sources.publish import publish_report
-from litscope.sources.search_xml import listings, parse_pages
+from litscope.sources.search_xml import parse_pages
 from litscope.sources.store import Store, run_dates_of
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,18 @@ def publish_reports(history: Tables, output: str, file_format: str = "parquet")
     return publish_report(reports.dashboard_panels(months, countries, authors), output, "dashboard", file_format)
 
 
+def _load_answers(store: Store, searched: DataFrame, records: DataFrame, fetched_runs: Collection[date]) -> None:
+    """Load the runs that fetched, and record what every run found and fetched."""
+    pages, parsed = side_by_side(store.spark, materialize, [parse_pages(searched), parse_records(records)])
+    load_parsed(store, parsed, fetched_runs)
+    runs = store.spark.range(1).select(F.explode(F.lit(sorted(fetched_runs)).cast("array<date>")).alias("run_date"))
+    counts = materialize(run_counts(pages, good_records(parsed), runs))
+    per_run = sorted(counts.collect())
+    store.replace_loads({"run_counts": counts, "bad_pages": bad_records(pages)}, [run.run_date for run in per_run])
+    for run in per_run:
+        log.info("Run %s: %d ids found, %d records fetched", *run)
+
+
 def weekly_refresh(
     store: Store,
     search_responses: DataFrame,
@@ -53,12 +67,24 @@ def weekly_refresh(
     record_tag: str = RECORD_TAG,
 ) -> DataFrame:
     """Load the service's answers, one load per run, republish all reports and return the dashboard."""
-    parsed = materialize(parse_records(split_responses(fetch_responses, record_tag)))
-    runs = search_responses.select("run_date").unionByName(fetch_responses.select("run_date"))
-    counts = fetch_counts(listings(parse_pages(search_responses)), good_records(parsed), runs)
-    for run in sorted(counts.collect()):
-        log.info("Run %s: %d ids found, %d records fetched", run.run_date, run.requested, run.fetched)
-    load_parsed(store, parsed, run_dates_of(fetch_responses))
+    records = split_responses(fetch_responses, record_tag)
+    _load_answers(store, with_source(search_responses), records, run_dates_of(fetch_responses))
+    return publish_reports(store.read(), output, file_format)
+
+
+def weekly_refresh_from_files(
+    store: Store,
+    search_landing: str,
+    fetch_landing: str,
+    output: str,
+    run_dates: Collection[date] | None = None,
+    file_format: str = "parquet",
+    record_tag: str = RECORD_TAG,
+) -> DataFrame:
+    """:func:`weekly_refresh` from two landing folders of raw XML, for some runs or for all."""
+    fetched_runs = landed_runs(store.spark, fetch_landing, run_dates)
+    records = read_landing(store.spark, fetch_landing, fetched_runs, record_tag)
+    _load_answers(store, read_landed_responses(store.spark, search_landing, run_dates), records, fetched_runs)
     return publish_reports(store.read(), output, file_format)
 
 
@@ -86,10 +112,9 @@ def weekly_refresh_from_catalogue(
 def catch_up_missed_runs(
     store: Store, articles: DataFrame, term: str, first: date, last: date, lookback_days: int = LOOKBACK_DAYS
 ) -> list[date]:
-    """Load every Sunday in the range that stored no publication, with one search; return those Sundays."""
-    store.prepare()
-    due = sundays(first, last)
-    missed = sorted(set(due) - run_dates_of(store.table("pub_info").read(due)))
+    """Load every Sunday in the range whose run stored no publication, with one search; return those Sundays."""
+    store.create()
+    missed = sorted(set(sundays(first, last)) - store.publications_per_run().keys())
     log.info("Missed Sundays: %s", ", ".join(map(str, missed)) or "none")
     days = {sunday - timedelta(days=back) for sunday in missed for back in range(lookback_days + 1)}
     hits = matching_records(articles, term, F.col("search_date").isin(sorted(days)))

@@ -1,6 +1,7 @@
 """Jobs that load records. Each returns what it reads back from the store or the published dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litscope.operators.audits import load_sizes, publications_with_counts, row_counts
 from litscope.operators.copies import latest_copies
@@ -28,6 +29,17 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.weekly_refresh(copy_of_history(spark, data_dir), searched, fetched, scratch_path(spark, "site"))
 
 
+def weekly_refresh_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Sunday job from folders of raw XML: the dashboard, and each run's ids found and records fetched."""
+    store = copy_of_history(spark, data_dir)
+    searched, fetched = (landed_responses(spark, data_dir, name) for name in ("search_responses", "fetch_responses"))
+    dashboard = weekly.weekly_refresh_from_files(store, searched, fetched, scratch_path(spark, "site"))
+    run = F.col("run_date").cast("string").alias("label")
+    counts = store.table("run_counts").unpivot(run, ["requested", "fetched"], "section", "n")
+    panels = dashboard.select(F.col("panel").alias("section"), "label", "n", "position")
+    return panels.unionByName(counts, allowMissingColumns=True)
+
+
 def weekly_refresh_from_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Sunday job with the local catalogue in place of the service."""
     store, articles = copy_of_history(spark, data_dir), read_table(spark, data_dir, "articles")

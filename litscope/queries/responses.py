@@ -7,7 +7,8 @@ from litscope.operators import responses
 from litscope.plans import intake
 from litscope.queries.workspace import landed_responses
 from litscope.scale.scratch import scratch_path
-from litscope.sources.fetch_xml import good_records, parse_ids, parse_records, read_landing, split_responses
+from litscope.sources.fetch_xml import good_records, parse_ids, parse_records, split_responses
+from litscope.sources.landing import read_landing
 from litscope.sources.search_xml import listings, parse_pages
 from litscope.sources.tables import read_table
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from litscope.functions.dates import lookback_bounds
 from litscope.operators import saved_searches, search
 from litscope.operators.copies import latest_where
+from litscope.plans.intake import checked_searches
 from litscope.plans.search_index import SearchIndex
 from litscope.queries.settings import BACKFILL_RANGE, NEXT_RUN, TERM
 from litscope.queries.sql_fragments import (
@@ -24,7 +25,8 @@ from litscope.sources.tables import read_table
 
 
 def _articles_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "saved_searches")
+    searches = checked_searches(read_table(spark, data_dir, "saved_searches"), scratch_path(spark, "searches"))
+    return read_table(spark, data_dir, "articles"), searches
 
 
 def _ranked_hits(searches: str) -> str:

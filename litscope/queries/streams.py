@@ -7,7 +7,7 @@ from litscope.operators.audits import publications_with_counts, row_counts
 from litscope.queries.sql_fragments import COMPLETE, LATEST, PUB_PERIOD, RECEIVED_UTC
 from litscope.queries.workspace import empty_store, landed_responses
 from litscope.scale.scratch import scratch_path
-from litscope.sources.fetch_xml import stream_landing
+from litscope.sources.landing import stream_landing
 from litscope.sources.tables import read_table, stream_table
 from litscope.streaming import ingest, monitors, reports
 

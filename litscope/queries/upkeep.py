@@ -10,6 +10,7 @@ from litscope.plans import maintenance
 from litscope.queries.settings import MIGRATION_LOAD
 from litscope.queries.sql_fragments import AUTHOR_ROWS, COMPLETE, KEYWORD_ROWS, LATEST, RECEIVED_UTC, STORED_COUNTS
 from litscope.queries.workspace import copy_of_history, empty_store
+from litscope.scale.scratch import scratch_path
 from litscope.sources.tables import read_history, read_old_store, read_table
 
 
@@ -90,6 +91,16 @@ UPSERT_REVISED_ARTICLES_SQL = f"""
     SELECT * FROM stored ANTI JOIN changed USING (article_id) UNION ALL SELECT * FROM changed"""
 
 
+def withdraw_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the ids on any request list from the history, republish, and count the rows that each article has left."""
+    store = copy_of_history(spark, data_dir)
+    maintenance.withdraw_articles(store, read_table(spark, data_dir, "id_requests"), scratch_path(spark, "site"))
+    return audits.row_counts(store.read())
+
+
+WITHDRAW_ARTICLES_SQL = f"SELECT * FROM {STORED_COUNTS} ANTI JOIN id_requests USING (article_id)"
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a history that holds each article once, and tell how many rows each one lost."""
     return maintenance.compact_history(read_history(spark, data_dir), empty_store(spark))

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from litscope.scale.scratch import scratch_path
-from litscope.sources.fetch_xml import land_responses
+from litscope.sources.landing import land_responses
 from litscope.sources.store import Store
 from litscope.sources.tables import read_history, read_table
 
@@ -20,8 +20,8 @@ def copy_of_history(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
-def landed_responses(spark: SparkSession, data_dir: str) -> str:
-    """A new landing folder that holds the bodies of the folder's fetch responses, unchanged."""
+def landed_responses(spark: SparkSession, data_dir: str, table: str = "fetch_responses") -> str:
+    """A new landing folder that holds the bodies of one of the folder's tables of responses, unchanged."""
     landing = scratch_path(spark, "landing")
-    land_responses(read_table(spark, data_dir, "fetch_responses"), landing)
+    land_responses(read_table(spark, data_dir, table), landing)
     return landing

@@ -14,8 +14,8 @@ Result = TypeVar("Result")
 _LEAST_TASK_BYTES = 4096
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -25,12 +25,17 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of these rows starts with."""
-    return _settings(rows).numShufflePartitions()
+    return _settings(rows.sparkSession).numShufflePartitions()
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads at most."""
+    return _settings(spark).filesMaxPartitionBytes()
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _size_in_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    return _size_in_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A larger input is split by its scan already and is not shuffled.
     """
-    if rows.isStreaming or (size := _size_in_bytes(rows)) > _settings(rows).filesMaxPartitionBytes():
+    if rows.isStreaming or (size := _size_in_bytes(rows)) > split_bytes(rows.sparkSession):
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 1 + size // _LEAST_TASK_BYTES))
 

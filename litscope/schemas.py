@@ -3,7 +3,9 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ARTICLE_FIELDS = """
     search_date date, title string, abstract_sections array<string>, journal string, country string,
@@ -53,3 +55,23 @@ class Tables(NamedTuple):
 
 
 TABLE_NAMES = Tables._fields
+
+QUARANTINE_SCHEMA = "source string, problem string, text string, run_date date"
+
+STORED_SCHEMAS = {
+    **{name: SCHEMAS[name] for name in TABLE_NAMES},
+    # Rows that compacting took out because their article never reached all three tables.
+    **{f"stray_{name}": SCHEMAS[name] for name in TABLE_NAMES},
+    # Unreadable input.
+    "bad_records": QUARANTINE_SCHEMA,
+    "bad_pages": QUARANTINE_SCHEMA,
+    # The responses that batch jobs have loaded, and each run's ids found and records fetched.
+    "loaded_responses": "source string, run_date date",
+    "run_counts": "requested bigint, fetched bigint, run_date date",
+}
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))

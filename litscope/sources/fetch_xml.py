@@ -6,17 +6,14 @@ itself, and a file of any size is read by many tasks.
 """
 
 import re
-from collections.abc import Collection
-from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from litscope.files import partition_values
 from litscope.functions.dates import issue_day
 from litscope.scale.sizing import spread
-from litscope.sources.tables import MAX_BYTES_PER_BATCH, new_files, no_rows
 
 RECORD_TAG = "IndexedArticle"
 BOOK_TAG = "IndexedBookArticle"
@@ -38,7 +35,14 @@ _ALL_ELEMENTS = f"""
     MedlineJournalInfo: struct<Country: string>,
     KeywordList: array<struct<Keyword: array<string>>>
 """
-_PIECE_SCHEMA = "run_date date, source string, text string"
+
+# Inline markup such as <i> or <mml:mi>. The format's own elements all begin with a capital.
+_INLINE_NAME = r"[a-z][\w:.-]*+"
+_REFERENCE = r"&(?:amp|lt|gt|quot|apos|#\w++);"
+_ATTRIBUTE = rf"""\s++[\w:.-]++\s*+=\s*+(?:"(?:[^<&"]++|{_REFERENCE})*+"|'(?:[^<&']++|{_REFERENCE})*+')"""
+_CHARACTER_DATA = r"(?s:<!\[CDATA\[.*?\]\]>)"
+# The two code points that XML forbids and Spark's parser lets through.
+_NON_CHARACTERS = "\ufffe\uffff"
 
 
 def parse_xml(text: Column | str, fields: str) -> Column:
@@ -56,81 +60,54 @@ def opening_tag(tag: str) -> str:
     return rf"<{re.escape(tag)}(?:\s[^<>]*)?>"
 
 
-def _records_among(pieces: DataFrame, record_tag: str) -> DataFrame:
+def response_name(response_id: Column) -> Column:
+    """What a response is called as the ``source`` of a record or page."""
+    return F.concat(F.lit("response "), response_id.cast("string"))
+
+
+def with_source(responses: DataFrame) -> DataFrame:
+    """Add each response's name to a table of responses."""
+    return responses.withColumn("source", response_name(F.col("response_id")))
+
+
+def split_bodies(bodies: DataFrame, record_tag: str) -> DataFrame:
+    """One row per record in the column ``body``, with its ``text`` and whether it is ``closed``."""
     text, closing = F.col("text"), f"</{record_tag}>"
     closed = text.contains(closing)
     whole = F.concat(F.substring_index(text, closing, 1), F.lit(closing))
-    return pieces.where(text.rlike(rf"\A{opening_tag(record_tag)}")).withColumns(
-        {"closed": closed, "text": F.when(closed, whole).otherwise(text)}
+    return (
+        bodies.withColumn("text", F.explode(F.split("body", f"(?={opening_tag(record_tag)})")))
+        .drop("body")
+        .where(text.rlike(rf"\A{opening_tag(record_tag)}"))
+        .withColumns({"closed": closed, "text": F.when(closed, whole).otherwise(text)})
     )
 
 
 def split_responses(responses: DataFrame, record_tag: str = RECORD_TAG) -> DataFrame:
     """One row per record in a table of responses, with its ``text`` and ``source``."""
-    pieces = spread(responses).select(
-        "response_id",
-        "run_date",
-        "received_at",
-        F.concat(F.lit("response "), F.col("response_id").cast("string")).alias("source"),
-        F.explode(F.split("body", f"(?={opening_tag(record_tag)})")).alias("text"),
-    )
-    return _records_among(pieces, record_tag)
-
-
-def land_responses(responses: DataFrame, landing: str) -> None:
-    """Add the bodies to ``<landing>/run_date=<date>/``, many to a file to avoid small files."""
-    bodies = responses.select("run_date", F.coalesce("body", F.lit("")).alias("body"))
-    bodies.write.mode("append").partitionBy("run_date").text(landing)
-
-
-def landed_runs(spark: SparkSession, landing: str) -> set[date]:
-    """The runs that have a folder ``<landing>/run_date=<date>``."""
-    return {date.fromisoformat(value) for value in partition_values(spark, landing, "run_date")}
-
-
-def _pieces(reader: DataFrameReader | DataStreamReader, folders: list[str] | str, record_tag: str) -> DataFrame:
-    start, path = f"<{record_tag}", F.col("_metadata.file_path")
-    return reader.text(folders, lineSep=start, recursiveFileLookup=True).select(
-        F.regexp_extract(path, r"\A.*/run_date=([^/]+)/", 1).cast("date").alias("run_date"),
-        path.alias("source"),
-        F.concat(F.lit(start), "value").alias("text"),
-    )
-
-
-def read_landing(
-    spark: SparkSession, landing: str, run_dates: Collection[date] | None = None, record_tag: str = RECORD_TAG
-) -> DataFrame:
-    """One row per record in the files of some or all landed runs, with its ``text`` and ``source``.
-
-    A file holds one response or many, in UTF-8. No tag inside a record may begin with ``record_tag``.
-    """
-    runs = landed_runs(spark, landing) if run_dates is None else run_dates
-    folders = [f"{landing}/run_date={run_date}" for run_date in runs]
-    pieces = _pieces(spark.read, folders, record_tag) if folders else no_rows(spark, _PIECE_SCHEMA)
-    return _records_among(pieces, record_tag)
+    bodies = spread(responses).select("response_id", "run_date", "received_at", "body")
+    return split_bodies(with_source(bodies), record_tag)
 
 
-def stream_landing(
-    spark: SparkSession,
-    landing: str,
-    record_tag: str = RECORD_TAG,
-    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
-) -> DataFrame:
-    """:func:`read_landing` as a stream of newly landed files."""
-    reader = new_files(spark, max_bytes_per_batch)
-    return _records_among(_pieces(reader, f"{landing}/run_date=*", record_tag), record_tag)
+def _with_plain_markup(text: Column) -> Column:
+    """Strip inline tags of their attributes, and escape empty ones, which the parser would spell as a pair."""
+    bare = F.regexp_replace(text, rf"({_CHARACTER_DATA})|(<{_INLINE_NAME})(?:{_ATTRIBUTE})*+\s*+(?=/?>)", "$1$2")
+    up_to_empty_tag = rf"\G((?:[^<]++|{_CHARACTER_DATA}|<(?!{_INLINE_NAME}/>))*+)<"
+    needed = text.rlike(rf"<{_INLINE_NAME}[\s/]")
+    return F.when(needed, F.regexp_replace(bare, up_to_empty_tag, "$1&lt;")).otherwise(text)
 
 
 def _parse(records: DataFrame, elements: str) -> DataFrame:
-    article_id, corrupt = F.col("MedlineCitation.PMID"), F.col("_corrupt_record").isNotNull()
+    article_id, text = F.col("MedlineCitation.PMID"), F.col("text")
+    corrupt = reduce(or_, map(text.contains, _NON_CHARACTERS), F.col("_corrupt_record").isNotNull())
     problem = (
         F.when(corrupt & ~F.col("closed"), "cut_off")
         .when(corrupt, "ill_formed")
         .when(article_id.isNull(), "no_id")
     )
     return (
-        records.select("*", parse_xml("text", f"MedlineCitation struct<{elements}>"))
-        .withColumns({"problem": problem, "text": F.when(problem.isNotNull(), F.col("text"))})
+        records.select("*", parse_xml(_with_plain_markup(text), f"MedlineCitation struct<{elements}>"))
+        .withColumns({"problem": problem, "text": F.when(problem.isNotNull(), text)})
         .withColumn("article_id", article_id)
         .drop("closed", "_corrupt_record")
     )

@@ -1,12 +1,14 @@
-"""Results published under a fixed name for other tools to read."""
+"""Results written under a fixed name for other tools to read."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from litscope.files import exists
-from litscope.scale.scratch import materialize
-from litscope.sources.tables import no_rows
+from litscope.schemas import no_rows
+from litscope.sources.manifests import Manifests
 
 # The options under which each format gives back exactly what was written.
 FORMATS = {
@@ -22,30 +24,71 @@ FORMATS = {
     },
 }
 
+# In CSV, a text of nothing but backslashes and a final N gets one more backslash, to tell it from null.
+_ESCAPE, _UNESCAPE = (r"\A(\\+N)\z", r"\\$1"), (r"\A\\(\\+N)\z", "$1")
+
+
+def _for_csv(rows: DataFrame, file_format: str, replacement: tuple[str, str]) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string" and file_format == "csv"]
+    return rows.withColumns({name: F.regexp_replace(f"`{name}`", *replacement) for name in texts})
+
+
+def _read(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).format(file_format).options(**FORMATS[file_format]).load(path)
+    return _for_csv(rows, file_format, _UNESCAPE)
+
 
 def write_table(
     rows: DataFrame, folder: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the table ``<folder>/<name>`` and return it as read back. Nothing else there changes."""
-    path, options = f"{folder}/{name}", FORMATS[file_format]
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
-    writer.format(file_format).options(**options).partitionBy(*partition_by).save(path)
-    return rows.sparkSession.read.schema(rows.schema).format(file_format).options(**options).load(path)
+    """Replace the plain table ``<folder>/<name>`` and return it as read back. Nothing else there changes."""
+    writer = _for_csv(rows, file_format, _ESCAPE).write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
+    writer.format(file_format).options(**FORMATS[file_format]).partitionBy(*partition_by).save(f"{folder}/{name}")
+    return _read(rows.sparkSession, f"{folder}/{name}", file_format, rows.schema)
 
 
-def publish_report(report: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Like :func:`write_table`, for results that others are reading.
+@dataclass(frozen=True)
+class Publication:
+    """A report that others may be reading. Its manifest gives the one folder, the format and the schema."""
+
+    spark: SparkSession
+    path: str
 
-    The report is computed in full first, so the earlier publication stays up while that runs and
-    if it fails. A small report comes out as one file, a ranking in the order of its positions.
-    """
-    report = report.hint("rebalance")
-    if "position" in report.columns:
-        report = report.sortWithinPartitions("position")
-    return write_table(materialize(report), folder, name, file_format)
+    @property
+    def manifests(self) -> Manifests:
+        """The record of what has been published."""
+        return Manifests(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        """The latest whole publication."""
+        manifest = self.manifests.read()
+        (folder,) = manifest["folders"]
+        return _read(self.spark, f"{self.path}/{folder}", manifest["format"], StructType.fromJson(manifest["schema"]))
+
+    def replace(self, report: DataFrame, file_format: str = "parquet", **notes: object) -> DataFrame:
+        """Publish the report and return it as read back. The earlier one stays up meanwhile, and if this fails.
+
+        A small report comes out as one file, a ranking in the order of its positions. ``notes`` go into the manifest.
+        """
+        version, folder = self.manifests.latest_version() + 1, self.manifests.new_folder("data")
+        report = report.hint("rebalance")
+        if "position" in report.columns:
+            report = report.sortWithinPartitions("position")
+        written = self._write(report, folder, file_format)
+        manifest = {"folders": [folder], "format": file_format, "schema": report.schema.jsonValue()}
+        self.manifests.commit(version, manifest | notes)
+        return written
+
+    def _write(self, report: DataFrame, folder: str, file_format: str) -> DataFrame:
+        return write_table(report, self.path, folder, file_format)
+
+
+def publish_report(report: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Replace the publication ``<folder>/<name>`` all at once, and return it as read back."""
+    return Publication(report.sparkSession, f"{folder}/{name}").replace(report, file_format)
 
 
-def read_published(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """A report published as Parquet; empty if there has been no publication yet."""
-    path = f"{folder}/{name}"
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
+def read_published(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """A published report. Given a schema, one that was never published is empty instead of an error."""
+    publication = Publication(spark, f"{folder}/{name}")
+    return no_rows(spark, schema) if schema and not publication.manifests.latest_version() else publication.read()

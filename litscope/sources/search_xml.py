@@ -15,7 +15,7 @@ _TRAILING_CONTENT = rf"(?s)</eSearchResult\s*>{_FILLER}."
 
 
 def parse_pages(responses: DataFrame) -> DataFrame:
-    """One row per response with the ``ids`` it lists.
+    """Each response with the ``ids`` it lists, in place of its ``body``.
 
     ``problem`` is null for a readable page, else ``empty``, ``error`` or ``ill_formed``. Such a page
     lists nothing, not even the ids before a cut, and keeps its ``text``.
@@ -33,9 +33,7 @@ def parse_pages(responses: DataFrame) -> DataFrame:
         .select("*", parse_xml(body, _PAGE_FIELDS))
         .withColumn("problem", problem)
         .select(
-            "run_date",
-            "received_at",
-            F.concat(F.lit("response "), F.col("response_id").cast("string")).alias("source"),
+            *responses.drop("body").columns,
             "problem",
             F.when(F.col("problem").isNotNull(), body).alias("text"),
             F.when(F.col("problem").isNull(), ids).alias("ids"),

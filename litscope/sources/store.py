@@ -1,29 +1,30 @@
-"""The store: the publication, author and keyword history as partitioned Parquet tables.
+"""The store: the publication, author and keyword history, changed in all its tables at once.
 
-Rows lie in ``<store>/<table>.parquet/run_date=<date>/part=<name>/``, so a store also serves as a folder
-of input tables. A load is all rows of one run date. A batch job writes a load as a single part, and a
-stream adds one part per micro-batch. Every write overwrites its own partitions, so any job can be
-retried. One job writes to a store at a time.
+A load is all rows of one run date, and consists of named parts. A batch job writes a run as a single part, and a
+stream adds one per micro-batch. *Extra* parts hold rows that other jobs filed under that date; loading the run again
+leaves them alone. Every change writes its rows once, to new folders, and then commits one manifest. So readers never
+see half a change, a failed attempt leaves no trace in the tables, and any job can be retried.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from litscope.files import any_data_file, exists, partition_values
 from litscope.scale.sizing import side_by_side
-from litscope.schemas import SCHEMAS, TABLE_NAMES, Tables
-from litscope.sources.publish import write_table
-from litscope.sources.tables import no_rows
+from litscope.schemas import STORED_SCHEMAS, TABLE_NAMES, Tables
+from litscope.sources.manifests import Manifests
+from litscope.sources.snapshots import Snapshot, Write, part_label, split_label
 
-QUARANTINE_SCHEMA = "source string, problem string, text string, run_date date"
+WHOLE_RUN = "whole"
+EXTRA = "extra-"
 
-_WHOLE_LOAD = "whole"
+NamedRows = Tables | Mapping[str, DataFrame]
 
 
 def run_dates_of(*tables: DataFrame) -> set[date]:
@@ -32,147 +33,111 @@ def run_dates_of(*tables: DataFrame) -> set[date]:
     return {row.run_date for row in run_dates.distinct().collect()}
 
 
-@dataclass(frozen=True)
-class LoadTable:
-    """One table that is written load by load. Its schema includes ``run_date``."""
+def of_run(run_date: date) -> Column:
+    """Whether a stored row is one that loading this run would replace."""
+    return (F.col("run_date") == run_date) & ~F.col("part").startswith(EXTRA)
 
-    spark: SparkSession
-    path: str
-    schema: str
 
-    def create(self) -> None:
-        """Create the table unless it exists."""
-        if not exists(self.spark, self.path):
-            no_rows(self.spark, self.schema).write.partitionBy("run_date").parquet(self.path)
-
-    def read(self, run_dates: Collection[date] | None = None, without_part: str | None = None) -> DataFrame:
-        """All rows, or those of some loads, in which case no other load's files are even listed."""
-        folders = [self.path] if run_dates is None else self._folders(run_dates)
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, part string").option("basePath", self.path).parquet(*folders)
-        if without_part:
-            rows = rows.where(F.col("part") != without_part)
-        return rows.drop("part")
-
-    def run_dates(self) -> set[date]:
-        """The run dates that have a partition, even an emptied one."""
-        return {date.fromisoformat(value) for value in partition_values(self.spark, self.path, "run_date")}
-
-    def write_part(self, rows: DataFrame, part: str = _WHOLE_LOAD) -> None:
-        """Write the rows as the named part of their loads, in place of an earlier part of that name.
-
-        Nothing is shuffled, so each task makes a file for every load it has rows of. Rows of many loads
-        that a shuffle has mixed should be clustered first.
-        """
-        rows = rows.select(*StructType.fromDDL(self.schema).names, F.lit(part).alias("part"))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
-        writer.partitionBy("run_date", "part").parquet(self.path)
-
-    def replace_loads(self, rows: DataFrame, run_dates: Collection[date]) -> None:
-        """Make the rows the whole content of these loads; a load that has none ends up empty.
-
-        The rows must all belong to these loads, and must not be read from them.
-        """
-        earlier = {
-            (load, part): any_data_file(self.spark, f"{load}/part={part}")
-            for load in self._folders(run_dates)
-            for part in partition_values(self.spark, load, "part")
-        }
-        self.write_part(rows)
-        # Spark overwrites only partitions that get rows. One that still has its old file got none.
-        for (load, part), old_file in earlier.items():
-            if old_file and exists(self.spark, old_file):
-                write_table(no_rows(self.spark, self.schema).drop("run_date"), load, f"part={part}")
-
-    def _folders(self, run_dates: Collection[date]) -> list[str]:
-        return [f"{self.path}/run_date={run_date}" for run_date in self.run_dates().intersection(run_dates)]
-
-
-def quarantine_table(spark: SparkSession, folder: str, name: str) -> LoadTable:
-    """Where unreadable input is kept with its text, source and problem."""
-    return LoadTable(spark, f"{folder}/quarantine/{name}", QUARANTINE_SCHEMA)
+def _named(tables: NamedRows) -> Mapping[str, DataFrame]:
+    return tables._asdict() if isinstance(tables, Tables) else tables
+
+
+def _as_part(tables: NamedRows, part: str) -> Mapping[str, DataFrame]:
+    return {name: rows.withColumn("part", F.lit(part)) for name, rows in _named(tables).items()}
 
 
 @dataclass(frozen=True)
 class Store:
-    """The three history tables under one path."""
+    """The tables of ``STORED_SCHEMAS`` under one path. One job writes to it at a time."""
 
     spark: SparkSession
     path: str
 
-    def table(self, name: str) -> LoadTable:
-        """``pub_info``, ``pub_authors`` or ``pub_keywords``."""
-        return LoadTable(self.spark, f"{self.path}/{name}.parquet", SCHEMAS[name])
-
-    def quarantine(self, name: str) -> LoadTable:
-        """One of the store's tables of unreadable input."""
-        return quarantine_table(self.spark, self.path, name)
-
-    def prepare(self) -> None:
-        """Get ready for writing: create missing tables and finish a rewrite that was cut short."""
-        side_by_side(self.spark, lambda name: self.table(name).create(), TABLE_NAMES)
-        self._apply_pending()
-
-    def read(self, run_dates: Collection[date] | None = None) -> Tables:
-        """The whole history, or some of its loads."""
-        return Tables(*side_by_side(self.spark, lambda name: self.table(name).read(run_dates), TABLE_NAMES))
-
-    def run_dates(self) -> set[date]:
-        """The run dates that have a partition in any of the tables."""
-        return set().union(*(self.table(name).run_dates() for name in TABLE_NAMES))
-
-    def write_part(self, tables: Tables, part: str = _WHOLE_LOAD) -> None:
-        """Write the rows as the named part of their loads in all three tables."""
-
-        def write(name: str) -> None:
-            self.table(name).write_part(getattr(tables, name), part)
-
-        side_by_side(self.spark, write, TABLE_NAMES)
-
-    def replace_loads(self, tables: Tables, run_dates: Collection[date]) -> None:
-        """Replace these loads in all three tables.
-
-        Publications are written last, so a new load that shows in ``pub_info`` is whole.
-        """
-
-        def replace(name: str) -> None:
-            self.table(name).replace_loads(getattr(tables, name), run_dates)
-
-        side_by_side(self.spark, replace, ["pub_authors", "pub_keywords"])
-        replace("pub_info")
-
-    def rewrite_loads(self, tables: Tables, run_dates: Collection[date]) -> None:
-        """Replace these loads with rows that were derived from the store itself.
+    @property
+    def manifests(self) -> Manifests:
+        """The record of all changes."""
+        return Manifests(self.spark, self.path)
 
-        Such rows cannot be computed again once the replacing has begun. They are therefore saved
-        first, followed by a one-row note of the run dates. A stop before the note leaves the store
-        untouched; after it, the next :meth:`prepare` completes the change.
-        """
-        side_by_side(self.spark, lambda name: write_table(getattr(tables, name), self._pending, name), TABLE_NAMES)
-        listed = ",".join(str(run_date) for run_date in sorted(run_dates))
-        note = self.spark.range(1, numPartitions=1).select(F.lit(listed).alias("run_dates"))
-        write_table(note, self._pending, "note")
-        self._apply_pending()
+    def exists(self) -> bool:
+        """Whether there is a store at the path."""
+        return self.manifests.latest_version() > 0
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}/pending"
-
-    def _apply_pending(self) -> None:
-        if not exists(self.spark, f"{self._pending}/note"):
-            return
-        note = self.spark.read.schema("run_dates string").parquet(f"{self._pending}/note")
-        entry = note.where(F.col("run_dates") != "").first()
-        if entry is None:
-            return
-        run_dates = {date.fromisoformat(day) for day in entry.run_dates.split(",")}
-
-        def apply(name: str) -> None:
-            saved = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._pending}/{name}")
-            self.table(name).replace_loads(saved, run_dates)
-
-        side_by_side(self.spark, apply, TABLE_NAMES)
-        write_table(no_rows(self.spark, "run_dates string"), self._pending, "note")
-        for name in TABLE_NAMES:
-            write_table(no_rows(self.spark, SCHEMAS[name]), self._pending, name)
+    def create(self) -> None:
+        """Create the tables, empty, unless they exist."""
+        if not self.exists():
+            self.manifests.commit(1, {"folders": {}})
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The content as of one manifest, by default the latest."""
+        version = version or self.manifests.latest_version()
+        writes = {folder: Write(**write) for folder, write in self.manifests.read(version)["folders"].items()}
+        return Snapshot(self.spark, self.path, version, writes)
+
+    def table(self, name: str, run_dates: Collection[date] | None = None) -> DataFrame:
+        """One table, or some of its loads."""
+        return self.snapshot().rows(name, run_dates).drop("part", "folder", "file")
+
+    def read(self, run_dates: Collection[date] | None = None, with_parts: bool = False) -> Tables:
+        """The whole history, or some of its loads, as of one moment."""
+        snapshot, hidden = self.snapshot(), ["folder", "file"] if with_parts else ["folder", "file", "part"]
+        return Tables(*(snapshot.rows(name, run_dates).drop(*hidden) for name in TABLE_NAMES))
+
+    def publications_per_run(self) -> Counter[date]:
+        """How many publications each run has stored, extra parts aside. No table is read."""
+        counts = Counter()
+        for write in self.snapshot().writes.values():
+            for label, n_rows in write.parts.items():
+                run_date, part = split_label(label)
+                if write.table == "pub_info" and not part.startswith(EXTRA):
+                    counts[run_date] += n_rows
+        return counts
+
+    def replace_loads(self, tables: NamedRows, run_dates: Collection[date]) -> None:
+        """Store rows of these runs in place of what the runs stored in those tables before."""
+
+        def outdated(run_date: date, part: str) -> bool:
+            return run_date in run_dates and not part.startswith(EXTRA)
+
+        self._replace_parts(_as_part(tables, WHOLE_RUN), outdated)
+
+    def write_part(self, tables: NamedRows, part: str = WHOLE_RUN) -> None:
+        """Store the rows as the named part of their loads, in place of all earlier parts of that name."""
+        self._replace_parts(_as_part(tables, part), lambda _, name: name == part)
+
+    def replace_all(self, tables: NamedRows) -> None:
+        """Make the rows, each under its own ``part``, the whole content of their tables."""
+        self._replace_parts(_named(tables), lambda *_: True)
+
+    def rewrite_files(self, snapshot: Snapshot, files: Collection[str], change: Callable[[Tables], Tables]) -> None:
+        """Replace some files of the history with what ``change`` makes of their rows; it must keep ``part``."""
+        old = Tables(*(snapshot.rows(name).where(F.col("file").isin(sorted(files))) for name in TABLE_NAMES))
+        places = reduce(DataFrame.union, old.map(lambda rows: rows.select("folder", "file", part_label())))
+        gone, sizes = defaultdict(set), defaultdict(Counter)
+        for folder, file, label, n_rows in places.toDF("folder", "file", "label").groupBy(1, 2, 3).count().collect():
+            gone[folder].add(file)
+            sizes[folder][label] += n_rows
+        kept = {folder: write.without_files(gone[folder], sizes[folder]) for folder, write in snapshot.writes.items()}
+        self._commit(snapshot, kept, _named(change(old.map(lambda rows: rows.drop("folder", "file")))))
+
+    def _replace_parts(self, tables: Mapping[str, DataFrame], outdated: Callable[[date, str], bool]) -> None:
+        self.create()
+        snapshot = self.snapshot()
+        kept = dict(snapshot.writes)
+        for folder, write in snapshot.writes.items():
+            if write.table in tables:
+                kept[folder] = write.without_parts({label for label in write.parts if outdated(*split_label(label))})
+        self._commit(snapshot, kept, tables)
+
+    def _commit(self, before: Snapshot, kept: Mapping[str, Write], tables: Mapping[str, DataFrame]) -> None:
+        writes = {**kept, **dict(side_by_side(self.spark, lambda name: self._write(name, tables[name]), tables))}
+        folders = {folder: asdict(write) for folder, write in writes.items() if write.parts}
+        self.manifests.commit(before.version + 1, {"folders": folders})
+
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, Write]:
+        folder = self.manifests.new_folder(table)
+        rows.select(*StructType.fromDDL(STORED_SCHEMAS[table]).names, "part").write.parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema("run_date date, part string").parquet(f"{self.path}/{folder}")
+        sizes = written.groupBy("run_date", "part").count().select("run_date", part_label(), "count").collect()
+        if any(run_date is None for run_date, _, _ in sizes):
+            raise ValueError(f"Rows without a run_date can't be stored in {table}.")
+        return folder, Write(table, {label: n_rows for _, label, n_rows in sizes})

@@ -1,35 +1,35 @@
-"""Input tables. Each is ``<folder>/<name>.parquet``, a single file or a folder of files."""
+"""Input tables. Each is ``<folder>/<name>.parquet``, a single file or a folder of files.
+
+A store also serves as a folder, for the three history tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from litscope.files import is_folder
 from litscope.schemas import SCHEMAS, TABLE_NAMES, Tables
+from litscope.sources.store import Store
 
 # How much input one micro-batch takes, so that a backlog is worked off in steps that can be resumed.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
-
-
 def _columns(name: str) -> list[str]:
     return StructType.fromDDL(SCHEMAS[name]).names
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table with exactly its declared columns, however its folder is partitioned."""
+    if name in TABLE_NAMES and (store := Store(spark, folder)).exists():
+        return store.table(name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet").select(*_columns(name))
 
 
 def read_history(spark: SparkSession, folder: str) -> Tables:
-    """The three history tables, as exported to a folder."""
-    return Tables(*(read_table(spark, folder, name) for name in TABLE_NAMES))
+    """The three history tables of a store, or as exported to a folder."""
+    store = Store(spark, folder)
+    return store.read() if store.exists() else Tables(*(read_table(spark, folder, name) for name in TABLE_NAMES))
 
 
 def read_old_store(spark: SparkSession, folder: str) -> Tables:
@@ -46,6 +46,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The table as a stream of its files, those that arrive later included."""
+    if name in TABLE_NAMES and Store(spark, folder).exists():
+        raise ValueError(f"{folder} is a store, whose rows can be replaced. Follow its snapshots, not its files.")
     reader = new_files(spark, max_bytes_per_batch).schema(SCHEMAS[name])
     path = f"{folder}/{name}.parquet"
     # A file stream refuses the path of a single file but accepts a pattern that matches it.

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from litscope.files import partition_values
+from litscope.schemas import no_rows
 from litscope.sources.publish import write_table
-from litscope.sources.tables import no_rows
 
 
 def process_available(

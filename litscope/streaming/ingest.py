@@ -7,25 +7,28 @@ from litscope.functions.dates import utc_date
 from litscope.operators.copies import latest_copies
 from litscope.operators.normalize import complete_records, flatten
 from litscope.plans.loading import unseen_records
+from litscope.scale.joins import lookup_join
 from litscope.scale.scratch import materialize
 from litscope.schemas import SCHEMAS
 from litscope.sources.fetch_xml import bad_records, good_records, parse_records
-from litscope.sources.store import Store
+from litscope.sources.store import EXTRA, Store, run_dates_of
 from litscope.streaming.increments import UpsertTable, process_available
 
 
 def ingest_xml(store: Store, records: DataFrame, name: str = "xml") -> None:
     """Add each record of a landing folder's stream to the load of its run, exactly once.
 
-    A micro-batch is one part of every load that it touches, so a replay overwrites only itself.
-    Streams that write to the same store need different names.
+    A micro-batch is one part of every load that it touches, so a replay replaces only itself. Responses that a
+    batch job has loaded are skipped. Streams that write to the same store need different names.
     """
-    store.prepare()
+    store.create()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed, part = materialize(batch), f"{name}-{batch_id}"
-        store.quarantine("records").write_part(bad_records(parsed), part)
-        store.write_part(flatten(complete_records(good_records(parsed))), part)
+        parsed = materialize(batch)
+        loaded = store.table("loaded_responses", run_dates_of(parsed))
+        due = lookup_join(parsed, loaded, ["run_date", "source"], "anti")
+        tables = flatten(complete_records(good_records(due)))._asdict()
+        store.write_part(tables | {"bad_records": bad_records(due)}, f"{name}-{batch_id}")
 
     process_available(parse_records(records), load, store.path, name)
 
@@ -34,13 +37,14 @@ def append_new_only(store: Store, articles: DataFrame, known: DataFrame | None =
     """Store each article once, from the first micro-batch that has a complete copy of it.
 
     The store itself tells which ids were seen, along with the ``article_id`` values of ``known``, so a
-    repeat is caught however late it comes. A batch is filed under the arrival date of its newest record.
+    repeat is caught however late it comes. A batch is filed under the arrival date of its newest record,
+    as an extra part, which a weekly run of that date neither replaces nor takes for its own load.
     """
-    store.prepare()
+    store.create()
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        part = f"{name}-{batch_id}"
-        seen = store.table("pub_info").read(without_part=part).select("article_id")
+        part = f"{EXTRA}{name}-{batch_id}"
+        seen = store.snapshot().rows("pub_info").where(F.col("part") != part).select("article_id")
         if known is not None:
             seen = seen.unionByName(known.select("article_id"))
         unseen = materialize(unseen_records(batch, seen))

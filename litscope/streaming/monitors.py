@@ -12,6 +12,7 @@ from litscope.functions.records import is_complete
 from litscope.functions.text import article_text, tokens
 from litscope.operators.responses import first_sightings, sightings
 from litscope.operators.saved_searches import SearchSet
+from litscope.plans.intake import checked_searches
 from litscope.scale.scratch import materialize
 from litscope.scale.sieve import narrowed
 from litscope.sources.fetch_xml import RECORD_TAG, good_records, parse_ids, split_responses
@@ -25,7 +26,7 @@ def search_alerts(articles: DataFrame, searches: DataFrame, output: str) -> Data
     Each increment's folder holds only alerts not raised before. All alerts so far are returned.
     """
     name, keys = "alerts", ["search_id", "article_id"]
-    prepared = SearchSet.of(searches)
+    prepared = SearchSet.of(checked_searches(searches, output))
     alerts = AppendTable(
         articles.sparkSession, f"{output}/{name}", "search_id bigint, article_id string, received_at timestamp"
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from litscope.operators.normalize import complete_records, pub_info_rows
 from litscope.operators.reports import TOP_AUTHORS, TOP_KEYWORDS, count_by, labels_of, leading_labels
-from litscope.sources.publish import publish_report, read_published
+from litscope.sources.publish import Publication, publish_report, read_published
+from litscope.sources.snapshots import Snapshot
+from litscope.sources.store import Store
 from litscope.streaming.increments import UpsertTable, process_available
 
 BOARD_SIZES = {"author": TOP_AUTHORS, "keyword": TOP_KEYWORDS}
@@ -27,6 +29,13 @@ def running_report(articles: DataFrame, output: str) -> DataFrame:
     return read_published(articles.sparkSession, output, name, "report string, label string, n bigint")
 
 
+def _totals(pub_authors: DataFrame, pub_keywords: DataFrame) -> DataFrame:
+    labels = labels_of(pub_authors, "board", {"author": "author"}).unionByName(
+        labels_of(pub_keywords, "board", {"keyword": "keyword"})
+    )
+    return count_by(labels, "board", "label")
+
+
 def _boards(totals: DataFrame) -> DataFrame:
     return leading_labels(totals, "board", BOARD_SIZES).select("board", "position", "label", "n")
 
@@ -41,17 +50,36 @@ def leaderboards(pub_authors: DataFrame, pub_keywords: DataFrame, output: str) -
 
     The state store holds every label's total, and an increment emits only the totals that it changed.
     Totals never fall, so the new leaders are among those and the previous leaders. The tables must only
-    gain files: the rows of a load that is written again would count again.
+    gain files. A store, whose rows can be replaced, is followed by :func:`update_leaderboards`.
     """
     spark, name = pub_authors.sparkSession, "leaderboards"
-    labels = labels_of(pub_authors, "board", {"author": "author"}).unionByName(
-        labels_of(pub_keywords, "board", {"keyword": "keyword"})
-    )
     leaders = UpsertTable(spark, f"{output}/leaders", "board string, label string, n bigint", merge=_current_leaders)
 
     def republish(changed: DataFrame, batch_id: int) -> None:
         leaders.upsert(changed, batch_id)
         publish_report(_boards(leaders.read()), output, name)
 
-    process_available(count_by(labels, "board", "label"), republish, output, name, "update")
+    process_available(_totals(pub_authors, pub_keywords), republish, output, name, "update")
     return read_published(spark, output, name, "board string, position int, label string, n bigint")
+
+
+def update_leaderboards(store: Store, output: str) -> DataFrame:
+    """Bring ``<output>/leaderboards`` up to date with a store, and return the boards.
+
+    Every label's total is kept along with the version of the store that it counts. Only the writes that changed
+    since are read: what they held then is subtracted, and what they hold now is added. So a retried load counts
+    once, and merged or withdrawn rows stop counting.
+    """
+
+    def totals_of(snapshot: Snapshot) -> DataFrame:
+        return _totals(snapshot.rows("pub_authors"), snapshot.rows("pub_keywords"))
+
+    kept, now = Publication(store.spark, f"{output}/label_totals"), store.snapshot()
+    if kept.manifests.latest_version():
+        then = store.snapshot(kept.manifests.read()["store_version"])
+        lost = totals_of(then.changed_from(now)).withColumn("n", -F.col("n"))
+        terms = kept.read().unionByName(lost).unionByName(totals_of(now.changed_from(then)))
+        totals = terms.groupBy("board", "label").agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+    else:
+        totals = totals_of(now)
+    return publish_report(_boards(kept.replace(totals, store_version=now.version)), output, "leaderboards")

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -54,6 +55,26 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def stopping_after(monkeypatch) -> Callable:
+    """A context in which a job must fail, after it has written the files of one stored table."""
+    write = Store._write
+
+    @contextmanager
+    def stopping(last_table: str) -> Iterator[None]:
+        def write_and_stop(store, table, rows):
+            written = write(store, table, rows)
+            if table == last_table:
+                raise OSError("stopped on purpose")
+            return written
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+            patch.setattr(Store, "_write", write_and_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -249,6 +249,14 @@ def weekly_refresh(folder):
             yield {"panel": panel, "position": position, "label": label, "n": counts[label], "detail": detail}
 
 
+def weekly_refresh_from_files(folder):
+    for row in weekly_refresh(folder):
+        yield {"section": row["panel"], "label": row["label"], "n": row["n"], "position": row["position"]}
+    for run in fetch_counts(folder):
+        for section in ("requested", "fetched"):
+            yield {"section": section, "label": str(run["run_date"]), "n": run[section], "position": None}
+
+
 def shared_articles(rows, member):
     """For each member, how many articles it shares with every other."""
     lists = defaultdict(set)

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from litscope.operators.normalize import flatten
 from litscope.plans import loading, weekly
 from litscope.schemas import SCHEMAS, TABLE_NAMES
-from litscope.sources.fetch_xml import land_responses
-from litscope.sources.publish import FORMATS, publish_report
-from litscope.sources.store import LoadTable, Store
+from litscope.sources.landing import land_responses
+from litscope.sources.publish import FORMATS, Publication, publish_report, read_published
+from litscope.sources.store import Store
 from tests.support.awkward import LABELS
 from tests.support.rows import (
     SUNDAY,
@@ -44,10 +44,10 @@ def files_of(store: Store) -> set[Path]:
 
 
 def test_tables_are_created_once_with_the_declared_schemas(store):
-    store.prepare()
+    store.create()
     assert [rows.schema for rows in store.read()] == [StructType.fromDDL(SCHEMAS[name]) for name in TABLE_NAMES]
     loading.ingest_articles(store, catalogue("1"), SUNDAY)
-    store.prepare()
+    store.create()
     assert [rows.schema for rows in store.read()] == [StructType.fromDDL(SCHEMAS[name]) for name in TABLE_NAMES]
     assert content(store.read()) == [
         [("1", "COVID-19 vaccine uptake", "First part.", "Northland", "2021-03", date(2021, 3, 1), SUNDAY)],
@@ -87,7 +87,7 @@ def test_reloading_a_landed_run_replaces_that_run_only(store, tmp_path):
     land_responses(frame("fetch_responses", late), landing)
     loading.load_fetched_xml(store, landing, [SUNDAY])
     assert ids_per_table(store.read()) == [Counter("234")] * 3
-    assert tuples(store.quarantine("records").read(), "problem", "run_date") == [("cut_off", SUNDAY)]
+    assert tuples(store.table("bad_records"), "source", "problem", "run_date") == [("response 1", "cut_off", SUNDAY)]
 
 
 def test_resume_writes_only_what_is_missing(store):
@@ -131,12 +131,61 @@ def test_weekly_refresh_publishes_everything_and_can_be_run_again(spark, store,
             ("month", 2, "2021-02", 1, None),
         ]
     assert "3 ids found, 2 records fetched" in caplog.text
-    assert store.quarantine("records").read().count() == 1
-    assert tuples(spark.read.parquet(f"{output}/top_keywords")) == [(1, "stored", 1), (2, None, 0)]
+    assert store.table("bad_records").count() == 1
+    assert tuples(read_published(spark, output, "top_keywords")) == [(1, "stored", 1), (2, None, 0)]
     published = {path.name for path in Path(output).iterdir()}
     assert published == {"dashboard", "pubs_by_country", "pubs_by_month", "top_authors", "top_keywords"}
 
 
+def test_files_give_the_same_dashboard_counts_and_quarantine_as_tables(spark, tmp_path, output, caplog):
+    pages = [response(1, search_body("1", "2", "3")), response(2, search_body("4")[:-9]), response(3, None, LATER)]
+    bodies = [response(1, fetch_body(record_xml("1"), record_xml("2"))[:-60]), response(2, fetch_body(record_xml("3")))]
+    searched, fetched = frame("search_responses", pages), frame("fetch_responses", [*bodies, response(3, "", EARLIER)])
+    landings = [str(tmp_path / "searched"), str(tmp_path / "fetched")]
+    for responses, landing in zip((searched, fetched), landings):
+        land_responses(responses.coalesce(1), landing)
+
+    outcomes = []
+    for job, inputs in ((weekly.weekly_refresh, (searched, fetched)), (weekly.weekly_refresh_from_files, landings)):
+        store = Store(spark, str(tmp_path / job.__name__))
+        store.write_part(history(stored("emptied", EARLIER), stored("kept", LATER)))
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "litscope"):
+            dashboard = tuples(job(store, *inputs, output))
+        side_tables = [tuples(store.table(name)) for name in ("run_counts", "bad_pages", "bad_records")]
+        outcomes.append((dashboard, content(store.read()), side_tables, caplog.messages))
+        assert ids_per_table(store.read()) == [Counter(["1", "3", "kept"])] * 3
+        assert side_tables[0] == [(0, 0, LATER), (0, 0, EARLIER), (3, 2, SUNDAY)]
+        assert [len(rows) for rows in side_tables[1:]] == [2, 1]
+    assert outcomes[0] == outcomes[1]
+
+
+def test_a_load_shows_in_all_tables_or_in_none(store, stopping_after):
+    loading.ingest_articles(store, catalogue("1"), SUNDAY)
+    opened_before = store.read()
+    with stopping_after("pub_keywords"):
+        loading.ingest_articles(store, catalogue("2"), SUNDAY)
+    assert ids_per_table(store.read()) == [Counter("1")] * 3
+    assert len(store.manifests.unused_folders()) == 3
+    loading.ingest_articles(store, catalogue("3"), SUNDAY)
+    assert ids_per_table(store.read()) == [Counter("3")] * 3
+    assert ids_per_table(opened_before) == [Counter("1")] * 3
+
+
+def test_a_change_based_on_an_outdated_snapshot_is_refused(store):
+    loading.ingest_articles(store, catalogue("1"), SUNDAY)
+    outdated = store.snapshot()
+    loading.ingest_articles(store, catalogue("2"), LATER)
+    with pytest.raises(RuntimeError, match="Another job"):
+        store.rewrite_files(outdated, [], lambda old: old)
+    assert ids_per_table(store.read()) == [Counter("12")] * 3
+
+
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(store):
+    with pytest.raises(FileNotFoundError):
+        store.read()
+
+
 def test_a_week_without_hits_still_replaces_the_dashboard(store, output):
     assert weekly.weekly_refresh_from_catalogue(store, catalogue("1"), TERM, SUNDAY, output).count() == 3
     assert weekly.weekly_refresh_from_catalogue(store, catalogue("1"), "measles", SUNDAY, output).count() == 0
@@ -155,7 +204,7 @@ def test_only_the_latest_copy_decides_whether_an_article_is_a_hit(store):
 def test_catch_up_fills_gaps_and_clears_strays_but_leaves_loads_alone(store):
     store.write_part(history(stored("1", EARLIER)))
     untouched = files_of(store)
-    store.table("pub_authors").write_part(frame("pub_authors", [stored("8"), stored("9", date(2021, 3, 28))]))
+    store.write_part({"pub_authors": frame("pub_authors", [stored("8"), stored("9", date(2021, 3, 28))])}, "stopped")
     on_sunday = catalogue("2", search_date=SUNDAY)
     for missed in ([SUNDAY, LATER, date(2021, 3, 28)], [date(2021, 3, 28)]):
         assert weekly.catch_up_missed_runs(store, on_sunday, TERM, EARLIER, date(2021, 3, 30)) == missed
@@ -163,16 +212,8 @@ def test_catch_up_fills_gaps_and_clears_strays_but_leaves_loads_alone(store):
     assert untouched <= files_of(store)
 
 
-def test_a_catch_up_that_fails_part_way_is_made_up_by_the_next(store, monkeypatch):
-    replace_loads = LoadTable.replace_loads
-
-    def fail_on_keywords(table, rows, run_dates):
-        if table.path.endswith("pub_keywords.parquet"):
-            raise OSError("stopped")
-        replace_loads(table, rows, run_dates)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(LoadTable, "replace_loads", fail_on_keywords)
+def test_a_catch_up_that_fails_part_way_is_made_up_by_the_next(store, stopping_after):
+    with stopping_after("pub_keywords"):
         weekly.catch_up_missed_runs(store, catalogue("1"), TERM, SUNDAY, SUNDAY)
     weekly.catch_up_missed_runs(store, catalogue("1"), TERM, SUNDAY, SUNDAY)
     assert ids_per_table(store.read()) == [Counter("1")] * 3
@@ -181,7 +222,7 @@ def test_a_catch_up_that_fails_part_way_is_made_up_by_the_next(store, monkeypatc
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_a_publication_reads_back_exactly_and_replaces_the_one_before(output, file_format):
     schema = "label string, n bigint"
-    labels = [*LABELS, None, "back\\slash", "#hash", "a\r\nb"]
+    labels = [*LABELS, None, "back\\slash", "#hash", "a\r\nb", r"\N", r"\\N", r"a\N", "\\N\n"]
     report = frame(schema, [{"label": label, "n": no} for no, label in enumerate(labels)])
     publish_report(frame(schema, [{"label": "old", "n": 1}]), output, "report", file_format)
     assert tuples(publish_report(report, output, "report", file_format)) == tuples(report)
@@ -191,4 +232,21 @@ def test_a_report_that_fails_leaves_the_earlier_publication(spark, output):
     publish_report(spark.range(3), output, "report")
     with pytest.raises(Exception, match="broken"):
         publish_report(spark.range(3).where(F.raise_error("broken").isNull()), output, "report")
-    assert spark.read.parquet(f"{output}/report").count() == 3
+    assert read_published(spark, output, "report").count() == 3
+
+
+def test_a_failure_in_the_final_write_leaves_the_earlier_publication(spark, output, monkeypatch):
+    write = Publication._write
+
+    def write_and_stop(publication, *arguments):
+        write(publication, *arguments)
+        assert publication.read().count() == 3
+        raise OSError("stopped")
+
+    publish_report(spark.range(3), output, "report")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Publication, "_write", write_and_stop)
+        publish_report(spark.range(5), output, "report")
+    assert read_published(spark, output, "report").count() == 3
+    publish_report(spark.range(7), output, "report", "json")
+    assert read_published(spark, output, "report").count() == 7

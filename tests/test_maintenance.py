@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from litscope.plans import maintenance
-from litscope.schemas import Tables
-from litscope.sources import store as storage
-from litscope.sources.store import LoadTable, Store
+from litscope.plans import loading, maintenance
+from litscope.schemas import TABLE_NAMES, Tables
+from litscope.sources.publish import read_published
+from litscope.sources.store import Store
 from tests.support.rows import SUNDAY, article, content, frame, history, ids_per_table, stored, tuples
 
 EARLIER, ARRIVAL = date(2021, 3, 7), date(2021, 3, 16)
@@ -34,55 +34,68 @@ def assert_merged(store: Store) -> None:
     assert [tuples(rows, "article_id", "title", "run_date") for rows in store.read()] == [expected] * 3
 
 
-def test_upsert_replaces_all_rows_of_an_id_and_rewrites_only_touched_loads(filled):
-    untouched = set(Path(filled.path).glob(f"*/run_date={EARLIER}/*/*.parquet"))
+def files_with(store: Store, article_id: str) -> list[list[tuple]]:
+    return [tuples(store.snapshot().rows(name).where(f"article_id = '{article_id}'"), "file") for name in TABLE_NAMES]
+
+
+def test_upsert_replaces_all_rows_of_an_id_and_rewrites_only_touched_files(filled):
+    untouched = files_with(filled, "3")
     actions = maintenance.upsert_revised_articles(filled, frame("articles", COPIES))
     assert tuples(actions) == [("1", "updated"), ("4", "inserted")]
     assert_merged(filled)
     merged = set(Path(filled.path).rglob("*.parquet"))
-    assert untouched and untouched <= merged
+    assert all(untouched) and files_with(filled, "3") == untouched
     assert maintenance.upsert_revised_articles(filled, frame("articles", COPIES)).isEmpty()
     assert set(Path(filled.path).rglob("*.parquet")) == merged
 
 
-def test_upsert_loses_nothing_if_it_stops_with_a_load_wiped(filled, monkeypatch):
-    replace_loads = LoadTable.replace_loads
-
-    def wipe_and_stop(table, rows, run_dates):
-        replace_loads(table, rows.limit(0), run_dates)
-        raise OSError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(LoadTable, "replace_loads", wipe_and_stop)
+@pytest.mark.parametrize("table", ["pub_info", "pub_keywords"])
+def test_an_upsert_that_stops_changes_nothing_and_can_be_repeated(filled, stopping_after, table):
+    before = content(filled.read())
+    with stopping_after(table):
         maintenance.upsert_revised_articles(filled, frame("articles", COPIES))
+    assert content(filled.read()) == before
     maintenance.upsert_revised_articles(filled, frame("articles", COPIES))
     assert_merged(filled)
 
 
-def test_upsert_changes_nothing_if_it_stops_before_its_rows_are_saved(filled, monkeypatch):
-    before, write_table = content(filled.read()), storage.write_table
+def test_upsert_writes_each_row_once_and_no_folder_per_run_date(spark, store):
+    copies = [article(str(day), f"2021-05-{day:02}") for day in range(1, 31)]
+    maintenance.upsert_revised_articles(store, frame("articles", copies))
+    assert len(list(Path(store.path).glob("pub_*"))) == 3
+    assert spark.read.parquet(f"{store.path}/pub_info-*").count() == 30
 
-    def fail_on_keywords(rows, folder, name):
-        if name == "pub_keywords":
-            raise OSError("stopped")
-        return write_table(rows, folder, name)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(storage, "write_table", fail_on_keywords)
-        maintenance.upsert_revised_articles(filled, frame("articles", COPIES))
-    filled.prepare()
-    assert content(filled.read()) == before
-
-
-def test_compacting_in_place_quarantines_strays_and_then_has_nothing_to_remove(spark, store):
+def test_a_run_replaces_its_own_rows_but_not_those_merged_on_its_date(store):
+    store.write_part(history(stored("1"), stored("5", ARRIVAL)).map(lambda rows: rows.coalesce(1)))
+    maintenance.upsert_revised_articles(store, frame("articles", COPIES[:1]))
+    loading.ingest_articles(store, frame("articles", [article("6")]), ARRIVAL)
+    assert ids_per_table(store.read()) == [Counter("16")] * 3
+    maintenance.compact_history(store.read(with_parts=True), store)
+    loading.ingest_articles(store, frame("articles", [article("7")]), ARRIVAL)
+    assert ids_per_table(store.read()) == [Counter("17")] * 3
+
+
+def test_withdrawing_matches_exact_ids_republishes_and_can_be_repeated(spark, filled, output):
+    filled.write_part({"pub_authors": frame("pub_authors", [stored("stray")])}, "stopped")
+    ids = frame("id_requests", [{"article_id": text} for text in ("1", "1", "3", "stray", " 2", "02", "9", None)])
+    versions = set()
+    for _ in range(2):
+        maintenance.withdraw_articles(filled, ids, output)
+        versions.add(filled.snapshot().version)
+        assert ids_per_table(filled.read()) == [Counter("2")] * 3
+        assert tuples(read_published(spark, output, "dashboard"), "n") == [(1,)] * 3
+    assert len(versions) == 1 and filled.publications_per_run() == {SUNDAY: 1}
+
+
+def test_compacting_in_place_quarantines_strays_and_then_has_nothing_to_remove(store):
     store.write_part(history(stored("1", EARLIER), stored("1"), stored("1"), stored("2", EARLIER)))
-    store.table("pub_info").write_part(frame("pub_info", [stored("2"), stored("3")]), part="stopped")
+    store.write_part({"pub_info": frame("pub_info", [stored("2"), stored("3")])}, "stopped")
     removed = maintenance.compact_history(store.read(), store)
     assert tuples(removed, "article_id", "run_date", "removed_rows") == [("1", SUNDAY, 6), ("2", EARLIER, 1)]
     assert tuples(maintenance.compact_history(store.read(), store), "removed_rows") == [(0,), (0,)]
     assert ids_per_table(store.read()) == [Counter("12")] * 3
-    quarantined = spark.read.parquet(f"{store.path}/quarantine/pub_info")
-    assert tuples(quarantined, "article_id", "abstract") == [("3", "Stored text.")]
+    assert tuples(store.table("stray_pub_info"), "article_id", "abstract") == [("3", "Stored text.")]
 
 
 def old_store() -> Tables:

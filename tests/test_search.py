@@ -1,11 +1,14 @@
 import math
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from litscope.functions.text import article_text, tokens
 from litscope.operators.saved_searches import SearchSet, match_saved_searches
 from litscope.operators.search import search
+from litscope.plans.intake import checked_searches
 from litscope.plans.search_index import SearchIndex
 from tests.support.rows import article, assert_same_rows, dicts, frame, tuples
 
@@ -51,6 +54,12 @@ def test_a_saved_search_without_tokens_is_reported_and_the_others_go_on(articles
     assert "without tokens" in caplog.text
 
 
+def test_every_term_without_tokens_is_listed(spark, output):
+    blank = ["-" * length for length in range(50)]
+    checked_searches(searches("dose", *blank), output)
+    assert {term for (term,) in tuples(spark.read.parquet(f"{output}/blank_terms"), "term")} == set(blank)
+
+
 def test_saved_searches_match_the_same_when_their_tokens_are_too_many_to_inline(articles):
     def hits(prepared: SearchSet):
         wanted = prepared.wanted(tokens(article_text())).alias("tokens")
@@ -64,7 +73,22 @@ def test_saved_searches_match_the_same_when_their_tokens_are_too_many_to_inline(
 def test_the_index_ranks_like_a_scan_and_a_rebuild_replaces_it(spark, articles, output):
     index = SearchIndex(spark, output)
     index.build(frame("articles", [article("gone", title="dose trial")]))
-    index.build(articles)
+    index.build(articles, postings_per_shard=2)
     assert_same_rows(dicts(index.search("dose trial", *MARCH)), dicts(search(articles, "dose trial", *MARCH)))
     scan = index.lookup(["dose"])._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.selectedPartitions().partitionCount() == 1
+
+
+def test_the_index_grows_in_shards_whose_files_hold_consecutive_tokens(spark, output, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [article(str(no), title=f"common w{no}", abstract_sections=None) for no in range(1000)]
+    index = SearchIndex(spark, output)
+    index.build(frame("articles", rows), postings_per_shard=900)
+    assert index.manifests.read()["n_shards"] == 3
+    holding_common = 0
+    for shard in Path(output).glob("*/postings/shard=*"):
+        files = [pq.read_table(file)["token"].to_pylist() for file in sorted(shard.glob("*.parquet"))]
+        assert sum(files, []) == sorted(sum(files, []))
+        holding_common += sum("common" in held for held in files)
+    assert holding_common >= 4
+    assert index.lookup(["common", "w7", "absent"]).count() == 1001

@@ -1,7 +1,7 @@
 """Each incremental job must end with the batch result, however its input is cut, stopped and replayed."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -10,15 +10,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from litscope.operators.audits import publications_with_counts, row_counts
-from litscope.plans.loading import ingest_articles
+from litscope.operators.reports import top_authors
+from litscope.plans import loading, maintenance, weekly
 from litscope.queries import streams
 from litscope.queries.sql_fragments import saved_search_hits
-from litscope.sources.fetch_xml import stream_landing
+from litscope.sources.landing import land_responses, stream_landing
 from litscope.sources.tables import read_table, stream_table
 from litscope.streaming import increments, ingest, monitors, reports
 from litscope.streaming.increments import UpsertTable
 from tests.support import brute_force
-from tests.support.rows import add_file, article, assert_same_rows, dicts, frame, read_rows, run_sql, stored, tuples
+from tests.support.rows import (
+    SUNDAY,
+    add_file,
+    article,
+    assert_same_rows,
+    dicts,
+    fetch_body,
+    frame,
+    ids_per_table,
+    person,
+    read_rows,
+    record_xml,
+    response,
+    run_sql,
+    stored,
+    tuples,
+)
 
 ONE_FILE = 1
 
@@ -75,7 +92,7 @@ def test_xml_files_are_loaded_exactly_once(spark, deliver, store, awkward_dir):
     )
     assert_same_rows(dicts(row_counts(store.read())), brute_force.load_fetched_xml(awkward_dir))
     n_bad = sum(row["bad_records"] for row in brute_force.validate_fetch_responses(awkward_dir))
-    assert store.quarantine("records").read().count() == n_bad
+    assert store.table("bad_records").count() == n_bad
 
 
 def test_running_report(deliver, output, awkward_dir):
@@ -161,14 +178,57 @@ def test_folding_keeps_the_content_and_bounds_the_folders_read(spark, output):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=6", "batch=7"}
 
 
-def test_leaderboards_follow_the_loads_of_a_store(spark, store, output):
-    for day in (7, 14):
-        ingest_articles(store, frame("articles", [article("1")]), date(2021, 3, day))
-        tables = (stream_table(spark, store.path, name) for name in ("pub_authors", "pub_keywords"))
-        boards = reports.leaderboards(*tables, output)
+def test_leaderboards_follow_the_loads_of_a_store(store, output):
+    for day in (7, 14, 14):
+        loading.ingest_articles(store, frame("articles", [article("1")]), date(2021, 3, day))
+        boards = reports.update_leaderboards(store, output)
         assert tuples(boards) == [("author", 1, "Ana Reyes", day // 7), ("keyword", 1, "vaccine", day // 7)]
 
 
+def test_leaderboards_equal_the_report_after_rows_are_merged_and_withdrawn(store, output):
+    def assert_current():
+        board = reports.update_leaderboards(store, output).where("board = 'author'")
+        assert tuples(board, "position", "label", "n") == tuples(top_authors(store.table("pub_authors")).drop("affiliation"))
+
+    loading.ingest_articles(store, frame("articles", [article(no) for no in "123"]).coalesce(2), SUNDAY)
+    assert_current()
+    revised = article("1", "2021-04-01", authors=[person("Cy", "Oak")])
+    maintenance.upsert_revised_articles(store, frame("articles", [revised]))
+    assert_current()
+    maintenance.withdraw_articles(store, frame("id_requests", [{"article_id": no} for no in "23"]), output)
+    assert_current()
+
+
+def test_a_store_is_not_streamed_file_by_file(spark, store):
+    store.create()
+    with pytest.raises(ValueError, match="is a store"):
+        stream_table(spark, store.path, "pub_authors")
+
+
+def test_the_sunday_job_neither_erases_nor_claims_what_a_stream_stored_that_day(spark, store, tmp_path):
+    def stream(*ids: str) -> None:
+        add_file(tmp_path, "articles", [article(no, str(SUNDAY)) for no in ids])
+        ingest.append_new_only(store, stream_table(spark, str(tmp_path), "articles"))
+
+    stream("1", "2")
+    hits = frame("articles", [article("3")])
+    assert weekly.catch_up_missed_runs(store, hits, "vaccine", SUNDAY, SUNDAY) == [SUNDAY]
+    stream("1", "3", "4")
+    loading.append_new_only(store, frame("articles", [article("2"), article("3")]), SUNDAY)
+    assert ids_per_table(store.read()) == [Counter("1234")] * 3
+
+
+def test_batch_and_stream_share_a_landing_folder_without_doubling(spark, store, tmp_path):
+    landing = str(tmp_path / "landing")
+    for no, job in enumerate(["batch", "stream", "batch", "stream"]):
+        land_responses(frame("fetch_responses", [response(no, fetch_body(record_xml(str(no))))]), landing)
+        if job == "batch":
+            loading.load_fetched_xml(store, landing)
+        else:
+            ingest.ingest_xml(store, stream_landing(spark, landing))
+        assert ids_per_table(store.read()) == [Counter("0123"[: no + 1])] * 3
+
+
 def test_a_label_that_was_off_the_board_returns_with_its_whole_count(spark, tmp_path, output):
     def deliver_names(*names: str):
         add_file(tmp_path, "pub_authors", [stored("1", author=name) for name in names])

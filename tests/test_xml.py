@@ -3,9 +3,12 @@
 import gzip
 from datetime import date
 
+import pytest
+
 from litscope.plans import intake
-from litscope.sources.fetch_xml import bad_records, good_records, parse_records, read_landing, split_responses
-from litscope.sources.store import quarantine_table
+from litscope.sources.fetch_xml import bad_records, good_records, parse_records, split_responses
+from litscope.sources.landing import land_responses, read_landing
+from litscope.sources.run_tables import quarantine_table
 from litscope.sources.tables import read_table, stream_table
 from litscope.streaming.ingest import keep_latest_revision
 from tests.support.rows import SUNDAY, article, dicts, fetch_body, frame, record_xml, response, search_body, tuples
@@ -39,6 +42,45 @@ def test_text_is_decoded_but_not_trimmed_and_keeps_inline_tags():
     assert tuples(parsed, "article_id", "title") == [("007", " Q<sub>2</sub> & é <3 ")]
 
 
+def test_inline_tags_lose_their_attributes_and_empty_ones_stay_empty():
+    titles = {
+        """a<br/>b<br class="x" />c""": "a<br/>b<br/>c",
+        """<i class="x" id='1 &amp; 2'>a</i><mml:mi v=">">b</mml:mi>""": "<i>a</i><mml:mi>b</mml:mi>",
+        """&lt;i class="x"&gt;<![CDATA[<b id="1"><br/>]]><hr/>""": """<i class="x"><b id="1"><br/><hr/>""",
+        """<i class="1 & 2">a</i>""": None,
+    }
+    records = [record_xml("1", title=f"<ArticleTitle>{title}</ArticleTitle>") for title in titles]
+    responses = frame("fetch_responses", [response(no, fetch_body(record)) for no, record in enumerate(records)])
+    found = dict(tuples(good_records(parse_records(split_responses(responses))), "response_id", "title"))
+    assert [found.get(no) for no in range(len(titles))] == list(titles.values())
+
+
+@pytest.mark.parametrize("character", ["\ufffe", "\uffff", "&#xFFFE;", "\x01"])
+def test_a_character_that_xml_forbids_makes_a_record_ill_formed(character):
+    body = fetch_body(record_xml("1", title=f"<ArticleTitle>{character}</ArticleTitle>"))
+    parsed = parse_records(split_responses(frame("fetch_responses", [response(1, body)])))
+    assert tuples(parsed, "problem") == [("ill_formed",)]
+
+
+def test_landed_responses_give_the_same_records_and_quarantine_as_their_table(spark, medium_dir, tmp_path):
+    record = record_xml("8", rest="<IndexedArticleRef>9</IndexedArticleRef>")
+    cut_anywhere = [response(-1 - end, fetch_body(record)[:end]) for end in range(len(fetch_body(record)) + 1)]
+    responses = read_table(spark, medium_dir, "fetch_responses").union(frame("fetch_responses", cut_anywhere))
+    land_responses(responses, str(tmp_path / "landing"))
+    from_files = parse_records(read_landing(spark, str(tmp_path / "landing")))
+    assert tuples(from_files) == tuples(parse_records(split_responses(responses)), *from_files.columns)
+
+
+@pytest.mark.parametrize("split_bytes", ["700", "1m"])
+def test_a_file_keeps_a_record_with_a_similar_inner_tag_and_closes_no_open_one(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    body = MIXED + record_xml("7", rest="<IndexedArticleRef>9</IndexedArticleRef>") + CUT_OFF
+    from_file = parse_records(read_landing(spark, land(tmp_path, "a.xml", body.encode()))).drop("source")
+    from_table = parse_records(split_responses(frame("fetch_responses", [response(1, body)])))
+    assert tuples(from_file) == tuples(from_table, *from_file.columns)
+    assert tuples(good_records(from_file), "article_id") == [("1",), ("3",), ("5",), ("7",)]
+
+
 def test_record_tag_is_a_parameter_and_may_have_attributes(spark, tmp_path):
     body = MIXED.replace("IndexedArticle", "Paper").replace("<Paper>", '<Paper Status="new">')
     from_table = split_responses(frame("fetch_responses", [response(1, body)]), "Paper")
