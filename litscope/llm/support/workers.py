@@ -1,10 +1,7 @@
 """Running Python on the executors over Arrow batches, with few Python objects alive at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice, starmap
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,28 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import litscope
-from litscope.files import write_bytes
-from litscope.scale.scratch import application_folder
+from litscope.scale.shipping import ship_library
 
-_ARCHIVE = "litscope-sources.zip"
 _ROWS_AT_A_TIME = 512
 
 
-def _ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors once, so that they needn't have it installed."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    package = Path(litscope.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{application_folder(spark)}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for start in range(0, len(columns[0]), _ROWS_AT_A_TIME):
         yield from zip(*(column.slice(start, _ROWS_AT_A_TIME).to_pylist() for column in columns))
@@ -46,7 +26,7 @@ def _arrays(values: Iterator, kind: pa.DataType) -> Iterator[pa.Array]:
 
 def apply_to_batches(function: Callable[..., Iterable[pa.Array]], result_type: str, *arguments: Column | str) -> Column:
     """The column that a function of Arrow arrays computes, in as many consecutive parts as it likes."""
-    _ship_library(SparkSession.active())
+    ship_library(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply_to_batch(*columns: pa.Array) -> pa.Array:
@@ -65,7 +45,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Turn each partition's stream of batches into another."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -92,7 +72,7 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Turn each group's table into another. The caller must have bounded the groups."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
 
     def map_group(group: pa.Table) -> pa.Table:
         return function(group)
