@@ -46,7 +46,7 @@ def _bundled() -> Column:
 def _located(pieces: DataFrame, condition: Column) -> DataFrame:
     path = F.col("_metadata.file_path")
     run_date = F.regexp_extract(path, r"\A.*/run_date=([^/]+)/", 1).cast("date")
-    return pieces.where(condition).select(run_date, path, _bundled(), "value").toDF("run_date", "path", "bundled", "value")
+    return pieces.where(condition).withColumns({"run_date": run_date, "path": path, "bundled": _bundled()})
 
 
 def _batch_reader(spark: SparkSession, landing: str, run_dates: Collection[date] | None) -> _Reader:
@@ -64,7 +64,8 @@ def _responses(read: _Reader, condition: Column) -> DataFrame:
     value, response_id = F.col("value"), F.substring_index("value", "?>", 1)
     header = F.length(response_id) + len("?>\n")
     body = F.substring(value, header + 1, F.length(value) - header - len("\n"))
-    return read(condition, _MARKER).select(
+    before_first_marker = F.col("bundled") & (value == "")
+    return read(condition, _MARKER).where(~before_first_marker).select(
         "run_date",
         F.when(F.col("bundled"), response_name(response_id)).otherwise(F.col("path")).alias("source"),
         F.when(F.col("bundled"), body).otherwise(value).alias("body"),
