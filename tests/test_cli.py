@@ -4,6 +4,7 @@ import pytest
 
 from litscope import cli
 from litscope.schemas import SCHEMAS
+from litscope.sources.publish import read_published
 from tests.support import brute_force
 from tests.support.rows import add_file, article, assert_same_rows, dicts, fetch_body, record_xml, stored
 
@@ -17,7 +18,7 @@ def run(line: str) -> None:
 def test_import_then_weekly_refresh(spark, small_dir, tmp_path):
     run(f"import-history --data {small_dir} --store {tmp_path}/store")
     run(f"weekly-refresh --data {small_dir} --store {tmp_path}/store --output {tmp_path}/site")
-    dashboard = spark.read.parquet(f"{tmp_path}/site/dashboard")
+    dashboard = read_published(spark, f"{tmp_path}/site", "dashboard")
     assert_same_rows(dicts(dashboard), list(brute_force.weekly_refresh(small_dir)))
 
 
@@ -39,7 +40,11 @@ def test_every_command_runs_on_one_store(spark, tmp_path):
         f"load-xml --landing {tmp_path}/landing {store}",
         *(f"{name} {data} {store} --run-date 2021-04-04" for name in ("append-new", "ingest", "resume")),
         *(f"{name} {data} {store}" for name in ("upsert", "stream-new")),
+        f"refresh-from-files --search-landing {tmp_path}/pages --landing {tmp_path}/landing {store} {output}",
+        f"withdraw --ids {tmp_path}/in/id_requests.parquet {store} {output}",
         f"compact {store}",
+        f"list-unused --path {tmp_path}/store",
+        f"stream-leaderboards --data {tmp_path}/store --output {tmp_path}/boards",
         f"publish {store} {output} --file-format json",
         *(f"{name} {data} {output}" for name in ("xml-to-articles", "check-responses", "check-articles")),
         *(f"{name} {data} {output}" for name in ("publish-searches", "learn-topics", "suggest-keywords")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from litscope.scale import components
 from litscope.scale.joins import HotKeys, join_in_strips, lookup_join, repeated_join, with_group_size
 from litscope.scale.ranking import top_k, with_neighbour, with_position
-from litscope.scale.scratch import materialize, scratch_path, shared_folder, temporary_scratch
+from litscope.scale.scratch import discard, materialize, scratch_path, shared_folder, temporary_scratch
 from litscope.scale.sieve import Sieve
 from litscope.scale.sizing import is_small
 from tests.support.rows import plan_of, tuples
@@ -139,3 +139,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_discarding_removes_only_tables_that_were_materialized(spark, output):
+    spark.range(3).write.parquet(output)
+    foreign, own = spark.read.parquet(output), materialize(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in own.inputFiles()]
+    discard(foreign, None, own.select("id"))
+    assert own.count() == foreign.count() == 3
+    discard(own)
+    assert files and not any(file.exists() for file in files)

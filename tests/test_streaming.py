@@ -188,7 +188,8 @@ def test_leaderboards_follow_the_loads_of_a_store(store, output):
 def test_leaderboards_equal_the_report_after_rows_are_merged_and_withdrawn(store, output):
     def assert_current():
         board = reports.update_leaderboards(store, output).where("board = 'author'")
-        assert tuples(board, "position", "label", "n") == tuples(top_authors(store.table("pub_authors")).drop("affiliation"))
+        report = top_authors(store.table("pub_authors"))
+        assert tuples(board, "position", "label", "n") == tuples(report, "position", "author", "n")
 
     loading.ingest_articles(store, frame("articles", [article(no) for no in "123"]).coalesce(2), SUNDAY)
     assert_current()
