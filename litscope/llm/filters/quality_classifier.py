@@ -165,5 +165,6 @@ def score_quality(documents: DataFrame, model: QualityModel, host: Column, path:
     host_prior = (F.col("good") - own + host_strength * overall) / (F.col("n") - 1 + host_strength)
     path_prior = (F.col("path_good") - own + path_strength * host_prior) / (F.col("path_n") - 1 + path_strength)
     score = _sigmoid(F.col("log_odds") - _logit(F.lit(model.good_share)) + _logit(path_prior))
-    verdict = {"text_score": own, "host_prior": host_prior, "path_prior": path_prior, "score": score, "kept": score >= 0.5}
-    return lookup_join(texts, sites, ["host", "path"]).withColumns(verdict).select("doc_id", "host", "path", *verdict)
+    scores = {"text_score": own, "host_prior": host_prior, "path_prior": path_prior, "score": score}
+    scored = lookup_join(texts, sites, ["host", "path"]).withColumns(scores)
+    return scored.select("doc_id", "host", "path", *scores, (F.col("score") >= 0.5).alias("kept"))

@@ -3,6 +3,8 @@
 Texts and ids are reported as digests, so that runs can be compared without storing the corpus again.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,14 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EXACT_DEDUP_SQL = f"""
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+           sha256(plain) AS text_sha256
+    FROM (SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS plain
+          FROM documents)
+    WINDOW same AS (PARTITION BY plain)"""
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's token ids, and the bytes that they decode to."""
     codec = ByteBpe.from_ranks(spark, tokenizer_file(BYTE_BPE_RANKS))
@@ -113,6 +123,23 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = r"""
+    WITH words AS (
+        SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
+        FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)
+    ), windows AS (
+        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
+        FROM words
+    ), starts AS (
+        SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS seen FROM windows
+    ), marked AS (
+        SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM starts
+    )
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and the passages that say so."""
     return score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir)).select(

@@ -45,7 +45,8 @@ def test_fingerprints_and_their_groups_equal_brute_force():
     prints = dict(enumerate(map(brute_force.simhash, texts)))
     groups = brute_force.components(prints, 3)
     result = by_id(near_copies(with_clashes(documents(texts))))
-    assert [(row.fingerprint % 2**64, row.component_id) for row in result] == [(prints[no], groups[no]) for no in prints]
+    assert {row.doc_id: row.fingerprint % 2**64 for row in result} == prints
+    assert {row.doc_id: row.component_id for row in result} == groups
     assert len(set(groups.values())) < len(set(prints.values()))
 
 
@@ -64,13 +65,15 @@ def test_links_connect_dense_clouds_and_chains_exactly(monkeypatch, configure, s
     values += [0, 2**64 - 1, *(flipped(values[0], range(44, 64), 7) for _ in range(300))]
     prints = {(value + 2**63) % 2**64 - 2**63: value for value in values}
     points = frame("fingerprint long", [{"fingerprint": value} for value in prints])
-    found = dict(tuples(with_component(points, "fingerprint", connected_components(popcount_grid.hamming_links(points, 3)))))
+    parts = connected_components(popcount_grid.hamming_links(points, 3))
+    found = dict(tuples(with_component(points, "fingerprint", parts)))
     expected = brute_force.components(prints, 3)
     assert len({(found[key], expected[key]) for key in prints}) == len({*found.values()}) == len({*expected.values()})
 
 
 def test_one_row_of_each_group_of_near_copies_stays():
-    ids, texts = zip((2, "a b c"), (2, "a b c"), (3, "A  b c"), (None, "a b c"), (2, "d"), (None, "e"), (5, None), (4, ""))
+    copies = [(2, "a b c"), (2, "a b c"), (3, "A  b c"), (None, "a b c")]
+    ids, texts = zip(*copies, (2, "d"), (None, "e"), (5, None), (4, ""))
     rows = with_clashes(documents(texts, ids))
     kept = drop_near_copies(rows)
     assert kept.dtypes == rows.dtypes

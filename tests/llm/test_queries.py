@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 from random import Random
 
+import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -19,7 +20,8 @@ from tests.llm.corpus import documents, labels, prose, with_clashes
 from tests.support.rows import read_rows, tuples
 
 COLUMNS = {
-    queries.line_dedup: "doc_id bigint, n_lines bigint, n_removed bigint, spans array<struct<start:bigint,stop:bigint>>",
+    queries.line_dedup: "doc_id bigint, n_lines bigint, n_removed bigint, "
+    "spans array<struct<start:bigint,stop:bigint>>, text string",
     queries.quality_classifier: "doc_id bigint, host string, path string, text_score double, host_prior double",
     queries.quality_rules: "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean",
@@ -57,6 +59,17 @@ def test_empty_tables_give_no_rows_but_the_usual_columns(spark, tmp_path, query)
     assert ", ".join(f"{column} {kind}" for column, kind in result.dtypes).startswith(COLUMNS[query])
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.exact_dedup, queries.EXACT_DEDUP_SQL), (queries.substring_dedup, queries.SUBSTRING_DEDUP_SQL)],
+    ids=["exact", "substrings"],
+)
+def test_query_equals_its_sql(spark, small_dir, query, statement):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
+        assert sorted(query(spark, small_dir).collect()) == sorted(database.sql(statement).fetchall())
+
+
 def test_digests_of_what_deduplication_keeps(spark, small_dir, texts):
     words = [text.split() for text in texts.values()]
     assert sorted(queries.substring_dedup(spark, small_dir).collect()) == [
@@ -98,7 +111,8 @@ def test_held_out_labels_of_both_classes_are_predicted(spark, medium_dir, query,
     result = query(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in result)
     for wanted in (0, 1):
-        assert np.mean([row.predicted == wanted for row in result if row.held_out and truth.get(row.doc_id) == wanted]) > 0.9
+        of_class = [row for row in result if row.held_out and truth.get(row.doc_id) == wanted]
+        assert np.mean([row.predicted == wanted for row in of_class]) > 0.9
 
 
 def test_each_stage_of_the_pipeline_removes_what_it_should_and_leaves_the_rest(spark, tmp_path):

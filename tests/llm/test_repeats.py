@@ -56,7 +56,10 @@ def test_suffixes_equal_brute_force(length):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("operator", "length", "split", "expected"),
-    [(dedup_substrings, 20, bytes.split, brute_force.later_repeats), (dedup_suffixes, 100, bytes, brute_force.all_repeats)],
+    [
+        (dedup_substrings, 20, bytes.split, brute_force.later_repeats),
+        (dedup_suffixes, 100, bytes, brute_force.all_repeats),
+    ],
 )
 def test_a_passage_in_every_text_is_split_over_small_buckets(monkeypatch, operator, length, split, expected):
     def measuring(rows, key, *arguments):
