@@ -1,3 +1,3 @@
 """Search, load and report on bibliographic records with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -97,8 +97,8 @@ def refresh_from_files(
     spark, search_landing, landing, store, output, run_date=None, file_format="parquet", record_tag=RECORD_TAG
 ):
     """Load the landed search and fetch XML of one run, or of all, and republish reports and dashboard."""
-    runs = [run_date] if run_date else None
-    weekly.weekly_refresh_from_files(Store(spark, store), search_landing, landing, output, runs, file_format, record_tag)
+    target, runs = Store(spark, store), [run_date] if run_date else None
+    weekly.weekly_refresh_from_files(target, search_landing, landing, output, runs, file_format, record_tag)
 
 
 @command

@@ -25,8 +25,8 @@ def _unit_weights(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _centres(members: DataFrame, n_topics: int) -> DataFrame:
     """For each token, its total weight in each topic, in columns named by the topics' numbers."""
-    weight = F.col("weight") * F.col("copies")
-    sums = (F.sum(F.when(F.col("topic") == topic, weight).otherwise(0.0)).alias(str(topic)) for topic in range(n_topics))
+    weight, topics = F.col("weight") * F.col("copies"), range(n_topics)
+    sums = (F.sum(F.when(F.col("topic") == topic, weight).otherwise(0.0)).alias(str(topic)) for topic in topics)
     return members.groupBy("token").agg(*sums)
 
 
@@ -34,10 +34,10 @@ def _nearest(matched: DataFrame, centres: DataFrame) -> DataFrame:
     """Each text's most similar ``topic``, the lowest on a tie, and as ``fit`` that cosine times its copies."""
     topics = centres.drop("token").columns
     lengths = centres.agg(*(F.sqrt(F.sum(F.col(topic) ** 2)) for topic in topics)).first()
-    cosines = F.array(*(F.sum(F.col("weight") * F.col(topic)) / (length or 1) for topic, length in zip(topics, lengths)))
+    cosines = (F.sum(F.col("weight") * F.col(topic)) / (length or 1) for topic, length in zip(topics, lengths))
     best = F.array_max("cosines")
     topic = (F.array_position("cosines", best) - 1).cast("int")
-    scored = matched.groupBy("text", "copies").agg(cosines.alias("cosines"))
+    scored = matched.groupBy("text", "copies").agg(F.array(*cosines).alias("cosines"))
     return scored.select("text", topic.alias("topic"), (best * F.col("copies")).alias("fit"))
 
 

@@ -16,7 +16,14 @@ from litscope.plans.loading import ingest_articles, load_parsed, load_records
 from litscope.scale.scratch import materialize
 from litscope.scale.sizing import side_by_side
 from litscope.schemas import Tables
-from litscope.sources.fetch_xml import RECORD_TAG, bad_records, good_records, parse_records, split_responses, with_source
+from litscope.sources.fetch_xml import (
+    RECORD_TAG,
+    bad_records,
+    good_records,
+    parse_records,
+    split_responses,
+    with_source,
+)
 from litscope.sources.landing import landed_runs, read_landed_responses, read_landing
 from litscope.sources.publish import publish_report
 from litscope.sources.search_xml import parse_pages

@@ -125,7 +125,8 @@ def test_a_token_suggests_all_its_keywords_and_a_long_list_of_them_is_learned_fr
 
     many = [f"k{no:03}" for no in range(100)]
     rows = [*labelled(0, "usual", list("abcde"), 30), *labelled(100, "other", list("vwxyz"), 20)]
-    rows += [*labelled(200, "broad", many, 20), *labelled(300, "other other", [], 1), *labelled(400, "broad " * 2, [], 1)]
+    rows += labelled(200, "broad", many, 20)
+    rows += [*labelled(300, "other other", [], 1), *labelled(400, "broad " * 2, [], 1)]
     suggested = tuples(enrichment.suggest_keywords(frame("articles", rows), output), "article_id", "keyword")
     assert suggested == [*(("3001", keyword) for keyword in "vwxyz"), *(("4001", keyword) for keyword in many[:5])]
 
