@@ -71,8 +71,9 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _common_words(vocabularies: Sequence[Sequence[str]]) -> Column:
-    known = sorted({word for vocabulary in vocabularies for word in vocabulary})
-    return F.filter(F.transform("words", lambda word: F.lower(word)), lambda word: word.isin(known))
+    """The text's words that some vocabulary has, be they capitalised or in capitals, as it spells them."""
+    known = {case(word) for words in vocabularies for word in words for case in (str, str.capitalize, str.upper)}
+    return F.transform(F.filter("words", lambda word: word.isin(sorted(known))), lambda word: F.lower(word))
 
 
 def _word_shares(common: Column, vocabulary: Column) -> Column:
@@ -120,8 +121,9 @@ def fit_references(
         .agg(F.array(*medians).alias("characters"), F.array(*means).alias("words"), F.count("*").alias("n"))
         .where(F.col("n") >= min_documents)
         .select("lang", _shares(F.col("characters")), _shares(F.array_compact("words")))
+        .collect()
     )
-    return [LanguageReference(lang, shares, vocabularies[lang], words) for lang, shares, words in sorted(usual.collect())]
+    return [LanguageReference(lang, shares, vocabularies[lang], words) for lang, shares, words in sorted(usual)]
 
 
 def _nearest(references: Sequence[LanguageReference], characters: Column) -> Column:

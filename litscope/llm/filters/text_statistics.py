@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 # Each class of characters takes what those before it have left. White space comes first, and all else last.
 CHARACTER_CLASSES = {
@@ -27,7 +27,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
 def character_counts(text: Column, words: Column) -> Column:
@@ -52,21 +52,30 @@ def count_repeated_lines(text: Column) -> Column:
     return let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too. Sorting the items must bring equal keys together."""
+
+    def keep(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: key(own).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
+
+    return let(F.sort_array(items), keep)
+
+
 def count_repeated_words(words: Column, width: int = 3) -> Column:
-    """The words that lie in a window of ``width`` words which the text has twice or more."""
+    """The words that lie in a window of ``width`` words which the text has twice or more.
 
-    def window(word: Column, start: Column) -> Column:
-        following = (words[start + step] for step in range(1, width))
-        return F.struct(F.concat_ws(" ", word, *following).alias("words"), start.alias("start"))
+    Windows are sorted as integers, a hash above a position. Only those with equal hashes are compared by their words.
+    """
 
-    def with_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda own, at: (own["words"] == F.get(ordered, at - 1)["words"])
-            | (own["words"] == F.get(ordered, at + 1)["words"]),
-        )
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(width)]
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0))), window)
-    repeated = let(F.sort_array(windows), with_twin)
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
+    hashed = F.transform(starts, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
+    suspects = F.transform(
+        _with_twin(hashed, lambda own: F.shiftright(own, 32)), lambda own: own.bitwiseAND(2**32 - 1).cast("int")
+    )
+    spelt = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
+    repeated = _with_twin(spelt, lambda own: own["words"])
     places = F.transform(repeated, lambda own: F.array(*(own["start"] + step for step in range(width))))
     return F.size(F.array_distinct(F.flatten(places)))

@@ -62,7 +62,7 @@ def test_without_references_only_the_base_rules_reject_and_every_row_is_judged()
 def test_the_rules_run_no_python_and_a_filter_does_not_repeat_their_work(references):
     plan = plan_of(apply_rules(documents(["text"]), references).where("kept"))
     assert not re.search("Python|Pandas|Arrow|Join|Exchange hash", plan)
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("array_remove(split(") == 1
 
 
 def test_jensen_shannon_distance():
@@ -86,7 +86,8 @@ def scored_sites(sites: list[tuple[str, str, float, int]]) -> dict:
 
 
 def test_a_doubtful_text_follows_its_path_then_its_host_then_the_corpus():
-    places = [("good", "a"), ("good", "spam"), ("good", "new"), ("bad", "a"), ("bad", "new"), ("tiny", "a"), ("new", "a")]
+    places = [("good", "a"), ("good", "spam"), ("good", "new"), ("bad", "a"), ("bad", "new")]
+    places += [("tiny", "a"), ("new", "a")]
     known = [("good", "a", 4, 200), ("good", "spam", -4, 40), ("bad", "a", -4, 100), ("tiny", "b", -4, 1)]
     found = scored_sites([*known, *((*place, 0, 1) for place in places)])
     assert [found[place].kept for place in places[:5]] == [True, False, True, False, False]
@@ -105,7 +106,8 @@ def test_the_classifier_tells_new_junk_from_prose_and_scores_odd_rows():
         return [text for _ in range(n) for text in (*(prose(random, 100 * no) for no in range(1, 5)), *junk(random))]
 
     random, truth = Random(5), [1] * 4 + [0] * 4
-    model = fit_quality(with_clashes(documents([*batch(10), None, ""])), labels([*truth * 10, None, 7]), max_examples=60)
+    training = with_clashes(documents([*batch(10), None, ""]))
+    model = fit_quality(training, labels([*truth * 10, None, 7]), max_examples=60)
     texts = [*batch(3), *ODD_TEXTS, prose(random, 100_000), "twice", "twice"]
     rows = with_clashes(documents(texts, [*range(len(texts) - 2), None, None]))
     result = by_id(score_quality(rows, model, F.col("source"), F.col("lang")))
