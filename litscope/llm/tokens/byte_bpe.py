@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from litscope.llm.support.workers import apply_to_batches
-from litscope.llm.tokens.distinct_words import IDS, encode_by_words, slices
+from litscope.llm.tokens.distinct_words import IDS, WordEncoder, slices
 from litscope.llm.tokens.piece_model import read_ranks, serialise, to_bytes, to_letters
 from litscope.llm.tokens.vocabularies import broadcast_model
 
@@ -25,13 +25,26 @@ _IDS_AT_A_TIME = 2**20
 
 
 @lru_cache(maxsize=1)
-def _processor(model: bytes) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_proto=model)
+def _encoder(model: bytes, pattern: str) -> WordEncoder:
+    """Made once in each worker."""
+    processor, compiled = SentencePieceProcessor(model_proto=model), regex.compile(pattern)
+    unknown = processor.unk_id()
+
+    def split(texts: pa.Array) -> pa.ListArray:
+        return pa.array([compiled.findall(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    def encode(pre_tokens: list[str]) -> pa.ListArray:
+        letters = [to_letters(pre_token.encode()) for pre_token in pre_tokens]
+        # A rank file may list a token that no merges lead to; a pre-token equal to it still gets its id.
+        merged, whole = processor.encode(letters, num_threads=1), processor.piece_to_id(letters)
+        return pa.array([ids if own == unknown else [own] for ids, own in zip(merged, whole)], IDS)
+
+    return WordEncoder(split, encode)
 
 
 @lru_cache(maxsize=1)
 def _token_bytes(model: bytes) -> pa.Array:
-    processor = _processor(model)
+    processor = SentencePieceProcessor(model_proto=model)
     ranks = range(processor.unk_id())
     return pa.array([None if processor.is_unused(rank) else to_bytes(processor.id_to_piece(rank)) for rank in ranks])
 
@@ -60,20 +73,7 @@ class ByteBpe:
         return apply_to_batches(self._decode, "binary", ids)
 
     def _encode(self, texts: pa.Array) -> Iterator[pa.Array]:
-        processor, pattern = _processor(self.model.value), regex.compile(self.pattern)
-        unknown = processor.unk_id()
-
-        def split(some: pa.Array) -> pa.ListArray:
-            pre_tokens = [pattern.findall(text, concurrent=False) for text in some.to_pylist()]
-            return pa.array(pre_tokens, pa.list_(pa.string()))
-
-        def encode(pre_tokens: list[str]) -> pa.ListArray:
-            letters = [to_letters(pre_token.encode()) for pre_token in pre_tokens]
-            # A rank file may list a token that no merges lead to; a pre-token equal to it still gets its id.
-            merged, whole = processor.encode(letters, num_threads=1), processor.piece_to_id(letters)
-            return pa.array([ids if own == unknown else [own] for ids, own in zip(merged, whole)], IDS)
-
-        return encode_by_words(texts, split, encode)
+        return _encoder(self.model.value, self.pattern)(texts)
 
     def _decode(self, arrays: pa.ListArray) -> Iterator[pa.Array]:
         tokens = _token_bytes(self.model.value)

@@ -1,4 +1,4 @@
-"""Tokenising many texts at once, with one call of the tokenizer for each distinct word among them."""
+"""Tokenising many texts at once, without calling the tokenizer again for a word that it has seen."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -12,7 +12,9 @@ from litscope.llm.support.arrays import offsets, opens_run
 IDS = pa.list_(pa.int32())
 
 # Words follow a power law, so in this much text nine in ten or more are repeats.
-SLICE_BYTES = 2**24
+SLICE_BYTES = 2**23
+# Words and their ids are remembered until they take this much memory. The common ones are among the first.
+MEMORY_BYTES = 2**25
 
 _SPLIT_BYTES = 2**20
 _WORDS_AT_A_TIME = 1024
@@ -34,18 +36,35 @@ def lists(values: pa.Array | Sequence[int], lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), pa.array(values, pa.int32()))
 
 
-def encode_by_words(
-    texts: pa.Array, split: Callable[[pa.Array], pa.ListArray], encode: Callable[[list[str]], pa.ListArray]
-) -> Iterator[pa.ListArray]:
-    """The ids of all texts, a few texts at a time, given how to ``split`` texts and ``encode`` each of some words."""
-    for rows in slices(byte_lengths(texts), SLICE_BYTES):
-        some = texts[rows]
-        parts = [split(some[few]) for few in slices(byte_lengths(some), _SPLIT_BYTES)]
-        words = pa.chunked_array([part.flatten() for part in parts]).dictionary_encode().combine_chunks()
-        firsts = range(0, len(words.dictionary), _WORDS_AT_A_TIME)
-        encoded = (encode(words.dictionary.slice(first, _WORDS_AT_A_TIME).to_pylist()) for first in firsts)
-        known, done = pa.chunked_array(encoded, IDS).combine_chunks(), 0
-        for part in parts:
-            ids = known.take(words.indices.slice(done, len(part.values)))
-            done += len(part.values)
-            yield pa.ListArray.from_arrays(ids.offsets.take(part.offsets), ids.values)
+class WordEncoder:
+    """Encodes texts, given how to ``split`` them into words and how to ``encode`` each of some words."""
+
+    def __init__(self, split: Callable[[pa.Array], pa.ListArray], encode: Callable[[list[str]], pa.ListArray]) -> None:
+        self._split, self._encode = split, encode
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
+
+    def __call__(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of all texts, a few texts at a time."""
+        for rows in slices(byte_lengths(texts), SLICE_BYTES):
+            some = texts[rows].cast(pa.string())
+            parts = [self._split(some[few]) for few in slices(byte_lengths(some), _SPLIT_BYTES)]
+            words = pa.chunked_array([part.flatten() for part in parts]).dictionary_encode().combine_chunks()
+            known, done = self._look_up(words.dictionary), 0
+            for part in parts:
+                ids = known.take(words.indices.slice(done, len(part.values)))
+                done += len(part.values)
+                yield pa.ListArray.from_arrays(ids.offsets.take(part.offsets), ids.values)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from memory or else from the tokenizer."""
+        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        firsts = range(0, len(new), _WORDS_AT_A_TIME)
+        encoded = (self._encode(new.slice(first, _WORDS_AT_A_TIME).to_pylist()) for first in firsts)
+        ids = pa.concat_arrays([self._ids, *encoded])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= MEMORY_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from litscope.llm.support.documents import text_of
 from litscope.llm.support.workers import map_to_rows
 from litscope.llm.tokens.bin_packing import pack_vectors
-from litscope.llm.tokens.distinct_words import IDS, encode_by_words, lists
+from litscope.llm.tokens.distinct_words import IDS, WordEncoder, lists
 from litscope.llm.tokens.vocabularies import broadcast_model
 
 ID_BYTES = 4
@@ -75,13 +75,10 @@ def _text_encoder(model: bytes) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
         word_of_token = np.searchsorted(ends, [start for start, _ in encoding.offsets], side="right")
         return lists(encoding.ids, np.bincount(word_of_token, minlength=len(words)))
 
-    def by_words(texts: pa.Array) -> Iterator[pa.ListArray]:
-        return encode_by_words(texts, pc.ascii_split_whitespace, encode_words)
-
     def whole(texts: pa.Array) -> Iterator[pa.ListArray]:
         return (pa.array([tokenizer.encode(text.as_py(), add_special_tokens=False).ids], IDS) for text in texts)
 
-    probe = pa.array([_PROBE])
+    by_words, probe = WordEncoder(pc.ascii_split_whitespace, encode_words), pa.array([_PROBE])
     return by_words if list(by_words(probe)) == list(whole(probe)) else whole
 
 
