@@ -45,7 +45,8 @@ def documents(texts: Sequence[str | None], ids: Sequence[int | None] | None = No
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in CLASHING})
+    """Add columns with the operators' own names, and one whose name and type are awkward in themselves."""
+    return rows.withColumns({name: F.lit(name) for name in CLASHING} | {"a.b c": F.create_map(F.lit(1), F.lit(2))})
 
 
 def labels(values: Sequence[int | None]) -> DataFrame:
