@@ -5,6 +5,8 @@ the last return the columns that they were given, whatever their names. A null t
 comes last, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from litscope.llm.copies.simhash import drop_near_copies
@@ -14,7 +16,8 @@ from litscope.llm.repeats.fragments import remaining_documents
 from litscope.llm.repeats.lines import dedup_lines
 from litscope.llm.repeats.suffixes import dedup_suffixes
 from litscope.llm.support.documents import read_documents
-from litscope.llm.support.staging import stage
+from litscope.scale.scratch import scratch_path, temporary_scratch
+from litscope.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result as Parquet for the next to read."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each writes ``<output>/<stage>`` as Parquet for the next to read.
+
+    By default ``output`` is a new folder under ``spark.checkpoint.dir``.
+    """
+    docs, output = read_documents(spark, sf_dir), output or scratch_path(spark, "corpus")
+    for name, apply in STAGES:
+        with temporary_scratch(spark):
+            apply(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
