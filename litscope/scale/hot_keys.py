@@ -87,7 +87,8 @@ class HotKeys:
         """
         if not self.tiers:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self.n_salts))
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        return rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), self.n_salts))
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Scatter the rows and shuffle them by key and salt."""

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -14,6 +15,12 @@ _temporary_folders: list[str] = []
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Made once, and removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="litscope-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
     context = spark.sparkContext
@@ -22,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="litscope-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def application_folder(spark: SparkSession) -> str:

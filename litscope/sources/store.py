@@ -111,11 +111,12 @@ class Store:
     def rewrite_files(self, snapshot: Snapshot, files: Collection[str], change: Callable[[Tables], Tables]) -> None:
         """Replace some files of the history with what ``change`` makes of their rows; it must keep ``part``."""
         old = Tables(*(snapshot.rows(name).where(F.col("file").isin(sorted(files))) for name in TABLE_NAMES))
-        places = reduce(DataFrame.union, old.map(lambda rows: rows.select("folder", "file", part_label())))
+        places = reduce(DataFrame.union, (rows.select("folder", "file", part_label().alias("label")) for rows in old))
         gone, sizes = defaultdict(set), defaultdict(Counter)
-        for folder, file, label, n_rows in places.toDF("folder", "file", "label").groupBy(1, 2, 3).count().collect():
+        for folder, file in places.select("folder", "file").distinct().collect():
             gone[folder].add(file)
-            sizes[folder][label] += n_rows
+        for folder, label, n_rows in places.groupBy("folder", "label").count().collect():
+            sizes[folder][label] = n_rows
         kept = {folder: write.without_files(gone[folder], sizes[folder]) for folder, write in snapshot.writes.items()}
         self._commit(snapshot, kept, _named(change(old.map(lambda rows: rows.drop("folder", "file")))))
 
