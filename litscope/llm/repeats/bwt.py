@@ -80,31 +80,35 @@ def merge(shards: Sequence[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     first_rows = offsets(np.array([len(shard.bwt) for shard in shards]))
     back = np.concatenate([shard.step_back(first_row) for shard, first_row in zip(shards, first_rows)])
 
-    first_symbol = np.zeros(len(bwt), np.uint16)
-    first_symbol[back[back >= 0]] = bwt[back >= 0].astype(np.uint16) + 1
+    # Numbering only the bytes in use, after 0 for none, usually keeps a symbol within one byte.
+    numbers = np.cumsum(np.bincount(bwt[back >= 0], minlength=256) > 0)
+    preceding = numbers.astype(np.min_scalar_type(numbers[-1]))[bwt] * (back >= 0)
+    first_symbol = np.zeros_like(preceding)
+    first_symbol[back[back >= 0]] = preceding[back >= 0]
     interleave = np.argsort(first_symbol, kind="stable")
     opens = opens_run(first_symbol[interleave]) | (first_symbol[interleave] == 0)
-    common = np.where(opens, 0, depth)
+    common = np.where(opens, np.int32(0), np.int32(depth))
 
     # A block is named by its first place in the interleave.
-    rows, blocks = interleave.copy(), np.maximum.accumulate(np.arange(len(bwt)) * opens)
+    rows, blocks = interleave.copy(), np.maximum.accumulate(np.arange(len(bwt), dtype=np.int32) * opens)
     block_of = np.empty_like(blocks)
     block_of[rows] = blocks
     for shared in range(1, depth):
-        dealt = np.argsort(bwt[rows], kind="stable")
-        reached = back[rows]
-        dealt = dealt[reached[dealt] >= 0]
-        rows, came_from = reached[dealt], blocks[dealt]
-        blocks = block_of[rows]
+        symbols = preceding.take(rows)
+        dealt = symbols.argsort(kind="stable")[len(rows) - np.count_nonzero(symbols) :]
+        rows, came_from = back.take(rows).take(dealt), blocks.take(dealt)
+        blocks = block_of.take(rows)
         opens = opens_run(blocks)
-        parts = opens_run(came_from) & ~opens
-        if not parts.any():
+        (cuts,) = (opens_run(came_from) & ~opens).nonzero()
+        if not len(cuts):
             break
-        starts = np.flatnonzero(opens)
-        sizes, splits = np.diff(starts, append=len(rows)), np.logical_or.reduceat(parts, starts)
-        moving = np.flatnonzero(np.repeat(splits, sizes))
-        places = np.repeat((blocks[starts] - starts)[splits], sizes[splits]) + moving
-        rows, blocks = rows[moving], np.maximum.accumulate(places * (opens | parts)[moving])
-        interleave[places], block_of[rows] = rows, blocks
-        common[places[parts[moving]]] = shared
+        indices = np.arange(len(rows), dtype=np.int32)
+        starts = np.maximum.accumulate(indices * opens)
+        places = blocks + indices - starts
+        splits = np.zeros(len(rows), bool)
+        splits[starts.take(cuts)] = opens[cuts] = True
+        common[places.take(cuts)] = shared
+        (moving,) = splits.take(starts).nonzero()
+        rows, blocks = rows.take(moving), np.maximum.accumulate((places * opens).take(moving))
+        interleave[places.take(moving)], block_of[rows] = rows, blocks
     return interleave, common

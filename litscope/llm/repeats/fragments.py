@@ -10,7 +10,7 @@
 Hashes only route fragments, so a collision costs time and never changes a result.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -25,6 +25,7 @@ from litscope.llm.support.documents import KEY, bytes_of, enclose, fields_of
 from litscope.llm.support.staging import stage
 from litscope.llm.support.workers import apply_to_rows, flat_map, map_groups
 from litscope.scale.joins import lookup_join
+from litscope.scale.scratch import discard
 from litscope.scale.sieve import narrowed
 
 # The bytes of fragments in an average bucket, and the most that different fragments of one anchor may have.
@@ -49,7 +50,7 @@ def remove_repeats(
     """
     rows = enclose(documents)
     texts = rows.select(*KEY, bytes_of().alias("body"))
-    shared = stage(_shared_anchors(texts, winnowing))
+    shared = _shared_anchors(texts, winnowing)
     suspects = narrowed(texts, shared, KEY).join(shared, KEY).withColumns({"start": F.lit(0), "copies": F.lit(1)})
     cleared = (
         _cleared_windows(suspects, winnowing, match)
@@ -83,10 +84,15 @@ def outside(sequence: Sequence, spans: Sequence[Span]) -> list[Sequence]:
     return [sequence[start:stop] for start, stop in zip(bounds[0::2], bounds[1::2])]
 
 
-def _anchors(winnowing: Winnowing, body: bytes) -> np.ndarray:
-    """The text's anchors, each at most twice, which is enough to tell that it repeats."""
-    anchors, counts = np.unique(winnowing.picks(winnowing.units.split(body)).anchor, return_counts=True)
-    return np.concatenate((anchors, anchors[counts > 1]))
+def _at_most_twice(anchors: np.ndarray) -> np.ndarray:
+    anchors = np.sort(anchors)
+    return np.concatenate((anchors[:2], anchors[2:][anchors[2:] != anchors[:-2]]))
+
+
+def _anchors(winnowing: Winnowing, body: bytes) -> np.ndarray | None:
+    """The text's anchors. Giving each twice per block is enough to tell that it repeats."""
+    blocks = [_at_most_twice(picks.anchor) for picks in winnowing.picks(winnowing.units.split(body))]
+    return np.concatenate(blocks) if blocks else None
 
 
 def _shared_anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
@@ -94,8 +100,10 @@ def _shared_anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     of_text = apply_to_rows(partial(_anchors, winnowing), "array<long>", "body")
     anchors = stage(texts.select(*KEY, F.explode(of_text).alias("anchor")))
     repeated = stage(anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-    shared = lookup_join(anchors, repeated, ["anchor"], "semi")
-    return shared.groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
+    held = lookup_join(anchors, repeated, ["anchor"], "semi")
+    shared = stage(held.groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors")))
+    discard(anchors, repeated)
+    return shared
 
 
 def _cut(
@@ -103,11 +111,12 @@ def _cut(
 ) -> Iterator[tuple]:
     """The different fragments of a text that starts at unit ``origin`` of its document."""
     units = winnowing.units.split(text)
-    first, counts = {}, Counter()
-    for anchor, seed_at, start, stop in zip(*(column.tolist() for column in winnowing.picks(units, anchors))):
-        body = winnowing.units.join(units[start : stop + winnowing.length - 1])
-        first.setdefault(body, (anchor, seed_at, start, stop))
-        counts[body] += copies
+    first, counts = {}, defaultdict(int)
+    for picks in winnowing.picks(units, anchors):
+        for anchor, seed_at, start, stop in zip(*(column.tolist() for column in picks)):
+            body = winnowing.units.join(units[start : stop + winnowing.length - 1])
+            first.setdefault(body, (anchor, seed_at, start, stop))
+            counts[body] += copies
     for body, (anchor, seed_at, start, stop) in first.items():
         yield anchor, body, seed_at - start, stop - start, counts[body], doc, variant, origin + start
 
@@ -163,9 +172,9 @@ def _rewrite(
     size = len(units)
     if not anchors:
         return size, 0, [], text
-    suspects, bounds = winnowing.picks(units, anchors), np.array(cleared or [], np.int64)
-    repeated = covered(size, suspects.start, suspects.stop) & ~covered(size, bounds[0::2], bounds[1::2])
-    starts, stops = true_ranges(repeated)
-    removed = covered(size, starts, stops + winnowing.length - 1)
+    suspect = covered(size, ((picks.start, picks.stop) for picks in winnowing.picks(units, anchors)))
+    bounds = np.array(cleared or [], np.int64)
+    starts, stops = true_ranges(suspect & ~covered(size, [(bounds[0::2], bounds[1::2])]))
+    removed = covered(size, [(starts, stops + winnowing.length - 1)])
     spans = list(zip(*(ends.tolist() for ends in true_ranges(removed))))
     return size, np.count_nonzero(removed), spans, cut_out(text, spans) if spans else text

@@ -5,8 +5,9 @@ Each window picks the seed inside it that hashes lowest, the leftmost on a tie,
 The pick depends on nothing but the window, so equal windows pick the same seed at the same offset.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ BLOCK_WINDOWS = 2**16
 # A seed's place in its block replaces the low bits of its hash, so that a minimum tells where it is.
 _PLACE = np.uint64(2**20 - 1)
 # 2^64 divided by the golden ratio, the usual odd multiplier for mixing bits.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MIXER = 0x9E3779B97F4A7C15
 _TIGHTENING = 8
 
 
@@ -46,23 +47,31 @@ class Picks(NamedTuple):
     stop: np.ndarray
 
 
-def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left * _MIXER
-    mixed ^= mixed >> np.uint64(29)
-    mixed += right
-    return mixed
-
-
-def _sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
-    """Combine every ``width`` consecutive values in log(width) passes, the last of which may overlap."""
+def _doublings(width: int) -> Iterator[int]:
+    """The shifts that widen a sliding aggregate from 1 to ``width`` values; the last one may overlap."""
     done = 1
     while done < width:
-        step = min(done, width - done)
-        values = combine(values[:-step], values[step:])
-        done += step
+        yield min(done, width - done)
+        done *= 2
+
+
+def _sliding_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    for shift in _doublings(width):
+        codes = codes[:-shift] * _power(shift) + codes[shift:]
+    return (codes ^ codes >> np.uint64(32)) * _power(1)
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    for shift in _doublings(width):
+        values = np.minimum(values[:-shift], values[shift:])
     return values
 
 
+@cache
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(_MIXER, exponent, 2**64))
+
+
 @dataclass(frozen=True)
 class Winnowing:
     """Windows of ``length`` units, anchored by seeds of ``seed`` units."""
@@ -84,17 +93,21 @@ class Winnowing:
         """The same windows with longer and thus rarer seeds. After a few steps a seed is a whole window."""
         return replace(self, seed=self.length - self.reach // _TIGHTENING)
 
-    def picks(self, units: Sequence, among: Sequence[int] | None = None) -> Picks:
-        """The picks of all windows in order, or only of those whose anchor is ``among`` the given ones."""
-        blocks = [self._block(units, first) for first in range(0, len(units) - self.length + 1, BLOCK_WINDOWS)]
-        picks = np.concatenate(blocks, axis=1) if blocks else np.empty((len(Picks._fields), 0), np.int64)
-        return Picks(*(picks if among is None else picks[:, np.isin(picks[0], among, kind="sort")]))
-
-    def _block(self, units: Sequence, first: int) -> np.ndarray:
+    def picks(self, units: Sequence, among: Sequence[int] | None = None) -> Iterator[Picks]:
+        """Block by block, the picks of all windows, or only of those whose anchor is ``among`` the given ones."""
+        wanted = None if among is None else np.sort(among)
+        for first in range(0, len(units) - self.length + 1, BLOCK_WINDOWS):
+            picks = self._block(units, first)
+            if wanted is not None:
+                chosen = wanted.take(wanted.searchsorted(picks.anchor), mode="clip") == picks.anchor
+                picks = Picks(*(column[chosen] for column in picks))
+            yield picks
+
+    def _block(self, units: Sequence, first: int) -> Picks:
         codes = self.units.codes(units[first : first + BLOCK_WINDOWS + self.length - 1])
-        hashes = _sliding(_mix, codes, self.seed) * _MIXER
+        hashes = _sliding_hashes(codes, self.seed)
         placed = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
-        picked = (_sliding(np.minimum, placed, self.reach + 1) & _PLACE).view(np.int64)
-        start = np.flatnonzero(opens_run(picked))
-        seed_at, stop = picked[start], np.append(start[1:], len(picked))
-        return np.array((hashes.view(np.int64)[seed_at], first + seed_at, first + start, first + stop))
+        picked = _sliding_minima(placed, self.reach + 1)
+        (start,) = opens_run(picked).nonzero()
+        seed_at, stop = (picked[start] & _PLACE).view(np.int64), np.concatenate((start[1:], [len(picked)]))
+        return Picks(hashes.view(np.int64)[seed_at], first + seed_at, first + start, first + stop)

@@ -1,5 +1,7 @@
 """Runs and ranges in NumPy arrays. Every range includes its start and excludes its stop."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 
@@ -17,11 +19,12 @@ def true_ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Whether each index below ``size`` lies in a range. No two ranges may share a start, or a stop."""
+def covered(size: int, ranges: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Whether each index below ``size`` lies in a range, given as arrays of distinct starts and of distinct stops."""
     steps = np.zeros(size + 1, np.int32)
-    steps[starts] += 1
-    steps[stops] -= 1
+    for starts, stops in ranges:
+        steps[starts] += 1
+        steps[stops] -= 1
     return np.cumsum(steps, out=steps)[:-1] > 0
 
 

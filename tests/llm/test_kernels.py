@@ -38,7 +38,8 @@ def test_merged_transforms_order_all_suffixes_and_give_their_common_prefixes(col
 @given(st.lists(st.sampled_from([b"a", b"b"]), max_size=80), st.integers(1, 4), st.integers(0, 5))
 def test_every_window_has_one_pick_and_equal_windows_pick_alike(words, seed, reach):
     winnowing, picked = Winnowing(Units(bytes.split, b" ".join), seed + reach, seed), {}
-    windows = [(at, anchor, seed_at) for anchor, seed_at, *ends in zip(*winnowing.picks(words)) for at in range(*ends)]
+    picks = [pick for block in winnowing.picks(words) for pick in zip(*block)]
+    windows = [(at, anchor, seed_at) for anchor, seed_at, start, stop in picks for at in range(start, stop)]
     assert [at for at, _, _ in windows] == list(range(len(words) - winnowing.length + 1))
     for at, anchor, seed_at in windows:
         pick = (anchor, seed_at - at)
