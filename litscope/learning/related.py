@@ -1,9 +1,9 @@
 """Nearest neighbours by the cosine of TF-IDF vectors, with work in proportion to the number of articles.
 
-In each round every article draws a few of its tokens by weighted min-hashing. Any token can be drawn, with a chance
+In each pass every article draws a few of its tokens by weighted min-hashing. Any token can be drawn, with a chance
 equal to its share of the vector's squared length, and similar articles tend to draw the same. Articles are sorted by
 their draws and the order is cut into blocks, so a common draw is split and nobody is left out. Cosines within a block
-are exact. Rounds go on with new draws until they no longer improve the neighbours.
+are exact. Passes go on with new draws until they no longer improve the neighbours.
 """
 
 import logging
@@ -83,7 +83,7 @@ def _search_blocks(k: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -
             yield _best_in_block(batch.take(rows), k)
 
 
-def _round(vectors: DataFrame, n_vectors: int, number: int, k: int, block_rows: int) -> DataFrame:
+def _search(vectors: DataFrame, n_vectors: int, number: int, k: int, block_rows: int) -> DataFrame:
     draws = [_draw(number * _N_DRAWS + step) for step in range(_N_DRAWS)]
     drawn = vectors.withColumns({"draws": F.array(*draws), "lot": F.pmod(draws[0], F.lit(n_vectors // block_rows + 1))})
     ordered = HotKeys.of(drawn, ["lot"]).cluster(drawn).sortWithinPartitions("lot", "draws", "article_id")
@@ -93,14 +93,14 @@ def _round(vectors: DataFrame, n_vectors: int, number: int, k: int, block_rows:
 def related_articles(articles: DataFrame, k: int = 5, tolerance: float = 0.01, block_rows: int = 1024) -> DataFrame:
     """Up to ``k`` similar articles for each one, with their exact similarity.
 
-    The search ends when a round raises the sum of all similarities by no more than the share ``tolerance``.
-    ``block_rows`` bounds the memory of a task; smaller blocks need more rounds.
+    The search ends when a pass raises the sum of all similarities by no more than the share ``tolerance``.
+    ``block_rows`` bounds the memory of a task; smaller blocks need more passes.
     """
     ship_library(articles.sparkSession)
     vectors = materialize(_unit_vectors(articles))
     n_vectors, best, total = vectors.count(), None, 0.0
     for number in count():
-        found = _round(vectors, n_vectors, number, k, block_rows)
+        found = _search(vectors, n_vectors, number, k, block_rows)
         if best is not None:
             found = found.unionByName(best.drop("position"))
         # A pair that is found again may differ in the last digits.
@@ -108,6 +108,6 @@ def related_articles(articles: DataFrame, k: int = 5, tolerance: float = 0.01, b
         earlier, best = best, materialize(top_k(once, [F.desc("similarity"), "related_id"], k, within=["article_id"]))
         discard(earlier)
         before, total = total, best.agg(F.sum("similarity")).first()[0] or 0.0
-        log.info("Related articles: similarities sum to %.1f after round %d", total, number + 1)
+        log.info("Related articles: similarities sum to %.1f after pass %d", total, number + 1)
         if total - before <= tolerance * total:
             return best.select("article_id", "related_id", "position", "similarity")
