@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from litscope.llm.support.documents import text_of
 from litscope.llm.support.staging import stage
-from litscope.scale.sizing import shuffle_partitions
 
 _RIDGE = 0.1
 _TOLERANCE = 1e-8
@@ -34,7 +33,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .select("text", "label")
-        .repartition(min(shuffle_partitions(documents), documents.sparkSession.sparkContext.defaultParallelism), "text")
         .distinct()
     )
 
