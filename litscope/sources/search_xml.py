@@ -18,7 +18,7 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     """Each response with the ``ids`` it lists, in place of its ``body``.
 
     ``problem`` is null for a readable page, else ``empty``, ``error`` or ``ill_formed``. Such a page
-    lists nothing, not even the ids before a cut, and keeps its ``text``.
+    lists nothing, not even the ids before a cut, and keeps its ``text``, if it has any.
     """
     body = F.col("body")
     ids = F.array_remove(F.flatten(F.array_compact(F.col("IdList.Id"))), "")
@@ -35,7 +35,7 @@ def parse_pages(responses: DataFrame) -> DataFrame:
         .select(
             *responses.drop("body").columns,
             "problem",
-            F.when(F.col("problem").isNotNull(), body).alias("text"),
+            F.when(F.col("problem") != "empty", body).alias("text"),
             F.when(F.col("problem").isNull(), ids).alias("ids"),
         )
     )
