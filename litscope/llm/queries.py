@@ -17,7 +17,7 @@ from litscope.llm.filters.toxicity import ToxicityModel, fit_toxicity, score_tox
 from litscope.llm.repeats.lines import dedup_lines
 from litscope.llm.repeats.substrings import dedup_substrings
 from litscope.llm.repeats.suffixes import dedup_suffixes
-from litscope.llm.support.documents import read_documents, read_labels
+from litscope.llm.support.documents import fields_of, read_documents, read_labels
 from litscope.llm.tokens.byte_bpe import ByteBpe
 from litscope.llm.tokens.packing import ID_BYTES, pack_sequences
 from litscope.llm.tokens.vocabularies import tokenizer_file
@@ -101,12 +101,12 @@ EXACT_DEDUP_SQL = f"""
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's token ids, and the bytes that they decode to."""
     codec = ByteBpe.from_ranks(spark, tokenizer_file(BYTE_BPE_RANKS))
-    encoded = spread(read_documents(spark, data_dir)).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = spread(read_documents(spark, data_dir)).select("doc_id", fields_of(codec.round_trip("text")))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -49,6 +49,10 @@ def _token_bytes(model: bytes) -> pa.Array:
     return pa.array([None if processor.is_unused(rank) else to_bytes(processor.id_to_piece(rank)) for rank in ranks])
 
 
+def _valid(text: Column | str) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 @dataclass(frozen=True)
 class ByteBpe:
     """Column functions for one vocabulary. They work within a row, so other columns and rows don't matter."""
@@ -66,12 +70,21 @@ class ByteBpe:
 
         Bytes that aren't valid UTF-8 are encoded as U+FFFD.
         """
-        return apply_to_batches(self._encode, "array<int>", F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return apply_to_batches(self._encode, "array<int>", _valid(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of an array of ids; null if the array is null or holds anything but ids of the vocabulary."""
         return apply_to_batches(self._decode, "binary", ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the text's ``ids`` and the bytes ``decoded`` from them. It takes one Python worker, not two."""
+
+        def both(texts: pa.Array) -> Iterator[pa.Array]:
+            for ids in self._encode(texts):
+                yield pa.StructArray.from_arrays([ids, pa.concat_arrays(self._decode(ids))], ["ids", "decoded"])
+
+        return apply_to_batches(both, "ids array<int>, decoded binary", _valid(text))
+
     def _encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         return _encoder(self.model.value, self.pattern)(texts)
 
