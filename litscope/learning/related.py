@@ -25,6 +25,8 @@ from litscope.scale.shipping import ship_library
 log = logging.getLogger(__name__)
 
 _N_DRAWS = 3
+# Up to this many articles of a block with a token, adding their products one by one beats a matrix product.
+_FEW_HOLDERS = 32
 _TOKENS_AT_A_TIME = 2048
 _NEIGHBOURS = "article_id string, related_id string, similarity double"
 
@@ -54,17 +56,38 @@ def _draw(seed: int) -> Column:
     return F.array_min(F.zip_with("tokens", "weights", entry))["token"]
 
 
+def _sparse_products(size: int, rows: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The dot products between different rows, from entries sorted by token, each meeting the few after it."""
+    products, stops = np.zeros(size * size), tokens.searchsorted(tokens, side="right")
+    own = other = np.arange(len(tokens))
+    while len(own):
+        has_next = other + 1 < stops[own]
+        own, other = own[has_next], other[has_next] + 1
+        np.add.at(products, rows[own] * size + rows[other], weights[own] * weights[other])
+    one_way = products.reshape(size, size)
+    return one_way + one_way.T
+
+
+def _dense_products(size: int, rows: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The dot products between all rows, from matrices with a column for each token."""
+    distinct, columns = np.unique(tokens, return_inverse=True)
+    products = np.zeros((size, size))
+    for first in range(0, len(distinct), _TOKENS_AT_A_TIME):
+        inside = (columns >= first) & (columns < first + _TOKENS_AT_A_TIME)
+        dense = np.zeros((size, min(_TOKENS_AT_A_TIME, len(distinct) - first)))
+        dense[rows[inside], columns[inside] - first] = weights[inside]
+        products += dense @ dense.T
+    return products
+
+
 def _cosines(block: pa.RecordBatch) -> np.ndarray:
-    """The cosines between different articles of a block, from the tokens that two or more of them have."""
-    rows, weights = block["tokens"].value_parent_indices().to_numpy(), block["weights"].flatten().to_numpy()
-    _, token, holders = np.unique(block["tokens"].flatten().to_numpy(), return_inverse=True, return_counts=True)
-    column = np.where(holders > 1, np.cumsum(holders > 1) - 1, -1)[token]
-    cosines = np.zeros((len(block), len(block)))
-    for first in range(0, column.max() + 1, _TOKENS_AT_A_TIME):
-        inside = (column >= first) & (column < first + _TOKENS_AT_A_TIME)
-        dense = np.zeros((len(block), _TOKENS_AT_A_TIME))
-        dense[rows[inside], column[inside] - first] = weights[inside]
-        cosines += dense @ dense.T
+    """The cosines between different articles of a block."""
+    columns = block["tokens"].value_parent_indices(), block["tokens"].flatten(), block["weights"].flatten()
+    order = np.argsort(columns[1].to_numpy())
+    rows, tokens, weights = (column.to_numpy()[order] for column in columns)
+    rare = tokens.searchsorted(tokens, side="right") - tokens.searchsorted(tokens) <= _FEW_HOLDERS
+    cosines = _sparse_products(len(block), rows[rare], tokens[rare], weights[rare])
+    cosines += _dense_products(len(block), rows[~rare], tokens[~rare], weights[~rare])
     np.fill_diagonal(cosines, 0)
     return np.minimum(cosines, 1)
 
@@ -84,8 +107,9 @@ def _search_blocks(k: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -
 
 
 def _search(vectors: DataFrame, n_vectors: int, number: int, k: int, block_rows: int) -> DataFrame:
-    draws = [_draw(number * _N_DRAWS + step) for step in range(_N_DRAWS)]
-    drawn = vectors.withColumns({"draws": F.array(*draws), "lot": F.pmod(draws[0], F.lit(n_vectors // block_rows + 1))})
+    draws = F.array(*(_draw(number * _N_DRAWS + step) for step in range(_N_DRAWS)))
+    lot = F.pmod(F.col("draws")[0], F.lit(n_vectors // block_rows + 1))
+    drawn = vectors.withColumn("draws", draws).withColumn("lot", lot)
     ordered = HotKeys.of(drawn, ["lot"]).cluster(drawn).sortWithinPartitions("lot", "draws", "article_id")
     return ordered.select(*vectors.columns).mapInArrow(partial(_search_blocks, k, block_rows), _NEIGHBOURS)
 
