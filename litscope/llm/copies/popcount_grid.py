@@ -6,10 +6,14 @@ step along one axis, so the Manhattan distance of two points is a lower bound on
 Probing all neighbouring cells is hopeless with this many axes. Instead the axes are dealt into groups, and there is
 one grid of unit cells for every way of leaving out d groups. Points within distance d differ along at most d axes,
 so they share a cell in some grid. More points get more groups, which makes the grids finer.
+
+The near copies of one text crowd into a few cells, however fine the grids. Such a cell gets d + 1 grids of its own,
+with segments of one bit and no axis in common. Together they tell its n points apart, so each typically parts them
+into n^(1/(d+1)) cells or more. That repeats until no cell is crowded, and a crowd is never compared pair by pair.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 from math import comb
 
@@ -27,7 +31,7 @@ from litscope.scale.sizing import shuffle_partitions
 SEGMENT_BITS = 2
 # How many unrelated points a cell is expected to hold at most.
 CELL_POINTS = 512
-# A fuller cell is cut into strips of this size, and each pair of strips is a tile that is searched on its own.
+# A cell is cut into a few strips of this size, and each pair of strips is a tile that is searched on its own.
 STRIP_POINTS = 2048
 
 _N_AXES = 64 // SEGMENT_BITS
@@ -52,21 +56,56 @@ def _coordinate(axis: int) -> Column:
     return F.bit_count(F.shiftrightunsigned("fingerprint", axis * SEGMENT_BITS).bitwiseAND(_SEGMENT))
 
 
-def _tiles(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def _cells(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` with its ``cell`` in every grid."""
     point = [_coordinate(axis) for axis in range(_N_AXES)]
     own_cells = [
         F.xxhash64(F.lit(number), *(point[axis] for axis in axes))
         for number, axes in enumerate(grids(fingerprints.count(), max_distance))
     ]
-    cells = stage(fingerprints.select("fingerprint", F.explode(F.array(*own_cells)).alias("cell")))
-    crowded = stage(cells.groupBy("cell").agg(F.ceil(F.count("*") / STRIP_POINTS).alias("strips")).where("strips > 1"))
-    strips = F.coalesce("strips", F.lit(1))
+    return stage(fingerprints.select("fingerprint", F.explode(F.array(*own_cells)).alias("cell")))
+
+
+def _finer_cells(cells: DataFrame, crowded: DataFrame, n_grids: int) -> DataFrame:
+    """The points of the crowded cells in each one's own grids, which take turns at its most evenly divided bits."""
+    bits = (
+        F.struct(
+            F.abs(2 * F.sum(F.getbit("fingerprint", F.lit(place))) - F.count("*")).alias("lead"),
+            F.shiftleft(F.lit(1).cast("long"), place).alias("bit"),
+        )
+        for place in range(64)
+    )
+    ranked = (
+        lookup_join(cells, crowded, ["cell"], "semi")
+        .groupBy("cell")
+        .agg(F.sort_array(F.array(*bits))["bit"].alias("bits"))
+    )
+    masks = (
+        reduce(lambda mask, rank: mask.bitwiseOR(F.col("bits")[rank]), range(grid, 64, n_grids), F.lit(0).cast("long"))
+        for grid in range(n_grids)
+    )
+    own_grids = stage(ranked.select("cell", F.explode(F.array(*masks)).alias("mask")))
+    finer = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return stage(lookup_join(cells, own_grids, ["cell"]).select("fingerprint", finer.alias("cell")))
+
+
+def _tiles(cells: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` in tiles of bounded size. Two of a cell that are within the distance share a ``tile``."""
+    n_grids, size = max_distance + 1, F.coalesce("count", F.lit(1))
+    # Up to this size, finer grids would copy a point more often than strips do, or than they divide the cell.
+    is_crowded = size > float(max(n_grids * STRIP_POINTS, n_grids**n_grids))
+    full = stage(cells.groupBy("cell").count().where(size > STRIP_POINTS))
+    strips = F.ceil(size / STRIP_POINTS)
     own = F.pmod(F.xxhash64("fingerprint"), strips)
-    return (
-        lookup_join(cells, crowded, ["cell"], "left")
+    tiles = (
+        lookup_join(cells, full, ["cell"], "left")
+        .where(~is_crowded)
         .withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
+        .where((strips == 1) | (F.col("other") != own))
         .select(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "fingerprint")
     )
+    crowded = full.where(is_crowded).select("cell")
+    return tiles if crowded.isEmpty() else tiles.union(_tiles(_finer_cells(cells, crowded, n_grids), max_distance))
 
 
 def _unary_points(fingerprints: np.ndarray) -> np.ndarray:
@@ -115,7 +154,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     They connect exactly what all such pairs would connect, but a tile gives fewer links than it has points.
     """
     ordered = (
-        _tiles(fingerprints, max_distance)
+        _tiles(_cells(fingerprints, max_distance), max_distance)
         .repartition(shuffle_partitions(fingerprints), "tile")
         .sortWithinPartitions("tile", F.bit_count("fingerprint"), "fingerprint")
     )

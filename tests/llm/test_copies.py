@@ -71,6 +71,26 @@ def test_links_connect_dense_clouds_and_chains_exactly(monkeypatch, configure, s
     assert len({(found[key], expected[key]) for key in prints}) == len({*found.values()}) == len({*expected.values()})
 
 
+def test_a_crowd_in_one_cell_is_linked_exactly_without_comparing_all_its_pairs(monkeypatch):
+    def measuring(rows, *arguments):
+        tile_sizes.extend(size for _, size in rows.groupBy("tile").count().collect())
+        return map_batches(rows, *arguments)
+
+    random, tile_sizes, map_batches = Random(4), [], popcount_grid.map_batches
+    monkeypatch.setattr(popcount_grid, "STRIP_POINTS", 64)
+    monkeypatch.setattr(popcount_grid, "map_batches", measuring)
+    # These bits lie on no axis of the first grid, so that all points share its cell.
+    centre, loose = random.getrandbits(64), [bit for bit in range(24, 64) if bit % 8 >= 2]
+    values = {centre ^ sum(1 << bit for bit in random.sample(loose, random.choice([6, 7]))) for _ in range(2500)}
+    prints = {(value + 2**63) % 2**64 - 2**63: value for value in values}
+    points = frame("fingerprint long", [{"fingerprint": value} for value in prints])
+    parts = connected_components(popcount_grid.hamming_links(points, 3))
+    found, expected = dict(tuples(with_component(points, "fingerprint", parts))), brute_force.components(prints, 3)
+    assert len({(found[key], expected[key]) for key in prints}) == len({*found.values()}) == len({*expected.values()})
+    assert 100 < len({*expected.values()}) < len(prints) - 100
+    assert max(tile_sizes) < 3 * 64 and sum(size**2 for size in tile_sizes) < len(prints) ** 2
+
+
 def test_one_row_of_each_group_of_near_copies_stays():
     copies = [(2, "a b c"), (2, "a b c"), (3, "A  b c"), (None, "a b c")]
     ids, texts = zip(*copies, (2, "d"), (None, "e"), (5, None), (4, ""))
