@@ -14,6 +14,7 @@ from litscope.llm.support.staging import stage
 from litscope.llm.support.workers import apply_to_rows
 from litscope.scale.components import connected_components, with_component
 from litscope.scale.joins import lookup_join
+from litscope.scale.sieve import Sieve
 
 _HASH_SEED = 42
 _SHINGLES_AT_A_TIME = 2**15
@@ -57,6 +58,12 @@ def near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """The first document of each group of ``near_copies``, unchanged, and once even if its row is repeated."""
-    others = near_copies(documents, shingle_words, max_distance).where(~F.col("is_first"))
-    return enclose(documents).dropDuplicates(KEY).join(others.select(*KEY).distinct(), KEY, "anti").select("document.*")
+    """The first document of each group of ``near_copies``, unchanged, and once even if its row is repeated.
+
+    Most documents are seen to stay where they are read. Only those that may have to go are shuffled.
+    """
+    keys, goes = near_copies(documents, shingle_words, max_distance).groupBy(*KEY, "is_first"), ~F.col("is_first")
+    surplus = stage(keys.count().where(goes | (F.col("count") > 1)))
+    doubtful, staying = Sieve.of(surplus, ["id"]).split(enclose(documents))
+    firsts = doubtful.dropDuplicates(KEY).join(surplus.where(goes), KEY, "anti")
+    return staying.unionByName(firsts).select("document.*")
