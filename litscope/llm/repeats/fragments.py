@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from litscope.llm.repeats.winnowing import Winnowing
 from litscope.llm.support.arrays import covered, members, true_ranges
-from litscope.llm.support.documents import KEY, bytes_of, enclose, fields_of
+from litscope.llm.support.documents import KEY, bytes_of, enclose, fields_of, hot_rows
 from litscope.llm.support.staging import stage
 from litscope.llm.support.workers import apply_to_rows, flat_map, map_groups
 from litscope.scale.joins import lookup_join
 from litscope.scale.scratch import discard
-from litscope.scale.sieve import narrowed
+from litscope.scale.sieve import Sieve
 
 # The bytes of fragments in an average bucket, and the most that different fragments of one anchor may have.
 BUCKET_BYTES = 2**18
@@ -46,20 +46,22 @@ def remove_repeats(
     """Remove every unit that a repeated window covers.
 
     Returns ``document``, ``doc_id``, ``n_units``, ``n_removed``, the maximal removed ``spans`` counted in units,
-    and as ``kept`` the bytes that ``cut_out`` leaves of the text.
+    and as ``kept`` the bytes that ``cut_out`` leaves of the text. Documents that share no anchor are sifted out
+    where they are read, and stay out of the shuffles.
     """
-    rows = enclose(documents)
-    texts = rows.select(*KEY, bytes_of().alias("body"))
-    shared = _shared_anchors(texts, winnowing)
-    suspects = narrowed(texts, shared, KEY).join(shared, KEY).withColumns({"start": F.lit(0), "copies": F.lit(1)})
+    rows, body = enclose(documents), bytes_of().alias("body")
+    shared, hot = _shared_anchors(rows.select(*KEY, body), winnowing), hot_rows(rows)
+    doubtful, unique = Sieve.of(shared, ["id"]).split(rows)
+    suspects = hot.join(hot.scatter(doubtful.select(*KEY, body)), shared)
     cleared = (
-        _cleared_windows(suspects, winnowing, match)
+        _cleared_windows(suspects.withColumns({"start": F.lit(0), "copies": F.lit(1)}), winnowing, match)
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("cleared"))
     )
     marks = stage(shared.join(cleared, KEY, "left"))
+    marked = hot.join(hot.scatter(doubtful), marks, "left").unionByName(unique, allowMissingColumns=True)
     result = apply_to_rows(partial(_rewrite, winnowing, cut_out), _RESULT, bytes_of(), "anchors", "cleared")
-    return rows.join(marks, KEY, "left").select("document", "doc_id", fields_of(result))
+    return marked.select("document", "doc_id", fields_of(result))
 
 
 def remaining_documents(result: DataFrame) -> DataFrame:

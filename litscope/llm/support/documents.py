@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from litscope.scale.hot_keys import HotKeys
 from litscope.scale.sizing import spread
 
 # Orders documents and joins results back to them. Only rows that repeat both id and text share a key.
@@ -42,6 +43,11 @@ def enclose(documents: DataFrame) -> DataFrame:
     )
 
 
+def hot_rows(enclosed: DataFrame) -> HotKeys:
+    """The keys of rows repeated so often as to overload a task. Texts are read only if some id is that frequent."""
+    return HotKeys.measure(enclosed, KEY) if HotKeys.of(enclosed, ["id"]).tiers else HotKeys(KEY, {})
+
+
 def fields_of(struct: Column) -> Column:
     """Spread a costly struct into columns. Unlike ``.*``, a later filter doesn't compute it a second time."""
     return F.inline(F.array(struct))

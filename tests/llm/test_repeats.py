@@ -9,6 +9,7 @@ from litscope.llm.repeats.fragments import remaining_documents
 from litscope.llm.repeats.lines import dedup_lines
 from litscope.llm.repeats.substrings import dedup_substrings
 from litscope.llm.repeats.suffixes import dedup_suffixes
+from litscope.scale.hot_keys import HotKeys
 from tests.llm import brute_force
 from tests.llm.brute_force import as_bytes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -76,6 +77,33 @@ def test_a_passage_in_every_text_is_split_over_small_buckets(monkeypatch, operat
     assert max(loads) < 5 * 2000
 
 
+@pytest.fixture
+def join_loads(monkeypatch, as_if_large) -> list[int]:
+    """How many whole documents go into a join under each key and salt."""
+
+    def measuring(hot, scattered, *arguments):
+        if "document" in scattered.columns:
+            loads.extend(row["count"] for row in scattered.groupBy(hot.salted_columns).count().collect())
+        return join(hot, scattered, *arguments)
+
+    loads, join = [], HotKeys.join
+    monkeypatch.setattr(HotKeys, "join", measuring)
+    return loads
+
+
+def test_texts_that_share_nothing_stay_out_of_the_shuffle(join_loads):
+    texts = [*(f"a{no}\nb{no}\nc{no}" for no in range(500)), "a7\nb7\nc7\nend"]
+    assert [row.kept for row in by_id(dedup_lines(documents(texts)))] == [*texts[:-1], "end"]
+    assert 2 <= sum(join_loads) < 50
+
+
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_tasks(join_loads):
+    texts = [f"a{no}\nb{no}\nc{no}" for no in range(2000)]
+    result = by_id(dedup_lines(documents([*texts, *["a7\nb7\nc7\nend"] * 1000], [*range(2000), *[None] * 1000])))
+    assert [row.kept for row in result] == [*texts, *["end"] * 1000]
+    assert max(join_loads) < 1000 < sum(join_loads)
+
+
 def test_lines_match_whatever_their_indentation_and_the_rest_keeps_its_layout():
     texts = ["a\nb\nc", "top\r\n  a\r\n\r\nb\r\nc\r\n\nend\n", "a\nb\nother\nb\nc"]
     assert [row.kept for row in by_id(dedup_lines(documents(texts)))] == [texts[0], "top\r\n\nend\n", texts[2]]
