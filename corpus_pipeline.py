@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from litscope.llm.copies.simhash import drop_near_copies
 from litscope.llm.filters.toxicity import score_toxicity
-from litscope.llm.queries import packed_pieces, toxicity_model
+from litscope.llm.queries import MIN_RUN_BYTES, packed_pieces, toxicity_model
 from litscope.llm.repeats.fragments import remaining_documents
 from litscope.llm.repeats.lines import dedup_lines
 from litscope.llm.repeats.suffixes import dedup_suffixes
@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and the documents that this empties. Repeated rows fare alike."""
-    return remaining_documents(dedup_lines(docs))
+    """Delete later runs of three lines or ``MIN_RUN_BYTES``, and documents left empty. Repeated rows fare alike."""
+    return remaining_documents(dedup_lines(docs, min_bytes=MIN_RUN_BYTES))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

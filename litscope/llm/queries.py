@@ -26,6 +26,8 @@ from litscope.scale.sizing import spread
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# One or two repeated lines are a copy from so many bytes on. Less is a word or two, which recur by chance.
+MIN_RUN_BYTES = 12
 
 
 def _held_out() -> Column:
@@ -48,8 +50,8 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that came before."""
-    result = dedup_lines(read_documents(spark, data_dir))
+    """Each text without the runs of lines that came before, if they have three lines or ``MIN_RUN_BYTES``."""
+    result = dedup_lines(read_documents(spark, data_dir), min_bytes=MIN_RUN_BYTES)
     return result.select("doc_id", "n_lines", "n_removed", "spans", F.col("kept").alias("text"))
 
 

@@ -7,6 +7,9 @@
    An anchor with too many different fragments is split by winnowing those again with longer seeds.
 5. Suspects that the matcher doesn't confirm are *cleared* at their first place. The rest are repeats.
 
+A short window is a fragment by itself, with no full window in it, so step 3 settles it and it skips step 4.
+Its place is its number in the text, counted on from the text's last unit.
+
 Hashes only route fragments, so a collision costs time and never changes a result.
 """
 
@@ -93,7 +96,10 @@ def _at_most_twice(anchors: np.ndarray) -> np.ndarray:
 
 def _anchors(winnowing: Winnowing, body: bytes) -> np.ndarray | None:
     """The text's anchors. Giving each twice per block is enough to tell that it repeats."""
-    blocks = [_at_most_twice(picks.anchor) for picks in winnowing.picks(winnowing.units.split(body))]
+    units = winnowing.units.split(body)
+    blocks = [_at_most_twice(picks.anchor) for picks in winnowing.picks(units)]
+    if short := [anchor for anchor, _, _ in winnowing.short_windows(units)]:
+        blocks.append(_at_most_twice(np.array(short, np.int64)))
     return np.concatenate(blocks) if blocks else None
 
 
@@ -108,6 +114,16 @@ def _shared_anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
     return shared
 
 
+def _short_suspects(winnowing: Winnowing, units: Sequence, anchors: list[int] | None) -> Iterator[tuple]:
+    """The place, anchor, start and stop of each short window that has one of the anchors."""
+    if winnowing.min_bytes is None:
+        return
+    wanted = set(anchors)
+    for place, (anchor, start, stop) in enumerate(winnowing.short_windows(units), len(units)):
+        if anchor in wanted:
+            yield place, anchor, start, stop
+
+
 def _cut(
     winnowing: Winnowing, doc: int, variant: int, origin: int, copies: int, text: bytes, anchors: list[int] | None
 ) -> Iterator[tuple]:
@@ -119,6 +135,10 @@ def _cut(
             body = winnowing.units.join(units[start : stop + winnowing.length - 1])
             first.setdefault(body, (anchor, seed_at, start, stop))
             counts[body] += copies
+    for place, anchor, start, stop in _short_suspects(winnowing, units, anchors):
+        body = winnowing.units.join(units[start:stop])
+        first.setdefault(body, (anchor, place, place, place))
+        counts[body] += copies
     for body, (anchor, seed_at, start, stop) in first.items():
         yield anchor, body, seed_at - start, stop - start, counts[body], doc, variant, origin + start
 
@@ -136,6 +156,14 @@ def _distinct_fragments(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
 def _cleared_windows(texts: DataFrame, winnowing: Winnowing, match: Matcher) -> DataFrame:
     """The ranges of suspect windows that turn out to be no repeats."""
     fragments = stage(_distinct_fragments(texts, winnowing))
+    if winnowing.min_bytes is None:
+        return _unmatched_windows(fragments, winnowing, match)
+    short = fragments.where("n_windows = 0").select(*KEY, "start", (F.col("start") + 1).alias("stop"))
+    return _unmatched_windows(fragments.where("n_windows > 0"), winnowing, match).unionByName(short)
+
+
+def _unmatched_windows(fragments: DataFrame, winnowing: Winnowing, match: Matcher) -> DataFrame:
+    """The ranges of the fragments' full windows that the matcher doesn't confirm."""
     crowded = stage(
         fragments.groupBy("anchor")
         .agg(((F.count("*") > 1) & (F.sum("size") > BUCKET_BYTES)).alias("crowded"))
@@ -175,8 +203,13 @@ def _rewrite(
     if not anchors:
         return size, 0, [], text
     suspect = covered(size, ((picks.start, picks.stop) for picks in winnowing.picks(units, anchors)))
-    bounds = np.array(cleared or [], np.int64)
-    starts, stops = true_ranges(suspect & ~covered(size, [(bounds[0::2], bounds[1::2])]))
+    bounds = np.array(cleared or [], np.int64).reshape(-1, 2)
+    full = bounds[:, 0] < size
+    starts, stops = true_ranges(suspect & ~covered(size, [bounds[full].T]))
     removed = covered(size, [(starts, stops + winnowing.length - 1)])
+    first_places = set(bounds[~full, 0].tolist())
+    for place, _, start, stop in _short_suspects(winnowing, units, anchors):
+        if place not in first_places:
+            removed[start:stop] = True
     spans = list(zip(*(ends.tolist() for ends in true_ranges(removed))))
     return size, np.count_nonzero(removed), spans, cut_out(text, spans) if spans else text

@@ -20,9 +20,11 @@ def _cut_out_lines(text: bytes, spans: list[Span]) -> bytes:
     return b"\n".join(chain.from_iterable(outside(lines, runs)))
 
 
-def dedup_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
+def dedup_lines(documents: DataFrame, min_lines: int = 3, min_bytes: int | None = None) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that also starts earlier in the corpus.
 
+    With ``min_bytes``, so goes a run of fewer lines, even of one, if they hold that many bytes together.
+
     Earlier means under a smaller id, or higher up in the same text. Lines are compared without the white space
     around them. Blank lines don't count or interrupt a run, and go with a run that encloses them. The lowest hash
     in each window of lines is a fingerprint that every copy must have; the positions of a fingerprint are joined,
@@ -32,6 +34,7 @@ def dedup_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
     lines, and the ``kept`` text. A null or empty text has no lines and keeps the empty text. Rows that repeat both
     id and text get the same result, as neither is earlier.
     """
-    winnowing = Winnowing(Units(_filled_lines, b"\n".join), length=min_lines, seed=(min_lines + 1) // 2)
+    lines = Units(_filled_lines, b"\n".join)
+    winnowing = Winnowing(lines, length=min_lines, seed=(min_lines + 1) // 2, min_bytes=min_bytes)
     result = remove_repeats(documents, winnowing, match_earlier, _cut_out_lines)
     return result.withColumnRenamed("n_units", "n_lines").withColumn("kept", result["kept"].cast("string"))

@@ -3,11 +3,14 @@
 A text is a sequence of units. A *window* is ``length`` consecutive units and a *seed* is a shorter such run.
 Each window picks the seed inside it that hashes lowest, the leftmost on a tie, and that hash is its *anchor*.
 The pick depends on nothing but the window, so equal windows pick the same seed at the same offset.
+
+Fewer units make a *short window* if they hold enough bytes. It is its own seed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -74,11 +77,12 @@ def _power(exponent: int) -> np.uint64:
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Windows of ``length`` units, anchored by seeds of ``seed`` units."""
+    """Windows of ``length`` units, anchored by seeds of ``seed`` units, and short ones of ``min_bytes`` if given."""
 
     units: Units
     length: int
     seed: int
+    min_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.seed <= self.length <= BLOCK_WINDOWS:
@@ -90,8 +94,8 @@ class Winnowing:
         return self.length - self.seed
 
     def tightened(self) -> "Winnowing":
-        """The same windows with longer and thus rarer seeds. After a few steps a seed is a whole window."""
-        return replace(self, seed=self.length - self.reach // _TIGHTENING)
+        """The same full windows with longer and thus rarer seeds. After a few steps a seed is a whole window."""
+        return replace(self, seed=self.length - self.reach // _TIGHTENING, min_bytes=None)
 
     def picks(self, units: Sequence, among: Sequence[int] | None = None) -> Iterator[Picks]:
         """Block by block, the picks of all windows, or only of those whose anchor is ``among`` the given ones."""
@@ -103,6 +107,20 @@ class Winnowing:
                 picks = Picks(*(column[chosen] for column in picks))
             yield picks
 
+    def short_windows(self, units: Sequence) -> Iterator[tuple[int, int, int]]:
+        """The anchor, start and stop of runs of fewer than ``length`` units that hold at least ``min_bytes``.
+
+        A run that could spare either end is left out, as it repeats only where both runs inside it do.
+        """
+        if self.min_bytes is None:
+            return
+        ends = [0, *accumulate(map(len, units))]
+        for width in range(1, self.length):
+            for start, stop in enumerate(range(width, len(ends))):
+                inner = min(ends[stop - 1] - ends[start], ends[stop] - ends[start + 1])
+                if ends[stop] - ends[start] >= self.min_bytes and (width == 1 or inner < self.min_bytes):
+                    yield xxhash.xxh3_64_intdigest(self.units.join(units[start:stop])) - 2**63, start, stop
+
     def _block(self, units: Sequence, first: int) -> Picks:
         codes = self.units.codes(units[first : first + BLOCK_WINDOWS + self.length - 1])
         hashes = _sliding_hashes(codes, self.seed)

@@ -36,6 +36,18 @@ def later_repeats(texts: Sequence[Sequence], length: int) -> list[list[bool]]:
     return result
 
 
+def later_runs(texts: Sequence[Sequence[bytes]], length: int, min_bytes: int) -> list[list[bool]]:
+    """For texts in order, whether each unit lies in a run seen before that has so many units or so many bytes."""
+    seen, result = set(), later_repeats(texts, length)
+    for units, flags in zip(texts, result):
+        for width in range(1, length):
+            for start, window in enumerate(_windows(units, width)):
+                if window in seen and sum(map(len, window)) >= min_bytes:
+                    flags[start : start + width] = [True] * width
+                seen.add(window)
+    return result
+
+
 def all_repeats(texts: Sequence[Sequence], length: int) -> list[list[bool]]:
     """Whether each unit lies in a window that occurs twice."""
     counts = Counter(window for units in texts for window in _windows(units, length))

@@ -115,6 +115,16 @@ def test_held_out_labels_of_both_classes_are_predicted(spark, medium_dir, query,
         assert np.mean([row.predicted == wanted for row in of_class]) > 0.9
 
 
+def test_copies_of_one_or_two_lines_go_but_a_chance_word_stays(spark, tmp_path):
+    # The licence line is made up for the test.
+    passage, pair, licence = prose(Random(1), 60), "Read more\nShare it", "Licensed for any use."
+    texts = [f"{passage}\nLes.", pair, f"a\n{licence}", passage, f"b\n{pair}\nc", f"Les.\n {licence}\nd"]
+    folder, kept = write_tables(tmp_path, documents(texts), []), [*texts[:3], "", "b\nc", "Les.\nd"]
+    assert tuples(queries.line_dedup(spark, folder), "doc_id", "text") == list(enumerate(kept))
+    remaining = corpus_pipeline.remove_repeated_lines(spark, read_documents(spark, folder), folder)
+    assert tuples(remaining, "doc_id", "text") == [(no, text) for no, text in enumerate(kept) if text]
+
+
 def test_each_stage_of_the_pipeline_removes_what_it_should_and_leaves_the_rest(spark, tmp_path):
     random = Random(1)
     clean = [prose(random, 100) for _ in range(200)]

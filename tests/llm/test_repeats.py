@@ -36,6 +36,16 @@ def test_lines_equal_brute_force(length):
         assert row.kept.encode().split() == b" ".join(brute_force.without(lines, flags)).split()
 
 
+@pytest.mark.parametrize(("length", "min_bytes", "bucket_bytes"), [(3, 12, fragments.BUCKET_BYTES), (7, 6, 200)])
+def test_lines_measured_by_content_equal_brute_force(monkeypatch, length, min_bytes, bucket_bytes):
+    monkeypatch.setattr(fragments, "BUCKET_BYTES", bucket_bytes)
+    units = [[line.strip() for line in as_bytes(text).split(b"\n") if line.strip()] for text in TEXTS]
+    result = by_id(dedup_lines(with_clashes(documents(TEXTS)), length, min_bytes))
+    for row, lines, flags in zip(result, units, brute_force.later_runs(units, length, min_bytes), strict=True):
+        assert (row.n_lines, row.n_removed, row.spans) == (len(lines), sum(flags), brute_force.spans(flags))
+        assert row.kept.encode().split() == b" ".join(brute_force.without(lines, flags)).split()
+
+
 @pytest.mark.parametrize("length", [7, 20])
 def test_substrings_equal_brute_force(length):
     units = [as_bytes(text).split() for text in TEXTS]
