@@ -22,15 +22,18 @@ class _Candidate(NamedTuple):
     """The nearest candidate to the left that starts from a lower total, or -1."""
 
 
-def maximal_segments(hits: Iterable[tuple[int, float]], background: float) -> list[Segment]:
+def maximal_segments(hits: Iterable[tuple[int, float]], background: float = 0.0) -> list[Segment]:
     """The best segment, the best ones to its left and right, and so on, in order of position.
 
-    ``hits`` are the positions and scores of the tokens that score above zero, in order. Every other token scores
-    ``background``, which is negative. Of segments with equal scores, the shorter counts.
+    ``hits`` are the positions and scores of tokens, in order. Any token that they skip scores ``background``,
+    which is at most zero. Of segments with equal scores, the shorter counts.
     """
     candidates: list[_Candidate] = []
     gained = 0.0
     for n_hits, (position, score) in enumerate(hits):
+        if score <= 0:
+            gained += score
+            continue
         start, before = position, gained + (position - n_hits) * background
         after, lower = before + score, len(candidates) - 1
         gained += score

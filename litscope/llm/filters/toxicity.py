@@ -13,23 +13,17 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from litscope.llm.filters.lexicon import Lexicon, fit_lexicons
 from litscope.llm.filters.segments import Segment, maximal_segments
 from litscope.llm.filters.training import Logistic, labelled_sample, sigmoid
 from litscope.llm.support.documents import enclose, fields_of, text_of
-from litscope.llm.support.staging import stage
 from litscope.llm.support.workers import apply_to_rows
 
-# The Dirichlet prior's count for each token, shared between the classes by their size.
-PRIOR_COUNT = 1.0
-# The share of a toxic passage's tokens that give it away. Each other token counts log(1 - share) against it.
+# The share of a toxic passage's tokens that give it away. Each token counts log(1 - share) beside its log-odds.
 PASSAGE_DENSITY = 0.2
-# How many times likelier a token must be in toxic text to count for it.
-MIN_ODDS = 10
-# A token that says too little by itself is pooled with those that begin with the same few letters.
-STEM_LETTERS = 4
 # The score of every text when there is nothing to learn from.
 UNINFORMED_SCORE = 0.1
 
@@ -45,23 +39,15 @@ def _distinct_tokens(text: str) -> list[str]:
     return list(dict.fromkeys(_tokens(text)))
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The log-odds of the tokens and stems that speak for toxicity."""
-
-    tokens: dict[str, float]
-    stems: dict[str, float]
-
-    def scan(self, text: str) -> tuple[int, list[Segment]]:
-        """The text's number of tokens, and its maximal segments."""
-        tokens, own, pooled = _tokens(text), self.tokens.get, self.stems.get
-        hits = [(at, score) for at, token in enumerate(tokens) if (score := own(token) or pooled(token[:STEM_LETTERS]))]
-        return len(tokens), maximal_segments(hits, math.log(1 - PASSAGE_DENSITY))
+def _scan(lexicon: Lexicon, text: str) -> tuple[int, list[Segment]]:
+    """The text's number of tokens, and its maximal segments."""
+    scores = lexicon.log_odds(_tokens(text)) + math.log(1 - PASSAGE_DENSITY)
+    return len(scores), maximal_segments(enumerate(scores.tolist()))
 
 
 @dataclass(frozen=True)
 class Chance:
-    """How often clean text has a segment, per token, and the mean excess of its score over the least possible."""
+    """How often clean text has a segment, per token, and the mean excess of its score over zero."""
 
     rate: float
     mean_excess: float
@@ -69,12 +55,12 @@ class Chance:
     @classmethod
     def fit(cls, clean: Sequence[Row]) -> "Chance":
         """Estimate both from scans of clean texts, as if there had been one more segment with an excess of 1."""
-        excesses = [1.0, *(score - math.log(MIN_ODDS) for scan in clean for score in scan.scores)]
+        excesses = [1.0, *(score for scan in clean for score in scan.scores)]
         return cls(len(excesses) / (1 + sum(scan.n_tokens for scan in clean)), float(np.mean(excesses)))
 
     def surprise(self, score: float, n_tokens: int) -> float:
         """Minus the logarithm of how many segments this strong a clean text of this length is expected to have."""
-        return (score - math.log(MIN_ODDS)) / self.mean_excess - math.log(self.rate * n_tokens)
+        return score / self.mean_excess - math.log(self.rate * n_tokens)
 
     def p_value(self, score: float, n_tokens: int) -> float:
         """The probability that a clean text of this length has a segment this strong."""
@@ -95,58 +81,20 @@ class ToxicityModel:
 
     def judge(self, text: str, significance: float) -> tuple[float, list[tuple]]:
         """The probability that the text is toxic, and its significant passages by character offsets."""
-        n_tokens, segments = self.lexicon.scan(text)
+        n_tokens, segments = _scan(self.lexicon, text)
         evidence = self.chance.evidence([segment.score for segment in segments], n_tokens)
-        spans = [token.span() for token in _TOKEN.finditer(text)] if segments else []
-        passages = [
-            (spans[start][0], spans[stop - 1][1], score, p_value)
-            for start, stop, score in segments
-            if (p_value := self.chance.p_value(score, n_tokens)) <= significance
+        significant = [
+            (*segment, p_value)
+            for segment in segments
+            if (p_value := self.chance.p_value(segment.score, n_tokens)) <= significance
         ]
+        spans = [token.span() for token in _TOKEN.finditer(text)] if significant else []
+        passages = [(spans[start][0], spans[stop - 1][1], *strength) for start, stop, *strength in significant]
         return float(sigmoid(self.calibration.log_odds(np.array(evidence)))), passages
 
 
-def _log_odds(toxic: Column, clean: Column, totals: Row) -> Column:
-    """A term's posterior log-odds if they are high and beyond chance among so many terms, else null."""
-    share = ((totals.toxic or 0) + 1) / ((totals.toxic or 0) + (totals.clean or 0) + 2)
-    log_odds = F.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
-    likelihood_ratio = sum(
-        F.when(count > 0, count * F.log(count / ((toxic + clean) * expected))).otherwise(0)
-        for count, expected in ((toxic, share), (clean, 1 - share))
-    )
-    return F.when((log_odds >= math.log(MIN_ODDS)) & (likelihood_ratio >= math.log(totals.terms + 1)), log_odds)
-
-
-def _scored(counts: DataFrame) -> DataFrame:
-    """Add each term's ``scores``: as if one clean text with it were left out, one toxic text, and none."""
-    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("terms"))
-    score = partial(_log_odds, totals=totals.first())
-    toxic, clean = F.col("toxic"), F.col("clean")
-    fewer_toxic, fewer_clean = (F.greatest(count - 1, F.lit(0)) for count in (toxic, clean))
-    scores = F.array(score(toxic, fewer_clean), score(fewer_toxic, clean), score(toxic, clean))
-    return counts.withColumn("scores", scores)
-
-
-def _lexicons(sample: DataFrame) -> list[Lexicon]:
-    """The lexicons for rescoring the sample's clean and its toxic texts, and the one for all other texts."""
-    sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    occurrences = sample.select(
-        F.explode(apply_to_rows(_distinct_tokens, "array<string>", F.make_valid_utf8("text"))).alias("term"),
-        F.col("label").alias("toxic"),
-        (1 - F.col("label")).alias("clean"),
-    )
-    tokens = _scored(stage(occurrences.groupBy("term").agg(*sums)))
-    unsure = tokens.where(F.col("scores")[2].isNull())
-    stems = _scored(stage(unsure.groupBy(F.substring("term", 1, STEM_LETTERS).alias("term")).agg(*sums)))
-    telling = [terms.where(F.exists("scores", F.isnotnull)).collect() for terms in (tokens, stems)]
-    return [
-        Lexicon(*({row.term: row.scores[which] for row in rows if row.scores[which]} for rows in telling))
-        for which in range(3)
-    ]
-
-
 def _rescan(lexicons: Sequence[Lexicon], text: str, label: int) -> tuple[int, list[float]]:
-    n_tokens, segments = lexicons[label].scan(text)
+    n_tokens, segments = _scan(lexicons[label], text)
     return n_tokens, [segment.score for segment in segments]
 
 
@@ -157,7 +105,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 50
     calibration scores each text with its own counts left out, as a new text would be scored.
     """
     sample = labelled_sample(documents, labels, max_examples)
-    *left_out, lexicon = _lexicons(sample)
+    tokens = apply_to_rows(_distinct_tokens, "array<string>", F.make_valid_utf8("text"))
+    *left_out, lexicon = fit_lexicons(sample.select(tokens.alias("tokens"), "label"))
     scan = apply_to_rows(
         partial(_rescan, left_out), "n_tokens long, scores array<double>", F.make_valid_utf8("text"), "label"
     )

@@ -64,6 +64,12 @@ def test_the_linear_scan_finds_all_maximal_segments(scores):
     assert maximal_segments(hits, -2) == brute_force.maximal_segments(scores)
 
 
+@unhurried
+@given(st.lists(st.integers(-4, 4), max_size=25))
+def test_the_linear_scan_takes_every_tokens_own_score(scores):
+    assert maximal_segments(enumerate(scores)) == brute_force.maximal_segments(scores)
+
+
 @unhurried
 @given(st.integers(0, 11), st.integers(0, 5), st.data())
 def test_points_within_the_distance_share_a_cell_at_any_corpus_size(digits, distance, data):

@@ -1,5 +1,7 @@
 """Toxic passages. The insults are nonsense words made up for the test."""
 
+import math
+import re
 from random import Random
 
 import pytest
@@ -9,16 +11,34 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, labels, prose, with_cl
 
 
 @pytest.fixture(scope="module")
-def model():
+def texts():
     random = Random(1)
     toxic = [f"{prose(random, 50)} Grawlix {prose(random, 50)} zonk{no} jarn" for no in range(40)]
     flood = ["harmless " * 500 + "grawlix"] * 50
-    texts = [*toxic, *flood, *(prose(random, 400) for _ in range(400)), None, "unlabelled"]
+    return [*toxic, *flood, *(prose(random, 400) for _ in range(400)), None, "unlabelled"]
+
+
+@pytest.fixture(scope="module")
+def model(texts):
     return fit_toxicity(with_clashes(documents(texts)), labels([1] * 90 + [0] * 401 + [None]))
 
 
-def test_telling_words_and_stems_are_learned_but_not_what_copies_repeat(model):
-    assert (model.lexicon.tokens.keys(), model.lexicon.stems.keys()) == ({"grawlix", "jarn"}, {"zonk"})
+def test_telling_words_and_stems_are_learned_but_not_what_copies_repeat(model, texts):
+    tokens = [*set(re.findall(r"\w+", " ".join(filter(None, texts)).lower())), "zonkish"]
+    telling = {token for token, log_odds in zip(tokens, model.lexicon.log_odds(tokens)) if log_odds >= math.log(10)}
+    assert telling == {"grawlix", "jarn", "zonkish", *(f"zonk{no}" for no in range(40))}
+
+
+def test_a_token_that_tells_by_itself_counts_for_its_stem_too(model):
+    assert score_toxicity(documents(["you grawlixes, you jarns"]), model).first().toxic
+
+
+def test_a_word_of_only_four_toxic_texts_keeps_its_log_odds():
+    random = Random(4)
+    texts = [f"{prose(random, 200)} {word}" for word in ["grawlix", "jarn", "quimp"] * 4 + [""] * 68]
+    model = fit_toxicity(documents(texts), labels([1] * 12 + [0] * 68))
+    toxic, clean = by_id(score_toxicity(documents([f"{prose(random, 200)} jarn quimp", prose(random, 200)]), model))
+    assert toxic.toxic and len(toxic.passages) == 1 and not clean.toxic
 
 
 def test_every_passage_is_found_with_its_place_even_at_the_end_of_a_long_text(model):
