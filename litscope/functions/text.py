@@ -1,7 +1,7 @@
 """Tokens, relevance and digests."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,6 +50,26 @@ def occurrences(token_list: Column, token: str) -> Column:
     return F.size(token_list) - F.size(F.array_remove(token_list, token))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute the value once, however often ``use`` refers to it inside a loop over an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def tallied(token_list: Column | str) -> Column:
+    """Each distinct ``token`` of the list with its count ``tf``. Unlike a grouping, this holds one list at a time."""
+
+    def runs(ordered: Column) -> Column:
+        def run(ends: Column, end: Column, no: Column) -> Column:
+            length = end - F.coalesce(F.get(ends, no - 1), F.lit(-1))
+            return F.struct(ordered[end].alias("token"), length.alias("tf"))
+
+        places = F.transform(ordered, lambda _, place: place)
+        last_places = F.filter(places, lambda place: ~ordered[place].eqNullSafe(F.get(ordered, place + 1)))
+        return _given(last_places, lambda ends: F.transform(ends, lambda end, no: run(ends, end, no)))
+
+    return _given(F.sort_array(token_list), runs)
+
+
 def bm25(tf: Column, length: Column, df: Column, n_articles: Column, mean_length: Column) -> Column:
     """One token's contribution to an article's relevance; never negative."""
     rarity = F.log1p((n_articles - df + 0.5) / (df + 0.5))

@@ -1,20 +1,26 @@
 """Keywords for articles that have none, from rules of the form "token t makes keyword k likelier".
 
-The model is a table of rules that is joined to the articles, so neither vocabulary need fit in memory.
+The model is a table of rules. It is cut into shards by keyword, and each shard meets each block of articles in one
+task, so neither vocabulary need fit in memory. Only a shard's best keywords for an article leave that task.
 """
 
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litscope.functions.text import lower_case
-from litscope.learning.documents import documents, token_counts
+from litscope.functions.text import lower_case, tallied
+from litscope.learning.documents import documents
 from litscope.operators.reports import count_by
-from litscope.scale.joins import STRIP_ROWS, lookup_join
+from litscope.scale.hot_keys import HotKeys
+from litscope.scale.joins import lookup_join
 from litscope.scale.ranking import by_count, top_k
 from litscope.scale.scratch import materialize
-from litscope.scale.sizing import shuffle_partitions
+from litscope.scale.shipping import ship_library
+from litscope.scale.sizing import partitions_for
 
 # Imagined further articles that hold a token but not the keyword, so that rare tokens claim little.
 SMOOTHING = 3
@@ -23,6 +29,14 @@ CAUTION = 1.5
 # The weight of the text's evidence beside a keyword's plain frequency.
 EVIDENCE_WEIGHT = 0.6
 
+# Each is some tens of megabytes in the task where a shard and a block meet.
+RULES_PER_SHARD = 2_000_000
+ARTICLES_PER_BLOCK = 50_000
+
+# Evidence is counted in whole units, which add up the same in any order, so equal input gives equal suggestions.
+_UNITS = 1e12
+_SCORES = pa.schema({"article_id": pa.string(), "keyword": pa.string(), "score": pa.float64()})
+
 
 class Suggestions(NamedTuple):
     keywords: DataFrame
@@ -43,34 +57,97 @@ def _keyword_rates(training: DataFrame) -> DataFrame:
     return training.select(F.explode("labels").alias("keyword")).groupBy("keyword").agg(rate.alias("rate"))
 
 
+def _hashed_tokens() -> Column:
+    return F.transform("tokens", lambda token: F.xxhash64(token))
+
+
+def _joint_counts(held: DataFrame) -> DataFrame:
+    """A cautious number ``n`` of articles with both ``token`` and ``keyword``, where it is positive.
+
+    Whole token lists go to their keywords' tasks, so pairs are formed where they are counted.
+    """
+    n_pairs = held.agg(F.sum(F.size("labels").cast("long") * F.size("tokens"))).first()[0]
+    labelled = held.select(F.explode("labels").alias("keyword"), "tokens")
+    hot = HotKeys.measure(labelled, ["keyword"], partitions_for(held, n_pairs))
+    pairs = hot.partition(labelled).withColumn("token", F.explode_outer("tokens")).dropna(subset="token")
+    cautious, split = F.col("n") - CAUTION * F.sqrt("n"), hot.n_salts > 1
+    counts = materialize(count_by(pairs, *hot.salted_columns, "token").where(split | (cautious > 0)))
+    summed = counts.where(split).groupBy("token", "keyword").agg(F.sum("n").alias("n"))
+    return counts.where(~split).select(*summed.columns).union(summed).where(cautious > 0).withColumn("n", cautious)
+
+
 def _learn_rules(training: DataFrame, rates: DataFrame) -> DataFrame:
-    """For each token, all keywords whose chance it raises, and by how much."""
-    held = training.select("labels", F.explode(F.array_distinct("tokens")).alias("token"))
-    holders = materialize(held.groupBy("token").agg(F.count("*").alias("df")))
-    # The tokens of an article with many keywords are dealt out to all tasks before they are paired with those.
-    few = F.size("labels") <= STRIP_ROWS
-    dealt = held.where(few).union(held.where(~few).repartition(shuffle_partitions(held), "token"))
-    together = count_by(dealt.withColumn("keyword", F.explode("labels")), "token", "keyword")
-    cautious = materialize(together.withColumn("n", F.col("n") - CAUTION * F.sqrt("n")).where(F.col("n") > 0))
+    """For each hashed token, all keywords whose chance it raises, and by how much."""
+    held = materialize(training.select("labels", F.array_distinct(_hashed_tokens()).alias("tokens")))
+    holders = materialize(count_by(held.select(F.explode("tokens").alias("token")), "token").toDF("token", "df"))
+    cautious = materialize(_joint_counts(held))
+    join = partial(lookup_join, n_partitions=partitions_for(cautious, cautious.count()))
     return (
-        lookup_join(lookup_join(cautious, holders, ["token"]), rates, ["keyword"])
+        join(materialize(join(cautious, holders, ["token"])), rates, ["keyword"])
         .withColumn("gain", F.col("n") / (F.col("df") + SMOOTHING) - F.col("rate"))
         .where(F.col("gain") > 0)
         .select("token", "keyword", "rate", "gain")
     )
 
 
-def _apply_rules(targets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
-    """Rank the keywords that each target's tokens point to, along with its ``commonest`` ones."""
-    # Decimals add up the same in any order, so equal input gives equal suggestions.
-    evidence = (F.col("tf") * F.col("gain") ** 2).cast("decimal(24, 12)")
-    fallback = targets.select("article_id", F.inline("commonest"), F.lit(0).alias("evidence"))
-    scored = (
-        lookup_join(token_counts(targets), rules, ["token"])
-        .select("article_id", "keyword", "rate", evidence.alias("evidence"))
-        .unionByName(fallback)
-        .groupBy("article_id", "keyword", "rate")
-        .agg((F.col("rate") + EVIDENCE_WEIGHT * F.sqrt(F.sum("evidence"))).alias("score"))
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    return table[column].combine_chunks().flatten().to_numpy()
+
+
+def _best_in_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of the shard's keywords for each article of the block, ties in code point order."""
+    if not len(block) or not len(shard):
+        return _SCORES.empty_table()
+    shard, k = shard.sort_by("keyword"), min(k, len(shard))
+    tokens, rates = _flat(shard, "tokens"), shard["rate"].to_numpy()
+    order = np.argsort(tokens, kind="stable")
+    tokens, squares = tokens[order], _flat(shard, "gains")[order] ** 2
+    keywords = shard["tokens"].combine_chunks().value_parent_indices().to_numpy()[order]
+
+    held, tfs = _flat(block, "tokens"), _flat(block, "tfs").astype(float)
+    stops = tokens.searchsorted(held, side="right")
+    n_rules = stops - tokens.searchsorted(held)
+    bounds = np.append(0, block["tokens"].combine_chunks().value_lengths().to_numpy().cumsum())
+    best, best_scores = np.empty((len(block), k), dtype=int), np.empty((len(block), k))
+    for row, own in enumerate(map(slice, bounds, bounds[1:])):
+        sizes = n_rules[own]
+        fired = np.repeat(stops[own] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        evidence = np.floor(np.repeat(tfs[own], sizes) * squares[fired] * _UNITS + 0.5)
+        scores = rates + EVIDENCE_WEIGHT * np.sqrt(np.bincount(keywords[fired], evidence, len(shard)) / _UNITS)
+        leaders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+        best[row] = leaders[np.argsort(-scores[leaders], kind="stable")[:k]]
+        best_scores[row] = scores[best[row]]
+    ids = block["article_id"].take(np.repeat(np.arange(len(block)), k))
+    return pa.table([ids, shard["keyword"].take(best.ravel()), best_scores.ravel()], schema=_SCORES)
+
+
+def _apply_rules(targets: DataFrame, rules: DataFrame, commonest: DataFrame, k: int) -> DataFrame:
+    """Rank the keywords that each target's tokens point to, along with the ``commonest`` ones."""
+    spark, n_rules = targets.sparkSession, rules.count()
+    ship_library(spark)
+    n_shards = n_rules // RULES_PER_SHARD + 1
+    n_blocks = max(targets.count() // ARTICLES_PER_BLOCK + 1, spark.sparkContext.defaultParallelism // n_shards)
+    blocks = (
+        targets.select("article_id", tallied(_hashed_tokens()).alias("bag"))
+        .select("article_id", F.col("bag.token").alias("tokens"), F.col("bag.tf").alias("tfs"))
+        .withColumn("block", F.pmod(F.hash("article_id"), n_blocks))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    )
+    shards = (
+        rules.select("keyword", "rate", F.struct("token", "gain").alias("rule"))
+        .unionByName(commonest, allowMissingColumns=True)
+        .repartition(partitions_for(rules, n_rules), "keyword")
+        .groupBy("keyword")
+        .agg(F.max("rate").alias("rate"), F.collect_list("rule").alias("rules"))
+        .select("keyword", "rate", F.col("rules.token").alias("tokens"), F.col("rules.gain").alias("gains"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumn("shard", F.pmod(F.hash("keyword"), n_shards))
+    )
+    # With partitions to spare, two meetings are seldom hashed to the same task.
+    keys, n_partitions = ("block", "shard"), 4 * n_blocks * n_shards
+    blocks, shards = (side.repartition(n_partitions, *keys).groupBy(*keys) for side in (blocks, shards))
+    scored = blocks.cogroup(shards).applyInArrow(
+        lambda block, shard: _best_in_shard(block, shard, k), "article_id string, keyword string, score double"
     )
     best = top_k(scored, by_count("keyword", "score"), k, within=["article_id"])
     return best.select("article_id", "position", "keyword")
@@ -100,7 +177,8 @@ def suggest_keywords(articles: DataFrame, held_out: Column, k: int = 5) -> Sugge
     rates = materialize(_keyword_rates(training))
     rules = materialize(_learn_rules(training, rates))
 
-    commonest = rates.orderBy(*by_count("keyword", "rate")).limit(k).agg(F.collect_list(F.struct("keyword", "rate")))
-    targets = docs.where(~labelled | held_out).withColumn("commonest", commonest.scalar())
-    keywords = materialize(_apply_rules(targets, rules, k))
-    return Suggestions(keywords, _evaluate(keywords, targets.where(labelled)))
+    commonest = rates.orderBy(*by_count("keyword", "rate")).limit(k)
+    targets = docs.where(~labelled | held_out)
+    keywords = materialize(_apply_rules(targets, rules, commonest, k))
+    baseline = commonest.agg(F.collect_list(F.struct("keyword", "rate"))).scalar()
+    return Suggestions(keywords, _evaluate(keywords, targets.where(labelled).withColumn("commonest", baseline)))

@@ -50,23 +50,25 @@ class HotKeys:
     columns: Sequence[str]
     tiers: Mapping[int, Sequence[int]]
     """The keys' hashes by their number of salts, a power of two in proportion to their rows."""
+    n_partitions: int | None = None
+    """The partitions that the rows are to fill, if not the session's number."""
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
+    def of(cls, rows: DataFrame, columns: Sequence[str], n_partitions: int | None = None) -> "HotKeys":
         """The hot keys, unless the rows are so few that it doesn't matter."""
-        return cls(columns, {}) if is_small(rows) else cls.measure(rows, columns)
+        return cls(columns, {}, n_partitions) if is_small(rows) else cls.measure(rows, columns, n_partitions)
 
     @classmethod
-    def measure(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
+    def measure(cls, rows: DataFrame, columns: Sequence[str], n_partitions: int | None = None) -> "HotKeys":
         """Find the hot keys with one pass over the key columns, shuffling a sketch per task instead of its keys."""
-        n_partitions = shuffle_partitions(rows)
+        n_partitions = n_partitions or shuffle_partitions(rows)
         sizes = _frequent(rows.select(F.xxhash64(*columns).alias("key")), 2 * n_partitions)
         average_partition = sizes.pop(None, 0) / n_partitions
         tiers = defaultdict(list)
         for key, size in sizes.items():
             if size > average_partition:
                 tiers[2 ** math.ceil(math.log2(size / average_partition * PIECES_PER_PARTITION))].append(key)
-        return cls(columns, dict(tiers))
+        return cls(columns, dict(tiers), n_partitions)
 
     @property
     def n_salts(self) -> Column:
@@ -92,7 +94,7 @@ class HotKeys:
 
     def partition(self, rows: DataFrame) -> DataFrame:
         """Scatter the rows and shuffle them by key and salt."""
-        return self.scatter(rows).repartition(shuffle_partitions(rows), *self.salted_columns)
+        return self.scatter(rows).repartition(self.n_partitions or shuffle_partitions(rows), *self.salted_columns)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Gather the rows by key for a partitioned write: one file for most keys, several for a hot one."""

@@ -21,17 +21,20 @@ STRIP_ROWS = 64
 _STRIP = "_strip"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", n_partitions: int | None = None
+) -> DataFrame:
     """Join rows whose keys may be hot to a lookup that has one or a few rows per key.
 
     A lookup that passes the size check is broadcast. A larger one is shuffled with the hot keys salted,
     which reads the keys of ``rows`` once more. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``n_partitions`` fixes the number of tasks after that shuffle.
     """
     if is_small(lookup):
         # Without the hint, adaptive execution could still turn a borderline case into an unsalted shuffle.
         return rows.join(F.broadcast(lookup), list(on), how)
-    hot = HotKeys.of(rows, on)
-    return hot.join(hot.scatter(rows), lookup, how)
+    hot = HotKeys.of(rows, on, n_partitions)
+    return hot.join(hot.partition(rows) if n_partitions else hot.scatter(rows), lookup, how)
 
 
 @contextmanager
@@ -44,11 +47,11 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
         yield lambda lookup: rows.join(lookup, list(on))
         return
     hot = HotKeys.of(rows, on)
-    laid_out = hot.partition(rows).sortWithinPartitions(*hot.salted_columns).persist()
+    cached = hot.partition(rows).sortWithinPartitions(*hot.salted_columns).persist()
     try:
-        yield lambda lookup: hot.join(laid_out, lookup)
+        yield lambda lookup: hot.join(cached, lookup)
     finally:
-        laid_out.unpersist()
+        cached.unpersist()
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Narrow rows that a task sorts or groups in about a hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 # Keeps a tiny input from being dealt out to every core of a large cluster.
 _LEAST_TASK_BYTES = 4096
 
@@ -28,6 +31,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows.sparkSession).numShufflePartitions()
 
 
+def partitions_for(rows: DataFrame, n_rows: int | None) -> int:
+    """Enough shuffle partitions that a task's share of ``n_rows`` rows doesn't grow with their number."""
+    return max(shuffle_partitions(rows), (n_rows or 0) // ROWS_PER_TASK + 1)
+
+
 def split_bytes(spark: SparkSession) -> int:
     """How much of a file one task reads at most."""
     return _settings(spark).filesMaxPartitionBytes()

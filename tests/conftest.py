@@ -3,13 +3,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from litscope.scale.scratch import temporary_scratch
 from litscope.schemas import SCHEMAS
 from litscope.session import build_session
 from litscope.sources.store import Store
 from tests.support.awkward import write_awkward_tables
+from tests.support.costs import Costs
 from tests.support.rows import add_file
 
 
@@ -50,6 +51,23 @@ def as_if_large(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def costs(monkeypatch) -> Costs:
+    """What it takes to compute every table that is written during the test."""
+    measured = Costs()
+
+    def measuring(write: Callable) -> Callable:
+        def measure_and_write(writer, *args, **options):
+            measured.add(writer._df)
+            return write(writer, *args, **options)
+
+        return measure_and_write
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, measuring(getattr(DataFrameWriter, method)))
+    return measured
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
