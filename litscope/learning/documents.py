@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litscope.functions.text import article_text, tokens
+from litscope.functions.text import article_text, tallied, tokens
 from litscope.operators.copies import latest_copies
-from litscope.scale.joins import with_group_size
+from litscope.scale.joins import lookup_join, with_group_size
+from litscope.scale.ranking import by_count, with_position
 from litscope.scale.scratch import materialize
+from litscope.scale.sizing import partitions_for
 
 
 def documents(articles: DataFrame, *columns: Column) -> DataFrame:
@@ -15,6 +17,46 @@ def documents(articles: DataFrame, *columns: Column) -> DataFrame:
     return latest.withColumn("tokens", tokens("text")).drop("text")
 
 
+def telling_tokens(docs: DataFrame, n_documents: int) -> DataFrame:
+    """Each hashed ``token`` that some but not all articles hold, with their number ``df`` and its ``rank`` by that."""
+    held = docs.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = held.groupBy(F.xxhash64("token").alias("token")).agg(F.count("*").alias("df"))
+    ranked = with_position(counts.where(F.col("df") < n_documents), by_count("token", "df"))
+    return materialize(ranked.select("token", "df", F.col("position").cast("int").alias("rank")))
+
+
+def count_entries(vocabulary: DataFrame) -> int:
+    """The number of non-zero weights in all articles' vectors."""
+    return vocabulary.agg(F.sum("df")).first()[0] or 0
+
+
+def unit_vectors(docs: DataFrame, vocabulary: DataFrame, n_documents: int) -> DataFrame:
+    """One row per article whose TF-IDF vector is not zero.
+
+    Its hashed ``tokens`` are in order, beside their ``ranks``, their counts ``tfs`` and ``weights`` of length 1.
+    """
+
+    def weight(entry: Column) -> Column:
+        return entry["tf"] * F.log(n_documents / entry["df"])
+
+    n_partitions = partitions_for(docs, count_entries(vocabulary))
+    counts = docs.select("article_id", F.inline(tallied(F.transform("tokens", lambda token: F.xxhash64(token)))))
+    entry = F.struct("token", "df", "rank", "tf")
+    return (
+        lookup_join(counts, vocabulary, ["token"], n_partitions=n_partitions)
+        .repartition(n_partitions, "article_id")
+        .groupBy("article_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sqrt(F.sum(weight(entry) ** 2)).alias("norm"))
+        .select(
+            "article_id",
+            F.col("entries.token").alias("tokens"),
+            F.col("entries.rank").alias("ranks"),
+            F.col("entries.tf").alias("tfs"),
+            F.transform("entries", lambda entry: weight(entry) / F.col("norm")).alias("weights"),
+        )
+    )
+
+
 def token_counts(docs: DataFrame) -> DataFrame:
     """How often (``tf``) each ``token`` occurs in each article."""
     occurrences = docs.select("article_id", F.explode("tokens").alias("token"))

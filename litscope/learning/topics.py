@@ -1,6 +1,7 @@
 """Topics learned from titles and abstracts by spherical k-means (Dhillon and Modha, 2001).
 
-The centres are a table with one row per token that is joined to the texts, so the vocabulary can be of any size.
+The centres are a table with one row per token that is joined to the texts, so the vocabulary can be of any size. The
+rows of the commonest tokens are broadcast, so most of a cosine is summed where the text lies. The rest is shuffled.
 """
 
 import logging
@@ -8,19 +9,25 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litscope.learning.documents import documents, token_weights
-from litscope.scale.joins import lookup_join, repeated_join
+from litscope.learning.documents import count_entries, documents, telling_tokens, unit_vectors
+from litscope.scale.joins import laid_out, lookup_join, repeated_join
 from litscope.scale.ranking import top_k
 from litscope.scale.scratch import discard, materialize
+from litscope.scale.sizing import partitions_for
 
 log = logging.getLogger(__name__)
 
+# How many of the centres' weights are broadcast in a pass: 16 MB, or 131,072 tokens with sixteen topics.
+BROADCAST_WEIGHTS = 2**21
 
-def _unit_weights(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``weight`` of each ``token`` in each distinct ``text``, scaled to length 1, with the text's ``copies``."""
-    weights = materialize(token_weights(docs, docs.count()).join(texts, "article_id").drop("article_id"))
-    norms = weights.groupBy("text").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return weights.join(norms, "text").withColumn("weight", F.col("weight") / F.col("norm")).drop("norm")
+# An entry of a vector takes about this many times less room than a row of its own.
+_ENTRIES_PER_ROW = 4
+
+
+def _entries(vectors: DataFrame) -> DataFrame:
+    """One row per vector and ``token``, which goes by its rank, with its ``weight``."""
+    entries = F.inline(F.arrays_zip("ranks", "weights")).alias("token", "weight")
+    return vectors.select(*vectors.drop("ranks", "weights").columns, entries)
 
 
 def _centres(members: DataFrame, n_topics: int) -> DataFrame:
@@ -30,15 +37,26 @@ def _centres(members: DataFrame, n_topics: int) -> DataFrame:
     return members.groupBy("token").agg(*sums)
 
 
-def _nearest(matched: DataFrame, centres: DataFrame) -> DataFrame:
+def _products(matched: DataFrame, topics: list[str], name: str) -> DataFrame:
+    """Each text's dot products with the centres, or null if none of its tokens found a row of these."""
+    sums = [F.sum(F.col("weight") * F.col(topic)) for topic in topics]
+    products = F.when(sums[0].isNotNull(), F.array(*sums))
+    return matched.groupBy("text").agg(F.max("copies").alias("copies"), products.alias(name))
+
+
+def _nearest(common: DataFrame, rare: DataFrame | None, centres: DataFrame) -> DataFrame:
     """Each text's most similar ``topic``, the lowest on a tie, and as ``fit`` that cosine times its copies."""
     topics = centres.drop("token").columns
     lengths = centres.agg(*(F.sqrt(F.sum(F.col(topic) ** 2)) for topic in topics)).first()
-    cosines = (F.sum(F.col("weight") * F.col(topic)) / (length or 1) for topic, length in zip(topics, lengths))
+    scored, products = _products(common, topics, "common"), F.col("common")
+    if rare is not None:
+        scored = scored.join(_products(rare, topics, "rare").drop("copies").hint("merge"), "text", "left")
+        products = F.coalesce(F.zip_with("common", "rare", lambda one, other: one + other), "common", "rare")
+    cosines = F.zip_with(products, F.lit([length or 1.0 for length in lengths]), lambda dot, length: dot / length)
     best = F.array_max("cosines")
-    topic = (F.array_position("cosines", best) - 1).cast("int")
-    scored = matched.groupBy("text", "copies").agg(F.array(*cosines).alias("cosines"))
-    return scored.select("text", topic.alias("topic"), (best * F.col("copies")).alias("fit"))
+    topic = (F.array_position("cosines", best) - 1).cast("int").alias("topic")
+    scored = scored.where(products.isNotNull()).withColumn("cosines", cosines)
+    return scored.select("text", topic, (best * F.col("copies")).alias("fit"))
 
 
 def assign_topics(articles: DataFrame, n_topics: int = 16, tolerance: float = 0.005, seed: int = 1) -> DataFrame:
@@ -51,20 +69,31 @@ def assign_topics(articles: DataFrame, n_topics: int = 16, tolerance: float = 0.
     docs = materialize(documents(articles).withColumn("text", F.xxhash64(F.sort_array("tokens"))))
     docs = docs.where(F.size("tokens") > 0)
     texts = docs.groupBy("text").agg(F.min("article_id").alias("article_id"), F.count("*").alias("copies"))
-    weights = materialize(_unit_weights(docs, texts))
-
-    founders = top_k(weights.select("text").distinct(), [F.xxhash64(F.lit(seed), "text")], n_topics)
+    n_documents, n_common = docs.count(), BROADCAST_WEIGHTS // n_topics
+    vocabulary = telling_tokens(docs, n_documents)
+    n_entries, any_rare = count_entries(vocabulary), vocabulary.count() > n_common
+    vectors = unit_vectors(docs, vocabulary, n_documents).join(texts, "article_id")
+    vectors = materialize(vectors.select("text", "copies", "ranks", "weights"))
+    rare = materialize(_entries(vectors).where(F.col("token") > n_common))
+
+    founders = top_k(vectors.select("text"), [F.xxhash64(F.lit(seed), "text")], n_topics)
     assigned, fit = materialize(founders.select("text", (F.col("position") - 1).alias("topic"))), 0.0
-    with repeated_join(weights, ["text"]) as tokens_of, repeated_join(weights, ["token"]) as texts_of:
+    n_partitions = partitions_for(vectors, n_entries // _ENTRIES_PER_ROW)
+    with laid_out(vectors, "text", n_partitions) as by_text, repeated_join(rare, ["token"]) as texts_of:
         while True:
-            centres = materialize(_centres(tokens_of(assigned), n_topics))
-            earlier, assigned = assigned, materialize(_nearest(texts_of(centres), centres))
+            members = _entries(by_text.join(assigned.hint("merge"), "text"))
+            centres = materialize(_centres(members, n_topics))
+            common = _entries(by_text).join(F.broadcast(centres.where(F.col("token") <= n_common)), "token", "left")
+            earlier = assigned
+            assigned = materialize(_nearest(common, texts_of(centres) if any_rare else None, centres))
             discard(earlier, centres)
             before, fit = fit, assigned.agg(F.sum("fit")).first()[0] or 0.0
             log.info("Topics: cosines to the centres sum to %.1f", fit)
             if fit - before <= tolerance * fit:
                 break
-    return lookup_join(docs, assigned, ["text"], "left").select("article_id", "tokens", "topic").fillna(0, ["topic"])
+    discard(vectors, rare)
+    placed = lookup_join(docs, assigned, ["text"], "left", partitions_for(docs, n_entries))
+    return placed.select("article_id", "tokens", "topic").fillna(0, ["topic"])
 
 
 def describe_topics(assigned: DataFrame, n_tokens: int = 10) -> DataFrame:

@@ -54,6 +54,16 @@ def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Data
         cached.unpersist()
 
 
+@contextmanager
+def laid_out(rows: DataFrame, key: str, n_partitions: int) -> Iterator[DataFrame]:
+    """Shuffle and sort the rows once by a key that is not hot. Joining or grouping by it then moves none of them."""
+    cached = rows.repartition(n_partitions, key).sortWithinPartitions(key).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's non-null key.
 
