@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litscope.files import exists
-from litscope.functions.text import article_text, bm25, tokens
+from litscope.functions.text import article_text, bm25, tallied, tokens
 from litscope.operators.copies import latest_copies
 from litscope.operators.search import MAX_HITS, best_hits, published_between, term_tokens
 from litscope.scale.joins import lookup_join
 from litscope.scale.scratch import discard, materialize
+from litscope.scale.sizing import partitions_for
 from litscope.schemas import no_rows
 from litscope.sources.manifests import Manifests
 from litscope.sources.publish import write_table
@@ -42,11 +43,8 @@ def _postings(articles: DataFrame) -> DataFrame:
         latest_copies(articles.withColumn("text", article_text()))
         .withColumn("tokens", tokens("text"))
         .withColumn("article_length", F.size("tokens").cast("long"))
-        # An inner explode would make the optimizer add a filter that cuts every text a second time.
-        .withColumn("token", F.explode_outer("tokens"))
-        .where(F.col("token").isNotNull())
-        .groupBy("token", "article_id", "search_date", "article_length")
-        .agg(F.count("*").alias("tf"))
+        .select("article_id", "search_date", "article_length", F.inline(tallied("tokens")))
+        .select("token", "article_id", "search_date", "article_length", F.col("tf").cast("long"))
     )
 
 
@@ -83,10 +81,12 @@ class SearchIndex:
         """Index the latest copy of every article. An earlier index stays in use until this one is whole."""
         version, build = self.manifests.latest_version() + 1, self.manifests.new_folder("build")
         folder, counted = f"{self.path}/{build}", materialize(_postings(articles))
-        n_shards = counted.count() // postings_per_shard + 1
+        n_postings = counted.count()
+        n_shards = n_postings // postings_per_shard + 1
         # With the article among the keys of a range sort, even one token's postings are spread over tasks.
         sharded = counted.withColumn("shard", _shard(F.col("token"), n_shards))
-        ordered = sharded.orderBy("shard", "token", "search_date", "article_id")
+        order = "shard", "token", "search_date", "article_id"
+        ordered = sharded.repartitionByRange(partitions_for(sharded, n_postings), *order).sortWithinPartitions(*order)
         postings = write_table(ordered, folder, "postings", partition_by=["shard"])
         discard(counted)
         write_table(postings.groupBy("token").agg(F.count("*").alias("df")), folder, "vocabulary")
@@ -96,7 +96,8 @@ class SearchIndex:
     def entries(self) -> DataFrame:
         """All postings, each with the number ``df`` of articles that hold its token."""
         postings = self._read("postings").select("token", "article_id", "tf", "article_length")
-        return lookup_join(postings, self._read("vocabulary"), ["token"])
+        n_partitions = partitions_for(postings, postings.count())
+        return lookup_join(postings, self._read("vocabulary"), ["token"], n_partitions=n_partitions)
 
     def lookup(self, wanted: list[str]) -> DataFrame:
         """The postings of the given tokens. No other shard than theirs is even listed."""

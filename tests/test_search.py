@@ -10,6 +10,7 @@ from litscope.operators.saved_searches import SearchSet, match_saved_searches
 from litscope.operators.search import search
 from litscope.plans.intake import checked_searches
 from litscope.plans.search_index import SearchIndex
+from litscope.scale import sizing
 from tests.support.rows import article, assert_same_rows, dicts, frame, tuples
 
 MARCH = (date(2021, 3, 1), date(2021, 3, 31))
@@ -92,3 +93,22 @@ def test_the_index_grows_in_shards_whose_files_hold_consecutive_tokens(spark, ou
         holding_common += sum("common" in held for held in files)
     assert holding_common >= 4
     assert index.lookup(["common", "w7", "absent"]).count() == 1001
+
+
+@pytest.fixture
+def wordy_articles(configure, monkeypatch):
+    """5,000 postings, in a session of two partitions whose tasks are to hold 1,000 rows."""
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1_000, raising=False)
+    titles = [" ".join([*(f"w{no + word}" for word in range(49)), *["dose"] * (1 + no % 3)]) for no in range(100)]
+    return frame("articles", [article(str(no), title=text, abstract_sections=None) for no, text in enumerate(titles)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_more_postings_make_more_tasks_and_not_larger_ones(spark, wordy_articles, output, costs):
+    index = SearchIndex(spark, output)
+    index.build(wordy_articles)
+    costs.add(index.entries())
+    assert costs.most_rows_per_task <= 1_000
+    expected = sorted(("dose", str(no), 1 + no % 3, 50 + no % 3, 100) for no in range(100))
+    assert tuples(index.entries().where("token = 'dose'")) == expected
