@@ -112,3 +112,13 @@ def test_more_postings_make_more_tasks_and_not_larger_ones(spark, wordy_articles
     assert costs.most_rows_per_task <= 1_000
     expected = sorted(("dose", str(no), 1 + no % 3, 50 + no % 3, 100) for no in range(100))
     assert tuples(index.entries().where("token = 'dose'")) == expected
+
+
+def test_an_index_built_by_many_small_tasks_ranks_like_a_scan(spark, wordy_articles, output, costs):
+    index = SearchIndex(spark, output)
+    index.build(wordy_articles, postings_per_shard=2_000)
+    hits = index.search("dose w60", *MARCH)
+    costs.add(hits)
+    assert costs.most_rows_per_task <= 1_000
+    assert hits.count() == 49
+    assert_same_rows(dicts(hits), dicts(search(wordy_articles, "dose w60", *MARCH)))
