@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from litscope.functions.text import article_text, tallied, tokens
 from litscope.operators.copies import latest_copies
-from litscope.scale.joins import lookup_join, with_group_size
+from litscope.scale.joins import lookup_join
 from litscope.scale.ranking import by_count, with_position
 from litscope.scale.scratch import materialize
-from litscope.scale.sizing import partitions_for
+from litscope.scale.sizing import partitions_for, shuffles_sized_for
 
 
 def documents(articles: DataFrame, *columns: Column) -> DataFrame:
@@ -21,8 +21,9 @@ def telling_tokens(docs: DataFrame, n_documents: int) -> DataFrame:
     """Each hashed ``token`` that some but not all articles hold, with their number ``df`` and its ``rank`` by that."""
     held = docs.select(F.explode(F.array_distinct("tokens")).alias("token"))
     counts = held.groupBy(F.xxhash64("token").alias("token")).agg(F.count("*").alias("df"))
-    ranked = with_position(counts.where(F.col("df") < n_documents), by_count("token", "df"))
-    return materialize(ranked.select("token", "df", F.col("position").cast("int").alias("rank")))
+    with shuffles_sized_for(docs, docs.agg(F.sum(F.size("tokens"))).first()[0]):
+        ranked = with_position(counts.where(F.col("df") < n_documents), by_count("token", "df"))
+        return materialize(ranked.select("token", "df", F.col("position").cast("int").alias("rank")))
 
 
 def count_entries(vocabulary: DataFrame) -> int:
@@ -55,16 +56,3 @@ def unit_vectors(docs: DataFrame, vocabulary: DataFrame, n_documents: int) -> Da
             F.transform("entries", lambda entry: weight(entry) / F.col("norm")).alias("weights"),
         )
     )
-
-
-def token_counts(docs: DataFrame) -> DataFrame:
-    """How often (``tf``) each ``token`` occurs in each article."""
-    occurrences = docs.select("article_id", F.explode("tokens").alias("token"))
-    return occurrences.groupBy("article_id", "token").agg(F.count("*").alias("tf"))
-
-
-def token_weights(docs: DataFrame, n_documents: int) -> DataFrame:
-    """The TF-IDF ``weight`` of each hashed ``token`` in each article, unless it is zero."""
-    counts = materialize(token_counts(docs).withColumn("token", F.xxhash64("token")))
-    telling = with_group_size(counts, "token", "df").where(F.col("df") < n_documents)
-    return telling.select("article_id", "token", (F.col("tf") * F.log(n_documents / F.col("df"))).alias("weight"))

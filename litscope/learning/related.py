@@ -10,17 +10,19 @@ import logging
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litscope.learning.documents import documents, token_weights
+from litscope.learning.documents import count_entries, documents, telling_tokens, unit_vectors
 from litscope.scale.hot_keys import HotKeys
 from litscope.scale.ranking import top_k
 from litscope.scale.scratch import discard, materialize
 from litscope.scale.shipping import ship_library
+from litscope.scale.sizing import partitions_for, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -31,19 +33,20 @@ _TOKENS_AT_A_TIME = 2048
 _NEIGHBOURS = "article_id string, related_id string, similarity double"
 
 
-def _unit_vectors(articles: DataFrame) -> DataFrame:
-    """Each non-zero vector as hashed ``tokens``, in order, and ``weights`` of length 1."""
-    weights = token_weights(documents(articles), n_documents=articles.select("article_id").distinct().count())
-    entries = F.sort_array(F.collect_list(F.struct("token", "weight")))
-    return (
-        weights.groupBy("article_id")
-        .agg(entries.alias("entries"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-        .select(
-            "article_id",
-            F.col("entries.token").alias("tokens"),
-            F.transform("entries.weight", lambda weight: weight / F.col("norm")).alias("weights"),
-        )
-    )
+class _Rarities(NamedTuple):
+    """The IDF by a token's rank, so that vectors can be shuffled as ranks and counts, without their weights.
+
+    There is one step per distinct document frequency, so at most the root of twice the number of all entries.
+    """
+
+    last_ranks: np.ndarray
+    values: np.ndarray
+
+
+def _rarities(vocabulary: DataFrame, n_documents: int) -> _Rarities:
+    steps = vocabulary.groupBy("df").agg(F.max("rank").alias("rank")).select("rank", "df").collect()
+    last_ranks, frequencies = np.array(sorted(steps), dtype=int).reshape(-1, 2).T
+    return _Rarities(last_ranks, np.log(n_documents / frequencies))
 
 
 def _draw(seed: int) -> Column:
@@ -80,11 +83,13 @@ def _dense_products(size: int, rows: np.ndarray, tokens: np.ndarray, weights: np
     return products
 
 
-def _cosines(block: pa.RecordBatch) -> np.ndarray:
+def _cosines(block: pa.RecordBatch, rarities: _Rarities) -> np.ndarray:
     """The cosines between different articles of a block."""
-    columns = block["tokens"].value_parent_indices(), block["tokens"].flatten(), block["weights"].flatten()
+    columns = block["ranks"].value_parent_indices(), block["ranks"].flatten(), block["tfs"].flatten()
     order = np.argsort(columns[1].to_numpy())
-    rows, tokens, weights = (column.to_numpy()[order] for column in columns)
+    rows, tokens, tfs = (column.to_numpy()[order] for column in columns)
+    weights = tfs * rarities.values[rarities.last_ranks.searchsorted(tokens)]
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
     rare = tokens.searchsorted(tokens, side="right") - tokens.searchsorted(tokens) <= _FEW_HOLDERS
     cosines = _sparse_products(len(block), rows[rare], tokens[rare], weights[rare])
     cosines += _dense_products(len(block), rows[~rare], tokens[~rare], weights[~rare])
@@ -92,26 +97,31 @@ def _cosines(block: pa.RecordBatch) -> np.ndarray:
     return np.minimum(cosines, 1)
 
 
-def _best_in_block(block: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    cosines, ids = _cosines(block), block["article_id"]
+def _best_in_block(block: pa.RecordBatch, rarities: _Rarities, k: int) -> pa.RecordBatch:
+    cosines, ids = _cosines(block, rarities), block["article_id"]
     best = np.argpartition(-cosines, min(k, len(block) - 1), axis=1)[:, :k]
     rows, others = np.repeat(np.arange(len(block)), best.shape[1]), best.ravel()
     found = {"article_id": ids.take(rows), "related_id": ids.take(others), "similarity": cosines[rows, others]}
     return pa.record_batch(found).filter(cosines[rows, others] > 0)
 
 
-def _search_blocks(k: int, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_blocks(
+    rarities: _Rarities, k: int, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in np.array_split(np.arange(len(batch)), -(-len(batch) // block_rows)):
-            yield _best_in_block(batch.take(rows), k)
+            yield _best_in_block(batch.take(rows), rarities, k)
 
 
-def _search(vectors: DataFrame, n_vectors: int, number: int, k: int, block_rows: int) -> DataFrame:
+def _by_draws(vectors: DataFrame, number: int, n_lots: int, n_partitions: int) -> DataFrame:
     draws = F.array(*(_draw(number * _N_DRAWS + step) for step in range(_N_DRAWS)))
-    lot = F.pmod(F.col("draws")[0], F.lit(n_vectors // block_rows + 1))
+    lot = F.pmod(F.col("draws")[0], F.lit(n_lots))
     drawn = vectors.withColumn("draws", draws).withColumn("lot", lot)
-    ordered = HotKeys.of(drawn, ["lot"]).cluster(drawn).sortWithinPartitions("lot", "draws", "article_id")
-    return ordered.select(*vectors.columns).mapInArrow(partial(_search_blocks, k, block_rows), _NEIGHBOURS)
+    hot, order = HotKeys.of(drawn, ["lot"], n_partitions), ("lot", "draws", "article_id")
+    # Salt parts similar articles, the more so the more tasks there are. Added tasks take stretches of the order.
+    in_stretches = hot.tiers and n_partitions > shuffle_partitions(drawn)
+    dealt = drawn.repartitionByRange(n_partitions, *order) if in_stretches else hot.cluster(drawn)
+    return dealt.sortWithinPartitions(*order).select("article_id", "ranks", "tfs")
 
 
 def related_articles(articles: DataFrame, k: int = 5, tolerance: float = 0.01, block_rows: int = 1024) -> DataFrame:
@@ -121,12 +131,19 @@ def related_articles(articles: DataFrame, k: int = 5, tolerance: float = 0.01, b
     ``block_rows`` bounds the memory of a task; smaller blocks need more passes.
     """
     ship_library(articles.sparkSession)
-    vectors = materialize(_unit_vectors(articles))
-    n_vectors, best, total = vectors.count(), None, 0.0
+    docs = materialize(documents(articles))
+    n_documents = docs.count()
+    vocabulary = telling_tokens(docs, n_documents)
+    vectors = materialize(unit_vectors(docs, vocabulary, n_documents))
+    search = partial(_search_blocks, _rarities(vocabulary, n_documents), k, block_rows)
+    n_vectors, n_partitions = vectors.count(), partitions_for(vectors, count_entries(vocabulary))
+    discard(docs, vocabulary)
+    best, total = None, 0.0
     for number in count():
-        found = _search(vectors, n_vectors, number, k, block_rows)
+        found = _by_draws(vectors, number, n_vectors // block_rows + 1, n_partitions).mapInArrow(search, _NEIGHBOURS)
         if best is not None:
             found = found.unionByName(best.drop("position"))
+        found = found.repartition(partitions_for(found, 2 * k * n_vectors), "article_id")
         # A pair that is found again may differ in the last digits.
         once = found.groupBy("article_id", "related_id").agg(F.max("similarity").alias("similarity"))
         earlier, best = best, materialize(top_k(once, [F.desc("similarity"), "related_id"], k, within=["article_id"]))

@@ -1,7 +1,8 @@
 """Size checks, and ways to keep all cores busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,18 @@ def partitions_for(rows: DataFrame, n_rows: int | None) -> int:
     return max(shuffle_partitions(rows), (n_rows or 0) // ROWS_PER_TASK + 1)
 
 
+@contextmanager
+def shuffles_sized_for(rows: DataFrame, n_rows: int | None) -> Iterator[None]:
+    """Give the session enough partitions meanwhile. Repartitioning would forgo a grouping's partial results."""
+    settings, key = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = settings.get(key)
+    settings.set(key, str(partitions_for(rows, n_rows)))
+    try:
+        yield
+    finally:
+        settings.set(key, before)
+
+
 def split_bytes(spark: SparkSession) -> int:
     """How much of a file one task reads at most."""
     return _settings(spark).filesMaxPartitionBytes()
