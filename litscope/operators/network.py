@@ -10,12 +10,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litscope.operators import pagerank
 from litscope.operators.cooccurrence import memberships
 from litscope.operators.reports import count_by, named_authors
 from litscope.scale.components import connected_components, with_component
-from litscope.scale.joins import lookup_join, repeated_join
+from litscope.scale.joins import laid_out, lookup_join, repeated_join
 from litscope.scale.ranking import by_count, top_k
 from litscope.scale.scratch import discard, materialize, scratch_path
+from litscope.scale.shipping import ship_library
 
 log = logging.getLogger(__name__)
 
@@ -34,21 +36,6 @@ def coauthor_components(pub_authors: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_network(pub_authors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The names that have a co-author, numbered as ``node``, and which numbered ``byline`` each is on."""
-    entries = memberships(pub_authors, "author")
-    sizes = count_by(entries, "article_id").where(F.col("n") > 1)
-    bylines = materialize(sizes.withColumn("byline", F.monotonically_increasing_id()))
-    shared = materialize(lookup_join(entries, bylines, ["article_id"]).drop("article_id"))
-    names = materialize(
-        shared.groupBy("author")
-        .agg(F.count("*").alias("n_articles"), F.sum(F.col("n") - 1).alias("n_links"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    seats = lookup_join(shared, names.select("author", "node"), ["author"]).select("node", "byline")
-    return names, materialize(seats)
-
-
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     """How far each step overshoots (Golub and Varga, 1961). This needs links that run both ways."""
     yield 1.0
@@ -58,12 +45,6 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _largest_move(state: DataFrame) -> float:
-    """Float noise is left out, as in a huge score it could exceed any tolerance for ever."""
-    noise = 1e-10 * F.col("stepped")
-    return state.agg(F.max(F.abs(F.col("stepped") - F.col("previous")) - noise)).first()[0] or 0.0
-
-
 def author_pagerank(pub_authors: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """PageRank of the names that have a co-author, links weighted by shared articles.
 
@@ -73,35 +54,28 @@ def author_pagerank(pub_authors: DataFrame, damping: float = 0.85, tolerance: fl
     It ends when no score would move by more than ``tolerance`` times the teleport share, which proves
     that no score's relative error exceeds ``tolerance``.
     """
-    names, seats = _numbered_network(pub_authors)
+    ship_library(pub_authors.sparkSession)
+    names, name_tiles, byline_tiles, n_partitions = pagerank.tiled_network(pub_authors)
     n_names, mean_articles = (F.lit(value) for value in names.agg(F.count("*"), F.avg("n_articles")).first())
     # Scores are kept at a mean of 1. They start in proportion to output, which is close to the answer.
-    start = 1 - damping + damping * F.col("n_articles") / mean_articles
-    state = names.withColumns({"score": start, "previous": start})
-    payment = F.col("score") / F.col("n_links")
-    stepped = 1 - damping + damping * (F.col("pots") - F.col("n_articles") * payment)
-    with repeated_join(seats, ["node"]) as bylines_of, repeated_join(seats, ["byline"]) as nodes_of:
+    start = (1 - damping + damping * F.col("n_articles") / mean_articles).alias("score")
+    scores = F.sort_array(F.collect_list(F.struct("slot", start)))["score"]
+    previous = state = materialize(names.groupBy("block").agg(scores.alias("scores")))
+    with (
+        laid_out(name_tiles, "block", n_partitions) as of_names,
+        laid_out(byline_tiles, "block", n_partitions) as of_bylines,
+    ):
         for weight in _chebyshev_weights(damping):
-            paid = bylines_of(state.select("node", payment.alias("payment")))
-            pots = paid.groupBy("byline").agg(F.sum("payment").alias("pot"))
-            received = nodes_of(pots).groupBy("node").agg(F.sum("pot").alias("pots"))
-            earlier = state
-            state = materialize(
-                state.join(received, "node").select(
-                    "node",
-                    "n_articles",
-                    "n_links",
-                    (weight * stepped + (1 - weight) * F.col("previous")).alias("score"),
-                    F.col("score").alias("previous"),
-                    stepped.alias("stepped"),
-                )
-            )
-            discard(earlier)
-            move = _largest_move(state)
+            following = materialize(pagerank.step(of_names, of_bylines, previous, state, damping, weight))
+            if previous is not state:
+                discard(previous)
+            previous, state = state, following
+            move = state.agg(F.max("move")).first()[0] or 0.0
             log.info("PageRank: largest move %.2g", move)
             if move <= tolerance * (1 - damping):
                 break
-    return names.join(state, "node").select("author", F.try_divide("stepped", n_names).alias("score"))
+    final = state.select("block", F.posexplode("stepped").alias("slot", "stepped"))
+    return names.join(final, ["block", "slot"]).select("author", F.try_divide("stepped", n_names).alias("score"))
 
 
 def collaboration_distance(pub_authors: DataFrame, origin: str | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
 """Extreme networks: a byline far too long to be turned into pairs, and a long chain."""
 
+from random import Random
+
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litscope.operators import network, profiles
+from litscope.operators import network, pagerank, profiles
 from litscope.operators.profiles import author_profiles
 from litscope.queries import authors
 from litscope.schemas import Tables
@@ -38,6 +41,31 @@ def test_pagerank(consortium):
     assert max(scores, key=scores.get) == "0"
 
 
+def random_bylines(n_names: int, n_articles: int) -> tuple[list[list[int]], DataFrame]:
+    random = Random(2)
+    bylines = [random.sample(range(n_names), 2 + no % 5) for no in range(n_articles)]
+    rows = [stored(str(no), author=str(name)) for no, names in enumerate(bylines) for name in names]
+    return bylines, frame("pub_authors", rows)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_steps_of_pagerank_shuffle_no_row_per_name_or_article(costs):
+    bylines, rows = random_bylines(1_000, 500)
+    network.author_pagerank(rows, damping=0.5)
+    assert costs.shuffled_rows < 7 * sum(map(len, bylines))
+
+
+def test_pagerank_in_many_blocks_solves_its_equations(monkeypatch):
+    monkeypatch.setattr(pagerank, "SEATS_PER_BLOCK", 100)
+    bylines, rows = random_bylines(40, 100)
+    links = np.zeros((40, 40))
+    for names in bylines:
+        links[np.ix_(names, names)] += 1 - np.eye(len(names))
+    solution = np.linalg.solve(np.eye(40) - 0.85 * links / links.sum(axis=0), np.full(40, 0.15 / 40))
+    expected = {str(name): score for name, score in enumerate(solution)}
+    assert dict(tuples(network.author_pagerank(rows))) == pytest.approx(expected, rel=1e-3)
+
+
 def test_profiles(consortium):
     result = author_profiles(Tables(frame("pub_info", [stored("small")]), consortium, consortium))
     assert tuples(result.groupBy("n_articles", "n_coauthors", "top_keyword").count()) == [
