@@ -9,16 +9,17 @@ their tokens per publication date. A manifest names the current build and its nu
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litscope.files import exists
 from litscope.functions.text import article_text, bm25, tallied, tokens
 from litscope.operators.copies import latest_copies
 from litscope.operators.search import MAX_HITS, best_hits, published_between, term_tokens
+from litscope.scale.hot_keys import HotKeys
 from litscope.scale.joins import lookup_join
 from litscope.scale.scratch import discard, materialize
-from litscope.scale.sizing import partitions_for
+from litscope.scale.sizing import partitions_for, shuffles_sized_for
 from litscope.schemas import no_rows
 from litscope.sources.manifests import Manifests
 from litscope.sources.publish import write_table
@@ -26,6 +27,9 @@ from litscope.sources.publish import write_table
 # About a gigabyte of Parquet.
 POSTINGS_PER_SHARD = 100_000_000
 
+# A word and its space, roughly. This only sizes tasks.
+_BYTES_PER_TOKEN = 8
+
 _SCHEMAS = {
     "postings": "token string, article_id string, search_date date, tf bigint, article_length bigint, shard int",
     "vocabulary": "token string, df bigint",
@@ -38,14 +42,22 @@ def _shard(token: Column, n_shards: int) -> Column:
 
 
 def _postings(articles: DataFrame) -> DataFrame:
-    """Choosing the latest copies brings each text to one task, where its tokens are then counted."""
-    return (
-        latest_copies(articles.withColumn("text", article_text()))
-        .withColumn("tokens", tokens("text"))
-        .withColumn("article_length", F.size("tokens").cast("long"))
-        .select("article_id", "search_date", "article_length", F.inline(tallied("tokens")))
-        .select("token", "article_id", "search_date", "article_length", F.col("tf").cast("long"))
-    )
+    """Count the tokens of each article's latest copy into an intermediate table.
+
+    Choosing the latest copies sorts all texts of a task. So they are first dealt out to as many tasks as
+    their length calls for, however the input is cut into files.
+    """
+    texts = articles.select("article_id", "received_at", "search_date", article_text().alias("text"))
+    n_tokens = texts.agg(F.sum(1 + F.floor(F.octet_length("text") / _BYTES_PER_TOKEN))).first()[0]
+    dealt = HotKeys.of(texts, ["article_id"], partitions_for(texts, n_tokens)).cluster(texts)
+    with shuffles_sized_for(texts, n_tokens):
+        return materialize(
+            latest_copies(dealt)
+            .withColumn("tokens", tokens("text"))
+            .withColumn("article_length", F.size("tokens").cast("long"))
+            .select("article_id", "search_date", "article_length", F.inline(tallied("tokens")))
+            .select("token", "article_id", "search_date", "article_length", F.col("tf").cast("long"))
+        )
 
 
 def _days(articles: DataFrame, postings: DataFrame) -> DataFrame:
@@ -80,7 +92,7 @@ class SearchIndex:
     def build(self, articles: DataFrame, postings_per_shard: int = POSTINGS_PER_SHARD) -> None:
         """Index the latest copy of every article. An earlier index stays in use until this one is whole."""
         version, build = self.manifests.latest_version() + 1, self.manifests.new_folder("build")
-        folder, counted = f"{self.path}/{build}", materialize(_postings(articles))
+        folder, counted = f"{self.path}/{build}", _postings(articles)
         n_postings = counted.count()
         n_shards = n_postings // postings_per_shard + 1
         # With the article among the keys of a range sort, even one token's postings are spread over tasks.
@@ -89,8 +101,9 @@ class SearchIndex:
         ordered = sharded.repartitionByRange(partitions_for(sharded, n_postings), *order).sortWithinPartitions(*order)
         postings = write_table(ordered, folder, "postings", partition_by=["shard"])
         discard(counted)
-        write_table(postings.groupBy("token").agg(F.count("*").alias("df")), folder, "vocabulary")
-        write_table(_days(articles, postings), folder, "days")
+        with shuffles_sized_for(postings, max(n_postings, articles.count())):
+            write_table(postings.groupBy("token").agg(F.count("*").alias("df")), folder, "vocabulary")
+            write_table(_days(articles, postings), folder, "days")
         self.manifests.commit(version, {"folders": [build], "n_shards": n_shards})
 
     def entries(self) -> DataFrame:
@@ -116,9 +129,13 @@ class SearchIndex:
         postings = self.lookup(wanted).where(in_range)
         frequencies = postings.groupBy("token").agg(F.count("*").alias("df"))
         weight = bm25(F.col("tf"), F.col("article_length"), F.col("df"), n_articles, mean_length)
-        scored = (
+        # A token's postings lie side by side, so grouping them where they are read would fill a few tasks.
+        n_postings, article = postings.count(), Window.partitionBy("article_id")
+        hits = (
             postings.join(F.broadcast(frequencies), "token")  # One row per token of the term.
-            .groupBy("article_id")
-            .agg(F.count("*").alias("n_held"), F.sum(weight).alias("score"))
+            .repartition(partitions_for(postings, n_postings), "article_id")
+            .withColumns({"n_held": F.count("*").over(article), "score": F.sum(weight).over(article)})
+            .where((F.col("n_held") == len(wanted)) & (F.col("token") == wanted[0]))
         )
-        return best_hits(scored.where(F.col("n_held") == len(wanted)).drop("n_held"), limit)
+        with shuffles_sized_for(hits, n_postings):
+            return best_hits(hits.select("article_id", "score"), limit)

@@ -1,5 +1,5 @@
 import math
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -122,3 +122,41 @@ def test_an_index_built_by_many_small_tasks_ranks_like_a_scan(spark, wordy_artic
     assert costs.most_rows_per_task <= 1_000
     assert hits.count() == 49
     assert_same_rows(dicts(hits), dicts(search(wordy_articles, "dose w60", *MARCH)))
+
+
+@pytest.fixture
+def small_tasks(configure, monkeypatch):
+    """A session of two partitions whose tasks are to hold 100 rows."""
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("limit", [10, 10_000])
+def test_more_articles_tokens_and_hits_make_no_task_larger(spark, output, costs, limit):
+    titles = [*(f"dose w{no}" for no in range(400)), *[None] * 800]
+    rows = [article(f"{no:04}", title=text, abstract_sections=None) for no, text in enumerate(titles)]
+    index = SearchIndex(spark, output)
+    index.build(frame("articles", rows))
+    hits = index.search("dose", *MARCH, limit=limit)
+    costs.add(hits)
+    assert costs.most_rows_per_task <= 100
+    assert tuples(hits, "article_id", "position") == [(f"{no:04}", no + 1) for no in range(min(limit, 400))]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_longer_texts_are_dealt_out_to_more_tasks(spark, output, costs):
+    rows = [article(str(no), title="vaccine " * 50, abstract_sections=None) for no in range(20)]
+    SearchIndex(spark, output).build(frame("articles", rows))
+    texts = costs.shuffles[0]
+    assert texts.n_rows == 20 and texts.n_partitions >= 10
+
+
+@pytest.mark.usefixtures("small_tasks", "as_if_large")
+def test_an_article_with_very_many_copies_is_indexed_once_from_its_latest(spark, output):
+    first = article("often", title="draft", abstract_sections=None)
+    copies = [first | {"received_at": first["received_at"] + timedelta(seconds=no)} for no in range(300)]
+    latest = first | {"title": "dose dose", "received_at": first["received_at"] + timedelta(days=1)}
+    index = SearchIndex(spark, output)
+    index.build(frame("articles", [latest, *copies, latest, article("once", title="dose", abstract_sections=None)]))
+    assert tuples(index.entries()) == [("dose", "often", 2, 2, 2), ("dose", "once", 1, 1, 2)]
